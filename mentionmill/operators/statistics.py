@@ -64,21 +64,34 @@ def _running_totals(daily: DataFrame, dates: DateRange | None) -> DataFrame:
 
 
 def _totals_by_day(totals: DataFrame) -> DataFrame:
-    """For each day, source and type, the distinct totals of each period in ascending order."""
-    spells = [
+    """For each day, source and type, the distinct totals of each period in ascending order.
+
+    The days for which a total holds, at most 31, are bits counted from the start of a 32-day block.
+    All spells of one total fold into one such number before any of them is spread over days.
+    """
+    offset = F.pmod(F.unix_date("actual_date"), F.lit(32))
+    spells = totals.withColumns({"offset": offset, "length": F.datediff("holds_until", "actual_date") + 1})
+    that_day, all_days = F.expr("1L << offset"), F.expr("((1L << length) - 1) << offset")
+    periods = (
         F.struct(
-            F.lit(period).alias("period"),
+            F.lit(lookback).alias("lookback"),
             F.col(f"{period}_qnt").alias("total"),
-            F.col("holds_until" if lookback else "actual_date").alias("until"),
+            (all_days if lookback else that_day).alias("days"),
         )
         for period, lookback in LOOKBACKS.items()
-    ]
-    distinct_spells = totals.select(*RANKING, "actual_date", F.inline(F.array(*spells))).where("total > 0").distinct()
-    by_day = distinct_spells.withColumn("actual_date", F.explode(F.sequence("actual_date", "until")))
-    return by_day.groupBy("actual_date", *RANKING).agg(
+    )
+    occurring = (
+        spells.select(*RANKING, F.date_sub("actual_date", "offset").alias("block"), F.inline(F.array(*periods)))
+        .where("total > 0")
+        .groupBy(*RANKING, "block", "lookback", "total")
+        .agg(F.bit_or("days").alias("days"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(62))))
+        .where(F.bit_get("days", "offset") == 1)
+    )
+    return occurring.groupBy(F.date_add("block", "offset").alias("actual_date"), *RANKING).agg(
         *(
-            F.sort_array(F.collect_set(F.when(F.col("period") == period, F.col("total")))).alias(f"{period}_totals")
-            for period in LOOKBACKS
+            F.sort_array(F.collect_set(F.when(F.col("lookback") == lookback, F.col("total")))).alias(f"{period}_totals")
+            for period, lookback in LOOKBACKS.items()
         )
     )
 
