@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs
 from mentionmill.operators.conform import LINK_KEY
-from mentionmill.operators.partitioning import join_lookup, task_count
+from mentionmill.operators.partitioning import join_lookup, smaller_side, task_count
 from mentionmill.sources.scratch import materialize
 
 MAX_HUBS = 63
@@ -76,15 +76,16 @@ def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size:
     pairs = member_pairs(links, ["news_id"], "entity_id", hub_size, digests)
     edges = both_ways(materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))))
     nodes = materialize(_nodes(edges, hub_links))
-    totals = nodes.select("entity_id", "total")
+    node_count = nodes.count()
+    totals = smaller_side(nodes.select("entity_id", "total"), node_count)
     shares = materialize(
         edges.withColumnRenamed("a", "entity_id").join(totals, "entity_id").selectExpr("entity_id", "b", "weight / total AS share")
     )
-    even_share = 1 / max(nodes.count(), 1)
+    even_share = 1 / max(node_count, 1)
 
     scores = nodes.select("entity_id", F.lit(even_share).alias("score"))
     for step in range(1, steps + 1):
-        inflows = shares.join(scores, "entity_id").selectExpr("b AS entity_id", "score * share AS inflow")
+        inflows = shares.join(smaller_side(scores, node_count), "entity_id").selectExpr("b AS entity_id", "score * share AS inflow")
         if hubs:
             inflows = inflows.unionByName(_through_hubs(hub_links.join(totals, "entity_id"), scores))
         scores = inflows.groupBy("entity_id").agg(((1 - damping) * even_share + damping * F.sum("inflow")).alias("score"))

@@ -140,3 +140,25 @@ def item_versions(entries: DataFrame) -> DataFrame:
             F.bool_or(F.col("version_no") == F.col("last_version")).alias("is_current"),
         )
     )
+
+
+def feed_depth(entries: DataFrame) -> DataFrame:
+    """Per source, how long items stay in its feed against how often it is polled, to set polling schedules by.
+
+    Items that only one poll saw are the warning sign: others like them fall between two polls.
+    """
+    time = F.unix_seconds("fetched_at")
+    sightings = materialize(_identified(entries).select("news_src", "guid", time.alias("time")).distinct())
+    items = sightings.groupBy("news_src", "guid").agg(F.count("*").alias("polls"), F.expr("(max(time) - min(time)) DIV 60 AS stay"))
+    stays = items.groupBy("news_src").agg(
+        F.count("*").alias("item_count"),
+        F.median("stay").alias("median_stay_minutes"),
+        F.avg((F.col("polls") == 1).cast("int")).alias("seen_once_share"),
+    )
+    polls = (
+        sightings.select("news_src", "time")
+        .distinct()
+        .groupBy("news_src")
+        .agg(F.count("*").alias("poll_count"), F.expr("try_divide(max(time) - min(time), 60 * (count(*) - 1)) AS mean_poll_minutes"))
+    )
+    return polls.join(stays, "news_src")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs
 from mentionmill.analytics.components import with_root
+from mentionmill.functions.arrays import as_lists
 from mentionmill.functions.text import trigrams
 from mentionmill.operators.conform import ENTITY_KEY
 from mentionmill.operators.curation import with_link_count
-from mentionmill.operators.partitioning import join_lookup, spread
+from mentionmill.operators.partitioning import join_lookup, spread, task_count
 from mentionmill.operators.rules import Rules
 from mentionmill.sources.scratch import materialize
 
@@ -51,16 +52,24 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
 
     Each name is keyed by what is left when one character is taken out. Names that leave the same
     rest at the same place differ by a replacement, and a rest that is itself a name by an insertion.
-    No name is compared with one that is further away.
+    The alphabet bounds how many names share a rest, and only those are compared.
     """
     names = spread(spellings.where(F.length("entity_name") >= MIN_EDIT_LENGTH))
-    rests = names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("entity_name")))).select(
-        "spelling", "place", F.xxhash64("entity_type_id", F.overlay("entity_name", F.lit(""), "place", 1)).alias("rest")
+    # Place 0 stands for the whole name.
+    rest = F.expr("if(place = 0, entity_name, overlay(entity_name, '', place, 1))")
+    rests = (
+        names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("entity_name"))))
+        .select(F.xxhash64("entity_type_id", rest).alias("rest"), "spelling", "place")
+        .repartition(task_count(names), "rest")
     )
-    wholes = names.select(F.col("spelling").alias("b"), F.xxhash64("entity_type_id", "entity_name").alias("rest"))
-    inserted = rests.join(wholes, "rest").selectExpr("spelling AS a", "b").distinct()
-    replaced = member_pairs(rests, ["rest", "place"], "spelling")
-    return _with_names(inserted.unionByName(replaced), spellings).where(F.levenshtein("name_a", "name_b", 1) == 1)
+    pairs = (
+        rests.toDF("rest", "a", "place_a")
+        .join(rests.toDF("rest", "b", "place_b").hint("merge"), "rest")
+        .where("a < b AND (place_a = place_b OR place_a = 0 OR place_b = 0)")
+        .select("a", "b")
+        .distinct()
+    )
+    return _with_names(pairs, spellings).where(F.levenshtein("name_a", "name_b", 1) == 1)
 
 
 def propose_synonyms(entity: DataFrame, links: DataFrame, rules: Rules) -> DataFrame:
@@ -104,36 +113,35 @@ def _band_keys(hashed_sets: pa.Array) -> pa.Array:
     lengths = hashed_sets.value_lengths().to_numpy()
     hashes, starts = hashed_sets.flatten().to_numpy().view(np.uint64), np.cumsum(lengths) - lengths
     factors = np.random.default_rng(0).integers(0, 2**64, (BANDS, BAND_HASHES), np.uint64) | np.uint64(1)
-    keys = np.zeros((BANDS, len(lengths)), np.uint64)
-    for band, factor in np.ndenumerate(factors):
-        keys[band[0]] ^= np.minimum.reduceat(hashes * factor, starts)
-    return pa.FixedSizeListArray.from_arrays(keys.T.ravel().view(np.int64), BANDS).cast(pa.list_(pa.int64()))
+    keys = np.zeros((BANDS, len(starts)), np.uint64)
+    for (band, _), factor in np.ndenumerate(factors):
+        keys[band] ^= np.minimum.reduceat(hashes * factor, starts)
+    return as_lists(keys.view(np.int64).T)
 
 
-def _rarest_trigrams(spellings: DataFrame, threshold: float) -> DataFrame:
+def _rarest_trigrams(grams: DataFrame, threshold: float) -> DataFrame:
     """So many of each name's rarest trigrams that any two similar names have one of them in common."""
-    grams = spellings.withColumn("grams", trigrams("entity_name")).selectExpr("spelling", "size(grams) AS size", "explode(grams) AS gram")
-    counted = join_lookup(grams, materialize(grams.groupBy("gram").count()), "gram")
+    single = grams.selectExpr("spelling", "size(grams) AS size", "explode(grams) AS gram")
+    counted = join_lookup(single, materialize(single.groupBy("gram").count()), "gram")
     placed = counted.withColumn("place", F.row_number().over(Window.partitionBy("spelling").orderBy("count", "gram")))
-    return placed.where(F.col("place") <= F.ceil(F.col("size") * (1 - threshold)) + 1).select("spelling", "gram")
+    return placed.where(F.expr("(size - place + 1) / size") >= threshold).select("spelling", "gram")
 
 
-def _similar_candidates(spellings: DataFrame, threshold: float, crowd: int) -> DataFrame:
+def _similar_candidates(grams: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """Pairs of spellings that share a MinHash bucket.
 
     Names with a long common part crowd into one bucket without being similar. Such a bucket is
     divided further by rare trigrams, which loses no similar pair.
     """
-    hashed = F.transform(trigrams("entity_name"), lambda gram: F.xxhash64("entity_type_id", gram))
-    bands = F.arrow_udf(_band_keys, "array<bigint>")(hashed)
-    buckets = materialize(spread(spellings).select("spelling", F.explode_outer(bands).alias("bucket")))
+    bands = F.arrow_udf(_band_keys, "array<bigint>")("grams")
+    buckets = materialize(grams.select("spelling", F.explode_outer(bands).alias("bucket")))
     crowded = large_groups(buckets, ["bucket"], crowd)
     pairs = member_pairs(join_lookup(buckets, crowded, "bucket", "left_anti"), ["bucket"], "spelling", large=crowded.limit(0))
     if not crowded.isEmpty():
         in_crowds = materialize(join_lookup(buckets, crowded, "bucket", "left_semi"))
-        rarest = _rarest_trigrams(spellings.join(in_crowds, "spelling", "left_semi"), threshold)
+        rarest = _rarest_trigrams(grams.join(in_crowds, "spelling", "left_semi"), threshold)
         pairs = pairs.unionByName(member_pairs(materialize(in_crowds.join(rarest, "spelling")), ["bucket", "gram"], "spelling"))
-    return pairs.distinct()
+    return pairs.repartition(task_count(pairs), "a", "b").distinct()
 
 
 def similar_names(entity: DataFrame, threshold: float = 0.6, crowd: int = BLOCK_SIZE) -> DataFrame:
@@ -142,13 +150,15 @@ def similar_names(entity: DataFrame, threshold: float = 0.6, crowd: int = BLOCK_
     Every similarity is exact, but the search may miss a few pairs: under 1% at the default threshold.
     """
     spellings, members = _spellings(entity, min_length=3)
-    grams = materialize(spread(spellings).select("spelling", "entity_type_id", trigrams("entity_name").alias("grams")))
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    # Hashed together with the type, so that names of different types have nothing in common.
+    hashed = F.transform(trigrams("entity_name"), lambda gram: F.xxhash64("entity_type_id", gram))
+    grams = materialize(spread(spellings).select("spelling", hashed.alias("grams")))
+    union = F.size(F.array_union("grams_a", "grams_b"))
     similar = (
-        _similar_candidates(spellings, threshold, crowd)
-        .join(grams.toDF("a", "entity_type_id", "grams_a"), "a")
-        .join(grams.toDF("b", "entity_type_id", "grams_b"), ["b", "entity_type_id"])
-        .select("a", "b", (shared / (F.size("grams_a") + F.size("grams_b") - shared)).alias("similarity"))
+        _similar_candidates(grams, threshold, crowd)
+        .join(grams.toDF("a", "grams_a"), "a")
+        .join(grams.toDF("b", "grams_b"), "b")
+        .select("a", "b", ((F.size("grams_a") + F.size("grams_b") - union) / union).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     members = materialize(members.select("spelling", "entity_id"))

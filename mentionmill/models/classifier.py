@@ -37,7 +37,7 @@ class Classifier:
     @staticmethod
     def train(examples: DataFrame, folder: str, slots: int = FEATURE_SLOTS) -> None:
         """Learn a string ``label`` from an array of string ``features``, and store the model in a new folder."""
-        examples = materialize(examples.select("label", "features"))
+        examples = materialize(examples.select("label", "features").hint("rebalance"))
         labels = sorted(label for (label,) in examples.select("label").distinct().collect())
         if not labels:
             raise ValueError("There are no labelled examples to learn from")
@@ -55,8 +55,7 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with the most probable ``label`` and its ``confidence`` in place of their features."""
-        return self.model.transform(_hashed(rows, self.model.numFeatures)).select(
-            *(column for column in rows.columns if column != "features"),
-            F.lit(self.labels)[F.col("prediction").cast("int")].alias("label"),
-            F.nanvl(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)).alias("confidence"),
-        )
+        only_probability = {self.model.rawPredictionCol: "", self.model.predictionCol: ""}
+        scored = self.model.transform(_hashed(rows, self.model.numFeatures), only_probability)
+        choices = F.arrays_zip(vector_to_array(F.col("probability")).alias("confidence"), F.lit(self.labels).alias("label"))
+        return scored.select(*(column for column in rows.columns if column != "features"), F.inline_outer(F.array(F.array_max(choices))))

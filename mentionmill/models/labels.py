@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionmill.operators.partitioning import spread
+from mentionmill.functions.text import phrase
+from mentionmill.operators.partitioning import join_lookup, spread
+from mentionmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,7 @@ def covered_text(text: str) -> Column:
 
 def labeled_spans(labeled: DataFrame) -> DataFrame:
     """One row per span that has positions, with its place in the text's list and the ``surface`` it covers."""
-    spans = labeled.select("text_id", "news_text", F.posexplode("spans").alias("place", "span"))
+    spans = spread(labeled).select("text_id", "news_text", F.posexplode("spans").alias("place", "span"))
     placed = spans.select("text_id", "news_text", (F.col("place") + 1).alias("span_no"), "span.*")
     return placed.dropna(subset=["start_pos", "end_pos"]).withColumn("surface", covered_text("news_text"))
 
@@ -54,6 +56,18 @@ def score_names(labeled: DataFrame, names: DataFrame) -> DataFrame:
     return agreement(marked, names.select(*fact), "entity_type")
 
 
+def unlisted_forms(labeled: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The labelled written forms that the gazetteer lacks for their name and type, ready to be added to it."""
+    entry = ["surface_form", "entity_nm", "entity_type"]
+
+    def entries(rows: DataFrame, surface: str) -> DataFrame:
+        return rows.withColumns({"surface_form": phrase(surface), "entity_nm": F.upper("entity_nm")})
+
+    marked = entries(labeled_spans(labeled).dropna(subset=entry[1:]), "surface")
+    counted = materialize(marked.groupBy(*entry).agg(F.count_distinct("text_id").alias("text_count")))
+    return join_lookup(counted.where("surface_form != ''"), entries(gazetteer, "surface_form"), entry, "left_anti")
+
+
 def accuracy(rows: DataFrame, is_right: Column, *by: str) -> DataFrame:
     """The share of right rows, among those for which it is known."""
     return rows.groupBy(*by).agg(F.count(is_right).alias("judged"), F.avg(is_right.cast("int")).alias("accuracy"))

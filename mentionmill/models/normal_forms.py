@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mentionmill.functions.text import ending
 from mentionmill.models.labels import accuracy
-from mentionmill.operators.partitioning import join_lookup
+from mentionmill.operators.partitioning import join_lookup, task_count
 from mentionmill.sources.scratch import materialize
 
 _RULE_SCHEMA = "context string, cut int, added string"
@@ -22,39 +22,45 @@ def _words(name: str) -> Column:
     return F.regexp_extract_all(name, F.lit(r"(?U)\S+"), 0)
 
 
-def _in_context(names: DataFrame) -> DataFrame:
-    """One row per word of each surface and context of it, with how many of its last letters that fixes."""
-    words = names.withColumn("words", _words("surface")).select("*", F.posexplode("words").alias("place", "word"))
-    word, count = F.lower("word"), F.size("words")
-    role = F.concat_ws(" ", F.least("place", F.lit(2)).cast("string"), (count > 1).cast("string"))
-    typed_role = F.concat_ws(" ", role, "entity_type")
-    # The words of a name agree in case and gender, so each one's ending is evidence for the other's.
-    partner = F.when(F.col("place") > 0, ending(F.get("words", 0), 3)).when(count > 1, ending("surface", 1))
-    agreeing = F.concat_ws(" ", typed_role, F.lower(partner))
-    whole = F.length(word)
-    levels = [(whole, agreeing), (whole, role), (3, agreeing), (2, agreeing), (2, typed_role), (1, typed_role), (2, role)]
+def _word_rows(names: DataFrame) -> DataFrame:
+    """One row per word of each ``surface``, with its role in the name and the ending of its partner.
+
+    The words of a name agree in case and gender, so each one's ending is evidence for the other's.
+    """
+    spread = names.repartition(task_count(names), "surface")
+    words = spread.withColumn("words", _words("surface")).select("*", F.posexplode_outer("words").alias("place", "word"))
+    has_several = F.size("words") > 1
+    role = F.concat_ws(" ", F.least("place", F.lit(2)).cast("string"), has_several.cast("string"))
+    partner = F.when(F.col("place") > 0, ending(F.get("words", 0), 3)).when(has_several, ending("surface", 1))
+    return words.withColumns({"lowered": F.lower("word"), "role": role, "partner": F.lower(partner)}).drop("words")
+
+
+def _in_context(words: DataFrame) -> DataFrame:
+    """One row per word and context of it, narrowest first, with how many of its last ``letters`` that fixes."""
+    role, whole = ["role"], F.length("lowered")
+    typed, agreeing = [*role, "entity_type"], [*role, "entity_type", "partner"]
+    levels = [(whole, agreeing), (whole, role), (3, agreeing), (2, agreeing), (2, typed), (1, typed), (2, role)]
     contexts = (
         F.struct(
             F.lit(level).alias("level"),
             F.lit(letters).alias("letters"),
-            F.concat_ws(" ", F.lit(str(level)), F.right(word, F.lit(letters)), detail).alias("context"),
+            F.concat_ws(" ", F.lit(str(level)), F.right("lowered", F.lit(letters)), *details).alias("context"),
         )
-        for level, (letters, detail) in enumerate(levels)
+        for level, (letters, details) in enumerate(levels)
     )
-    return words.select("*", F.inline(F.array(*contexts))).drop("words")
+    return words.select("*", F.inline(F.array(*contexts)))
 
 
 def train(spans: DataFrame, folder: str) -> None:
     """Learn from the labelled spans that have a normal form, and store the model in a new folder."""
-    examples = spans.groupBy("surface", "entity_type", _words("entity_nm").alias("normal_words")).count()
-    aligned = _in_context(examples.where(F.size("normal_words") == F.size(_words("surface")))).withColumns(
-        {"word": F.lower("word"), "normal": F.lower(F.get("normal_words", "place"))}
-    )
-    kept = F.expr("size(filter(sequence(1, length(word)), n -> left(word, n) = left(normal, n)))")
-    changes = aligned.withColumn("kept", kept).selectExpr(
-        "context", "letters", "count", "length(word) - kept AS cut", "substr(normal, kept + 1) AS added"
+    examples = spans.groupBy("surface", "entity_type", "entity_nm").count()
+    aligned = _word_rows(examples.where(F.size(_words("entity_nm")) == F.size(_words("surface"))))
+    changes = (
+        aligned.withColumn("normal", F.lower(F.get(_words("entity_nm"), "place")))
+        .withColumn("kept", F.expr("size(filter(sequence(1, length(lowered)), n -> startswith(normal, left(lowered, n))))"))
+        .withColumns({"cut": F.length("lowered") - F.col("kept"), "added": F.substr("normal", F.col("kept") + 1)})
     )
-    votes = changes.where("cut <= letters").groupBy("context", "cut", "added").agg(F.sum("count").alias("votes"))
+    votes = _in_context(changes).where("cut <= letters").groupBy("context", "cut", "added").agg(F.sum("count").alias("votes"))
     winners = votes.groupBy("context").agg(F.min(F.struct(-F.col("votes"), "cut", "added")).alias("rule"))
     winners.select("context", "rule.cut", "rule.added").write.parquet(f"{folder}/endings")
 
@@ -62,15 +68,14 @@ def train(spans: DataFrame, folder: str) -> None:
 def normalise(spans: DataFrame, folder: str) -> DataFrame:
     """The (surface, entity_type) rows with their ``normal_form``. A word without a known context stays as it is."""
     rules = spans.sparkSession.read.schema(_RULE_SCHEMA).parquet(f"{folder}/endings")
-    keyed = spans.withColumn("name_key", F.sha2(F.to_json(F.struct("surface", "entity_type")), 256))
-    contexts = _in_context(keyed.select("name_key", "surface", "entity_type").distinct()).drop("surface")
+    keyed = spans.withColumn("name", F.struct("surface", "entity_type"))
+    contexts = _in_context(_word_rows(keyed.select("name", "surface", "entity_type").distinct()))
     known = F.when(F.col("cut").isNotNull(), F.struct("level", "cut", "added"))
-    ruled = join_lookup(contexts, rules, "context", "left").groupBy("name_key", "place", "word").agg(F.min(known).alias("rule"))
+    ruled = join_lookup(contexts, rules, "context", "left").groupBy("surface", "name", "place", "word").agg(F.min(known).alias("rule"))
     changed = F.expr("left(word, length(word) - rule.cut) || if(word = upper(word), upper(rule.added), rule.added)")
     in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce(changed, "word").alias("normal"))))
-    forms = ruled.groupBy("name_key").agg(F.array_join(in_order["normal"], " ").alias("normal_form"))
-    joined = keyed.join(materialize(forms), "name_key", "left").drop("name_key")
-    return joined.withColumn("normal_form", F.coalesce("normal_form", "surface"))
+    forms = ruled.groupBy("surface", "name").agg(F.array_join(in_order["normal"], " ").alias("normal_form"))
+    return keyed.join(materialize(forms.drop("surface")), "name").drop("name")
 
 
 def score(normalised: DataFrame) -> DataFrame:

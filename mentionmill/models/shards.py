@@ -1,0 +1,86 @@
+"""Passing vectors from entities through their news and back, for models with a vector per entity.
+
+The links are packed once into shards of bounded size. After that only vectors are shuffled, and an
+entity's vector travels once to each shard that needs it, however many links it has there.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mentionmill.analytics.blocks import with_block
+from mentionmill.functions.arrays import as_lists, as_matrix, sum_by_key
+from mentionmill.operators.partitioning import smaller_side, task_count
+from mentionmill.sources.scratch import materialize
+
+SHARD_LINKS = 500_000
+_VECTORS = "entity_id bigint, vector array<float>"
+
+# Takes one row per link, in the order of their news, and the size of each news. Gives one row per link.
+LinkFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def news_sums(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each news."""
+    return np.add.reduceat(rows, np.cumsum(sizes) - sizes)
+
+
+def _pack(links: pa.Table) -> pa.Table:
+    ordered = links.sort_by([(column, "ascending") for column in ("news_id", "block", "entity_id")])
+    news_id, block, entity_id = (ordered[column].to_numpy() for column in ("news_id", "block", "entity_id"))
+    bounds = np.flatnonzero(np.r_[True, (news_id[1:] != news_id[:-1]) | (block[1:] != block[:-1]), True])
+    entities, slots = np.unique(entity_id, return_inverse=True)
+    packed = {"entities": entities, "slots": slots.astype(np.int32), "sizes": np.diff(bounds).astype(np.int32)}
+    return pa.table({"shard": links["shard"][:1], **{name: as_lists(array[None]) for name, array in packed.items()}})
+
+
+def pack_links(links: DataFrame, passage_size: int) -> DataFrame:
+    """The links in shards. A news of more than ``passage_size`` entities is packed as several of about that size."""
+    tasks = task_count(links)
+    shard_count = tasks * max(1, math.ceil(links.count() / SHARD_LINKS / tasks))
+    sharded = with_block(links, ["news_id"], "entity_id", passage_size).withColumn(
+        "shard", F.pmod(F.hash("news_id", "block"), F.lit(shard_count))
+    )
+    schema = "shard int, entities array<bigint>, slots array<int>, sizes array<int>"
+    return materialize(sharded.drop("blocks").repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_pack, schema))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up vectors that come sorted by entity. A batch's last entity may go on in the next."""
+    unfinished = []
+    for batch in batches:
+        parts = [*unfinished, batch]
+        entity_ids, sums = sum_by_key(
+            np.concatenate([part["entity_id"] for part in parts]),
+            np.concatenate([as_matrix(part["vector"]) for part in parts]),
+        )
+        summed = pa.record_batch({"entity_id": entity_ids, "vector": as_lists(sums)})
+        yield summed[:-1]
+        unfinished = [summed[-1:]]
+    yield from unfinished
+
+
+def sum_over_links(shards: DataFrame, vectors: DataFrame, function: LinkFunction) -> DataFrame:
+    """Apply ``function`` to the links' (entity_id, vector) rows, and sum its results for each entity.
+
+    Every linked entity must have a vector.
+    """
+
+    def in_shard(shard: pa.Table, needed: pa.Table) -> pa.Table:
+        slots, sizes = (shard[column][0].values.to_numpy() for column in ("slots", "sizes"))
+        needed = needed.sort_by("entity_id")
+        _, sums = sum_by_key(slots, function(as_matrix(needed["vector"].combine_chunks())[slots], sizes))
+        return pa.table({"entity_id": needed["entity_id"], "vector": as_lists(sums.astype(np.float32))})
+
+    tasks = task_count(shards)
+    packed = shards.drop("entities").repartitionById(tasks, "shard").groupBy("shard")
+    routes = shards.selectExpr("shard AS destination", "explode(entities) AS entity_id")
+    routed = routes.join(smaller_side(vectors), "entity_id").repartitionById(tasks, "destination").groupBy("destination")
+    partial_sums = packed.cogroup(routed).applyInArrow(in_shard, _VECTORS)
+    return partial_sums.repartition(tasks, "entity_id").sortWithinPartitions("entity_id").mapInArrow(_add_up, _VECTORS)

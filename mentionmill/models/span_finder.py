@@ -1,6 +1,7 @@
 """Learning where names stand in a text, and of what type they are.
 
 Every token is classed as outside a name, the beginning of a name of some type, or inside one.
+Tokens of a shape that training hardly ever saw in a name, usually most of a text, skip the classifier.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from mentionmill.functions.text import WORD_CHARACTERS, ending, shape
 from mentionmill.models.classifier import Classifier, named_features
 from mentionmill.models.labels import agreement, labeled_spans, plain_texts
-from mentionmill.operators.partitioning import task_count
+from mentionmill.operators.partitioning import join_lookup, task_count
+from mentionmill.sources.scratch import materialize
 
 OUTSIDE, INSIDE, BEGINS = "O", "I", "B-"
+MIN_NAME_SHARE = 0.002
 SPAN_COLUMNS = ["text_id", "start_pos", "end_pos", "entity_type"]
 
 # A word or a single sign with the white space after it, so that the pieces add up to the whole text.
@@ -21,7 +24,7 @@ _PIECE = rf"(?U)(?:[{WORD_CHARACTERS}\p{{M}}]+|\S)\s*|\s+"
 
 
 def _tokens(texts: DataFrame) -> DataFrame:
-    """Every token of the (text_id, text) rows with its position and the features of it and its neighbours."""
+    """Every token of the (text_id, text) rows with its position, its shape and its neighbours."""
     in_order = Window.partitionBy("text_id").orderBy("place")
     length = F.length("piece")
     tokens = (
@@ -33,26 +36,30 @@ def _tokens(texts: DataFrame) -> DataFrame:
         .withColumns({"word": F.lower("token"), "shape": shape("token")})
     )
 
-    def near(column: str, offset: int):
-        return F.coalesce(F.lead(column, offset).over(in_order), F.lit(""))
+    neighbours = {
+        f"{name}_{column}": F.lead(column, offset, "").over(in_order)
+        for name, offset in (("earlier", -2), ("previous", -1), ("next", 1))
+        for column in ("word", "shape")
+    }
+    return tokens.withColumns({"end_pos": F.col("start_pos") + F.length("token"), **neighbours}).drop("piece", "token")
 
-    word = F.col("word")
+
+def _candidates(tokens: DataFrame, folder: str) -> DataFrame:
+    """The tokens whose shape can be part of a name, with the features of them and their neighbours."""
+    shapes = tokens.sparkSession.read.schema("shape string").parquet(f"{folder}/shapes")
     features = named_features(
-        word=word,
-        end2=F.concat("shape", ending(word, 2)),
-        end3=F.concat("shape", ending(word, 3)),
-        end4=F.concat("shape", ending(word, 4)),
+        word=F.col("word"),
+        **{f"end{length}": F.concat("shape", ending("word", length)) for length in (2, 3, 4)},
         shape=F.col("shape"),
-        shapes_before=F.concat_ws(" ", near("shape", -1), "shape"),
-        shapes_around=F.concat_ws(" ", near("shape", -1), "shape", near("shape", 1)),
-        shapes_further=F.concat_ws(" ", near("shape", -2), near("shape", -1), "shape"),
-        previous=F.concat(F.left("shape", F.lit(1)), near("word", -1)),
-        previous_end=F.concat(near("shape", -1), ending(near("word", -1), 3), "shape"),
-        before_previous=F.concat(near("word", -2), near("shape", -1)),
-        next_end=F.concat("shape", near("shape", 1), ending(near("word", 1), 3)),
+        shapes_before=F.concat_ws(" ", "previous_shape", "shape"),
+        shapes_around=F.concat_ws(" ", "previous_shape", "shape", "next_shape"),
+        shapes_further=F.concat_ws(" ", "earlier_shape", "previous_shape", "shape"),
+        previous=F.concat(F.left("shape", F.lit(1)), "previous_word"),
+        previous_end=F.concat("previous_shape", ending("previous_word", 3), "shape"),
+        before_previous=F.concat("earlier_word", "previous_shape"),
+        next_end=F.concat("shape", "next_shape", ending("next_word", 3)),
     )
-    end_pos = (F.col("start_pos") + F.length("token")).alias("end_pos")
-    return tokens.select("text_id", "place", "start_pos", end_pos, features.alias("features"))
+    return join_lookup(tokens, shapes, "shape", "left_semi").withColumn("features", features)
 
 
 def _typed_spans(labeled: DataFrame) -> DataFrame:
@@ -65,16 +72,22 @@ def train(labeled: DataFrame, folder: str) -> None:
     covered = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("surface") - 1)))
     label = F.when(F.col("offset") == 0, F.concat(F.lit(BEGINS), "entity_type")).otherwise(INSIDE)
     labels = covered.select("text_id", (F.col("start_pos") + F.col("offset")).alias("start_pos"), label.alias("label"))
-    examples = _tokens(plain_texts(labeled)).join(labels, ["text_id", "start_pos"], "left")
-    Classifier.train(examples.fillna(OUTSIDE, ["label"]), folder)
+    examples = materialize(_tokens(plain_texts(labeled)).join(labels, ["text_id", "start_pos"], "left"))
+    shapes = examples.groupBy("shape").agg((F.count("label") / F.count("*")).alias("name_share"))
+    shapes.where(F.col("name_share") >= MIN_NAME_SHARE).write.parquet(f"{folder}/shapes")
+    Classifier.train(_candidates(examples.fillna(OUTSIDE, ["label"]), folder), folder)
 
 
 def find_spans(texts: DataFrame, folder: str) -> DataFrame:
     """The spans that the stored model finds in (text_id, text) rows. They never overlap."""
-    classed = Classifier.load(texts.sparkSession, folder).predict(_tokens(texts))
+    classed = Classifier.load(texts.sparkSession, folder).predict(_candidates(_tokens(texts), folder))
     in_order = Window.partitionBy("text_id").orderBy("place")
-    # A token inside a name continues whatever the nearest other token before it began.
-    runs = classed.withColumn("run", F.count_if(F.col("label") != INSIDE).over(in_order)).where(F.col("label") != OUTSIDE)
+    continues = (F.col("label") == INSIDE) & (F.col("place") == F.lag("place").over(in_order) + 1)
+    runs = (
+        classed.withColumn("breaks", ~continues)
+        .withColumn("run", F.count_if("breaks").over(in_order))
+        .where(F.col("label") != OUTSIDE)
+    )
     begun_type = F.when(F.col("label") != INSIDE, F.substr("label", F.lit(len(BEGINS) + 1)))
     spans = runs.groupBy("text_id", "run").agg(
         F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"), F.max(begun_type).alias("entity_type")

@@ -1,75 +1,83 @@
 """Topics of news, learned without labels as a mixture of distributions over entities.
 
-The model is a table with one row per entity and is fitted by expectation-maximisation with joins,
-so it may be as large as the entity table.
+The model is a table with one row per entity. It is fitted by expectation-maximisation without ever
+being gathered in one place, so it may be as large as the entity table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionmill.analytics.blocks import member_blocks
+from mentionmill.models.shards import news_sums, pack_links, sum_over_links
+from mentionmill.operators.partitioning import smaller_side
+from mentionmill.session import side_by_side
 from mentionmill.sources.scratch import materialize
 
 ITERATIONS = 6
 SMOOTHING = 0.1
 SEEDS_PER_TOPIC = 8
 LEADING_ENTITIES = 20
+# A digest has no single topic, so while learning it counts as several news of about this many entities.
+PASSAGE_ENTITIES = 16
 # Stored weights are whole numbers, so that their sum does not depend on the order of a news' links.
-WEIGHT_SCALE = 1_000_000
+WEIGHT_SCALE = 1000
 
 
-def _starting_weights(links: DataFrame, topics: range) -> DataFrame:
+def _starting_counts(links: DataFrame, topics: range) -> DataFrame:
     """The most linked entities are dealt out to the topics in turn; all others lean faintly towards any one."""
     counts = materialize(links.groupBy("entity_id").count())
     leaders = counts.orderBy(F.desc("count"), "entity_id").take(SEEDS_PER_TOPIC * len(topics))
-    place = F.array_position(F.lit([row.entity_id for row in leaders]).cast("array<bigint>"), F.col("entity_id"))
-    home = F.pmod(F.when(place > 0, place - 1).otherwise(F.xxhash64("entity_id")), F.lit(len(topics)))
-    pull = F.log1p("count") * F.when(place > 0, 1.0).otherwise(0.05)
-    return counts.select("entity_id", *(F.when(home == topic, pull).otherwise(0.0).alias(f"weight_{topic}") for topic in topics))
+    place = F.array_position(F.lit(np.array([row.entity_id for row in leaders], np.int64)), F.col("entity_id"))
+    placed = counts.withColumn("place", place).selectExpr(
+        "entity_id",
+        f"pmod(if(place > 0, place - 1, xxhash64(entity_id)), {len(topics)}) AS home",
+        f"{SMOOTHING} * if(place > 0, count, log1p(count) / 20) AS pull",
+    )
+    vector = F.array(*(F.expr(f"float(if(home = {topic}, pull, 0))") for topic in topics))
+    return placed.select("entity_id", vector.alias("vector"))
 
 
-def _expected_links(news: DataFrame, weights: DataFrame, topics: range) -> DataFrame:
-    """How many of each entity's links fall to each topic, when every news is shared out by its likelihood."""
-    scored = (
-        news.join(weights, "entity_id")
-        .groupBy("news_id", "block")
-        .agg(F.collect_list("entity_id").alias("members"), *(F.sum(f"weight_{topic}").alias(f"score_{topic}") for topic in topics))
-    )
-    best = F.greatest(*(f"score_{topic}" for topic in topics))
-    odds = scored.select("members", *(F.exp(F.col(f"score_{topic}") - best).alias(f"odds_{topic}") for topic in topics))
-    total = sum(F.col(f"odds_{topic}") for topic in topics)
-    return (
-        odds.withColumns({"total": total, "entity_id": F.explode("members")})
-        .groupBy("entity_id")
-        .agg(*((F.sum(F.col(f"odds_{topic}") / F.col("total")) + SMOOTHING).alias(f"links_{topic}") for topic in topics))
-    )
+def _topic_shares(counts: np.ndarray, sizes: np.ndarray, topic_sizes: np.ndarray) -> np.ndarray:
+    """For each link, how likely each topic is for its news."""
+    scores = news_sums(np.log((counts + SMOOTHING) / topic_sizes), sizes)
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return np.repeat(odds / odds.sum(axis=1, keepdims=True), sizes, axis=0)
 
 
 def train(links: DataFrame, topic_count: int, folder: str) -> None:
-    """Fit two or more topics, and store their weights and leading entities in a new folder."""
-    topics = range(topic_count)
-    # While learning, a news with very many entities counts as several of bounded size.
-    blocks = materialize(member_blocks(links, ["news_id"], "entity_id"))
-    news = blocks.select("news_id", "block", F.explode("members").alias("entity_id"))
-    weights = _starting_weights(links, topics)
+    """Fit the topics, and store their weights and leading entities in a new folder."""
+    topics, topic_sizes = range(topic_count), np.ones(topic_count, np.float32)
+    # Each entity's vector tells how many of its links fall to each topic.
+    shards, counts = side_by_side(
+        links.sparkSession, lambda: pack_links(links, PASSAGE_ENTITIES), lambda: _starting_counts(links, topics)
+    )
     for _ in range(ITERATIONS):
-        expected = materialize(_expected_links(news, weights, topics))
-        sizes = expected.agg(*(F.sum(f"links_{topic}") for topic in topics)).first()
-        weights = expected.withColumns({f"weight_{topic}": F.log(F.col(f"links_{topic}") / sizes[topic]) for topic in topics})
+        counts = materialize(sum_over_links(shards, counts, partial(_topic_shares, topic_sizes=topic_sizes)))
+        totals = counts.selectExpr(*(f"sum(vector[{topic}] + {SMOOTHING})" for topic in topics)).first()
+        topic_sizes = np.array(list(totals), np.float32)
 
-    scaled = ((F.col(f"weight_{topic}") * WEIGHT_SCALE).cast("bigint").alias(f"weight_{topic}") for topic in topics)
-    weights.select("entity_id", *scaled).write.parquet(f"{folder}/weights")
-    by_topic = weights.select("entity_id", F.posexplode(F.array(*(f"links_{topic}" for topic in topics))).alias("topic", "links"))
+    weights = (
+        F.round(F.log((F.col("vector")[topic] + SMOOTHING) / size) * WEIGHT_SCALE).cast("int").alias(f"weight_{topic}")
+        for topic, size in enumerate(topic_sizes.tolist())
+    )
+    counts.select("entity_id", *weights).write.parquet(f"{folder}/weights")
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("links"), "entity_id"))
-    by_topic.withColumn("rank", rank).where(F.col("rank") <= LEADING_ENTITIES).write.parquet(f"{folder}/leading_entities")
+    ranked = counts.select("entity_id", F.posexplode("vector").alias("topic", "links")).withColumn("rank", rank)
+    ranked.where(F.col("rank") <= LEADING_ENTITIES).write.parquet(f"{folder}/leading_entities")
 
 
 def assign(links: DataFrame, folder: str) -> DataFrame:
     """Each news with its likeliest topic under the stored model. Entities new to the model have no say."""
     weights = links.sparkSession.read.parquet(f"{folder}/weights")
     scores = F.array(*(F.coalesce(F.sum(column), F.lit(0)) for column in weights.columns[1:]))
-    scored = links.join(weights, "entity_id", "left").groupBy("news_id").agg(F.count("*").alias("entity_count"), scores.alias("scores"))
+    scored = (
+        links.join(smaller_side(weights), "entity_id", "left")
+        .groupBy("news_id")
+        .agg(F.count("*").alias("entity_count"), scores.alias("scores"))
+    )
     topic = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
     return scored.select("news_id", "entity_count", topic.alias("topic"))

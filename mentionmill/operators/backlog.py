@@ -31,9 +31,8 @@ def _first_run() -> Column:
 
 def entities_by_run(runs: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
     """The new entities, each with the run that first staged it."""
-    spellings = runs.groupBy("entity_nm", "entity_type").agg(_first_run())
-    names = conform.admissible_names(spellings, rules).groupBy(*conform.ENTITY_KEY).agg(_first_run())
-    return conform.unknown_names(materialize(names), entity)
+    unknown = conform.unknown_names(conform.staged_names(runs, "run_start"), entity, rules)
+    return unknown.groupBy(*conform.ENTITY_KEY).agg(_first_run())
 
 
 def news_by_run(runs: DataFrame, news: DataFrame, rules: Rules) -> DataFrame:

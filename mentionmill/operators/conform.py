@@ -27,23 +27,26 @@ def with_entity_key(stage: DataFrame) -> DataFrame:
     return stage.withColumns(key).drop("entity_nm", "entity_type")
 
 
-def admissible_names(stage: DataFrame, rules: Rules) -> DataFrame:
-    """The rows whose name may become an entity: not overlong, of a listed type, no exception, no synonym."""
-    names = with_entity_key(stage.where(F.length("entity_nm") <= MAX_NAME_LENGTH))
-    names = join_lookup(names, rules.entity_types.select("entity_type_id"), "entity_type_id", "left_semi")
-    names = join_lookup(names, rules.exceptions, ENTITY_KEY, "left_anti")
-    return join_lookup(names, rules.synonyms.select("entity_name"), "entity_name", "left_anti")
+def staged_names(stage: DataFrame, *extra: str) -> DataFrame:
+    """The stage's names and types, without overlong ones, once for each spelling and value of ``extra``.
+
+    They are written out, or Spark would push the checks that follow down to every stage row and
+    upper-case its name once for each check.
+    """
+    spellings = stage.where(F.length("entity_nm") <= MAX_NAME_LENGTH).select("entity_nm", "entity_type", *extra)
+    return materialize(with_entity_key(spellings.distinct()))
 
 
-def unknown_names(names: DataFrame, entity: DataFrame) -> DataFrame:
-    """The rows whose name and type no entity has, in any case."""
-    return absent_from(names, entity.withColumn("entity_name", F.upper("entity_name")), ENTITY_KEY)
+def unknown_names(names: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
+    """The names that may become entities: of a listed type, no exception, no synonym, and not stored in any case."""
+    unknown = absent_from(names, entity.withColumn("entity_name", F.upper("entity_name")), ENTITY_KEY)
+    unknown = join_lookup(unknown, rules.entity_types.select("entity_type_id"), "entity_type_id", "left_semi")
+    return join_lookup(without_exceptions(unknown, rules), rules.synonyms.select("entity_name"), "entity_name", "left_anti")
 
 
 def new_entities(stage: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
     """The (entity_name, entity_type_id) pairs that the stage adds."""
-    names = materialize(admissible_names(stage.select("entity_nm", "entity_type").distinct(), rules).distinct())
-    return unknown_names(names, entity).select(*ENTITY_KEY)
+    return unknown_names(staged_names(stage), entity, rules).select(*ENTITY_KEY).distinct()
 
 
 def admissible_news(stage: DataFrame, rules: Rules) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionmill.operators.conform import ENTITY_KEY, LINK_KEY
@@ -69,6 +69,24 @@ def exception_effects(exceptions: DataFrame, stage: DataFrame, entity: DataFrame
     return joined.fillna(0, counts).select("entity_name", "entity_type_id", *counts)
 
 
+def type_conflicts(entity: DataFrame, links: DataFrame) -> DataFrame:
+    """The names stored under several types, with each type's share of the name's links.
+
+    A small share points to tagger errors. They matter because the marts apply synonyms across types.
+    """
+    named = entity.dropna(subset=ENTITY_KEY).withColumn("entity_name", F.upper("entity_name"))
+    by_type = with_link_count(named, links).groupBy(*ENTITY_KEY).agg(F.sum("link_count").alias("link_count"))
+    name = Window.partitionBy("entity_name")
+    compared = by_type.withColumns(
+        {
+            "type_count": F.count("*").over(name),
+            "link_share": F.try_divide("link_count", F.sum("link_count").over(name)),
+            "main_type": F.first("entity_type_id").over(name.orderBy(F.desc("link_count"), "entity_type_id")),
+        }
+    )
+    return compared.where("type_count > 1")
+
+
 def _shortest_paths(arrows: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each name to every name that it reaches, in log(depth) passes."""
     paths = materialize(arrows.withColumn("hops", F.lit(1)))

@@ -25,10 +25,30 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the broadcast limit, going by the size of the files behind them."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)
+
+
+def clustered(rows: DataFrame, column: str) -> DataFrame:
+    """The rows grouped for a partitioned write: a rare value gets one file, and a frequent one many tasks.
+
+    Spark would give few rows a single task, which then opens every partition's file in turn.
+    """
+    return rows.repartition(task_count(rows), column) if fits_broadcast(rows) else rows.hint("rebalance", column)
+
+
+def smaller_side(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark the side of a join to be broadcast if its ``count``, or else its files' size, allows it.
+
+    Left alone, Spark may take a far longer but better compressed table for the smaller one.
+    """
+    fits = fits_broadcast(rows) if count is None else count * len(rows.columns) * 8 <= _broadcast_limit(rows)
+    return F.broadcast(rows) if fits else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionmill.functions.dates import DateRange
-from mentionmill.operators.partitioning import join_lookup
+from mentionmill.operators.partitioning import join_lookup, task_count
 from mentionmill.sources.scratch import materialize
 
 # How many days before a date each period reaches back; the date itself counts too.
@@ -40,7 +40,8 @@ def _running_totals(daily: DataFrame, dates: DateRange | None) -> DataFrame:
     enters = step(0, count, count, count)
     leaves_week = step(WEEK_LOOKBACK + 1, zero, -count, zero)
     leaves_month = step(MONTH_LOOKBACK + 1, zero, zero, -count)
-    steps = daily.repartition(*SERIES).select(*SERIES, F.inline(F.array(enters, leaves_week, leaves_month)))
+    by_series = daily.repartition(task_count(daily), *SERIES)
+    steps = by_series.select(*SERIES, F.inline(F.array(enters, leaves_week, leaves_month)))
     if dates is not None:
         # All that happened before the range collapses into its first day.
         steps = steps.where(F.col("actual_date") <= dates.end).withColumns(
@@ -49,18 +50,18 @@ def _running_totals(daily: DataFrame, dates: DateRange | None) -> DataFrame:
                 "actual_date": F.greatest("actual_date", F.lit(dates.start)),
             }
         )
-    net = steps.groupBy(*SERIES, "actual_date").agg(*(F.sum(period).alias(period) for period in LOOKBACKS))
-    in_order = Window.partitionBy(*SERIES).orderBy("actual_date")
+    # A day's own count comes last among its steps, and only a day's last step is kept.
+    in_order = Window.partitionBy(*SERIES).orderBy("actual_date", "daily")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     last_day = F.col("actual_date") if dates is None else F.lit(dates.end)
-    return net.select(
+    return steps.select(
         "actual_date",
         *SERIES,
         F.col("daily").alias("daily_qnt"),
         F.sum("weekly").over(so_far).alias("weekly_qnt"),
         F.sum("monthly").over(so_far).alias("monthly_qnt"),
         F.coalesce(F.date_sub(F.lead("actual_date").over(in_order), 1), last_day).alias("holds_until"),
-    ).where(F.col("monthly_qnt") > 0)
+    ).where("monthly_qnt > 0 AND holds_until >= actual_date")
 
 
 def _totals_by_day(totals: DataFrame) -> DataFrame:
@@ -85,6 +86,7 @@ def _totals_by_day(totals: DataFrame) -> DataFrame:
         .where("total > 0")
         .groupBy(*RANKING, "block", "lookback", "total")
         .agg(F.bit_or("days").alias("days"))
+        .repartition(task_count(totals), *RANKING)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(62))))
         .where(F.bit_get("days", "offset") == 1)
     )

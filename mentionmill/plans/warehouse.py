@@ -6,12 +6,14 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mentionmill.operators import reports
+from mentionmill.functions.dates import now
+from mentionmill.operators import quality, reports
 from mentionmill.operators.rules import Rules, TableSource
 from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import scratch_path
-from mentionmill.sources.store import Change, Commit, Store, append, clear
+from mentionmill.sources.store import Change, Commit, Store, append, clear, overwrite
 from mentionmill.tables import (
     DAILY_MENTIONS,
     ENTITY,
@@ -27,6 +29,9 @@ from mentionmill.tables import (
 
 WAREHOUSE_TABLES = (*REFERENCE_TABLES, STAGE, *MODEL_TABLES, *MART_TABLES)
 
+# The types that taggers give, for a warehouse that takes over none.
+STANDARD_ENTITY_TYPES = [("LOC", "Place"), ("ORG", "Organisation"), ("PER", "Person")]
+
 MENTIONS_VIEW = "vw_mentions"
 STATISTICS_VIEW = "vw_mentions_stat"
 _VIEWED_TABLES = (*MART_TABLES, ENTITY, SOURCES, ENTITY_TYPES)
@@ -73,6 +78,8 @@ def set_up(spark: SparkSession, folder: str, export: Export | None = None) -> Wa
         if export and export.has(table) and warehouse.is_clear(table) and table.name not in seeded:
             changes.append(append(table, export.read(table)))
             seeded.append(table.name)
+        elif not warehouse.exists(table) and table == ENTITY_TYPES:
+            changes.append(append(table, spark.createDataFrame(STANDARD_ENTITY_TYPES, table.schema)))
         elif not warehouse.exists(table):
             changes.append(clear(table))
     if changes:
@@ -81,6 +88,37 @@ def set_up(spark: SparkSession, folder: str, export: Export | None = None) -> Wa
     return warehouse
 
 
+def curate(warehouse: Warehouse, table: Table, rows: DataFrame, replace: bool = False) -> None:
+    """Add or change rows of a reference table by their key; with ``replace``, drop all others.
+
+    A rule that stays as it was keeps its load time. Nothing is stored if a constraint would break.
+    """
+    constraints, stored = quality.constraints_of(table), warehouse.read(table)
+    content = [column for column in table.columns if column != "load_time"]
+    curated = (
+        rows.select(*content, now().alias("load_time"), F.lit(True).alias("is_given"))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*content)
+        .agg(F.min("load_time").alias("load_time"), F.bool_or("is_given").alias("is_given"))
+        .where("is_given")
+        .select(*table.columns)
+    )
+    if not replace:
+        curated = curated.unionByName(stored.join(rows, list(constraints.key), "left_anti"))
+    failed = quality.audit_rows(curated, constraints, warehouse).where("violations > 0")
+    if violations := dict(failed.select("check_name", "violations").collect()):
+        raise ValueError(f"The rows for {table.name} break its constraints: {violations}")
+    warehouse.commit(overwrite(table, curated))
+
+
+def export_tables(warehouse: Warehouse, folder: str) -> Export:
+    """Write the warehouse's tables to a new folder as plain Parquet."""
+    export = Export(warehouse.spark, folder)
+    for table in WAREHOUSE_TABLES:
+        warehouse.read(table).write.parquet(export.path(table))
+    return export
+
+
 def trial_warehouse(export: Export, tables: Iterable[Table] = (*REFERENCE_TABLES, *MODEL_TABLES)) -> Warehouse:
     """A warehouse in scratch space that starts with the export's tables, without copying or changing them."""
     warehouse = Warehouse(export.spark, scratch_path(export.spark, "warehouse"))

@@ -157,3 +157,22 @@ def synonym_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where synonyms lead through any number of rules, and which go round in circles."""
     export = Export(spark, sf_dir)
     return curation.follow_synonyms(Rules(export), export.read(ENTITY), export.read(LINKS))
+
+
+TYPE_CONFLICTS_SQL = """
+SELECT *, count(*) OVER name AS type_count, link_count / nullif(sum(link_count) OVER name, 0) AS link_share,
+       arg_min(entity_type_id, (-link_count, entity_type_id)) OVER name AS main_type
+FROM (
+    SELECT upper(entity_name) AS entity_name, entity_type_id, count(news_id) AS link_count
+    FROM entity LEFT JOIN news_x_entity USING (entity_id)
+    WHERE entity_name IS NOT NULL AND entity_type_id IS NOT NULL GROUP BY 1, 2
+)
+WINDOW name AS (PARTITION BY entity_name)
+QUALIFY type_count > 1
+"""
+
+
+def entity_type_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Names that are stored under several types, and which type holds most of their links."""
+    export = Export(spark, sf_dir)
+    return curation.type_conflicts(export.read(ENTITY), export.read(LINKS))

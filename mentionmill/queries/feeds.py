@@ -85,3 +85,8 @@ def feed_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feed_item_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each item's history: one row for every wording and date that it had."""
     return feed_health.item_versions(_entries(spark, sf_dir))
+
+
+def feed_poll_cadence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each source is polled often enough for how long items stay in its feed."""
+    return feed_health.feed_depth(_entries(spark, sf_dir))

@@ -76,14 +76,14 @@ def news_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loading.load_news(_staged_warehouse(spark, sf_dir, NEWS)).drop("load_time")
 
 
-# Common table expressions for the state after a load. Added rows get negative ids.
+# Common table expressions for the state after a load. Added rows get ids from 2^62 on.
 AFTER_LOAD_SQL = f"""
 loaded_entity AS MATERIALIZED (
     SELECT entity_id, entity_name, entity_type_id FROM entity
-    UNION ALL SELECT -row_number() OVER (), * FROM ({NEW_ENTITIES_SQL})
+    UNION ALL SELECT (1::BIGINT << 62) + row_number() OVER (), * FROM ({NEW_ENTITIES_SQL})
 ), loaded_news AS MATERIALIZED (
     SELECT news_id, news_date, news_src_id, news_external_uid FROM news
-    UNION ALL SELECT -row_number() OVER (), * FROM ({NEW_NEWS_SQL})
+    UNION ALL SELECT (1::BIGINT << 62) + row_number() OVER (), * FROM ({NEW_NEWS_SQL})
 ), staged AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, stg_news.*, blocked.name IS NOT NULL AS is_excepted
     FROM stg_news

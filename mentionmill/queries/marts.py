@@ -28,19 +28,22 @@ from mentionmill.tables import (
 
 # A template: each placeholder takes a table name or a query in parentheses.
 DAILY_MENTIONS_OVER_SQL = """
-WITH stands_for AS (
-    SELECT upper(rule.synonym_nm) AS entity_name, list({{'id': entity_id, 'name': target.entity_name}}) AS targets
+WITH redirects AS MATERIALIZED (
+    SELECT upper(rule.synonym_nm) AS entity_name, entity_id AS target_id, target.entity_name AS target_name
     FROM {synonyms} rule JOIN {entity} target ON target.entity_name = upper(rule.entity_nm)
-    GROUP BY 1
-), counted AS (
-    SELECT news_date, news_src_id, entity_type_id,
-           unnest(ifnull(targets, [{{'id': entity_id, 'name': entity_name}}])) AS target
-    FROM {links} JOIN {news} USING (news_id) JOIN {entity} USING (entity_id) LEFT JOIN stands_for USING (entity_name)
+), counts_for AS MATERIALIZED (
+    SELECT entity_id, entity_type_id, target_id, count(*) AS times
+    FROM (
+        SELECT entity_id, entity_type_id, target_id, target_name FROM {entity} JOIN redirects USING (entity_name)
+        UNION ALL
+        SELECT entity_id, entity_type_id, entity_id, entity_name FROM {entity} ANTI JOIN redirects USING (entity_name)
+    ) ANTI JOIN {exceptions} hidden ON upper(hidden.entity_name) = target_name
     WHERE entity_type_id IS NOT NULL
+    GROUP BY ALL
 )
-SELECT target.id AS entity_id, news_date, news_src_id, entity_type_id, count(*) AS mention_qnt
-FROM counted ANTI JOIN {exceptions} hidden ON upper(hidden.entity_name) = target.name
-GROUP BY ALL
+SELECT target_id AS entity_id, news_date, news_src_id, entity_type_id, sum(times)::BIGINT AS mention_qnt
+FROM {links} JOIN {news} USING (news_id) JOIN counts_for USING (entity_id)
+GROUP BY 1, 2, 3, 4
 """
 STORED_INPUTS = dict(
     news="news", entity="entity", links="news_x_entity", synonyms="ref_synonyms", exceptions="ref_exceptions"

@@ -71,6 +71,27 @@ def tagger_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labels.score_names(Export(spark, sf_dir).read(LABELED_TEXTS), tag_gazetteer(spark, sf_dir))
 
 
+UNLISTED_FORMS_SQL = r"""
+WITH written AS (
+    SELECT text_id, news_text[span.start_pos + 1:span.end_pos] AS form, span.entity_nm, span.entity_type
+    FROM (SELECT *, unnest(spans) AS span FROM labeled_texts)
+    UNION ALL SELECT NULL, * FROM gazetteer
+), entries AS (
+    SELECT upper(array_to_string(regexp_extract_all(form, '[\pL\pN-]+'), ' ')) AS surface_form,
+           upper(entity_nm) AS entity_nm, entity_type, text_id
+    FROM written WHERE entity_nm IS NOT NULL AND entity_type IS NOT NULL
+)
+SELECT * EXCLUDE text_id, count(DISTINCT text_id) AS text_count
+FROM entries WHERE surface_form != '' GROUP BY ALL HAVING count(text_id) = count(*)
+"""
+
+
+def gazetteer_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Written forms from the labelled texts that the gazetteer lacks, with the number of texts that use them."""
+    export = Export(spark, sf_dir)
+    return labels.unlisted_forms(export.read(LABELED_TEXTS), export.read(GAZETTEER))
+
+
 def tag_plugin(
     spark: SparkSession, sf_dir: str, make_tagger: Callable[[], TextTagger] = lambda: capitalised_names
 ) -> DataFrame:

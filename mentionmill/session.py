@@ -46,6 +46,13 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     return spark
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have Spark list folders and files with a task per core, not a task per path, unless the user chose otherwise."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     if len(actions) == 1:

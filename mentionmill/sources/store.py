@@ -19,7 +19,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmill.session import side_by_side
+from mentionmill.operators.partitioning import clustered
+from mentionmill.session import limit_listing_tasks, side_by_side
 from mentionmill.sources.folder import Folder
 from mentionmill.tables import Table
 
@@ -66,6 +67,7 @@ class Store:
     """The tables under one folder, as they stood when it was opened or last changed through this object."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        limit_listing_tasks(spark)
         self.spark = spark
         self._folder = Folder(spark, folder)
         self.url = self._folder.url
@@ -142,8 +144,7 @@ class Store:
         if table.date_column is None:
             rows.write.parquet(f"{self.url}/{folder}")
             return [folder]
-        # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-        rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column).parquet(f"{self.url}/{folder}")
+        clustered(rows, table.date_column).write.partitionBy(table.date_column).parquet(f"{self.url}/{folder}")
         return self._partitions(folder)
 
     def _partitions(self, folder: str) -> list[str]:

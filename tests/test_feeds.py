@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
+from statistics import fmean, median
 
 import pytest
 
@@ -154,3 +155,16 @@ def test_item_versions(spark, export, polls):
         for number, (content, times) in enumerate(runs, 1):
             expected.append((*key, number, *content, times[0], times[-1], len(times), number == len(runs)))
     assert_same_rows(rows(queries.feed_item_versions(spark, export)), expected)
+
+
+def test_poll_cadence(spark, export, polls):
+    seen, expected = defaultdict(lambda: defaultdict(set)), []
+    for name, items in polls:
+        for guid in filter(None, (guid for guid, _, _ in items)):
+            seen[source_of(name)][guid].add(fetch_time_of(name).timestamp())
+    for source, items in seen.items():
+        times = sorted(set().union(*items.values()))
+        interval = fmean(later - earlier for earlier, later in pairwise(times)) / 60 if len(times) > 1 else None
+        stay = median((max(own) - min(own)) // 60 for own in items.values())
+        expected.append((source, len(times), interval, len(items), stay, fmean(len(own) == 1 for own in items.values())))
+    assert_same_rows(rows(queries.feed_poll_cadence(spark, export)), expected)

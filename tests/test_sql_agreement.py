@@ -31,6 +31,8 @@ QUERIES = {
     audits.synonym_rule_audit: audits.SYNONYM_AUDIT_SQL,
     audits.exception_hits: audits.EXCEPTION_EFFECTS_SQL,
     audits.synonym_chains: audits.SYNONYM_CHAINS_SQL,
+    audits.entity_type_conflicts: audits.TYPE_CONFLICTS_SQL,
+    tagging.gazetteer_gaps: tagging.UNLISTED_FORMS_SQL,
     tagging.tag_gazetteer: tagging.GAZETTEER_MATCHES_SQL,
     tagging.tagger_evaluation: tagging.GAZETTEER_SCORES_SQL,
     networks.co_mentions: networks.CO_MENTION_LIFT_SQL,
