@@ -37,28 +37,32 @@ def _hub_reach(hub_links: DataFrame, memberships: DataFrame) -> DataFrame:
 
 
 def _nodes(edges: DataFrame, hub_links: DataFrame | None) -> DataFrame:
-    """Each entity's number of neighbours and its total weight."""
+    """Each entity's number of neighbours, its total weight and its hubs."""
     if hub_links is None:
-        parts = edges.select(F.col("a").alias("entity_id"), F.lit(1).alias("neighbours"), "weight")
+        parts = edges.selectExpr("b AS entity_id", "1 AS neighbours", "weight", "0L AS hubs")
     else:
-        memberships = materialize(
-            hub_links.groupBy("entity_id").agg(F.bit_or("bit").alias("hubs"), F.sum(F.col("size") - 1).alias("weight"))
-        )
+        summary = F.bit_or("bit").alias("hubs"), F.sum(F.col("size") - 1).alias("weight")
+        memberships = materialize(hub_links.groupBy("entity_id").agg(*summary))
         hubs = memberships.select("entity_id", "hubs")
         by_edges = (
             edges.join(hubs.toDF("a", "hubs_a"), "a", "left")
             .join(hubs.toDF("b", "hubs_b"), "b", "left")
-            .selectExpr("a AS entity_id", "if(hubs_a & hubs_b != 0, 0, 1) AS neighbours", "weight")
+            .selectExpr("b AS entity_id", "if(hubs_a & hubs_b != 0, 0, 1) AS neighbours", "weight", "0L AS hubs")
         )
         by_hubs = join_lookup(memberships, materialize(_hub_reach(hub_links, hubs)), "hubs")
-        parts = by_edges.unionByName(by_hubs.selectExpr("entity_id", "reach - 1 AS neighbours", "weight"))
-    return parts.groupBy("entity_id").agg(F.sum("neighbours").alias("neighbour_count"), F.sum("weight").alias("total"))
+        parts = by_edges.unionByName(by_hubs.selectExpr("entity_id", "reach - 1 AS neighbours", "weight", "hubs"))
+    return parts.groupBy("entity_id").agg(
+        F.sum("neighbours").alias("neighbour_count"), F.sum("weight").alias("total"), F.max("hubs").alias("hubs")
+    )
 
 
-def _through_hubs(hub_links: DataFrame, scores: DataFrame) -> DataFrame:
-    given = hub_links.join(scores, "entity_id").selectExpr("entity_id", "bit", "score / total AS given")
-    pooled = materialize(given.groupBy("bit").agg(F.sum("given").alias("pooled")))
-    return join_lookup(given, pooled, "bit").selectExpr("entity_id", "pooled - given AS inflow")
+def _through_hubs(members: DataFrame, hub_count: int) -> DataFrame:
+    """What flows to the scored members of hubs from the other members."""
+    given = members.withColumn("given", F.col("score") / F.col("total"))
+    is_member = [f"bit_get(hubs, {hub}) = 1" for hub in range(hub_count)]
+    pooled = given.selectExpr(*(f"sum(given) FILTER (WHERE {condition})" for condition in is_member)).first()
+    inflow = " + ".join(f"if({condition}, {pool!r}D - given, 0)" for condition, pool in zip(is_member, pooled))
+    return given.selectExpr("entity_id", f"{inflow} AS inflow")
 
 
 def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size: int = BLOCK_SIZE) -> DataFrame:
@@ -70,26 +74,26 @@ def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size:
     if hubs:
         bits = [(hub.news_id, hub.group_size, 1 << place) for place, hub in enumerate(hubs)]
         numbered = links.sparkSession.createDataFrame(bits, "news_id bigint, size bigint, bit bigint")
-        hub_links = materialize(links.join(F.broadcast(numbered), "news_id"))
+        hub_links = materialize(links.join(smaller_side(numbered, len(hubs)), "news_id"))
         links = links.where(~F.col("news_id").isin([hub.news_id for hub in hubs]))
 
     pairs = member_pairs(links, ["news_id"], "entity_id", hub_size, digests)
-    edges = both_ways(materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))))
+    edges = both_ways(pairs.groupBy("a", "b").agg(F.count("*").alias("weight")))
+    # Stored by receiving entity, so that each step sums nearly everything before its shuffle.
+    edges = materialize(edges.hint("rebalance", "b").sortWithinPartitions("b", "a"))
     nodes = materialize(_nodes(edges, hub_links))
     node_count = nodes.count()
-    totals = smaller_side(nodes.select("entity_id", "total"), node_count)
-    shares = materialize(
-        edges.withColumnRenamed("a", "entity_id").join(totals, "entity_id").selectExpr("entity_id", "b", "weight / total AS share")
-    )
     even_share = 1 / max(node_count, 1)
 
-    scores = nodes.select("entity_id", F.lit(even_share).alias("score"))
+    scored = nodes.withColumn("score", F.lit(even_share))
     for step in range(1, steps + 1):
-        inflows = shares.join(smaller_side(scores, node_count), "entity_id").selectExpr("b AS entity_id", "score * share AS inflow")
+        given = smaller_side(scored.selectExpr("entity_id AS a", "score / total AS given"), node_count)
+        inflows = edges.join(given, "a").selectExpr("b AS entity_id", "given * weight AS inflow")
         if hubs:
-            inflows = inflows.unionByName(_through_hubs(hub_links.join(totals, "entity_id"), scores))
-        scores = inflows.groupBy("entity_id").agg(((1 - damping) * even_share + damping * F.sum("inflow")).alias("score"))
-        # With hubs the scores are read twice per step, which would double the plan each time.
+            inflows = inflows.unionByName(_through_hubs(scored.where("hubs != 0"), len(hubs)))
+        score = (1 - damping) * even_share + damping * F.sum("inflow")
+        scored = inflows.groupBy("entity_id").agg(score.alias("score")).join(smaller_side(nodes, node_count), "entity_id")
+        # With hubs the scores are read several times per step, which would multiply the work each time.
         if hubs or step % STEPS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "entity_id").select("entity_id", "neighbour_count", "score")
+            scored = materialize(scored)
+    return scored.select("entity_id", "neighbour_count", "score")

@@ -64,7 +64,8 @@ def frequent_names(stage: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {counters})").alias("summary"), F.count("*").alias("rows"))
     )
-    top = summaries.agg(
+    # Grouped by a constant, because Spark cannot combine zero summaries into one.
+    top = summaries.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {most})").alias("top"),
         F.sum("rows").alias("total_rows"),
     )

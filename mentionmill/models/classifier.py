@@ -57,5 +57,8 @@ class Classifier:
         """The rows with the most probable ``label`` and its ``confidence`` in place of their features."""
         only_probability = {self.model.rawPredictionCol: "", self.model.predictionCol: ""}
         scored = self.model.transform(_hashed(rows, self.model.numFeatures), only_probability)
-        choices = F.arrays_zip(vector_to_array(F.col("probability")).alias("confidence"), F.lit(self.labels).alias("label"))
-        return scored.select(*(column for column in rows.columns if column != "features"), F.inline_outer(F.array(F.array_max(choices))))
+        probabilities = vector_to_array(F.col("probability")).alias("probability")
+        best = scored.withColumn("best", F.array_max(F.arrays_zip(probabilities, F.lit(self.labels).alias("label"))))
+        # A model that has seen a single label gives no probabilities.
+        confidence = F.nanvl("best.probability", F.lit(1.0)).alias("confidence")
+        return best.select(*(column for column in rows.columns if column != "features"), "best.label", confidence)

@@ -61,7 +61,7 @@ def train(links: DataFrame, topic_count: int, folder: str) -> None:
         topic_sizes = np.array(list(totals), np.float32)
 
     weights = (
-        F.round(F.log((F.col("vector")[topic] + SMOOTHING) / size) * WEIGHT_SCALE).cast("int").alias(f"weight_{topic}")
+        F.rint(F.log((F.col("vector")[topic] + SMOOTHING) / size) * WEIGHT_SCALE).cast("int").alias(f"weight_{topic}")
         for topic, size in enumerate(topic_sizes.tolist())
     )
     counts.select("entity_id", *weights).write.parquet(f"{folder}/weights")

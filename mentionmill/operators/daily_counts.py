@@ -64,17 +64,12 @@ def uncountable_links(news: DataFrame, entity: DataFrame, links: DataFrame) -> D
 
 
 def add_counts(stored: DataFrame, added: DataFrame, key: list[str]) -> DataFrame:
-    """The stored ``mention_qnt`` rows with the added ones merged in; ``added_qnt`` is each row's rise.
+    """The stored ``mention_qnt`` rows with the added ones merged in.
 
     Other columns take their greatest value, so a load time moves only where the count did.
     """
-    others = [column for column in stored.columns if column not in (*key, "mention_qnt")]
-    both = stored.withColumn("added_qnt", F.lit(0)).unionByName(added.withColumn("added_qnt", F.col("mention_qnt")))
-    return both.groupBy(*key).agg(
-        F.sum("mention_qnt").alias("mention_qnt"),
-        F.sum("added_qnt").alias("added_qnt"),
-        *(F.max(column).alias(column) for column in others),
-    )
+    others = (F.max(column).alias(column) for column in stored.columns if column not in (*key, "mention_qnt"))
+    return stored.unionByName(added).groupBy(*key).agg(F.sum("mention_qnt").alias("mention_qnt"), *others)
 
 
 def rule_impact(news: DataFrame, entity: DataFrame, links: DataFrame, old: Rules, new: Rules) -> DataFrame:

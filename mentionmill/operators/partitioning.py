@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.mentionmill.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
+# Rows take between about these multiples of their files' size in memory.
+LEAST_EXPANSION, MOST_EXPANSION = 2, 100
 JOIN_SALTS = 32
 ID_BUCKETS = 1024
 
@@ -29,9 +31,24 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _file_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the files behind the rows. It errs on the large side after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    widths = [str(8 * (len(rows.columns) + 1))]
+    widths += [f"ifnull(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    widths += [f"8 * ifnull(array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    return rows.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the broadcast limit, going by the size of the files behind them."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)
+    """Whether the rows are within the broadcast limit. They are measured unless their files' size settles it."""
+    limit, stored = _broadcast_limit(rows), _file_bytes(rows)
+    if stored * LEAST_EXPANSION > limit:
+        return False
+    return stored * MOST_EXPANSION <= limit or _measured_bytes(rows) <= limit
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
@@ -39,11 +56,12 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
 
     Spark would give few rows a single task, which then opens every partition's file in turn.
     """
-    return rows.repartition(task_count(rows), column) if fits_broadcast(rows) else rows.hint("rebalance", column)
+    is_small = _file_bytes(rows) * LEAST_EXPANSION <= _broadcast_limit(rows)
+    return rows.repartition(task_count(rows), column) if is_small else rows.hint("rebalance", column)
 
 
 def smaller_side(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark the side of a join to be broadcast if its ``count``, or else its files' size, allows it.
+    """Mark the side of a join to be broadcast if its size, or its known ``count`` of numeric rows, allows it.
 
     Left alone, Spark may take a far longer but better compressed table for the smaller one.
     """

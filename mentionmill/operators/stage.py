@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionmill.functions.dates import local_date, utc_date
 from mentionmill.operators import conform
-from mentionmill.operators.partitioning import join_lookup, narrowed_to
+from mentionmill.operators.partitioning import join_lookup
 from mentionmill.operators.rules import Rules
+from mentionmill.session import side_by_side
 from mentionmill.sources.scratch import materialize
 
 TARGET_KEY = ["target_name", "entity_type_id"]
@@ -52,67 +53,66 @@ def news_per_local_day(stage: DataFrame, zone: str) -> DataFrame:
 
 
 def _targets_after_load(stage: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
-    """The entities that a load would leave. Those that it would add have no id yet."""
-    added = conform.new_entities(stage, entity, rules)
-    return conform.as_targets(entity.unionByName(added, allowMissingColumns=True)).withColumn("has_entity", F.lit(True))
+    """How many ``entities`` of each name and type a load would leave."""
+    names = entity.select(*conform.ENTITY_KEY).unionByName(conform.new_entities(stage, entity, rules))
+    return materialize(names.toDF(*TARGET_KEY).groupBy(*TARGET_KEY).agg(F.count("*").alias("entities")))
 
 
 def lost_synonyms(stage: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
     """The staged synonyms with a target that would not exist under their type, so that the load loses them."""
-    mentions = conform.with_entity_key(stage.select("news_uid", "entity_nm", "entity_type").dropna())
-    synonyms = join_lookup(conform.without_exceptions(mentions, rules), rules.synonyms, "entity_name", "left_semi")
+    distinct = stage.select("news_uid", "entity_nm", "entity_type").distinct()
+    staged = materialize(distinct.withColumns({"entity_name": F.upper("entity_nm"), "entity_type_id": F.col("entity_type")}))
+    synonyms = join_lookup(conform.without_exceptions(staged.dropna(), rules), rules.synonyms, "entity_name", "left_semi")
     counted = synonyms.groupBy(*conform.ENTITY_KEY).agg(F.count_distinct("news_uid").alias("news_count"))
-    targets = materialize(conform.with_targets(counted, rules))
-    existing = narrowed_to(_targets_after_load(stage, entity, rules), targets, TARGET_KEY)
-    checked = targets.join(existing.select(*TARGET_KEY, "has_entity").distinct(), TARGET_KEY, "left")
-    verdicts = checked.groupBy(*conform.ENTITY_KEY).agg((F.count("has_entity") == 0).alias("wholly_lost"))
-    missing = checked.where(F.col("has_entity").isNull()).join(verdicts, conform.ENTITY_KEY)
-    return missing.select(
-        F.col("entity_name").alias("synonym_name"),
-        "target_name",
-        F.col("entity_type_id").alias("entity_type"),
-        "news_count",
-        "wholly_lost",
+    checked = conform.with_targets(counted, rules).join(_targets_after_load(staged, entity, rules), TARGET_KEY, "left")
+    no_target_exists = F.count("entities").over(Window.partitionBy(*conform.ENTITY_KEY)) == 0
+    missing = checked.withColumn("wholly_lost", no_target_exists).where(F.col("entities").isNull())
+    return missing.selectExpr(
+        "entity_name AS synonym_name", "target_name", "entity_type_id AS entity_type", "news_count", "wholly_lost"
     )
 
 
 def load_outcomes(stage: DataFrame, news: DataFrame, entity: DataFrame, links: DataFrame, rules: Rules) -> DataFrame:
-    """Account for every stage row by what a load would do with it, per source. Nothing is stored."""
-    grouped = stage.groupBy("news_src", "news_uid", "entity_nm", "entity_type").agg(F.count("*").alias("stage_rows"))
-    # The spelling is kept so that rows which differ only in case stay apart when their pairs are regrouped.
-    rows = materialize(conform.with_entity_key(grouped.withColumn("spelling", F.col("entity_nm"))))
-    is_complete = F.col("news_uid").isNotNull() & F.col("entity_name").isNotNull() & F.col("entity_type_id").isNotNull()
-    complete = rows.where(is_complete)
-
-    all_news = news.unionByName(conform.new_news(stage, news, rules), allowMissingColumns=True).select(
-        F.col("news_external_uid").alias("news_uid"), "news_id", F.lit(True).alias("has_news")
+    """Account for every stage row by what a load would do with it, per source. Nothing is stored.
+
+    A row's pairs of news and entity are counted rather than listed, since a much repeated uid has many.
+    """
+    uid = "news_external_uid"
+    spellings = stage.groupBy("news_src", F.col("news_uid").alias(uid), "entity_nm", "entity_type").count()
+    rows, targets, added_news = side_by_side(
+        stage.sparkSession,
+        lambda: materialize(conform.with_entity_key(spellings.withColumn("spelling", F.col("entity_nm")))),
+        lambda: _targets_after_load(stage, entity, rules),
+        lambda: conform.new_news(stage, news, rules),
     )
-    resolved = conform.with_targets(conform.without_exceptions(complete, rules), rules)
-    pairs = materialize(
-        resolved.join(narrowed_to(all_news, complete, ["news_uid"]), "news_uid", "left").join(
-            _targets_after_load(stage, entity, rules), TARGET_KEY, "left"
-        )
+    stored_news = news.join(rows.select(uid).distinct(), uid, "left_semi")
+    news_counts = stored_news.select(uid).union(added_news.select(uid)).groupBy(uid).agg(F.count("*").alias("news"))
+    stored_pairs = (
+        links.join(stored_news.select("news_id", uid), "news_id")
+        .join(conform.as_targets(entity), "entity_id")
+        .groupBy(uid, *TARGET_KEY)
+        .agg(F.count("*").alias("stored_pairs"))
     )
-    # Only a pair of a stored news and a stored entity can be linked already.
-    both_stored = F.col("news_id").isNotNull() & F.col("entity_id").isNotNull()
-    stored_pairs = pairs.where(both_stored)
-    known = narrowed_to(links, stored_pairs, conform.LINK_KEY).select(*conform.LINK_KEY, F.lit(True).alias("is_linked"))
-    pairs = stored_pairs.join(known, conform.LINK_KEY, "left").unionByName(
-        pairs.where(~both_stored), allowMissingColumns=True
+    news_counts, stored_pairs = side_by_side(
+        stage.sparkSession, lambda: materialize(news_counts), lambda: materialize(stored_pairs)
     )
+    exceptions = rules.exceptions.distinct().withColumn("is_excepted", F.lit(True))
     outcome = (
-        F.when(F.count("has_news") == 0, "no_news")
-        .when(F.count("has_entity") == 0, "no_entity")
-        .when(F.count("is_linked") == F.count("has_entity"), "already_linked")
+        F.when(F.expr(f"{uid} IS NULL OR entity_name IS NULL OR entity_type_id IS NULL"), "incomplete")
+        .when(F.bool_or("is_excepted"), "excepted")
+        .when(F.count("news") == 0, "no_news")
+        .when(F.count("entities") == 0, "no_entity")
+        .when(F.sum("stored_pairs") == F.sum(F.col("news") * F.col("entities")), "already_linked")
         .otherwise("newly_linked")
     )
-    excepted = join_lookup(complete, rules.exceptions, conform.ENTITY_KEY, "left_semi")
     judged = (
-        pairs.groupBy(*rows.columns)
+        conform.with_targets(join_lookup(rows, exceptions, conform.ENTITY_KEY, "left"), rules)
+        .join(news_counts, uid, "left")
+        .join(targets, TARGET_KEY, "left")
+        .join(stored_pairs, [uid, *TARGET_KEY], "left")
+        .groupBy(*rows.columns)
         .agg(outcome.alias("outcome"))
-        .unionByName(excepted.withColumn("outcome", F.lit("excepted")))
-        .unionByName(rows.where(~is_complete).withColumn("outcome", F.lit("incomplete")))
     )
     return judged.groupBy("news_src", "outcome").agg(
-        F.sum("stage_rows").alias("stage_rows"), F.count_distinct("news_uid").alias("news_count")
+        F.sum("count").alias("stage_rows"), F.count_distinct(uid).alias("news_count")
     )

@@ -16,7 +16,7 @@ from mentionmill.plans.warehouse import Warehouse, read_model
 from mentionmill.session import side_by_side
 from mentionmill.sources.scratch import materialize, scratch_scope
 from mentionmill.sources.store import Change, overwrite, replace_dates
-from mentionmill.tables import DAILY_CHANGES, DAILY_MENTIONS, ENTITY, LINKS, MENTION_STATS, NEWS, REJECTED_LINKS
+from mentionmill.tables import DAILY_MENTIONS, DAILY_RISES, ENTITY, LINKS, MENTION_STATS, NEWS, REJECTED_LINKS
 
 # The regular refresh covers today and this many days before.
 REFRESH_LOOKBACK = 2
@@ -132,12 +132,12 @@ def merge_new_links(warehouse: Warehouse) -> DataFrame:
         news, entity, links = read_model(warehouse)
         added = materialize(daily_mentions(news, entity, _uncounted_links(warehouse), warehouse.rules))
         dates = distinct_dates(added, "news_date")
-        stored = warehouse.read(DAILY_MENTIONS, dates)
-        merged = add_counts(stored, added.withColumn("load_time", now()), DAILY_KEY)
-        action = F.when(F.col("added_qnt") == F.col("mention_qnt"), "insert").otherwise("update")
-        commit = warehouse.commit(
-            replace_dates(DAILY_MENTIONS, merged, dates),
-            overwrite(DAILY_CHANGES, merged.where("added_qnt > 0").withColumn("merge_action", action)),
+        added = added.withColumn("load_time", now())
+        warehouse.commit(
+            replace_dates(DAILY_MENTIONS, add_counts(warehouse.read(DAILY_MENTIONS, dates), added, DAILY_KEY), dates),
+            overwrite(DAILY_RISES, added),
             marks={_COUNTED: {_ALL_DATES: _latest_load(links)}},
         )
-    return commit.rows(DAILY_CHANGES)
+    rises = warehouse.read(DAILY_RISES).select(*DAILY_KEY, F.col("mention_qnt").alias("added_qnt"))
+    action = F.when(F.col("added_qnt") == F.col("mention_qnt"), "insert").otherwise("update")
+    return warehouse.read(DAILY_MENTIONS, dates).join(rises, DAILY_KEY).withColumn("merge_action", action)

@@ -53,10 +53,10 @@ def count_daily_names(stage: DataFrame, folder: str, every: str | None = None) -
     # Only timely rows move the watermark, so a future date cannot make the stream forget a day early.
     timely = (
         named_mentions(dated.where(is_timely))
-        .withColumn("day_start", F.timestamp_seconds(F.unix_date("news_date").cast("bigint") * DAY))
-        .withWatermark("day_start", f"{REFRESH_LOOKBACK + 1} days")
+        .withColumn("day_end", F.timestamp_seconds((F.unix_date("news_date").cast("bigint") + 1) * DAY))
+        .withWatermark("day_end", f"{REFRESH_LOOKBACK + 1} days")
     )
-    mentions = first_sightings(timely, ["day_start", "news_date", "news_src", "entity_name", "entity_type", "news_uid"])
+    mentions = first_sightings(timely, ["day_end", "news_date", "news_src", "entity_name", "entity_type", "news_uid"])
     untimely = dated.where(~is_timely).withColumn("reason", F.when(delay < 0, "future").otherwise("late"))
 
     def changes(store: Store, new: DataFrame) -> list[Change]:

@@ -99,8 +99,8 @@ FEED_LOG = Table(
         load_time="timestamp",
     ),
 )
-# What the latest merge of new links did to the daily mart.
-DAILY_CHANGES = Table("dm_mentions_changes", dict(DAILY_MENTIONS.columns, added_qnt="bigint", merge_action="string"))
+# What the latest merge of new links added to the daily mart.
+DAILY_RISES = Table("dm_mentions_rises", DAILY_MENTIONS.columns)
 CAUGHT_UP_LINKS = Table(
     "caught_up_links",
     dict(
