@@ -92,7 +92,11 @@ def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size:
         if hubs:
             inflows = inflows.unionByName(_through_hubs(scored.where("hubs != 0"), len(hubs)))
         score = (1 - damping) * even_share + damping * F.sum("inflow")
-        scored = inflows.groupBy("entity_id").agg(score.alias("score")).join(smaller_side(nodes, node_count), "entity_id")
+        scored = (
+            inflows.groupBy("entity_id")
+            .agg(score.alias("score"))
+            .join(smaller_side(nodes, node_count), "entity_id")
+        )
         # With hubs the scores are read several times per step, which would multiply the work each time.
         if hubs or step % STEPS_PER_WRITE == 0:
             scored = materialize(scored)

@@ -31,7 +31,9 @@ def repeated_pairs(links: DataFrame, digest_size: int = BLOCK_SIZE) -> DataFrame
         return counted(links).where("shared_news >= 2")
 
     digest_links = materialize(join_lookup(links, digests, "news_id"))
-    left_out = materialize(digest_links.groupBy("entity_id").agg(F.max(F.struct("group_size", "news_id")).alias("digest")))
+    left_out = materialize(
+        digest_links.groupBy("entity_id").agg(F.max(F.struct("group_size", "news_id")).alias("digest"))
+    )
     pairs = (
         counted(links.join(left_out.select("entity_id", "digest.news_id"), LINK_KEY, "left_anti"))
         .join(left_out.toDF("a", "digest_a"), "a", "left")
@@ -65,7 +67,9 @@ def co_mention_lift(links: DataFrame) -> DataFrame:
 def closest_by_type(entity: DataFrame, links: DataFrame, per_type: int = 3) -> DataFrame:
     """For each entity, the entities of each type whose news overlap most with its own (Jaccard similarity)."""
     described = materialize(
-        typed(entity).join(_news_counts(links), "entity_id").select("entity_id", "news", "entity_name", "entity_type_id")
+        typed(entity).join(_news_counts(links), "entity_id").select(
+            "entity_id", "news", "entity_name", "entity_type_id"
+        )
     )
     related = (
         both_ways(repeated_pairs(links))
@@ -78,5 +82,9 @@ def closest_by_type(entity: DataFrame, links: DataFrame, per_type: int = 3) -> D
     closest_first = Window.partitionBy("entity_id", "related_type").orderBy(
         F.desc("similarity"), F.desc("shared_news"), "related_id"
     )
-    ranked = related.withColumn("related_rank", F.row_number().over(closest_first)).where(F.col("related_rank") <= per_type)
-    return ranked.select("entity_id", "related_type", "related_rank", "related_id", "related_name", "shared_news", "similarity")
+    ranked = related.withColumn("related_rank", F.row_number().over(closest_first)).where(
+        F.col("related_rank") <= per_type
+    )
+    return ranked.select(
+        "entity_id", "related_type", "related_rank", "related_id", "related_name", "shared_news", "similarity"
+    )

@@ -115,11 +115,15 @@ def item_versions(entries: DataFrame) -> DataFrame:
         sightings.withColumn("changed", F.col("content") != F.lag("content").over(in_day))
         .withColumn("run", F.count_if("changed").over(in_day))
         .groupBy(*item_day, "run", "content")
-        .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("polls"))
+        .agg(
+            F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("polls")
+        )
     )
 
     days = runs.groupBy(*item_day).agg(
-        F.min_by("content", "run").alias("opening"), F.max_by("content", "run").alias("closing"), F.max("run").alias("changes")
+        F.min_by("content", "run").alias("opening"),
+        F.max_by("content", "run").alias("closing"),
+        F.max("run").alias("changes"),
     )
     over_days = Window.partitionBy(*item).orderBy("day")
     opens_version = ~F.col("opening").eqNullSafe(F.lag("closing").over(over_days))
@@ -149,7 +153,9 @@ def feed_depth(entries: DataFrame) -> DataFrame:
     """
     time = F.unix_seconds("fetched_at")
     sightings = materialize(_identified(entries).select("news_src", "guid", time.alias("time")).distinct())
-    items = sightings.groupBy("news_src", "guid").agg(F.count("*").alias("polls"), F.expr("(max(time) - min(time)) DIV 60 AS stay"))
+    items = sightings.groupBy("news_src", "guid").agg(
+        F.count("*").alias("polls"), F.expr("(max(time) - min(time)) DIV 60 AS stay")
+    )
     stays = items.groupBy("news_src").agg(
         F.count("*").alias("item_count"),
         F.median("stay").alias("median_stay_minutes"),
@@ -159,6 +165,9 @@ def feed_depth(entries: DataFrame) -> DataFrame:
         sightings.select("news_src", "time")
         .distinct()
         .groupBy("news_src")
-        .agg(F.count("*").alias("poll_count"), F.expr("try_divide(max(time) - min(time), 60 * (count(*) - 1)) AS mean_poll_minutes"))
+        .agg(
+            F.count("*").alias("poll_count"),
+            F.expr("try_divide(max(time) - min(time), 60 * (count(*) - 1)) AS mean_poll_minutes"),
+        )
     )
     return polls.join(stays, "news_src")

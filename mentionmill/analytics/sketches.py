@@ -13,7 +13,9 @@ from mentionmill.operators.conform import with_entity_key
 from mentionmill.operators.statistics import LOOKBACKS, MONTH_LOOKBACK
 from mentionmill.tables import Table
 
-ENTITY_SKETCHES = Table("entity_sketches", dict(news_date="date", news_src_id="string", link_count="bigint", sketch="binary"))
+ENTITY_SKETCHES = Table(
+    "entity_sketches", dict(news_date="date", news_src_id="string", link_count="bigint", sketch="binary")
+)
 
 # 2^14 HyperLogLog registers: at most 16 KB per summary, and a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -39,7 +41,9 @@ def trailing_distinct_entities(sketches: DataFrame) -> DataFrame:
     """Each source's estimated number of different entities on each day, and in the week and month up to it."""
     aged = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(MONTH_LOOKBACK))))
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") <= lookback, F.col("sketch")))).alias(f"{period}_entities")
+        F.hll_sketch_estimate(
+            F.hll_union_agg(F.when(F.col("age") <= lookback, F.col("sketch")))
+        ).alias(f"{period}_entities")
         for period, lookback in LOOKBACKS.items()
     )
     return (
@@ -72,7 +76,9 @@ def frequent_names(stage: DataFrame, share: float = 0.002) -> DataFrame:
     frequent = top.select(F.inline("top"), "total_rows").where(F.col("count") >= 0.75 * share * F.col("total_rows"))
     type_length, both = (F.split("item", ":", 2)[part] for part in (0, 1))
     unpacked = F.substr(both, type_length.cast("int") + 1), F.left(both, type_length.cast("int"))
-    return frequent.select(*unpacked, "count", "total_rows").toDF("entity_name", "entity_type", "estimated_rows", "total_rows")
+    return frequent.select(*unpacked, "count", "total_rows").toDF(
+        "entity_name", "entity_type", "estimated_rows", "total_rows"
+    )
 
 
 def load_delays(stage: DataFrame) -> DataFrame:

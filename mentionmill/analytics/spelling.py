@@ -34,7 +34,9 @@ def _spellings(entity: DataFrame, min_length: int = 0) -> tuple[DataFrame, DataF
 
     Both carry the ``spelling``, which is the least id among those entities.
     """
-    named = entity.dropna(subset=ENTITY_KEY).select("entity_id", F.upper("entity_name").alias("entity_name"), "entity_type_id")
+    named = entity.dropna(subset=ENTITY_KEY).select(
+        "entity_id", F.upper("entity_name").alias("entity_name"), "entity_type_id"
+    )
     long_enough = named.where(F.length("entity_name") >= min_length)
     spellings = materialize(long_enough.groupBy(*ENTITY_KEY).agg(F.min("entity_id").alias("spelling")))
     return spellings, named.join(spellings, ENTITY_KEY)
@@ -98,7 +100,9 @@ def group_aliases(entity: DataFrame, links: DataFrame, rules: Rules) -> DataFram
     targets = spellings.selectExpr("entity_name AS target_name", "entity_type_id", "spelling AS b")
     by_rule = join_lookup(spellings, rules.synonyms, "entity_name").join(targets, ["target_name", "entity_type_id"])
     ties = _one_edit_apart(spellings).select("a", "b").unionByName(by_rule.selectExpr("spelling AS a", "b"))
-    spelled = entity.join(members, "entity_id", "left").selectExpr("entity_id", "coalesce(spelling, entity_id) AS spelling")
+    spelled = entity.join(members, "entity_id", "left").selectExpr(
+        "entity_id", "coalesce(spelling, entity_id) AS spelling"
+    )
     grouped = materialize(with_link_count(with_root(spelled, "spelling", ties), links))
     groups = grouped.groupBy("root").agg(
         F.min("entity_id").alias("group_id"),
@@ -136,11 +140,15 @@ def _similar_candidates(grams: DataFrame, threshold: float, crowd: int) -> DataF
     bands = F.arrow_udf(_band_keys, "array<bigint>")("grams")
     buckets = materialize(grams.select("spelling", F.explode_outer(bands).alias("bucket")))
     crowded = large_groups(buckets, ["bucket"], crowd)
-    pairs = member_pairs(join_lookup(buckets, crowded, "bucket", "left_anti"), ["bucket"], "spelling", large=crowded.limit(0))
+    pairs = member_pairs(
+        join_lookup(buckets, crowded, "bucket", "left_anti"), ["bucket"], "spelling", large=crowded.limit(0)
+    )
     if not crowded.isEmpty():
         in_crowds = materialize(join_lookup(buckets, crowded, "bucket", "left_semi"))
         rarest = _rarest_trigrams(grams.join(in_crowds, "spelling", "left_semi"), threshold)
-        pairs = pairs.unionByName(member_pairs(materialize(in_crowds.join(rarest, "spelling")), ["bucket", "gram"], "spelling"))
+        pairs = pairs.unionByName(
+            member_pairs(materialize(in_crowds.join(rarest, "spelling")), ["bucket", "gram"], "spelling")
+        )
     return pairs.repartition(task_count(pairs), "a", "b").distinct()
 
 

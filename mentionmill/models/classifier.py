@@ -43,7 +43,11 @@ class Classifier:
             raise ValueError("There are no labelled examples to learn from")
         numbered = examples.withColumn("label", (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double"))
         regression = LogisticRegression(
-            featuresCol="vector", family="multinomial", maxIter=ITERATIONS, regParam=REGULARISATION, standardization=False
+            featuresCol="vector",
+            family="multinomial",
+            maxIter=ITERATIONS,
+            regParam=REGULARISATION,
+            standardization=False,
         )
         regression.fit(_hashed(numbered, slots)).save(f"{folder}/regression")
         Folder(examples.sparkSession, folder).publish_text("labels.json", json.dumps(labels))

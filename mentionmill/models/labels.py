@@ -34,7 +34,9 @@ def labeled_spans(labeled: DataFrame) -> DataFrame:
 def agreement(labeled: DataFrame, found: DataFrame, *by: str) -> DataFrame:
     """Precision, recall and F1 of the distinct found rows against the labelled ones, overall or ``by`` columns."""
     both = labeled.withColumn("is_found", F.lit(False)).unionByName(found.withColumn("is_found", F.lit(True)))
-    facts = both.groupBy(*found.columns).agg(F.bool_or(~F.col("is_found")).alias("labeled"), F.bool_or("is_found").alias("found"))
+    facts = both.groupBy(*found.columns).agg(
+        F.bool_or(~F.col("is_found")).alias("labeled"), F.bool_or("is_found").alias("found")
+    )
     counts = facts.groupBy(*by).agg(
         F.count_if("labeled").alias("labeled_count"),
         F.count_if("found").alias("found_count"),

@@ -28,7 +28,9 @@ def _word_rows(names: DataFrame) -> DataFrame:
     The words of a name agree in case and gender, so each one's ending is evidence for the other's.
     """
     spread = names.repartition(task_count(names), "surface")
-    words = spread.withColumn("words", _words("surface")).select("*", F.posexplode_outer("words").alias("place", "word"))
+    words = spread.withColumn("words", _words("surface")).select(
+        "*", F.posexplode_outer("words").alias("place", "word")
+    )
     has_several = F.size("words") > 1
     role = F.concat_ws(" ", F.least("place", F.lit(2)).cast("string"), has_several.cast("string"))
     partner = F.when(F.col("place") > 0, ending(F.get("words", 0), 3)).when(has_several, ending("surface", 1))
@@ -57,10 +59,17 @@ def train(spans: DataFrame, folder: str) -> None:
     aligned = _word_rows(examples.where(F.size(_words("entity_nm")) == F.size(_words("surface"))))
     changes = (
         aligned.withColumn("normal", F.lower(F.get(_words("entity_nm"), "place")))
-        .withColumn("kept", F.expr("size(filter(sequence(1, length(lowered)), n -> startswith(normal, left(lowered, n))))"))
+        .withColumn(
+            "kept", F.expr("size(filter(sequence(1, length(lowered)), n -> startswith(normal, left(lowered, n))))")
+        )
         .withColumns({"cut": F.length("lowered") - F.col("kept"), "added": F.substr("normal", F.col("kept") + 1)})
     )
-    votes = _in_context(changes).where("cut <= letters").groupBy("context", "cut", "added").agg(F.sum("count").alias("votes"))
+    votes = (
+        _in_context(changes)
+        .where("cut <= letters")
+        .groupBy("context", "cut", "added")
+        .agg(F.sum("count").alias("votes"))
+    )
     winners = votes.groupBy("context").agg(F.min(F.struct(-F.col("votes"), "cut", "added")).alias("rule"))
     winners.select("context", "rule.cut", "rule.added").write.parquet(f"{folder}/endings")
 
@@ -71,7 +80,11 @@ def normalise(spans: DataFrame, folder: str) -> DataFrame:
     keyed = spans.withColumn("name", F.struct("surface", "entity_type"))
     contexts = _in_context(_word_rows(keyed.select("name", "surface", "entity_type").distinct()))
     known = F.when(F.col("cut").isNotNull(), F.struct("level", "cut", "added"))
-    ruled = join_lookup(contexts, rules, "context", "left").groupBy("surface", "name", "place", "word").agg(F.min(known).alias("rule"))
+    ruled = (
+        join_lookup(contexts, rules, "context", "left")
+        .groupBy("surface", "name", "place", "word")
+        .agg(F.min(known).alias("rule"))
+    )
     changed = F.expr("left(word, length(word) - rule.cut) || if(word = upper(word), upper(rule.added), rule.added)")
     in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce(changed, "word").alias("normal"))))
     forms = ruled.groupBy("surface", "name").agg(F.array_join(in_order["normal"], " ").alias("normal_form"))

@@ -48,7 +48,9 @@ def pack_links(links: DataFrame, passage_size: int) -> DataFrame:
         "shard", F.pmod(F.hash("news_id", "block"), F.lit(shard_count))
     )
     schema = "shard int, entities array<bigint>, slots array<int>, sizes array<int>"
-    return materialize(sharded.drop("blocks").repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_pack, schema))
+    return materialize(
+        sharded.drop("blocks").repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_pack, schema)
+    )
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +83,10 @@ def sum_over_links(shards: DataFrame, vectors: DataFrame, function: LinkFunction
     tasks = task_count(shards)
     packed = shards.drop("entities").repartitionById(tasks, "shard").groupBy("shard")
     routes = shards.selectExpr("shard AS destination", "explode(entities) AS entity_id")
-    routed = routes.join(smaller_side(vectors), "entity_id").repartitionById(tasks, "destination").groupBy("destination")
+    routed = (
+        routes.join(smaller_side(vectors), "entity_id")
+        .repartitionById(tasks, "destination")
+        .groupBy("destination")
+    )
     partial_sums = packed.cogroup(routed).applyInArrow(in_shard, _VECTORS)
     return partial_sums.repartition(tasks, "entity_id").sortWithinPartitions("entity_id").mapInArrow(_add_up, _VECTORS)

@@ -61,8 +61,12 @@ def _targets_after_load(stage: DataFrame, entity: DataFrame, rules: Rules) -> Da
 def lost_synonyms(stage: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
     """The staged synonyms with a target that would not exist under their type, so that the load loses them."""
     distinct = stage.select("news_uid", "entity_nm", "entity_type").distinct()
-    staged = materialize(distinct.withColumns({"entity_name": F.upper("entity_nm"), "entity_type_id": F.col("entity_type")}))
-    synonyms = join_lookup(conform.without_exceptions(staged.dropna(), rules), rules.synonyms, "entity_name", "left_semi")
+    staged = materialize(
+        distinct.withColumns({"entity_name": F.upper("entity_nm"), "entity_type_id": F.col("entity_type")})
+    )
+    synonyms = join_lookup(
+        conform.without_exceptions(staged.dropna(), rules), rules.synonyms, "entity_name", "left_semi"
+    )
     counted = synonyms.groupBy(*conform.ENTITY_KEY).agg(F.count_distinct("news_uid").alias("news_count"))
     checked = conform.with_targets(counted, rules).join(_targets_after_load(staged, entity, rules), TARGET_KEY, "left")
     no_target_exists = F.count("entities").over(Window.partitionBy(*conform.ENTITY_KEY)) == 0

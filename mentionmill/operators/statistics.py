@@ -107,7 +107,9 @@ def mention_statistics(daily: DataFrame, dates: DateRange | None = None) -> Data
     rows = join_lookup(mentioned, materialize(_totals_by_day(totals)), ["actual_date", *RANKING])
     # Searching upwards is short: a total of n is among the first n distinct totals.
     ranks = {
-        f"{period}_rank": (F.size(f"{period}_totals") - F.array_position(f"{period}_totals", F.col(f"{period}_qnt")) + 1)
+        f"{period}_rank": (
+            F.size(f"{period}_totals") - F.array_position(f"{period}_totals", F.col(f"{period}_qnt")) + 1
+        )
         for period in LOOKBACKS
     }
     ranked = rows.withColumns({name: rank.cast("int") for name, rank in ranks.items()})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mentionmill.analytics import feed_health
 from mentionmill.functions.dates import now, utc_date

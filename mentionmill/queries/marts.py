@@ -185,5 +185,7 @@ def processing_run(spark: SparkSession, sf_dir: str, today: date = date(2024, 3,
     warehouse, landing = trial_warehouse(export), TrialLanding.holding(export.read(FEED_FILES))
     marts.build_marts(warehouse)
     tagger = gazetteer_tagger(export.read(GAZETTEER))
-    warehouse = processing.process_landing(spark, landing.url, warehouse.url, today, tagger=tagger, retire=landing.delete)
+    warehouse = processing.process_landing(
+        spark, landing.url, warehouse.url, today, tagger=tagger, retire=landing.delete
+    )
     return marts.named_statistics(warehouse, marts.recent_dates(today))

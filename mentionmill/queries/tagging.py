@@ -56,7 +56,9 @@ WITH labeled AS (
     SELECT DISTINCT text_id, upper(span.entity_nm) AS name, span.entity_type, 1 AS is_labeled
     FROM (SELECT text_id, unnest(spans) AS span FROM labeled_texts)
     WHERE span.entity_nm IS NOT NULL AND span.entity_type IS NOT NULL
-), found AS (SELECT DISTINCT text_id, upper(entity_nm) AS name, entity_type, 1 AS is_found FROM ({GAZETTEER_MATCHES_SQL}))
+), found AS (
+    SELECT DISTINCT text_id, upper(entity_nm) AS name, entity_type, 1 AS is_found FROM ({GAZETTEER_MATCHES_SQL})
+)
 SELECT entity_type, count(is_labeled) AS labeled_count, count(is_found) AS found_count,
        count(is_labeled + is_found) AS correct_count, correct_count / nullif(found_count, 0) AS precision_score,
        correct_count / nullif(labeled_count, 0) AS recall_score,

@@ -95,7 +95,9 @@ SELECT entity_id, min(news_date) AS start_date, max(news_date) AS end_date, coun
        sum(qnt)::BIGINT AS mention_qnt, max(qnt) AS peak_qnt
 FROM (
     SELECT *, count(*) FILTER (news_date - previous > 1) OVER (PARTITION BY entity_id ORDER BY news_date) AS pauses
-    FROM (SELECT *, lag(news_date) OVER (PARTITION BY entity_id ORDER BY news_date) AS previous FROM ({ENTITY_DAYS_SQL}))
+    FROM (
+        SELECT *, lag(news_date) OVER (PARTITION BY entity_id ORDER BY news_date) AS previous FROM ({ENTITY_DAYS_SQL})
+    )
 )
 GROUP BY entity_id, pauses HAVING day_count >= 3
 """

@@ -31,7 +31,7 @@ def session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A quiet single-machine session for tests and trials."""
     spark = session(
         {
@@ -40,6 +40,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            **(settings or {}),
         }
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -49,7 +49,12 @@ def with_burst(sightings: DataFrame) -> DataFrame:
         slotted.groupBy(*NAME_KEY, "slot")
         .agg(F.min("news_datetime").alias("earliest"), F.max("news_datetime").alias("latest"))
         .withColumn("pauses", F.count_if(after_pause).over(in_order))
-        .select(*NAME_KEY, "slot", F.min("earliest").over(burst).alias("burst_start"), F.max("latest").over(burst).alias("burst_end"))
+        .select(
+            *NAME_KEY,
+            "slot",
+            F.min("earliest").over(burst).alias("burst_start"),
+            F.max("latest").over(burst).alias("burst_end"),
+        )
     )
     return slotted.join(materialize(slots), [*NAME_KEY, "slot"]).drop("slot")
 

@@ -24,7 +24,9 @@ UNTIMELY_ROWS = "untimely_rows"
 
 PERIOD_COUNTS = Table(
     "period_counts",
-    dict(period_date="date", period_start="timestamp", entity_type="string", entity_name="string", mention_qnt="bigint"),
+    dict(
+        period_date="date", period_start="timestamp", entity_type="string", entity_name="string", mention_qnt="bigint"
+    ),
     date_column="period_date",
 )
 PERIOD_TOP = Table("period_top", dict(PERIOD_COUNTS.columns, top_rank="int"), date_column="period_date")
@@ -58,26 +60,35 @@ def count_daily_names(stage: DataFrame, folder: str, every: str | None = None) -
     )
     mentions = first_sightings(timely, ["day_end", "news_date", "news_src", "entity_name", "entity_type", "news_uid"])
     untimely = dated.where(~is_timely).withColumn("reason", F.when(delay < 0, "future").otherwise("late"))
+    side_output = untimely.writeStream.format("parquet").option("path", f"{folder}/{UNTIMELY_ROWS}")
 
     def changes(store: Store, new: DataFrame) -> list[Change]:
         return [raise_counts(store, DAILY_NAME_COUNTS, new.withColumn("mention_qnt", F.lit(1)))]
 
     return [
         store_batches(mentions, folder, DAILY_NAME_COUNTS.name, changes, every, "update"),
-        start(untimely.writeStream.format("parquet").option("path", f"{folder}/{UNTIMELY_ROWS}"), folder, UNTIMELY_ROWS, every),
+        start(side_output, folder, UNTIMELY_ROWS, every),
     ]
 
 
 def rank_sliding_periods(
-    stage: DataFrame, folder: str, every: str | None = None, length: str = "6 hours", step: str = "2 hours", top: int = 10
+    stage: DataFrame,
+    folder: str,
+    every: str | None = None,
+    length: str = "6 hours",
+    step: str = "2 hours",
+    top: int = 10,
 ) -> StreamingQuery:
     """Keep the ``top`` names per type of every sliding period. Rows correct their periods however late they come."""
     in_periods = named_mentions(stage, "news_datetime").withColumn("period", F.window("news_datetime", length, step))
     mentions = first_sightings(
-        in_periods.withColumn("period_start", F.col("period.start")), ["period_start", "entity_type", "entity_name", "news_uid"]
+        in_periods.withColumn("period_start", F.col("period.start")),
+        ["period_start", "entity_type", "entity_name", "news_uid"],
     )
     # Spark applies the rank limit before the shuffle too, so a busy period sends few rows.
-    rank = F.row_number().over(Window.partitionBy("period_start", "entity_type").orderBy(F.desc("mention_qnt"), "entity_name"))
+    rank = F.row_number().over(
+        Window.partitionBy("period_start", "entity_type").orderBy(F.desc("mention_qnt"), "entity_name")
+    )
 
     def changes(store: Store, new: DataFrame) -> list[Change]:
         added = new.withColumns({"period_date": utc_date("period_start"), "mention_qnt": F.lit(1)})
@@ -104,10 +115,12 @@ def count_daily_links(
         F.col("load_time").alias("news_time"),
         F.explode(F.lit(list(range(salts)))).alias("news_salt"),
     ).withWatermark("news_time", DISORDER)
-    waiting_links = links.withColumn("salt", F.pmod(F.hash("entity_id"), F.lit(salts))).withWatermark("load_time", DISORDER)
+    salt = F.pmod(F.hash("entity_id"), F.lit(salts))
+    waiting_links = links.withColumn("salt", salt).withWatermark("load_time", DISORDER)
     apart = f"INTERVAL {PAIRING_HOURS} HOURS"
     belongs = F.expr(
-        f"news_id = paired_id AND salt = news_salt AND news_time >= load_time - {apart} AND news_time <= load_time + {apart}"
+        "news_id = paired_id AND salt = news_salt"
+        f" AND news_time >= load_time - {apart} AND news_time <= load_time + {apart}"
     )
     joined = waiting_links.join(waiting_news, belongs, "left").select(*LINKS.columns, "news_date", "news_src_id")
 
@@ -115,6 +128,9 @@ def count_daily_links(
         is_paired = F.col("news_date").isNotNull()
         counts = batch.where(is_paired).groupBy(*DAILY_KEY[:3]).agg(F.count("*").alias("mention_qnt"))
         typed = counts.join(entity.select("entity_id", "entity_type_id").dropna(), "entity_id")
-        return [raise_counts(store, DAILY_LINK_COUNTS, materialize(typed)), append(UNPAIRED_LINKS, batch.where(~is_paired))]
+        return [
+            raise_counts(store, DAILY_LINK_COUNTS, materialize(typed)),
+            append(UNPAIRED_LINKS, batch.where(~is_paired)),
+        ]
 
     return store_batches(joined, folder, DAILY_LINK_COUNTS.name, changes, every)

@@ -15,8 +15,12 @@ from mentionmill.tables import Table
 
 NAME_KEY = ["entity_name", "entity_type"]
 
-MENTIONS = Table("mentions", dict(news_uid="string", entity_name="string", entity_type="string", first_loaded="timestamp"))
-NAME_ALERTS = Table("name_alerts", dict(entity_name="string", entity_type="string", first_seen="timestamp", alert_time="timestamp"))
+MENTIONS = Table(
+    "mentions", dict(news_uid="string", entity_name="string", entity_type="string", first_loaded="timestamp")
+)
+NAME_ALERTS = Table(
+    "name_alerts", dict(entity_name="string", entity_type="string", first_seen="timestamp", alert_time="timestamp")
+)
 # The first few mentions of each unknown name: all that the alerts have to remember.
 EARLY_MENTIONS = Table("early_mentions", MENTIONS.columns)
 
@@ -53,7 +57,14 @@ def alert_on_new_names(
         )
         due = F.when(F.col("is_new") & (F.col("place") == news_needed), F.col("first_loaded"))
         alerts = early.groupBy(*NAME_KEY).agg(F.min("first_loaded").alias("first_seen"), F.max(due).alias("alert_time"))
-        return [append(EARLY_MENTIONS, early.where("is_new")), append(NAME_ALERTS, alerts.dropna(subset=["alert_time"]))]
+        return [
+            append(EARLY_MENTIONS, early.where("is_new")),
+            append(NAME_ALERTS, alerts.dropna(subset=["alert_time"])),
+        ]
 
-    mentions = named_mentions(stage, "load_date").withColumnRenamed("load_date", "first_loaded").select(*MENTIONS.columns)
+    mentions = (
+        named_mentions(stage, "load_date")
+        .withColumnRenamed("load_date", "first_loaded")
+        .select(*MENTIONS.columns)
+    )
     return store_batches(mentions, folder, NAME_ALERTS.name, changes, every)

@@ -65,7 +65,12 @@ def awkward_tables(seed=1):
         return " ".join(rng.choice(names) + rng.choice(["", ",", " и", "-то"]) for _ in range(rng.randrange(6)))
 
     entity = [
-        (entity_id, or_null(rng.choice([name, name.upper(), name.upper()])), instant("2024-01-01", 70), rng.choice(TYPES))
+        (
+            entity_id,
+            or_null(rng.choice([name, name.upper(), name.upper()])),
+            instant("2024-01-01", 70),
+            rng.choice(TYPES),
+        )
         for entity_id, name in zip([-3, 0, *range(2, 150, 2), 2**40], names[:-10] + NAMES + NAMES)
     ]
     days = [date(2024, 1, 1) + timedelta(days=offset) for offset in [*range(-9, 76), *range(60, 72), *range(64, 70)]]
@@ -78,9 +83,13 @@ def awkward_tables(seed=1):
     entity_ids = [row[0] for row in entity] + [2**40 + offset for offset in range(1, 4)]
     links = []
     for news_id, _, loaded, *_ in [*news, (2**35 + 5, None, at("2024-02-02"))]:
-        linked = set(rng.sample(entity_ids, rng.choice([0, 1, 2, 2, 3, 3, 4, 5, 12]))) | set(rng.sample([2, 4, 6, 8], 2))
+        linked = set(rng.sample(entity_ids, rng.choice([0, 1, 2, 2, 3, 3, 4, 5, 12]))) | set(
+            rng.sample([2, 4, 6, 8], 2)
+        )
         late_hours = [0, 0, 0, 0, 48, 49, -48, -60]
-        links += [(news_id, entity_id, loaded + timedelta(hours=rng.choice(late_hours))) for entity_id in sorted(linked)]
+        links += [
+            (news_id, entity_id, loaded + timedelta(hours=rng.choice(late_hours))) for entity_id in sorted(linked)
+        ]
     links = [link for link in links if link[0] % 50 != 1 and link[1] != 20]
 
     stage = []
@@ -89,7 +98,9 @@ def awkward_tables(seed=1):
         published = loaded - timedelta(hours=rng.choice([0, 1, 1, 2, 2, 5, 47, 48, 49, 400, -30]))
         uid = rng.choice([f"u{rng.randrange(870, 960)}", f"u{rng.randrange(870, 960)}", "hot", " hot", "", "u" * 256])
         name = rng.choice([rng.choice(names), rng.choice(names), "Москва"])
-        row = published if rng.random() < 0.98 else at("1970-01-01"), rng.choice(SOURCES), uid, name, rng.choice(TYPES), loaded
+        row = published if rng.random() < 0.98 else at("1970-01-01"), rng.choice(SOURCES), uid, name, rng.choice(
+            TYPES
+        ), loaded
         stage += [tuple(map(or_null, row))] * rng.choice([1, 1, 3])
 
     files, descriptions = {}, [text() for _ in range(12)]
@@ -99,15 +110,25 @@ def awkward_tables(seed=1):
         for number in rng.choices(range(880, 915), k=rng.randrange(8)):
             published = at("2024-03-08") + timedelta(hours=(number - 880) * 5 + rng.choice([0, 0, 0, 24]))
             guid = rng.choice([f"u{number}"] * 8 + ["", None, "u" * 256])
-            pub_date = rng.choice([published.strftime("%a, %d %b %Y %H:%M +0000")] * 8 + [published.isoformat(), "soon"])
+            pub_date = rng.choice(
+                [published.strftime("%a, %d %b %Y %H:%M +0000")] * 8 + [published.isoformat(), "soon"]
+            )
             items.append(item(guid, pub_date, or_null(descriptions[(number + rng.choice([0, 0, 0, 1])) % 12])))
         body = feed(*items)
         files[f"{fetched.timestamp():.0f}_{rng.choice(SOURCES)}.xml"] = rng.choice([body] * 8 + [body[:-9], ""])
 
     forms = [(name, name, rng.choice(TYPES)) for name in names * 2]
-    forms += [("Имя", "Просто имя", "PER"), ("город", "Город", "LOC"), ("москва  и", "Москва И", "ORG"), ("!", "Знак", "ORG")]
+    forms += [
+        ("Имя", "Просто имя", "PER"),
+        ("город", "Город", "LOC"),
+        ("москва  и", "Москва И", "ORG"),
+        ("!", "Знак", "ORG"),
+    ]
     texts = [text() for _ in range(40)]
-    spans = [[dict(start_pos=0, end_pos=2, entity_type=rng.choice(TYPES), entity_nm=or_null(body.split(",")[0]))] for body in texts]
+    spans = [
+        [dict(start_pos=0, end_pos=2, entity_type=rng.choice(TYPES), entity_nm=or_null(body.split(",")[0]))]
+        for body in texts
+    ]
     return dict(
         feed_files=list(files.items()),
         gazetteer=[tuple(map(or_null, form)) for form in forms],
@@ -116,7 +137,9 @@ def awkward_tables(seed=1):
         news=news,
         entity=entity,
         news_x_entity=links,
-        ref_synonyms=[(*rule, instant("2024-01-01", 70)) for rule in SYNONYMS] + [("Имя 1", "Имя 2", at("2024-03-10 05:00"))],
+        ref_synonyms=[(*rule, instant("2024-01-01", 70)) for rule in SYNONYMS] + [
+            ("Имя 1", "Имя 2", at("2024-03-10 05:00"))
+        ],
         ref_exceptions=[
             ("Реклама", at("2024-01-01"), "ORG"),
             ("РЕКЛАМА", at("2024-02-05"), "LOC"),

@@ -32,7 +32,9 @@ def items_of(document):
 
 
 def instant_of(pub_date):
-    for parse in (datetime.fromisoformat, lambda text: parsedate_to_datetime(re.sub(r"([+-]\d\d):(\d\d)$", r"\1\2", text))):
+    for parse in (
+        datetime.fromisoformat, lambda text: parsedate_to_datetime(re.sub(r"([+-]\d\d):(\d\d)$", r"\1\2", text))
+    ):
         try:
             parsed = parse((pub_date or "").strip())
         except ValueError:
@@ -145,7 +147,11 @@ class PlainWarehouse:
             name, kind = self.entity.get(entity_id, (None, None))
             if news_id in self.news and kind is not None:
                 targets = [target for rule in self.synonyms.get(name, []) for target in named[rule]] or [entity_id]
-                counts.update((target, *self.news[news_id][:2], kind) for target in targets if self.entity[target][0] not in hidden)
+                counts.update(
+                    (target, *self.news[news_id][:2], kind)
+                    for target in targets
+                    if self.entity[target][0] not in hidden
+                )
         return counts
 
     def _ranked(self, day):
@@ -159,7 +165,12 @@ class PlainWarehouse:
             return ranking[entity_id], len({other for other in ranking.values() if other >= ranking[entity_id]})
 
         return [
-            (entity_id, source, kind, *(value for reach in (0, 7, 30) for value in measures(totals[reach, source, kind], entity_id)))
+            (
+                entity_id,
+                source,
+                kind,
+                *(value for reach in (0, 7, 30) for value in measures(totals[reach, source, kind], entity_id)),
+            )
             for entity_id, counted_day, source, kind in self.daily
             if counted_day == day
         ]
@@ -179,4 +190,6 @@ class PlainWarehouse:
         links = Counter(with_uid.get(news_id) for news_id, _ in self.links)
         mentions = Counter(key[1:3] for key in Counter(self.daily).elements())
         ranked = Counter((day, row[1]) for day, day_rows in self.statistics.items() for row in day_rows)
-        return [(*key, news, links[key], mentions[key], ranked[key]) for key, news in Counter(with_uid.values()).items()]
+        return [
+            (*key, news, links[key], mentions[key], ranked[key]) for key, news in Counter(with_uid.values()).items()
+        ]

@@ -11,10 +11,13 @@ from tests.support import write_export
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4)
-    # Far from UTC, so that any dependence on the session's zone shows.
-    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    return session
+    settings = {
+        # Far from UTC, so that any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        # The tests are thousands of tiny jobs, which end before optimising compilation would pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    return local_session(cores=4, settings=settings)
 
 
 @pytest.fixture(scope="session")

@@ -71,7 +71,11 @@ def rows(result, *columns):
 
 
 def _exact_part(row):
-    return [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    return [
+        repr(value.timestamp() if isinstance(value, datetime) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
 
 
 def assert_same_rows(actual, expected):
@@ -103,7 +107,9 @@ def assert_matches_sql(result, folder, sql):
 def item(guid="g", pub_date="Mon, 11 Mar 2024 09:05:00 GMT", description="text"):
     """An RSS item; None leaves a child out."""
     children = {"guid": guid, "pubDate": pub_date, "description": description}
-    return "<item>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in children.items() if text is not None) + "</item>"
+    return "<item>" + "".join(
+        f"<{tag}>{text}</{tag}>" for tag, text in children.items() if text is not None
+    ) + "</item>"
 
 
 def feed(*items):

@@ -26,7 +26,14 @@ def test_from_an_empty_folder_to_a_report_and_a_late_synonym(spark, tmp_path):
     command("setup", warehouse)
     command("add", warehouse, "ref_news_src", tmp_path / "sources.csv")
     command("land", tmp_path / "fetched", landing)
-    command("run", landing, warehouse, "--today=2024-03-11", f"--plugin={__name__}:make_tagger", f"--archive={tmp_path}/kept")
+    command(
+        "run",
+        landing,
+        warehouse,
+        "--today=2024-03-11",
+        f"--plugin={__name__}:make_tagger",
+        f"--archive={tmp_path}/kept",
+    )
     command("add", warehouse, "ref_synonyms", tmp_path / "synonyms.csv")
     command("backfill", warehouse, "2024-03-01", "2024-03-11")
     command("sql", warehouse, "SELECT * EXCEPT (news_date) FROM vw_mentions", "--output", tmp_path / "report")

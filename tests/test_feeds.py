@@ -87,7 +87,12 @@ def test_rejects_get_the_first_reason_that_applies_and_are_counted(spark, tmp_pa
         item(guid="😀" * 256, pub_date=None),
         item(guid="😀" * 255, pub_date=None),
     ]
-    files = [("1_ZZZ.xml", feed(*items)), ("2_AAA.xml", ""), ("3_AAA.xml", feed(item(description="&"))), ("4_AAA.xml", "<a/>")]
+    files = [
+        ("1_ZZZ.xml", feed(*items)),
+        ("2_AAA.xml", ""),
+        ("3_AAA.xml", feed(item(description="&"))),
+        ("4_AAA.xml", "<a/>"),
+    ]
     export = write_export(tmp_path, feed_files=files)
     assert sorted(rows(queries.feed_quarantine(spark, export), "file_name", "item_no", "reason")) == [
         ("1_ZZZ.xml", 2, "no_description"),
@@ -166,5 +171,7 @@ def test_poll_cadence(spark, export, polls):
         times = sorted(set().union(*items.values()))
         interval = fmean(later - earlier for earlier, later in pairwise(times)) / 60 if len(times) > 1 else None
         stay = median((max(own) - min(own)) // 60 for own in items.values())
-        expected.append((source, len(times), interval, len(items), stay, fmean(len(own) == 1 for own in items.values())))
+        expected.append(
+            (source, len(times), interval, len(items), stay, fmean(len(own) == 1 for own in items.values()))
+        )
     assert_same_rows(rows(queries.feed_poll_cadence(spark, export)), expected)

@@ -42,14 +42,18 @@ def blinded_export(tables, tmp_path_factory):
         (text_id, text, is_test, [dict(span, entity_type=None, entity_nm=None) for span in spans] if is_test else spans)
         for text_id, text, is_test, spans in tables["labeled_texts"]
     ]
-    faulty = [dict(start_pos=a, end_pos=b, entity_type="LOC", entity_nm="Я") for a, b in [(None, 2), (3, 1), (50, 2**30)]]
+    faulty = [
+        dict(start_pos=a, end_pos=b, entity_type="LOC", entity_nm="Я") for a, b in [(None, 2), (3, 1), (50, 2**30)]
+    ]
     odd_texts = [(-1, "😀 Я", False, faulty), (-2, "", False, []), (-3, " \n", True, [])]
     return write_export(tmp_path_factory.mktemp("blinded"), labeled_texts=texts + odd_texts)
 
 
 def test_learned_spans_reach_a_high_f1_and_never_overlap(spark, blinded_export, held_out):
     found = sorted(rows(tagging.tagger_train(spark, blinded_export)))
-    labeled = {(text_id, span["start_pos"], span["end_pos"], span["entity_type"]) for (text_id, _), span in held_out.items()}
+    labeled = {
+        (text_id, span["start_pos"], span["end_pos"], span["entity_type"]) for (text_id, _), span in held_out.items()
+    }
     assert 2 * len(labeled & set(found)) / (len(labeled) + len(found)) >= 0.85
     assert all(start < end for _, start, end, _ in found)
     assert all(one[0] != other[0] or one[2] <= other[1] for one, other in pairwise(found))
@@ -129,7 +133,9 @@ def test_later_news_is_assigned_by_the_stored_topics(spark, tmp_path):
 
 def test_an_entity_stored_under_two_ids_is_its_own_nearest_neighbour(spark, tables, tmp_path):
     rng, typed = random.Random(4), {row[0]: row for row in tables["entity"] if row[3]}
-    doubled = {entity_id for entity_id, _ in Counter(link[1] for link in tables["news_x_entity"]).most_common(40)} & typed.keys()
+    doubled = {
+        entity_id for entity_id, _ in Counter(link[1] for link in tables["news_x_entity"]).most_common(40)
+    } & typed.keys()
     links = [(n, -e if e in doubled and rng.random() < 0.5 else e, time) for n, e, time in tables["news_x_entity"]]
     entity = tables["entity"] + [(-entity_id, "TWIN", *typed[entity_id][2:]) for entity_id in doubled]
     found = learning.entity_vectors(spark, write_export(tmp_path, entity=entity, news_x_entity=links))
@@ -140,7 +146,9 @@ def test_an_entity_stored_under_two_ids_is_its_own_nearest_neighbour(spark, tabl
 def test_the_search_in_cells_finds_most_true_nearest_neighbours(spark, medium_export, tables):
     export, kinds = Export(spark, medium_export), {row[0]: row[3] for row in tables["entity"]}
     learned = materialize(vectors.learn_vectors(export.read(LINKS)))
-    found = set(rows(vectors.nearest_neighbours(learned, export.read(ENTITY), cell_size=200), "entity_id", "neighbour_id"))
+    found = set(
+        rows(vectors.nearest_neighbours(learned, export.read(ENTITY), cell_size=200), "entity_id", "neighbour_id")
+    )
     ids, matrix = zip(*((key, vector) for key, _, vector in rows(learned) if kinds.get(key) == "LOC"))
     cosines = np.array(matrix) @ np.array(matrix).T - 3 * np.eye(len(ids))
     assert mean((key, ids[nearest]) in found for key, nearest in zip(ids, cosines.argmax(axis=1))) >= 0.8

@@ -36,7 +36,9 @@ def plain_pagerank(links):
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))
     for _ in range(20):
         scores = {
-            node: 0.15 / len(scores) + 0.85 * sum(scores[other] * weight / totals[other] for other, weight in weights.items())
+            node: 0.15 / len(scores) + 0.85 * sum(
+                scores[other] * weight / totals[other] for other, weight in weights.items()
+            )
             for node, weights in neighbours.items()
         }
     return [(node, len(neighbours[node]), score) for node, score in scores.items()]
@@ -82,12 +84,18 @@ def test_a_digest_of_billions_of_pairs_is_never_paired(spark):
 
 
 def test_pagerank(spark, export):
-    assert_same_rows(rows(networks.entity_pagerank(spark, export)), plain_pagerank(read_export(export)["news_x_entity"]))
+    assert_same_rows(
+        rows(networks.entity_pagerank(spark, export)), plain_pagerank(read_export(export)["news_x_entity"])
+    )
 
 
 def test_communities_reach_the_modularity_that_they_report(spark, medium_export):
     found = find_communities(Export(spark, medium_export).read(LINKS))
-    edges = {pair: weight for pair, weight in pair_weights(read_export(medium_export)["news_x_entity"]).items() if weight >= 2}
+    edges = {
+        pair: weight
+        for pair, weight in pair_weights(read_export(medium_export)["news_x_entity"]).items()
+        if weight >= 2
+    }
     community = dict(rows(found.members, "entity_id", "community_id"))
     degrees, volumes, members = Counter(), Counter(), defaultdict(set)
     for pair, weight in edges.items():
@@ -104,7 +112,9 @@ def test_communities_reach_the_modularity_that_they_report(spark, medium_export)
 
 
 def test_communities_are_repeatable_and_never_join_unconnected_entities(spark):
-    links = frame(spark, LINKS, [(island * 10 + n, island * 10 + e) for island in range(6) for n in range(2) for e in range(4)])
+    links = frame(
+        spark, LINKS, [(island * 10 + n, island * 10 + e) for island in range(6) for n in range(2) for e in range(4)]
+    )
     first, second = (rows(find_communities(links.repartition(parts)).members) for parts in (1, 3))
     assert_same_rows(first, second)
     assert all(entity_id // 10 == community_id // 10 for entity_id, _, community_id, _ in first)
@@ -112,7 +122,9 @@ def test_communities_are_repeatable_and_never_join_unconnected_entities(spark):
 
 def test_stories(spark, small_export):
     tables = read_export(small_export)
-    assert_same_rows(rows(networks.story_clusters(spark, small_export)), plain_stories(tables["news"], tables["news_x_entity"]))
+    assert_same_rows(
+        rows(networks.story_clusters(spark, small_export)), plain_stories(tables["news"], tables["news_x_entity"])
+    )
 
 
 def test_stories_with_small_large_and_copied_entity_sets(spark):
@@ -121,7 +133,10 @@ def test_stories_with_small_large_and_copied_entity_sets(spark):
         pool = range(theme * 20, theme * 20 + rng.choice([5, 9, 14, 20, 30]))
         sets += [rng.sample(pool, rng.randrange(len(pool))) for _ in range(10)]
     sets += sets[::5] * 2
-    news = [(news_id, date(2024, 3, 1) + timedelta(days=rng.randrange(6)), None, rng.choice("ABC")) for news_id in range(len(sets))]
+    news = [
+        (news_id, date(2024, 3, 1) + timedelta(days=rng.randrange(6)), None, rng.choice("ABC"))
+        for news_id in range(len(sets))
+    ]
     links = [(news_id, entity_id) for news_id, members in enumerate(sets) for entity_id in [*members, -1]]
     found = find_stories(frame(spark, NEWS, news[1:]), frame(spark, LINKS, links), common_percent=50)
     assert_same_rows(rows(found), plain_stories(news[1:], links, common_percent=50))
@@ -130,4 +145,6 @@ def test_stories_with_small_large_and_copied_entity_sets(spark):
 def test_a_story_of_very_many_news_is_connected_without_pairing_them(spark):
     news = spark.range(60_000).selectExpr("id AS news_id", "DATE '2024-03-01' AS news_date", "'AAA' AS news_src_id")
     links = news.selectExpr("news_id", "explode(array(-1, -2, news_id)) AS entity_id")
-    assert rows(find_stories(news, links, common_percent=100).select("story_id", "story_size").distinct()) == [(0, 60_000)]
+    assert rows(
+        find_stories(news, links, common_percent=100).select("story_id", "story_size").distinct()
+    ) == [(0, 60_000)]

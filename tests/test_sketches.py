@@ -25,7 +25,9 @@ def test_distinct_entities_are_within_five_percent(spark, export):
             linked[news[news_id]].append(entity_id)
 
     def distinct(day, source, lookback):
-        named = {entity for back in range(lookback + 1) for entity in linked.get((day - timedelta(days=back), source), [])}
+        named = {
+            entity for back in range(lookback + 1) for entity in linked.get((day - timedelta(days=back), source), [])
+        }
         return pytest.approx(len(named), rel=0.05, abs=2)
 
     found = rows(estimates.approx_distinct_entities(spark, export))
@@ -34,7 +36,9 @@ def test_distinct_entities_are_within_five_percent(spark, export):
         assert estimated == [distinct(day, source, lookback) for lookback in (0, 7, 30)]
 
     summaries = sketches.entity_sketches(Export(spark, export).read(NEWS), Export(spark, export).read(LINKS))
-    for source, estimated in rows(sketches.distinct_entities_between(summaries, DateRange(date(2024, 1, 1), date(2024, 2, 20)))):
+    for source, estimated in rows(
+        sketches.distinct_entities_between(summaries, DateRange(date(2024, 1, 1), date(2024, 2, 20)))
+    ):
         assert estimated == distinct(date(2024, 2, 20), source, 50)
 
 

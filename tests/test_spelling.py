@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, frame, read_export, rows
 
 
 def same_type_pairs(entity, describe=str):
-    named = sorted((entity_id, describe(name.upper()), kind) for entity_id, name, _, kind in entity if None not in (name, kind))
+    named = sorted(
+        (entity_id, describe(name.upper()), kind) for entity_id, name, _, kind in entity if None not in (name, kind)
+    )
     return ((a[0], b[0], a[1], b[1]) for a, b in combinations(named, 2) if a[2] == b[2])
 
 
@@ -54,5 +56,7 @@ def test_similar_names(spark, export):
 
 def test_similar_names_in_crowded_buckets(spark):
     rng = random.Random(2)
-    entity = [(n, "Ministry of " + "".join(rng.choices("abcdef", k=rng.randrange(3, 9))), None, "ORG") for n in range(300)]
+    entity = [
+        (n, "Ministry of " + "".join(rng.choices("abcdef", k=rng.randrange(3, 9))), None, "ORG") for n in range(300)
+    ]
     assert_nearly_all_similar_pairs(rows(similar_names(frame(spark, ENTITY, entity), crowd=3)), entity)

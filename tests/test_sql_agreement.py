@@ -60,7 +60,9 @@ def test_query_gives_the_rows_of_its_sql(spark, export, query):
 
 
 @pytest.mark.parametrize(
-    "query", [loads.link_load, marts.rank_movers, stage.stage_outcomes, tagging.tag_gazetteer, trends.top_entities], ids=name
+    "query",
+    [loads.link_load, marts.rank_movers, stage.stage_outcomes, tagging.tag_gazetteer, trends.top_entities],
+    ids=name,
 )
 def test_rows_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_export, without_broadcasts, query):
     assert_matches_sql(query(spark, awkward_export), awkward_export, QUERIES[query])

@@ -37,7 +37,14 @@ def test_landed_files_hold_the_feeds_byte_for_byte(spark, export):
     tables = read_export(export)
     listed = dict(tables["ref_news_src"])
     expected = [
-        (name, source_of(name), fetch_time_of(name), source_of(name) in listed, len(body), hashlib.sha256(body).hexdigest())
+        (
+            name,
+            source_of(name),
+            fetch_time_of(name),
+            source_of(name) in listed,
+            len(body),
+            hashlib.sha256(body).hexdigest(),
+        )
         for name, body in ((name, document.encode()) for name, document in tables["feed_files"])
     ]
     assert_same_rows(rows(queries.feed_landing(spark, export)), expected)

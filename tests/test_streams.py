@@ -188,7 +188,9 @@ def test_each_file_is_staged_once_in_any_order_of_arrival(spark, tables, tmp_pat
         finish(start())
 
     store = Store(spark, tmp_path / "store")
-    assert_same_rows(rows(store.read(TRACED_STAGE).drop("load_date")), stage_of(tables["feed_files"], tables["gazetteer"]))
+    assert_same_rows(
+        rows(store.read(TRACED_STAGE).drop("load_date")), stage_of(tables["feed_files"], tables["gazetteer"])
+    )
     assert store.read(FEED_LOG).count() == len(tables["feed_files"]) and not any(landing.iterdir())
 
 
@@ -200,14 +202,20 @@ def test_a_backlog_of_days_that_stops_half_way_ends_like_one_run_per_day(spark,
 
     def start():
         retire = archive(landing, tmp_path / "kept", tmp_path / "bad")
-        return feeds.process_continuously(spark, landing, warehouse.url, gazetteer_tagger(export.read(GAZETTEER)), retire)
+        return feeds.process_continuously(
+            spark, landing, warehouse.url, gazetteer_tagger(export.read(GAZETTEER)), retire
+        )
 
     crash_after_commit(start, NEWS, occurrence=2)
     finish(start())
 
     plain = PlainWarehouse(tables)
     for day in DateRange(date(2024, 3, 12), date(2024, 3, 14)):
-        plain.load(stage_of([file for file in tables["feed_files"] if fetch_time_of(file[0]).date() == day], tables["gazetteer"]))
+        plain.load(
+            stage_of(
+                [file for file in tables["feed_files"] if fetch_time_of(file[0]).date() == day], tables["gazetteer"]
+            )
+        )
         plain.refresh(day)
     shown = DateRange(date(2024, 3, 10), date(2024, 3, 14))
     statistics = marts.named_statistics(Warehouse(spark, warehouse.url), shown)

@@ -52,7 +52,9 @@ def test_capitalised_names(text, names):
 
 
 def test_a_plugin_gives_each_name_of_a_text_once(spark, tmp_path):
-    export = write_export(tmp_path, labeled_texts=[(1, " Rome, Rome\n", False, []), (2, " \n", False, []), (3, "none", True, [])])
+    export = write_export(
+        tmp_path, labeled_texts=[(1, " Rome, Rome\n", False, []), (2, " \n", False, []), (3, "none", True, [])]
+    )
     assert rows(tag_plugin(spark, export)) == [(1, "Rome", "LOC")]
 
 
