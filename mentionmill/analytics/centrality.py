@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs
 from mentionmill.operators.conform import LINK_KEY
-from mentionmill.operators.partitioning import join_lookup, smaller_side, task_count
+from mentionmill.operators.partitioning import counted_side, join_lookup, task_count
 from mentionmill.sources.scratch import materialize
 
 MAX_HUBS = 63
@@ -74,7 +74,7 @@ def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size:
     if hubs:
         bits = [(hub.news_id, hub.group_size, 1 << place) for place, hub in enumerate(hubs)]
         numbered = links.sparkSession.createDataFrame(bits, "news_id bigint, size bigint, bit bigint")
-        hub_links = materialize(links.join(smaller_side(numbered, len(hubs)), "news_id"))
+        hub_links = materialize(links.join(counted_side(numbered, len(hubs)), "news_id"))
         links = links.where(~F.col("news_id").isin([hub.news_id for hub in hubs]))
 
     pairs = member_pairs(links, ["news_id"], "entity_id", hub_size, digests)
@@ -87,7 +87,7 @@ def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size:
 
     scored = nodes.withColumn("score", F.lit(even_share))
     for step in range(1, steps + 1):
-        given = smaller_side(scored.selectExpr("entity_id AS a", "score / total AS given"), node_count)
+        given = counted_side(scored.selectExpr("entity_id AS a", "score / total AS given"), node_count)
         inflows = edges.join(given, "a").selectExpr("b AS entity_id", "given * weight AS inflow")
         if hubs:
             inflows = inflows.unionByName(_through_hubs(scored.where("hubs != 0"), len(hubs)))
@@ -95,7 +95,7 @@ def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size:
         scored = (
             inflows.groupBy("entity_id")
             .agg(score.alias("score"))
-            .join(smaller_side(nodes, node_count), "entity_id")
+            .join(counted_side(nodes, node_count), "entity_id")
         )
         # With hubs the scores are read several times per step, which would multiply the work each time.
         if hubs or step % STEPS_PER_WRITE == 0:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import both_ways
 from mentionmill.analytics.co_occurrence import repeated_pairs
+from mentionmill.operators.partitioning import splittable
 from mentionmill.sources.scratch import materialize
 
 # How many sweeps to make on the entities, and then on each coarser graph of their communities.
@@ -35,7 +36,7 @@ def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: float, seed: int) -
         .unionByName(nodes.selectExpr("node", "community", "0 AS weight"))
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("pull"))
-        .join(volumes, "community")
+        .join(splittable(volumes), "community")
         .join(nodes.withColumnRenamed("community", "current"), "node")
     )
     stays = F.col("community") == F.col("current")

@@ -94,19 +94,19 @@ def linked_mentions(mentions: DataFrame, news: DataFrame, entity: DataFrame, rul
     return named.join(narrowed_to(news.drop("load_time"), resolved, by_uid), by_uid)
 
 
-def links_in_id_range(links: DataFrame, news: DataFrame) -> DataFrame:
-    """The links between the least and greatest id of the given news.
+def in_id_range(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored news or links between the least and greatest ``news_id`` of a batch.
 
     Ids rise from load to load, so this filter lets the scan skip most files of a long history.
     """
-    least, greatest = news.agg(F.min("news_id"), F.max("news_id")).first()
-    return links.where(F.col("news_id").between(least, greatest))
+    least, greatest = batch.agg(F.min("news_id"), F.max("news_id")).first()
+    return history.where(F.col("news_id").between(least, greatest))
 
 
 def unstored_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """The (news_id, entity_id) rows that are not among the stored links."""
     pairs = materialize(pairs)
-    return absent_from(pairs, links_in_id_range(links, pairs), LINK_KEY)
+    return absent_from(pairs, in_id_range(links, pairs), LINK_KEY)
 
 
 def new_links(stage: DataFrame, news: DataFrame, entity: DataFrame, links: DataFrame, rules: Rules) -> DataFrame:

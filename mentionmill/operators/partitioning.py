@@ -60,13 +60,25 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition(task_count(rows), column) if is_small else rows.hint("rebalance", column)
 
 
-def smaller_side(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark the side of a join to be broadcast if its size, or its known ``count`` of numeric rows, allows it.
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key with rows that may be skewed.
+
+    Spark splits a hot key's partition only if both sides come straight from a shuffle.
+    """
+    return aggregate.hint("rebalance")
+
+
+def smaller_side(rows: DataFrame) -> DataFrame:
+    """Mark stored rows to be broadcast in a join, if their size allows it.
 
     Left alone, Spark may take a far longer but better compressed table for the smaller one.
     """
-    fits = fits_broadcast(rows) if count is None else count * len(rows.columns) * 8 <= _broadcast_limit(rows)
-    return F.broadcast(rows) if fits else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def counted_side(rows: DataFrame, count: int) -> DataFrame:
+    """Like ``smaller_side``, for numeric rows that are yet to be computed but whose ``count`` is known."""
+    return F.broadcast(rows) if count * 8 * (len(rows.columns) + 1) <= _broadcast_limit(rows) else splittable(rows)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -94,7 +106,7 @@ def narrowed_to(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> Data
 
 def absent_from(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """The batch's rows whose key is not in the history. A key with a null is never there."""
-    return batch.join(narrowed_to(history.select(*on), batch, on), list(on), "left_anti")
+    return batch.join(narrowed_to(history.select(*on), batch, on).distinct(), list(on), "left_anti")
 
 
 def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:

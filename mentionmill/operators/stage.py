@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mentionmill.functions.dates import local_date, utc_date
 from mentionmill.operators import conform
-from mentionmill.operators.partitioning import join_lookup
+from mentionmill.operators.partitioning import join_lookup, splittable
 from mentionmill.operators.rules import Rules
 from mentionmill.session import side_by_side
 from mentionmill.sources.scratch import materialize
@@ -89,7 +89,7 @@ def load_outcomes(stage: DataFrame, news: DataFrame, entity: DataFrame, links: D
         lambda: _targets_after_load(stage, entity, rules),
         lambda: conform.new_news(stage, news, rules),
     )
-    stored_news = news.join(rows.select(uid).distinct(), uid, "left_semi")
+    stored_news = news.join(splittable(rows.select(uid).distinct()), uid, "left_semi")
     news_counts = stored_news.select(uid).union(added_news.select(uid)).groupBy(uid).agg(F.count("*").alias("news"))
     stored_pairs = (
         links.join(stored_news.select("news_id", uid), "news_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionmill.functions.dates import DateRange, distinct_dates, now, utc_today
-from mentionmill.operators.conform import links_in_id_range
+from mentionmill.operators.conform import in_id_range
 from mentionmill.operators.daily_counts import DAILY_KEY, add_counts, daily_mentions, uncountable_links
 from mentionmill.operators.reports import with_entity_name
 from mentionmill.operators.statistics import MEASURES, MONTH_LOOKBACK, mention_statistics
@@ -37,20 +37,21 @@ def _latest_load(links: DataFrame) -> int | None:
     return links.agg(F.unix_micros(F.max("load_time"))).first()[0]
 
 
-def _commit_build(warehouse: Warehouse, daily: DataFrame, *further: Change) -> None:
-    news, entity, links = read_model(warehouse)
-    warehouse.commit(
+def _daily_build(warehouse: Warehouse, daily: DataFrame) -> list[Change]:
+    return [
         overwrite(DAILY_MENTIONS, daily.withColumn("load_time", now())),
-        overwrite(REJECTED_LINKS, uncountable_links(news, entity, links)),
-        *further,
-        marks={_COUNTED: {_ALL_DATES: _latest_load(links)}},
-    )
+        overwrite(REJECTED_LINKS, uncountable_links(*read_model(warehouse))),
+    ]
 
 
 def build_daily_mentions(warehouse: Warehouse) -> None:
     """Count all history anew. Links without news, entity or type are quarantined."""
     with scratch_scope(warehouse.spark):
-        _commit_build(warehouse, daily_mentions(*read_model(warehouse), warehouse.rules))
+        news, entity, links = read_model(warehouse)
+        daily, latest = side_by_side(
+            warehouse.spark, lambda: daily_mentions(news, entity, links, warehouse.rules), lambda: _latest_load(links)
+        )
+        warehouse.commit(*_daily_build(warehouse, daily), marks={_COUNTED: {_ALL_DATES: latest}})
 
 
 def build_marts(warehouse: Warehouse, through: date | None = None) -> None:
@@ -59,9 +60,18 @@ def build_marts(warehouse: Warehouse, through: date | None = None) -> None:
     The statistics report shows the day before the latest, so future-dated news would derail it.
     """
     with scratch_scope(warehouse.spark):
-        daily = materialize(daily_mentions(*read_model(warehouse), warehouse.rules))
-        statistics = mention_statistics(daily if through is None else daily.where(F.col("news_date") <= through))
-        _commit_build(warehouse, daily, overwrite(MENTION_STATS, statistics.withColumn("load_time", now())))
+        news, entity, links = read_model(warehouse)
+        daily, latest = side_by_side(
+            warehouse.spark,
+            lambda: materialize(daily_mentions(news, entity, links, warehouse.rules)),
+            lambda: _latest_load(links),
+        )
+        ranked = daily if through is None else daily.where(F.col("news_date") <= through)
+        warehouse.commit(
+            *_daily_build(warehouse, daily),
+            overwrite(MENTION_STATS, lambda: mention_statistics(ranked).withColumn("load_time", now())),
+            marks={_COUNTED: {_ALL_DATES: latest}},
+        )
 
 
 def refresh_daily_mentions(warehouse: Warehouse, dates: DateRange | None = None) -> None:
@@ -69,7 +79,7 @@ def refresh_daily_mentions(warehouse: Warehouse, dates: DateRange | None = None)
     dates = dates or recent_dates()
     with scratch_scope(warehouse.spark):
         news = warehouse.read(NEWS, dates)
-        links = links_in_id_range(warehouse.read(LINKS), news)
+        links = in_id_range(warehouse.read(LINKS), news)
         daily, latest = side_by_side(
             warehouse.spark,
             lambda: daily_mentions(news, warehouse.read(ENTITY), links, warehouse.rules),
@@ -108,12 +118,15 @@ def named_statistics(warehouse: Warehouse, dates: DateRange) -> DataFrame:
     return named.select("actual_date", "entity_name", "news_src_id", "entity_type_id", *MEASURES)
 
 
-def _uncounted_links(warehouse: Warehouse) -> DataFrame:
-    """The links that neither the last build or merge has seen, nor a later refresh of their date."""
-    counted = dict(warehouse.mark(_COUNTED, {}))
-    links = warehouse.read(LINKS)
-    if (through := counted.pop(_ALL_DATES, None)) is not None:
-        links = links.where(F.col("load_time") > F.timestamp_micros(F.lit(through)))
+def _links_since_merge(warehouse: Warehouse) -> DataFrame:
+    """The links that the last build or merge has not seen. Older files are skipped by their load times."""
+    links, through = warehouse.read(LINKS), warehouse.mark(_COUNTED, {}).get(_ALL_DATES)
+    return links if through is None else links.where(F.col("load_time") > F.timestamp_micros(F.lit(through)))
+
+
+def _unrefreshed(warehouse: Warehouse, links: DataFrame) -> DataFrame:
+    """The links that no refresh of their date has counted."""
+    counted = {day: through for day, through in warehouse.mark(_COUNTED, {}).items() if day != _ALL_DATES}
     if not counted:
         return links
     refreshes = {date.fromisoformat(day): through for day, through in counted.items()}
@@ -129,14 +142,16 @@ def merge_new_links(warehouse: Warehouse) -> DataFrame:
     so neither a rerun nor a refresh in between counts a link twice.
     """
     with scratch_scope(warehouse.spark):
-        news, entity, links = read_model(warehouse)
-        added = materialize(daily_mentions(news, entity, _uncounted_links(warehouse), warehouse.rules))
+        links = _links_since_merge(warehouse)
+        latest = _latest_load(links) or warehouse.mark(_COUNTED, {}).get(_ALL_DATES)
+        news, entity = in_id_range(warehouse.read(NEWS), links), warehouse.read(ENTITY)
+        added = materialize(daily_mentions(news, entity, _unrefreshed(warehouse, links), warehouse.rules))
         dates = distinct_dates(added, "news_date")
         added = added.withColumn("load_time", now())
         warehouse.commit(
             replace_dates(DAILY_MENTIONS, add_counts(warehouse.read(DAILY_MENTIONS, dates), added, DAILY_KEY), dates),
             overwrite(DAILY_RISES, added),
-            marks={_COUNTED: {_ALL_DATES: _latest_load(links)}},
+            marks={_COUNTED: {_ALL_DATES: latest}},
         )
     rises = warehouse.read(DAILY_RISES).select(*DAILY_KEY, F.col("mention_qnt").alias("added_qnt"))
     action = F.when(F.col("added_qnt") == F.col("mention_qnt"), "insert").otherwise("update")

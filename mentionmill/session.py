@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One entity or source can hold a third of all rows: split its partition even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run has several hundred small plans, and a stream repeats them with every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every mention they have seen, which does not fit the heap at scale.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

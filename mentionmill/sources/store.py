@@ -9,7 +9,7 @@ nothing that was stored is ever deleted: ``superseded_folders`` tells a retentio
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -26,6 +26,9 @@ from mentionmill.tables import Table
 
 VERSIONS = "_versions"
 
+# Rows that take Spark jobs of their own to prepare come as a function, which runs beside the other writes.
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the store after this one opened it, so this one's results may be stale."""
@@ -36,16 +39,16 @@ class Change:
     """Rows to add to a table, and which of its stored rows they replace."""
 
     table: Table
-    rows: DataFrame | None
+    rows: Rows | None
     replaces_all: bool = False
     replaced_dates: frozenset[date] = frozenset()
 
 
-def append(table: Table, rows: DataFrame) -> Change:
+def append(table: Table, rows: Rows) -> Change:
     return Change(table, rows)
 
 
-def overwrite(table: Table, rows: DataFrame) -> Change:
+def overwrite(table: Table, rows: Rows) -> Change:
     return Change(table, rows, replaces_all=True)
 
 
@@ -140,7 +143,8 @@ class Store:
             return []
         table = change.table
         folder = f"{table.name}/write=v{self._state['version'] + 1}-{uuid4().hex[:8]}"
-        rows = change.rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+        rows = change.rows if isinstance(change.rows, DataFrame) else change.rows()
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         if table.date_column is None:
             rows.write.parquet(f"{self.url}/{folder}")
             return [folder]

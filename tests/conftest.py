@@ -14,8 +14,11 @@ def spark():
     settings = {
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # The tests are thousands of tiny jobs, which end before optimising compilation would pay.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests are thousands of tiny jobs; these cut the fixed cost of each.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
     }
     return local_session(cores=4, settings=settings)
 
