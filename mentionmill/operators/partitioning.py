@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mentionmill.session import parallelism
+
 BROADCAST_LIMIT_SETTING = "spark.mentionmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
 # Rows take between about these multiples of their files' size in memory.
@@ -16,9 +18,8 @@ ID_BUCKETS = 1024
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks the session is set up for: its shuffle partitions, and at least one per core."""
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of partitions for steps that cost more per byte than Spark assumes when it merges them."""
+    return parallelism(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from mentionmill.operators import quality, reports
 from mentionmill.operators.rules import Rules, TableSource
 from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import scratch_path
-from mentionmill.sources.store import Change, Commit, Store, append, clear, overwrite
+from mentionmill.sources.store import Change, Commit, Store, append, clear, overwrite, replace_dates
 from mentionmill.tables import (
     DAILY_MENTIONS,
     ENTITY,
@@ -21,6 +21,7 @@ from mentionmill.tables import (
     MART_TABLES,
     MENTION_STATS,
     MODEL_TABLES,
+    NEWS,
     REFERENCE_TABLES,
     SOURCES,
     STAGE,
@@ -49,7 +50,8 @@ class Warehouse(Store):
         """Offer both reports to this session's SQL. They follow every change that the session makes."""
         entity, rules = self.read(ENTITY), self.rules
         reports.mentions_report(self.read(DAILY_MENTIONS), entity, rules).createOrReplaceTempView(MENTIONS_VIEW)
-        reports.statistics_report(self.read(MENTION_STATS), entity, rules).createOrReplaceTempView(STATISTICS_VIEW)
+        latest = self.read(MENTION_STATS, sorted(self.folders_per_date(MENTION_STATS))[-2:])
+        reports.statistics_report(latest, entity, rules).createOrReplaceTempView(STATISTICS_VIEW)
         self.spark.conf.set(_VIEWED_WAREHOUSE_SETTING, self.url)
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> Commit:
@@ -111,6 +113,13 @@ def curate(warehouse: Warehouse, table: Table, rows: DataFrame, replace: bool =
     warehouse.commit(overwrite(table, curated))
 
 
+def compact_news(warehouse: Warehouse, most_folders: int = 24) -> None:
+    """Rewrite the dates to which many loads have each added a few late news."""
+    dates = [day for day, folders in warehouse.folders_per_date(NEWS).items() if folders > most_folders]
+    if dates:
+        warehouse.commit(replace_dates(NEWS, warehouse.read(NEWS, dates), dates))
+
+
 def export_tables(warehouse: Warehouse, folder: str) -> Export:
     """Write the warehouse's tables to a new folder as plain Parquet."""
     export = Export(warehouse.spark, folder)

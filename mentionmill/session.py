@@ -49,11 +49,16 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     return spark
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the session is set up for: its shuffle partitions, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
-    """Have Spark list folders and files with a task per core, not a task per path, unless the user chose otherwise."""
+    """Have Spark list paths with the usual number of tasks, not one each, unless the user chose otherwise."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+        spark.conf.set(setting, parallelism(spark))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

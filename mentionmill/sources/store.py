@@ -3,12 +3,13 @@
 Overwriting Parquet in place shows half-written data to readers and loses the old rows if the job
 dies. Here Spark writes each change to a fresh folder, and one small file then names the folders that
 make up each table. A job's changes to several tables therefore appear together or not at all, and
-nothing that was stored is ever deleted: ``superseded_folders`` tells a retention job what may go.
+nothing that was stored is ever deleted: ``superseded_paths`` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -62,6 +63,10 @@ def replace_dates(table: Table, rows: DataFrame, dates: Iterable[date]) -> Chang
     return Change(table, rows, replaced_dates=frozenset(dates))
 
 
+def _version_name(state: Mapping[str, Any]) -> str:
+    return f"{state['version']:010d}.json"
+
+
 def _partition_names(table: Table, dates: Iterable[date]) -> tuple[str, ...]:
     return tuple(f"/{table.date_column}={day.isoformat()}" for day in dates)
 
@@ -89,6 +94,11 @@ class Store:
         """A value that a job stored together with its rows, such as how far it has got."""
         return self._state["marks"].get(name, default)
 
+    def folders_per_date(self, table: Table) -> Counter[date]:
+        """The dates that a partitioned table has written rows for, each with its number of folders."""
+        folders = self._state["folders"].get(table.name, [])
+        return Counter(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+
     def read(self, table: Table, dates: Iterable[date] | None = None) -> DataFrame:
         """The table's rows; with ``dates``, only those partitions are listed and read."""
         folders = self._state["folders"].get(table.name, [])
@@ -125,9 +135,10 @@ class Store:
         self._publish(folders=folders, attached=attached, marks={**self._state["marks"], **(marks or {})})
         return Commit(self, written)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders whose rows were replaced or never published. Ask while no job is writing."""
-        superseded = []
+    def superseded_paths(self) -> list[str]:
+        """Older folder lists, and folders whose rows were replaced or never published. Ask while no job writes."""
+        latest = _version_name(self._state)
+        superseded = [f"{VERSIONS}/{name}" for name in self._folder.names(VERSIONS) if name < latest]
         for table, folders in self._state["folders"].items():
             current = set(folders)
             partly_current = {folder.rpartition("/")[0] for folder in current}
@@ -164,7 +175,7 @@ class Store:
     def _publish(self, **parts: Any) -> None:
         state = {**self._state, **parts, "version": self._state["version"] + 1}
         try:
-            self._folder.publish_text(f"{VERSIONS}/{state['version']:010d}.json", json.dumps(state, indent=1))
+            self._folder.publish_text(f"{VERSIONS}/{_version_name(state)}", json.dumps(state, indent=1))
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.url} was changed by another job; run this one again") from taken
         self._state = state

@@ -34,7 +34,8 @@ def test_replacing_dates_also_empties_those_without_new_rows_and_leaves_other_fi
     reopened = Store(spark, store.url)
     assert sorted(rows(reopened.read(COUNTS))) == [(MONDAY, 1), (TUESDAY, 20)]
     assert reopened.read(COUNTS, [MONDAY]).inputFiles() == untouched
-    assert [folder[-10:] for folder in reopened.superseded_folders()] == ["2024-03-12", "2024-03-13"]
+    superseded = [path.rpartition("/")[2] for path in reopened.superseded_paths()]
+    assert superseded == ["0000000001.json", "day=2024-03-12", "day=2024-03-13"]
 
 
 def test_a_failed_commit_changes_no_table_and_no_mark(spark, store):
