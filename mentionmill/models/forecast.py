@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mentionmill.analytics.trends import mention_counts
 from mentionmill.functions.dates import DateRange
+from mentionmill.sources.scratch import materialize
 
 WEEK = 7
 HISTORY_WEEKS = 4
@@ -63,6 +64,9 @@ def _examples(history: DataFrame, cutoff: date, weeks_back: Sequence[int]) -> Da
 def train(history: DataFrame, cutoff: date, folder: str) -> None:
     """Learn from weeks that had ended by the cutoff, and store the model in a new folder."""
     examples = _examples(history, cutoff, range(1, TRAINING_WEEKS + 1)).withColumn("label", F.log1p("actual_qnt"))
+    examples = materialize(examples.select("features", "label"))
+    if examples.isEmpty():
+        raise ValueError(f"There are no mentions from the weeks before {cutoff} to learn from")
     LinearRegression(solver="normal", regParam=1e-4).fit(examples).save(f"{folder}/regression")
 
 

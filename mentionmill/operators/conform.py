@@ -41,9 +41,8 @@ def unknown_names(names: DataFrame, entity: DataFrame, rules: Rules) -> DataFram
     """The names that may become entities: of a listed type, no exception, no synonym, and not stored in any case."""
     unknown = absent_from(names, entity.withColumn("entity_name", F.upper("entity_name")), ENTITY_KEY)
     unknown = join_lookup(unknown, rules.entity_types.select("entity_type_id"), "entity_type_id", "left_semi")
-    return join_lookup(
-        without_exceptions(unknown, rules), rules.synonyms.select("entity_name"), "entity_name", "left_anti"
-    )
+    unknown = join_lookup(unknown, rules.synonyms.select("entity_name"), "entity_name", "left_anti")
+    return without_exceptions(unknown, rules)
 
 
 def new_entities(stage: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:

@@ -14,7 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
 # Rows take between about these multiples of their files' size in memory.
 LEAST_EXPANSION, MOST_EXPANSION = 2, 100
 JOIN_SALTS = 32
-ID_BUCKETS = 1024
+ID_BUCKETS_PER_TASK = 16
 
 
 def task_count(rows: DataFrame) -> int:
@@ -113,9 +113,10 @@ def absent_from(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> Data
 def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:
     """Give rows with distinct keys unique ids above ``last_id``, in one shuffle.
 
-    Each hash bucket hands out every ``ID_BUCKETS``-th id in key order. Ids thus have small gaps, but
-    depend only on the rows, so a retried task assigns the same ones.
+    Each of n hash buckets hands out every n-th id in key order. Ids thus have small gaps, but do not
+    depend on the order of the rows, so a retried task assigns the same ones.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS))
+    buckets = ID_BUCKETS_PER_TASK * task_count(rows)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(*key)).cast("bigint")
-    return rows.withColumn(id_column, (place - 1) * ID_BUCKETS + bucket + (last_id + 1))
+    return rows.withColumn(id_column, (place - 1) * buckets + bucket + (last_id + 1))

@@ -15,6 +15,7 @@ from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import scratch_path
 from mentionmill.sources.store import Change, Commit, Store, append, clear, overwrite, replace_dates
 from mentionmill.tables import (
+    CURATED_TABLES,
     DAILY_MENTIONS,
     ENTITY,
     ENTITY_TYPES,
@@ -22,13 +23,12 @@ from mentionmill.tables import (
     MENTION_STATS,
     MODEL_TABLES,
     NEWS,
-    REFERENCE_TABLES,
     SOURCES,
     STAGE,
     Table,
 )
 
-WAREHOUSE_TABLES = (*REFERENCE_TABLES, STAGE, *MODEL_TABLES, *MART_TABLES)
+WAREHOUSE_TABLES = (*CURATED_TABLES, STAGE, *MODEL_TABLES, *MART_TABLES)
 
 # The types that taggers give, for a warehouse that takes over none.
 STANDARD_ENTITY_TYPES = [("LOC", "Place"), ("ORG", "Organisation"), ("PER", "Person")]
@@ -91,7 +91,7 @@ def set_up(spark: SparkSession, folder: str, export: Export | None = None) -> Wa
 
 
 def curate(warehouse: Warehouse, table: Table, rows: DataFrame, replace: bool = False) -> None:
-    """Add or change rows of a reference table by their key; with ``replace``, drop all others.
+    """Add or change rows of a curated table by their key; with ``replace``, drop all others.
 
     A rule that stays as it was keeps its load time. Nothing is stored if a constraint would break.
     """
@@ -128,7 +128,7 @@ def export_tables(warehouse: Warehouse, folder: str) -> Export:
     return export
 
 
-def trial_warehouse(export: Export, tables: Iterable[Table] = (*REFERENCE_TABLES, *MODEL_TABLES)) -> Warehouse:
+def trial_warehouse(export: Export, tables: Iterable[Table] = (*CURATED_TABLES, *MODEL_TABLES)) -> Warehouse:
     """A warehouse in scratch space that starts with the export's tables, without copying or changing them."""
     warehouse = Warehouse(export.spark, scratch_path(export.spark, "warehouse"))
     warehouse.attach({table.name: export.path(table) for table in tables})

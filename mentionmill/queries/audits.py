@@ -154,7 +154,7 @@ LEFT JOIN finals USING (origin) LEFT JOIN ({STORED_NAMES_SQL}) ON name = origin
 
 
 def synonym_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where synonyms lead through any number of rules, and which go round in circles."""
+    """Where synonyms lead through any number of rules, and which lie on a cycle."""
     export = Export(spark, sf_dir)
     return curation.follow_synonyms(Rules(export), export.read(ENTITY), export.read(LINKS))
 

@@ -12,11 +12,11 @@ from mentionmill.plans import loading
 from mentionmill.plans.warehouse import WAREHOUSE_TABLES, Warehouse, set_up, trial_warehouse
 from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import scratch_path
-from mentionmill.tables import ENTITY, LINKS, MODEL_TABLES, NEWS, REFERENCE_TABLES, STAGE, Table
+from mentionmill.tables import CURATED_TABLES, ENTITY, LINKS, MODEL_TABLES, NEWS, STAGE, Table
 
 
 def _staged_warehouse(spark: SparkSession, sf_dir: str, *tables: Table) -> Warehouse:
-    return trial_warehouse(Export(spark, sf_dir), (*REFERENCE_TABLES, STAGE, *tables))
+    return trial_warehouse(Export(spark, sf_dir), (*CURATED_TABLES, STAGE, *tables))
 
 
 TABLE_SIZES_SQL = """

@@ -16,13 +16,13 @@ from mentionmill.queries.loads import AFTER_LOAD_SQL
 from mentionmill.sources.export import Export
 from mentionmill.sources.landing import TrialLanding
 from mentionmill.tables import (
+    CURATED_TABLES,
     DAILY_MENTIONS,
     ENTITY,
     FEED_FILES,
     GAZETTEER,
     MENTION_STATS,
     MODEL_TABLES,
-    REFERENCE_TABLES,
     STAGE,
 )
 
@@ -172,7 +172,7 @@ FROM mart JOIN loaded_entity USING (entity_id)
 
 def stage_to_marts(spark: SparkSession, sf_dir: str, today: date = date(2024, 3, 14)) -> DataFrame:
     """The whole daily mart, with names, after the export's stage has been loaded and the marts refreshed."""
-    warehouse = trial_warehouse(Export(spark, sf_dir), (*REFERENCE_TABLES, STAGE, *MODEL_TABLES))
+    warehouse = trial_warehouse(Export(spark, sf_dir), (*CURATED_TABLES, STAGE, *MODEL_TABLES))
     marts.build_marts(warehouse)
     warehouse = processing.process_stage(spark, warehouse.url, today)
     named = with_entity_name(warehouse.read(DAILY_MENTIONS), warehouse.read(ENTITY))

@@ -131,6 +131,6 @@ REJECTED_TEXTS = Table("rejected_texts", dict(text_id="string", text="string", e
 REJECTED_STAGE_ROWS = Table("rejected_stage_rows", dict(STAGE.columns, violation="string", copies="bigint"))
 REJECTED_LINKS = Table("rejected_links", dict(LINKS.columns, reason="string"))
 
-REFERENCE_TABLES = (SOURCES, ENTITY_TYPES, SYNONYMS, EXCEPTIONS)
+CURATED_TABLES = (SOURCES, ENTITY_TYPES, SYNONYMS, EXCEPTIONS)
 MODEL_TABLES = (NEWS, ENTITY, LINKS)
 MART_TABLES = (DAILY_MENTIONS, MENTION_STATS)

@@ -16,7 +16,7 @@ EXPORTED = (
     tables.GAZETTEER,
     tables.LABELED_TEXTS,
     tables.STAGE,
-    *tables.REFERENCE_TABLES,
+    *tables.CURATED_TABLES,
     *tables.MODEL_TABLES,
 )
 SPAN = pa.struct(dict(start_pos=pa.int32(), end_pos=pa.int32(), entity_type=pa.string(), entity_nm=pa.string()))
