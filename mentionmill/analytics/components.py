@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from mentionmill.analytics.blocks import both_ways
 from mentionmill.sources.scratch import materialize
 
-# Once contraction has left no more edges than this (8 MB), a single task finishes them.
-FINISHING_EDGES = 500_000
+# Once contraction has left no more edges than this (1.6 MB), a single task finishes them.
+FINISHING_EDGES = 100_000
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Parquet tables that change by writing new folders and then publishing a list of the current ones.
 
 Overwriting Parquet in place shows half-written data to readers and loses the old rows if the job
-dies. Here Spark writes each change to a fresh folder, and one small file then names the folders that
-make up each table. A job's changes to several tables therefore appear together or not at all, and
+dies. Here Spark writes each change to a fresh folder, and one small file then gives each table's
+schema and folders. A job's changes to several tables therefore appear together or not at all, and
 nothing that was stored is ever deleted: ``superseded_paths`` tells a retention job what may go.
 """
 
@@ -79,7 +79,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self.url = self._folder.url
-        self._state: dict[str, Any] = {"version": 0, "folders": {}, "attached": {}, "marks": {}}
+        self._state: dict[str, Any] = {"version": 0, "schemas": {}, "folders": {}, "attached": {}, "marks": {}}
         if latest := self._folder.last_name(f"{VERSIONS}/*.json"):
             self._state = json.loads(self._folder.read_text(f"{VERSIONS}/{latest}"))
 
@@ -132,7 +132,12 @@ class Store:
             replaced = _partition_names(change.table, change.replaced_dates)
             folders[name] = [folder for folder in folders.get(name, []) if not folder.endswith(replaced)] + added
             written[name] = written.get(name, []) + added
-        self._publish(folders=folders, attached=attached, marks={**self._state["marks"], **(marks or {})})
+        self._publish(
+            schemas=self._state["schemas"] | {change.table.name: change.table.schema for change in changes},
+            folders=folders,
+            attached=attached,
+            marks={**self._state["marks"], **(marks or {})},
+        )
         return Commit(self, written)
 
     def superseded_paths(self) -> list[str]:

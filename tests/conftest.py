@@ -19,6 +19,7 @@ def spark():
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return local_session(cores=4, settings=settings)
 

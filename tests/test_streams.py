@@ -1,5 +1,6 @@
 """Each stream is fed in several arrivals, is restarted between them, and has to replay a batch."""
 
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
@@ -106,6 +107,14 @@ def test_each_mention_is_passed_on_once(tables, replay):
     assert_same_rows(rows(replay(mentions.deduplicate_mentions).read(mentions.MENTIONS)), expected)
 
 
+def test_a_stream_refuses_an_output_whose_checkpoint_is_gone(spark, tables, tmp_path):
+    deliver(tmp_path / "inbox", STAGE, tables["stg_news"])
+    finish(mentions.deduplicate_mentions(arrivals(spark, tmp_path / "inbox", STAGE), tmp_path / "output"))
+    shutil.copytree(tmp_path / "output", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        finish(mentions.deduplicate_mentions(arrivals(spark, tmp_path / "inbox", STAGE), tmp_path / "copy"))
+
+
 def test_each_unknown_name_raises_one_alert(spark, awkward_export, tables, replay):
     export = Export(spark, awkward_export)
     store = replay(lambda stage, output: mentions.alert_on_new_names(stage, export.read(ENTITY), Rules(export), output))
