@@ -16,9 +16,11 @@ from mentionmill.operators.partitioning import join_lookup, task_count
 from mentionmill.sources.scratch import materialize
 
 OUTSIDE, INSIDE, BEGINS = "O", "I", "B-"
-MIN_NAME_SHARE = 0.002
 SPAN_COLUMNS = ["text_id", "start_pos", "end_pos", "entity_type"]
 
+# A shape goes to the classifier if at least this share of its training tokens stood in a name.
+MIN_NAME_SHARE = 0.002
+
 # A word or a single sign with the white space after it, so that the pieces add up to the whole text.
 _PIECE = rf"(?U)(?:[{WORD_CHARACTERS}\p{{M}}]+|\S)\s*|\s+"
 

@@ -106,10 +106,11 @@ def refresh_marts(warehouse: Warehouse, dates: DateRange | None = None) -> None:
     refresh_statistics(warehouse, dates)
 
 
-def backfill(warehouse: Warehouse, dates: DateRange) -> None:
-    """Recount past dates under the present rules, and redo all statistics whose totals reach into them."""
+def backfill(warehouse: Warehouse, dates: DateRange, today: date | None = None) -> None:
+    """Recount past dates under the present rules, and redo the statistics up to today whose totals reach into them."""
     refresh_daily_mentions(warehouse, dates)
-    refresh_statistics(warehouse, dates.widened(after=MONTH_LOOKBACK))
+    last_affected = min(dates.widened(after=MONTH_LOOKBACK).end, today or utc_today())
+    refresh_statistics(warehouse, DateRange(dates.start, max(dates.end, last_affected)))
 
 
 def named_statistics(warehouse: Warehouse, dates: DateRange) -> DataFrame:
