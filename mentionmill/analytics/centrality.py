@@ -7,14 +7,15 @@ part. An entity's hubs are the bits of one number, which also tells who is whose
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs
-from mentionmill.operators.conform import LINK_KEY
+from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways
+from mentionmill.analytics.co_occurrence import fold_digests, pair_counts
 from mentionmill.operators.partitioning import counted_side, join_lookup, task_count
 from mentionmill.sources.scratch import materialize
 
+# Any further digests become edges like all other news.
 MAX_HUBS = 63
 STEPS_PER_WRITE = 5
 
@@ -41,7 +42,7 @@ def _nodes(edges: DataFrame, hub_links: DataFrame | None) -> DataFrame:
     if hub_links is None:
         parts = edges.selectExpr("b AS entity_id", "1 AS neighbours", "weight", "0L AS hubs")
     else:
-        summary = F.bit_or("bit").alias("hubs"), F.sum(F.col("size") - 1).alias("weight")
+        summary = F.bit_or("bit").alias("hubs"), F.sum("weight").alias("weight")
         memberships = materialize(hub_links.groupBy("entity_id").agg(*summary))
         hubs = memberships.select("entity_id", "hubs")
         by_edges = (
@@ -56,29 +57,30 @@ def _nodes(edges: DataFrame, hub_links: DataFrame | None) -> DataFrame:
     )
 
 
-def _through_hubs(members: DataFrame, hub_count: int) -> DataFrame:
+def _through_hubs(members: DataFrame, hubs: list[Row]) -> DataFrame:
     """What flows to the scored members of hubs from the other members."""
     given = members.withColumn("given", F.col("score") / F.col("total"))
-    is_member = [f"bit_get(hubs, {hub}) = 1" for hub in range(hub_count)]
-    pooled = given.selectExpr(*(f"sum(given) FILTER (WHERE {condition})" for condition in is_member)).first()
-    inflow = " + ".join(f"if({condition}, {pool!r}D - given, 0)" for condition, pool in zip(is_member, pooled))
-    return given.selectExpr("entity_id", f"{inflow} AS inflow")
+    is_member = [f"bit_get(hubs, {place}) = 1" for place in range(len(hubs))]
+    pools = given.selectExpr(*(f"sum(given) FILTER (WHERE {condition})" for condition in is_member)).first()
+    inflows = (
+        f"if({condition}, {hub.copies} * ({pool!r}D - given), 0)"
+        for hub, condition, pool in zip(hubs, is_member, pools)
+    )
+    return given.selectExpr("entity_id", f"{' + '.join(inflows)} AS inflow")
 
 
 def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size: int = BLOCK_SIZE) -> DataFrame:
     """The score and number of neighbours of every entity that shares a news with another."""
-    links = links.select(*LINK_KEY)
-    digests = large_groups(links, ["news_id"], hub_size)
+    links, digests = fold_digests(links, hub_size)
     hubs = digests.orderBy(F.desc("group_size"), "news_id").take(MAX_HUBS)
     hub_links = None
     if hubs:
-        bits = [(hub.news_id, hub.group_size, 1 << place) for place, hub in enumerate(hubs)]
-        numbered = links.sparkSession.createDataFrame(bits, "news_id bigint, size bigint, bit bigint")
+        bits = [(hub.news_id, hub.copies * (hub.group_size - 1), 1 << place) for place, hub in enumerate(hubs)]
+        numbered = links.sparkSession.createDataFrame(bits, "news_id bigint, weight bigint, bit bigint")
         hub_links = materialize(links.join(counted_side(numbered, len(hubs)), "news_id"))
         links = links.where(~F.col("news_id").isin([hub.news_id for hub in hubs]))
 
-    pairs = member_pairs(links, ["news_id"], "entity_id", hub_size, digests)
-    edges = both_ways(pairs.groupBy("a", "b").agg(F.count("*").alias("weight")))
+    edges = both_ways(pair_counts(links, digests, hub_size).withColumnRenamed("shared_news", "weight"))
     # Stored by receiving entity, so that each step sums nearly everything before its shuffle.
     edges = materialize(edges.hint("rebalance", "b").sortWithinPartitions("b", "a"))
     nodes = materialize(_nodes(edges, hub_links))
@@ -90,7 +92,7 @@ def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size:
         given = counted_side(scored.selectExpr("entity_id AS a", "score / total AS given"), node_count)
         inflows = edges.join(given, "a").selectExpr("b AS entity_id", "given * weight AS inflow")
         if hubs:
-            inflows = inflows.unionByName(_through_hubs(scored.where("hubs != 0"), len(hubs)))
+            inflows = inflows.unionByName(_through_hubs(scored.where("hubs != 0"), hubs))
         score = (1 - damping) * even_share + damping * F.sum("inflow")
         scored = (
             inflows.groupBy("entity_id")

@@ -5,37 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs
+from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs, set_fingerprint
 from mentionmill.analytics.trends import typed
 from mentionmill.operators.conform import LINK_KEY
 from mentionmill.operators.partitioning import join_lookup
 from mentionmill.sources.scratch import materialize
 
 
-def repeated_pairs(links: DataFrame, digest_size: int = BLOCK_SIZE) -> DataFrame:
-    """The entities ``a`` < ``b`` that share at least two news, with the exact number (``shared_news``).
-
-    Pairing everyone in a digest, a news with very many entities, would cost its size squared. So
-    each entity leaves its largest digest out of the pairing. Two entities can lose only one shared
-    news that way, the smaller of their two left-out digests; a pair that shares two is still
-    found, and that one digest is then looked up.
-    """
+def fold_digests(links: DataFrame, digest_size: int) -> tuple[DataFrame, DataFrame]:
+    """The links and the digests, the news with very many entities. Equal digests become one with its ``copies``."""
     links = links.select(*LINK_KEY)
     digests = large_groups(links, ["news_id"], digest_size)
+    if digests.isEmpty():
+        return links.withColumn("copies", F.lit(1)), digests.withColumn("copies", F.lit(1)).limit(0)
+    digest_links = join_lookup(links, digests, "news_id")
+    folded = materialize(
+        digest_links.groupBy("news_id", "group_size")
+        .agg(set_fingerprint("entity_id").alias("fingerprint"))
+        .groupBy("fingerprint", "group_size")
+        .agg(F.min("news_id").alias("news_id"), F.count("*").alias("copies"))
+        .drop("fingerprint")
+    )
+    ordinary = join_lookup(links, digests, "news_id", "left_anti").withColumn("copies", F.lit(1))
+    return ordinary.unionByName(join_lookup(links, folded.drop("group_size"), "news_id")), folded
 
-    def counted(paired_links: DataFrame) -> DataFrame:
-        pairs = member_pairs(paired_links, ["news_id"], "entity_id", digest_size, digests)
-        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared_news"))
 
-    if digests.isEmpty():
-        return counted(links).where("shared_news >= 2")
+def pair_counts(links: DataFrame, digests: DataFrame, digest_size: int) -> DataFrame:
+    """The entities ``a`` < ``b`` that meet in the links of ``fold_digests``, with their ``shared_news``."""
+    pairs = member_pairs(links, ["news_id", "copies"], "entity_id", digest_size, digests)
+    return pairs.groupBy("a", "b").agg(F.sum("copies").alias("shared_news"))
+
+
+def repeated_pairs(links: DataFrame, digest_size: int = BLOCK_SIZE) -> DataFrame:
+    """The entities ``a`` < ``b`` that share at least two news, with the exact number (``shared_news``).
+
+    Pairing everyone in a digest would cost its size squared, and unless the digest has copies, few
+    of those pairs repeat. So each entity leaves its largest such digest out of the pairing. Two
+    entities can lose only one shared news that way, the smaller of their two left-out digests; a
+    pair that shares two is still found, and that one digest is then looked up.
+    """
+    links, digests = fold_digests(links, digest_size)
+    single_digests = digests.where("copies = 1").drop("copies")
+    if single_digests.isEmpty():
+        return pair_counts(links, digests, digest_size).where("shared_news >= 2")
 
-    digest_links = materialize(join_lookup(links, digests, "news_id"))
+    digest_links = materialize(join_lookup(links, single_digests, "news_id"))
     left_out = materialize(
         digest_links.groupBy("entity_id").agg(F.max(F.struct("group_size", "news_id")).alias("digest"))
     )
+    paired_links = links.join(left_out.select("entity_id", "digest.news_id"), LINK_KEY, "left_anti")
     pairs = (
-        counted(links.join(left_out.select("entity_id", "digest.news_id"), LINK_KEY, "left_anti"))
+        pair_counts(paired_links, digests, digest_size)
         .join(left_out.toDF("a", "digest_a"), "a", "left")
         .join(left_out.toDF("b", "digest_b"), "b", "left")
         .withColumn("news_id", F.least("digest_a", "digest_b")["news_id"])

@@ -140,15 +140,13 @@ def _similar_candidates(grams: DataFrame, threshold: float, crowd: int) -> DataF
     bands = F.arrow_udf(_band_keys, "array<bigint>")("grams")
     buckets = materialize(grams.select("spelling", F.explode_outer(bands).alias("bucket")))
     crowded = large_groups(buckets, ["bucket"], crowd)
-    pairs = member_pairs(
-        join_lookup(buckets, crowded, "bucket", "left_anti"), ["bucket"], "spelling", large=crowded.limit(0)
-    )
+    uncrowded = join_lookup(buckets, crowded, "bucket", "left_anti")
+    pairs = member_pairs(uncrowded, ["bucket"], "spelling", large=crowded.limit(0)).select("a", "b")
     if not crowded.isEmpty():
         in_crowds = materialize(join_lookup(buckets, crowded, "bucket", "left_semi"))
         rarest = _rarest_trigrams(grams.join(in_crowds, "spelling", "left_semi"), threshold)
-        pairs = pairs.unionByName(
-            member_pairs(materialize(in_crowds.join(rarest, "spelling")), ["bucket", "gram"], "spelling")
-        )
+        divided = materialize(in_crowds.join(rarest, "spelling"))
+        pairs = pairs.unionByName(member_pairs(divided, ["bucket", "gram"], "spelling").select("a", "b"))
     return pairs.repartition(task_count(pairs), "a", "b").distinct()
 
 
@@ -175,5 +173,5 @@ def similar_names(entity: DataFrame, threshold: float = 0.6, crowd: int = BLOCK_
         .join(members.toDF("b", "other"), "b")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "similarity")
     )
-    equal = member_pairs(members, ["spelling"], "entity_id").withColumn("similarity", F.lit(1.0))
+    equal = member_pairs(members, ["spelling"], "entity_id").select("a", "b", F.lit(1.0).alias("similarity"))
     return unequal.unionByName(equal).toDF("entity_a", "entity_b", "similarity")

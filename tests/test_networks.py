@@ -61,10 +61,12 @@ def plain_stories(news, links, common_percent=1):
 
 @pytest.fixture(scope="module")
 def digest_links():
-    """Overlapping digests of many sizes, more than there can be hubs, among ordinary news."""
+    """Overlapping digests of many sizes, more than there can be hubs and some of them copied, among ordinary news."""
     rng = random.Random(5)
     sizes = [150, 120, 120] + [rng.randrange(7, 12) for _ in range(70)] + [rng.randrange(1, 5) for _ in range(150)]
-    return [(news_id, entity_id) for news_id, size in enumerate(sizes) for entity_id in rng.sample(range(400), size)]
+    sets = [rng.sample(range(400), size) for size in sizes]
+    sets += sets[2:40:3] * 2
+    return [(news_id, entity_id) for news_id, members in enumerate(sets) for entity_id in members]
 
 
 def test_repeated_pairs_are_exact_with_digests(spark, digest_links):
@@ -83,6 +85,11 @@ def test_a_digest_of_billions_of_pairs_is_never_paired(spark):
     assert rows(pagerank(links, steps=1).select("neighbour_count").distinct()) == [(99_999,)]
 
 
+def test_thousands_of_copies_of_a_digest_are_paired_once(spark):
+    links = spark.range(4000 * 1000).selectExpr("id DIV 1000 AS news_id", "id % 1000 AS entity_id")
+    assert rows(repeated_pairs(links).groupBy("shared_news").count()) == [(4000, 1000 * 999 // 2)]
+
+
 def test_pagerank(spark, export):
     assert_same_rows(
         rows(networks.entity_pagerank(spark, export)), plain_pagerank(read_export(export)["news_x_entity"])

@@ -30,7 +30,7 @@ def test_a_large_group_is_split_into_blocks_and_still_paired_completely(spark):
     members = spark.createDataFrame([(name, n) for name, ns in groups.items() for n in ns], "name string, n bigint")
     assert max(len(block) for (block,) in rows(member_blocks(members, ["name"], "n", size=10), "members")) <= 20
     expected = [pair for ns in groups.values() for pair in combinations(ns, 2)]
-    assert_same_rows(rows(member_pairs(members, ["name"], "n", size=10)), expected)
+    assert_same_rows(rows(member_pairs(members, ["name"], "n", size=10), "a", "b"), expected)
 
 
 @pytest.mark.parametrize("finishing_edges", [0, 60, 10_000])
