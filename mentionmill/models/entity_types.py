@@ -9,14 +9,9 @@ from mentionmill.functions.text import WORD_CHARACTERS, ending, shape
 from mentionmill.models.classifier import Classifier, named_features
 from mentionmill.models.labels import accuracy
 
-# How many characters on each side of a name are searched for its neighbouring word.
-CONTEXT = 64
-
 
 def _with_features(spans: DataFrame) -> DataFrame:
-    start = F.greatest(F.col("start_pos") - CONTEXT, F.lit(0))
-    before = F.lower(F.substring("news_text", start + 1, F.col("start_pos") - start))
-    after = F.lower(F.substring("news_text", F.col("end_pos") + 1, CONTEXT))
+    before, after = F.lower("before"), F.lower("after")
     word, gap = f"([{WORD_CHARACTERS}]+)", f"[^{WORD_CHARACTERS}]*"
     name = F.lower("surface")
     first_word = F.substring_index(name, " ", 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +14,39 @@ from mentionmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# How many characters on each side of a name are kept, to find its neighbouring words in.
+CONTEXT = 64
+
 
 def plain_texts(labeled: DataFrame) -> DataFrame:
     """The (text_id, text) rows that taggers take."""
     return spread(labeled.select("text_id", F.col("news_text").alias("text")))
 
 
-def covered_text(text: str) -> Column:
-    """The part of a text from ``start_pos``, counted from 0, up to ``end_pos``."""
-    return F.substring(text, F.col("start_pos") + 1, F.col("end_pos") - F.col("start_pos"))
+def _excerpts(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    def excerpt(text: str, span: dict) -> tuple[str, str, str]:
+        start, end = max(span["start_pos"], 0), max(span["end_pos"], 0)
+        return text[max(start - CONTEXT, 0) : start], text[start:end], text[end : end + CONTEXT]
+
+    cut = [[excerpt(text, span) for span in spans] for text, spans in zip(texts.to_pylist(), span_lists.to_pylist())]
+    return pa.array(cut, pa.list_(pa.struct([(name, pa.string()) for name in ("before", "surface", "after")])))
 
 
 def labeled_spans(labeled: DataFrame) -> DataFrame:
-    """One row per span that has positions, with its place in the text's list and the ``surface`` it covers."""
-    spans = spread(labeled).select("text_id", "news_text", F.posexplode("spans").alias("place", "span"))
-    placed = spans.select("text_id", "news_text", (F.col("place") + 1).alias("span_no"), "span.*")
-    return placed.dropna(subset=["start_pos", "end_pos"]).withColumn("surface", covered_text("news_text"))
+    """One row per span that has positions, with its number, its ``surface`` and some text ``before`` and ``after``.
+
+    Python does the cutting, because Spark's ``substring`` walks the text from its start for every span.
+    """
+    numbered = F.transform("spans", lambda span, place: span.withField("span_no", place + 1))
+    placed = F.filter(numbered, lambda span: span["start_pos"].isNotNull() & span["end_pos"].isNotNull())
+    excerpts = F.arrow_udf(_excerpts, "array<struct<before: string, surface: string, after: string>>")
+    return (
+        spread(labeled)
+        .withColumn("span", placed)
+        .withColumn("excerpt", excerpts("news_text", "span"))
+        .select("text_id", F.inline(F.arrays_zip("span", "excerpt")))
+        .select("text_id", "span.*", "excerpt.*")
+    )
 
 
 def agreement(labeled: DataFrame, found: DataFrame, *by: str) -> DataFrame:

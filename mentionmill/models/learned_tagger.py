@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionmill.models import normal_forms, span_finder
-from mentionmill.models.labels import covered_text, labeled_spans
+from mentionmill.models.labels import labeled_spans
 from mentionmill.operators.tagging import Tagged, Tagger
 from mentionmill.session import side_by_side
 from mentionmill.sources.scratch import materialize
@@ -25,9 +25,8 @@ def stored_tagger(folder: str) -> Tagger:
     """The tagger that ``train`` stored. It gives names in upper case."""
 
     def tagger(texts: DataFrame) -> Tagged:
-        spans = span_finder.find_spans(texts, f"{folder}/spans").join(texts, "text_id")
-        surfaces = materialize(spans.select("text_id", covered_text("text").alias("surface"), "entity_type"))
-        named = normal_forms.normalise(surfaces, f"{folder}/normal_forms")
+        spans = materialize(span_finder.find_spans(texts, f"{folder}/spans"))
+        named = normal_forms.normalise(spans, f"{folder}/normal_forms")
         names = named.select("text_id", F.upper("normal_form").alias("entity_nm"), "entity_type")
         return Tagged(names.where("entity_nm != '' AND entity_type != ''").distinct())
 

@@ -43,7 +43,7 @@ def _tokens(texts: DataFrame) -> DataFrame:
         for name, offset in (("earlier", -2), ("previous", -1), ("next", 1))
         for column in ("word", "shape")
     }
-    return tokens.withColumns({"end_pos": F.col("start_pos") + F.length("token"), **neighbours}).drop("piece", "token")
+    return tokens.withColumns({"end_pos": F.col("start_pos") + F.length("token"), **neighbours}).drop("token")
 
 
 def _candidates(tokens: DataFrame, folder: str) -> DataFrame:
@@ -81,7 +81,7 @@ def train(labeled: DataFrame, folder: str) -> None:
 
 
 def find_spans(texts: DataFrame, folder: str) -> DataFrame:
-    """The spans that the stored model finds in (text_id, text) rows. They never overlap."""
+    """The spans that the stored model finds in (text_id, text) rows, with their ``surface``. They never overlap."""
     classed = Classifier.load(texts.sparkSession, folder).predict(_candidates(_tokens(texts), folder))
     in_order = Window.partitionBy("text_id").orderBy("place")
     continues = (F.col("label") == INSIDE) & (F.col("place") == F.lag("place").over(in_order) + 1)
@@ -91,10 +91,14 @@ def find_spans(texts: DataFrame, folder: str) -> DataFrame:
         .where(F.col("label") != OUTSIDE)
     )
     begun_type = F.when(F.col("label") != INSIDE, F.substr("label", F.lit(len(BEGINS) + 1)))
+    pieces = F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"]
     spans = runs.groupBy("text_id", "run").agg(
-        F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"), F.max(begun_type).alias("entity_type")
+        F.min("start_pos").alias("start_pos"),
+        F.max("end_pos").alias("end_pos"),
+        F.max(begun_type).alias("entity_type"),
+        F.left(F.array_join(pieces, ""), F.max("end_pos") - F.min("start_pos")).alias("surface"),
     )
-    return spans.where(F.col("entity_type").isNotNull()).select(*SPAN_COLUMNS)
+    return spans.where(F.col("entity_type").isNotNull()).drop("run")
 
 
 def score(labeled: DataFrame, found: DataFrame) -> DataFrame:

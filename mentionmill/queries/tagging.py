@@ -106,7 +106,7 @@ def tagger_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spans that a model learned from the training texts finds in the held-out ones."""
     (training, test), model = _training_and_test(spark, sf_dir), scratch_path(spark, "span-model")
     span_finder.train(training, model)
-    found = materialize(span_finder.find_spans(labels.plain_texts(test), model))
+    found = materialize(span_finder.find_spans(labels.plain_texts(test), model).drop("surface"))
     labels.report(span_finder.score(test, found), model)
     return found
 

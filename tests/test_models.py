@@ -9,12 +9,13 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from mentionmill.models import topics, vectors
+from mentionmill.models import labels, topics, vectors
 from mentionmill.queries import learning, tagging
 from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import materialize
-from mentionmill.tables import ENTITY, LINKS
+from mentionmill.tables import ENTITY, LABELED_TEXTS, LINKS
 from tests.brute_force import stage_of
 from tests.support import assert_same_rows, frame, read_export, rows, write_export
 
@@ -49,6 +50,13 @@ def blinded_export(tables, tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("blinded"), labeled_texts=texts + odd_texts)
 
 
+def test_spans_are_cut_by_code_points_from_a_text_of_any_length(spark):
+    spans = [dict(start_pos=None, end_pos=1)] + [dict(start_pos=7 * n + 2, end_pos=7 * n + 6) for n in range(100_000)]
+    cut = labels.labeled_spans(frame(spark, LABELED_TEXTS, [(1, "😀 Осло\n" * 100_000, False, spans)]))
+    summary = cut.groupBy("surface").agg(F.min("span_no"), F.max("span_no"), F.count("*"))
+    assert rows(summary) == [("Осло", 2, 100_001, 100_000)]
+
+
 def test_learned_spans_reach_a_high_f1_and_never_overlap(spark, blinded_export, held_out):
     found = sorted(rows(tagging.tagger_train(spark, blinded_export)))
     labeled = {
