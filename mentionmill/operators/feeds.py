@@ -63,8 +63,8 @@ def parse_feeds(files: DataFrame) -> DataFrame:
     """One entry per item of each file, and one with ``item_no`` 0 for a file that has no items.
 
     ``reason`` tells why an entry cannot be staged, and a malformed file keeps its ``content``.
-    Spark's XML reader is not used: it does not stop a text at the first nested element, takes the
-    last of repeated children, and accepts some documents that are not well-formed.
+    Spark's XML reader is not used: it keeps nested markup in an element's text instead of ending
+    the text there.
     """
     parsed = files.select("file_name", "content").mapInArrow(_parse, _PARSED_SCHEMA)
     entries = parsed.select("file_name", "content", F.posexplode_outer("items").alias("position", "item")).select(
