@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import member_blocks, member_pairs
 from mentionmill.analytics.components import connected_components
-from mentionmill.operators.partitioning import join_lookup, with_new_ids
+from mentionmill.operators.conform import in_id_range
+from mentionmill.operators.partitioning import absent_from, fits_broadcast, join_lookup, with_new_ids
+from mentionmill.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, rows
 
@@ -18,6 +20,27 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert_same_rows(rows(join_lookup(many, few, "key", how)), rows(many.join(few, "key", how)))
 
 
+def plan_of(result, capsys):
+    result.explain("formatted")
+    return capsys.readouterr().out
+
+
+def test_rows_that_only_compress_well_are_not_broadcast(spark):
+    def padded(count):
+        return materialize(spark.range(count).withColumn("padding", F.repeat(F.lit("x"), 500)))
+
+    assert fits_broadcast(padded(1000))
+    assert not fits_broadcast(padded(300_000))
+
+
+def test_a_small_batch_prunes_the_history_at_its_scan(spark, capsys):
+    history, batch = (materialize(spark.range(*ids).toDF("news_id")) for ids in [(0, 1000), (998, 1002)])
+    new = absent_from(batch, in_id_range(history, batch), ["news_id"])
+    plan = plan_of(new, capsys)
+    assert "GreaterThanOrEqual(news_id,998)" in plan and "BroadcastHashJoin LeftSemi" in plan
+    assert sorted(rows(new)) == [(1000,), (1001,)]
+
+
 def test_new_ids_are_unique_above_the_last_and_independent_of_the_partitioning(spark):
     keys = spark.range(5000).select(F.nullif(F.col("id").cast("string"), F.lit("7")).alias("key"))
     first, second = (dict(rows(with_new_ids(keys.repartition(parts), "id", ["key"], 2**40))) for parts in (1, 7))
