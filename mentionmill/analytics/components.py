@@ -2,66 +2,122 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import count
+from math import ceil
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionmill.analytics.blocks import both_ways
+from mentionmill.operators.partitioning import join_lookup
 from mentionmill.sources.scratch import materialize
 
-# Once contraction has left no more edges than this (1.6 MB), a single task finishes them.
-FINISHING_EDGES = 100_000
+# The edges that a task holds at a time; with their working arrays they take about 80 MB.
+BATCH_EDGES = 500_000
+# The members of a bucket that are checked against the others in the first pass, and the factor for each further one.
+FIRST_PIVOTS, PIVOT_GROWTH = 8, 16
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the ``root`` that it merges into: itself or a neighbour, whichever has the least hash."""
-    nearest = both_ways(edges).groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(seed), "b")).alias("b"))
-    stays = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    return nearest.select(F.col("a").alias("node"), F.when(stays, F.col("a")).otherwise(F.col("b")).alias("root"))
+def _priority(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _edge_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    held = np.empty((0, 4), np.int64)
+    for batch in batches:
+        held = np.concatenate([held, np.column_stack(batch.columns)])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if len(held):
+        yield held
+
+
+def _stars(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Combine each batch of edges into stars around the node of least priority that the batch connects."""
+    for edges in _edge_batches(batches, size):
+        _, first, ends = np.unique(edges[:, 2:], return_index=True, return_inverse=True)
+        nodes, ends, centre = edges[:, :2].ravel()[first], ends.reshape(-1, 2), np.arange(len(first))
+        while len(ends):
+            np.minimum.at(centre, ends.max(axis=1), ends.min(axis=1))
+            while (centre != centre[centre]).any():
+                centre = centre[centre]
+            ends = centre[ends]
+            ends = ends[ends[:, 0] != ends[:, 1]]
+        yield pa.record_batch({"a": nodes, "b": nodes[centre]})
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = edges.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
     return materialize(ordered.distinct())
 
 
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    edges = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
-    nodes, ends = np.unique(edges, return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """The rows with each node in ``column`` replaced by its root, if it has one."""
+    joined = join_lookup(rows, roots.toDF(column, "new_name"), column, "left")
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Each ``node`` of the (a, b) edges with a ``root``, one member of its component that stands for it.
 
-    Each pass removes a constant share of the nodes, however long the chains are, and needs only an
-    aggregation and two joins, however many neighbours a node has.
+    In each pass a node merges into the node of least hash that a batch of edges connects it with. That
+    removes at least a constant share of the nodes, however long the chains are and however many neighbours
+    a node has. Passes go on until no edge is left.
     """
     edges, passes = _distinct_edges(edges), []
-    while edges.count() > finishing_edges:
-        merges = materialize(_contract(edges, seed=len(passes)))
+    while remaining := edges.count():
+        seed = len(passes)
+        ranked = edges.coalesce(ceil(remaining / batch_edges)).select("*", _priority("a", seed), _priority("b", seed))
+        stars = materialize(ranked.mapInArrow(partial(_stars, size=batch_edges), "a bigint, b bigint"))
+        merges = materialize(stars.groupBy("a").agg(F.min_by("b", _priority("b", seed))).toDF("node", "root"))
         passes.append(merges)
-        for end in ("a", "b"):
-            edges = edges.join(merges.toDF(end, "root"), end).drop(end).withColumnRenamed("root", end)
-        edges = _distinct_edges(edges)
-    roots = materialize(edges.coalesce(1).mapInPandas(_finish, "node bigint, root bigint"))
+        edges = _distinct_edges(_renamed(_renamed(stars, "a", merges), "b", merges))
+    roots = passes.pop() if passes else edges.toDF("node", "root")
     for merges in reversed(passes):
-        resolved = merges.join(roots.toDF("root", "final_root"), "root", "left")
-        roots = materialize(resolved.select("node", F.coalesce("final_root", "root").alias("root")))
+        roots = materialize(_renamed(merges, "root", roots))
     return roots
 
 
 def with_root(rows: DataFrame, id_column: str, edges: DataFrame) -> DataFrame:
     """The rows with the ``root`` of their component; a row without edges is its own."""
     roots = connected_components(edges).withColumnRenamed("node", id_column)
-    return rows.join(roots, id_column, "left").withColumn("root", F.coalesce("root", id_column))
+    return join_lookup(rows, roots, id_column, "left").withColumn("root", F.coalesce("root", id_column))
+
+
+def _with_pivots(members: DataFrame, quota: int, seed: int) -> DataFrame:
+    """The members of buckets that span several components, with about ``quota`` outside the largest as pivots."""
+    mixed = (
+        members.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr("max_by(root, (count, root)) AS largest"), F.expr("sum(count) - max(count) AS outsiders"))
+        .where("outsiders > 0")
+    )
+    lot = F.pmod(_priority("node", seed), F.lit(2**52)) / 2**52
+    is_pivot = (F.col("root") != F.col("largest")) & (lot * F.col("outsiders") < quota)
+    marked = join_lookup(members, materialize(mixed), "bucket")
+    return materialize(marked.select("bucket", "node", "root", is_pivot.alias("is_pivot")))
+
+
+def verified_ties(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Enough (a, b) ties to connect every two nodes that share a bucket and that ``verify`` accepts.
+
+    ``members`` has distinct (bucket, node) rows, and ``verify`` filters a table of pairs ``a`` < ``b``.
+    Each pass checks a few pivots of a bucket against the members not yet connected to them, and then takes
+    the pivots out. A bucket of near-copies is thus settled in one pass, with a few checks for each member.
+    """
+    members = materialize(members.select("bucket", "node")).withColumn("root", F.col("node"))
+    ties = [members.selectExpr("node AS a", "node AS b").limit(0)]
+    for number in count():
+        members = _with_pivots(members, FIRST_PIVOTS * PIVOT_GROWTH**number, seed=number)
+        if members.isEmpty():
+            return reduce(DataFrame.unionByName, ties)
+        pivots = members.where("is_pivot").selectExpr("bucket", "node AS a", "root AS pivot_root")
+        pairs = join_lookup(members, pivots, "bucket").where("root != pivot_root").selectExpr("a", "node AS b")
+        ties.append(materialize(verify(_distinct_edges(pairs)).select("a", "b")))
+        unchecked = members.where("NOT is_pivot").select("bucket", "node")
+        members = materialize(with_root(unchecked, "node", reduce(DataFrame.unionByName, ties)))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from mentionmill.session import parallelism
 
@@ -13,7 +14,7 @@ BROADCAST_LIMIT_SETTING = "spark.mentionmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
 # Rows take between about these multiples of their files' size in memory.
 LEAST_EXPANSION, MOST_EXPANSION = 2, 100
-JOIN_SALTS = 32
+MOST_JOIN_SALTS = 1000
 ID_BUCKETS_PER_TASK = 16
 
 
@@ -28,7 +29,8 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the rows' session allows a broadcast table to have."""
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
@@ -37,16 +39,29 @@ def _file_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _width(value: str, kind: DataType, depth: int = 0) -> str:
+    """An SQL expression for the bytes that a value takes in memory."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + ifnull(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_width(f"{value}.`{field.name}`", field.dataType, depth) for field in kind)])
+    if isinstance(kind, ArrayType):
+        item, total = f"item{depth}", f"total{depth}"
+        width = _width(item, kind.elementType, depth + 1)
+        if item not in width:
+            return f"24L + ({width}) * ifnull(array_size({value}), 0)"
+        return f"ifnull(aggregate({value}, 24L, ({total}, {item}) -> {total} + {width}), 8L)"
+    return "8L"
+
+
 def _measured_bytes(rows: DataFrame) -> int:
-    widths = [str(8 * (len(rows.columns) + 1))]
-    widths += [f"ifnull(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    widths += [f"8 * ifnull(array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    widths = ["8L", *(_width(f"`{field.name}`", field.dataType) for field in rows.schema)]
     return rows.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the broadcast limit. They are measured unless their files' size settles it."""
-    limit, stored = _broadcast_limit(rows), _file_bytes(rows)
+    limit, stored = broadcast_limit(rows), _file_bytes(rows)
     if stored * LEAST_EXPANSION > limit:
         return False
     return stored * MOST_EXPANSION <= limit or _measured_bytes(rows) <= limit
@@ -57,7 +72,7 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
 
     Spark would give few rows a single task, which then opens every partition's file in turn.
     """
-    is_small = _file_bytes(rows) * LEAST_EXPANSION <= _broadcast_limit(rows)
+    is_small = _file_bytes(rows) * LEAST_EXPANSION <= broadcast_limit(rows)
     return rows.repartition(task_count(rows), column) if is_small else rows.hint("rebalance", column)
 
 
@@ -79,21 +94,33 @@ def smaller_side(rows: DataFrame) -> DataFrame:
 
 def counted_side(rows: DataFrame, count: int) -> DataFrame:
     """Like ``smaller_side``, for numeric rows that are yet to be computed but whose ``count`` is known."""
-    return F.broadcast(rows) if count * 8 * (len(rows.columns) + 1) <= _broadcast_limit(rows) else splittable(rows)
+    return F.broadcast(rows) if count * 8 * (len(rows.columns) + 1) <= broadcast_limit(rows) else splittable(rows)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that deals the rows of each hot key out to many tasks.
+
+    One pass over the keys, with a fixed number of counters, finds all that hold more than a task's share
+    of the rows. Only their lookup rows are repeated.
+    """
+    salts = min(task_count(rows), MOST_JOIN_SALTS)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0])
+    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn("salt", own_salt).join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how)
+    return salted.drop("salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a much smaller table on keys that may be few or skewed.
+    """Join many rows to a smaller table on keys that may be few or skewed.
 
-    A lookup within the broadcast limit is broadcast. A larger one is repeated under several salts,
-    so that the rows of one key are still shared among that many tasks.
+    A lookup within the broadcast limit is broadcast. With a larger one, the hot keys are salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(JOIN_SALTS)))
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted_rows.join(salted_lookup, [*keys, "salt"], how).drop("salt")
+    return join_salted(rows, lookup, keys, how)
 
 
 def narrowed_to(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

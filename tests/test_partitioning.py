@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import member_blocks, member_pairs
-from mentionmill.analytics.components import connected_components
+from mentionmill.analytics.components import connected_components, verified_ties
 from mentionmill.operators.conform import in_id_range
 from mentionmill.operators.partitioning import absent_from, fits_broadcast, join_lookup, with_new_ids
 from mentionmill.sources.scratch import materialize
@@ -56,15 +56,30 @@ def test_a_large_group_is_split_into_blocks_and_still_paired_completely(spark):
     assert_same_rows(rows(member_pairs(members, ["name"], "n", size=10), "a", "b"), expected)
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 60, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, finishing_edges):
+@pytest.mark.parametrize("batch_edges", [1, 60, 10_000])
+def test_components_of_a_chain_a_star_and_scattered_edges(spark, batch_edges):
     rng = random.Random(3)
     chain = [(n, n + 1) for n in range(-50, 150)]
     star = [(2**60, 1000 + n) for n in range(100)]
     scattered = [tuple(rng.sample(range(2000, 2200), 2)) for _ in range(90)]
     edges = chain + star + scattered + chain[:5]
-    roots = dict(rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), finishing_edges)))
+    roots = dict(rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), batch_edges)))
 
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
     assert roots.keys() == expected.keys()
     assert all(roots[node] in group and len({roots[other] for other in group}) == 1 for node, group in expected.items())
+
+
+def test_a_bucket_of_near_copies_is_connected_without_checking_all_its_pairs(spark):
+    copies, outsiders = range(20_000), range(100_000, 100_030)
+    members = spark.createDataFrame([(0, node) for node in (*copies, *outsiders)], "bucket bigint, node bigint")
+    checked = []
+
+    def verify(pairs):
+        checked.append(pairs.count())
+        return pairs.where("b < 100000 OR (a = 17 AND b = 100003) OR (a = 100010 AND b = 100020)")
+
+    roots = dict(rows(connected_components(verified_ties(members, verify))))
+    assert roots.keys() == {*copies, 100_003, 100_010, 100_020}
+    assert len({roots[node] for node in (*copies, 100_003)}) == 1 and roots[100_010] == roots[100_020] != roots[0]
+    assert sum(checked) < 60 * len(copies)
