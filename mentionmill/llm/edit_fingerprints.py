@@ -41,7 +41,7 @@ def _stays() -> np.ndarray:
     return (moves[np.searchsorted(moves, places)] - places + 1).astype(np.uint16)
 
 
-def _sample_steps() -> np.ndarray:
+def sample_steps() -> np.ndarray:
     """For each sample, the rising steps that it looks at as walks get longer.
 
     They follow jump consistent hashing (Lamping and Veach, 2014): the last one within a walk is uniform over
@@ -58,7 +58,7 @@ class _Embedding:
     """The shared randomness, which is the same in every task and every run."""
 
     def __init__(self):
-        self.stays, self.sample_steps = _stays(), _sample_steps()
+        self.stays, self.sample_steps = _stays(), sample_steps()
 
     def walk(self, points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The number of steps that each walk spends on each character (characters by walks)."""
@@ -100,7 +100,7 @@ def _equal_runs(one: Column | str, other: Column | str, samples: int) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of samples on which two fingerprints agree: 1 for equal texts, and near 0 for unrelated ones."""
+    """The share of samples on which two fingerprints agree: 1 for equal texts, around 0.1 or less by chance."""
     return _equal_runs(one, other, 1) / SAMPLES
 
 
