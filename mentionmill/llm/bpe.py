@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from mentionmill.llm.batches import bounds_of, contents, from_contents
 from mentionmill.llm.corpus import document_key, settled, words
-from mentionmill.operators.partitioning import broadcast_limit, fits_broadcast, spread, task_count
+from mentionmill.operators.partitioning import broadcast_limit, spread
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
 # Texts are cut only where the tokenizer cuts them too, whatever Unicode version each side knows: at ASCII
@@ -95,9 +95,18 @@ def _is_common(table: DataFrame) -> Column:
     return F.lit(True)
 
 
+def _exploded(rows: DataFrame, head: Column, items: Column) -> DataFrame:
+    """Each ``item`` with its ``position`` and its row's ``head``; a row without items gets nulls for the two."""
+    # Generated code puts a deterministic column off until it is used, which would be once for every item.
+    once_per_row = F.when(F.spark_partition_id() >= 0, head)
+    return rows.select(once_per_row.alias("head"), items.alias("items")).select(
+        "head", F.posexplode_outer("items").alias("position", "item")
+    )
+
+
 def _rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
     """For each document with words that are not common, the ids of these words in the order of their positions."""
-    occurrences = texts.select("key.*", F.posexplode(words("text", WORD)).alias("position", "word"))
+    occurrences = _exploded(texts, F.col("key"), words("text", WORD)).selectExpr("head.*", "position", "item AS word")
     found = occurrences.join(F.broadcast(common.select("word")), "word", "left_anti").join(rare, "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     by_document = found.groupBy("doc_id", "text_hash").agg(in_order.alias("rare_ids"))
@@ -109,8 +118,7 @@ def _looked_up(rows: DataFrame, head: Column, items: Column, table: DataFrame) -
 
     A broadcast join keeps the order of its input, so a document's rows stay together and in position.
     """
-    exploded = rows.select(head.alias("head"), F.posexplode_outer(items).alias("position", "item"))
-    joined = exploded.join(F.broadcast(table.toDF("item", "part")), "item", "left")
+    joined = _exploded(rows, head, items).join(F.broadcast(table.toDF("item", "part")), "item", "left")
     return joined.selectExpr("if(position > 0, NULL, head) AS head", "if(position IS NULL, X'', part) AS part")
 
 
@@ -154,12 +162,8 @@ def encode(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
     table = word_table(documents, tokenizer)
     is_common = _is_common(table)
     common, rare = (table.where(side).select("word", "ids") for side in (is_common, ~is_common))
-    texts = documents.select(document_key().alias("key"), "text")
-    rare_ids = _rare_ids(spread(texts), common, rare)
-    if fits_broadcast(rare_ids):
-        texts = spread(texts).join(F.broadcast(rare_ids), "key", "left")
-    else:
-        texts = texts.repartition(task_count(texts), "key").join(rare_ids, "key", "left")
+    texts = spread(documents.select(document_key().alias("key"), "text"))
+    texts = texts.join(_rare_ids(texts, common, rare), "key", "left")
     parts = _looked_up(texts, F.struct("key.doc_id", "rare_ids"), words("text", WORD), common)
     return parts.mapInArrow(_assemble_ids, "doc_id bigint, ids array<int>, packed_ids binary")
 
