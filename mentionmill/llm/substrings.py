@@ -3,7 +3,7 @@
 A difference cover is a set of remainders such that any two positions, moved on by the same few steps, both
 land on one of them (Burkhardt and Kärkkäinen, 2003). Short *anchors* are hashed only at those positions, and
 still two equal windows always hold an equal anchor at the same place. Anchors that recur are then extended
-to the full windows around them, and only those windows are compared, by 128-bit hashes.
+to the full windows around them, and only those windows are compared, by 96-bit hashes.
 
 Documents are never paired. A task also sends each hash to its reducer only once per slice of texts, so a
 passage that a third of the corpus shares loads no task more than others.
@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from mentionmill.llm.batches import IS_SPACE, as_bytes, bounds_of, mixed, places_in_runs, text_slices
 from mentionmill.llm.corpus import boxed, document_key, settled, unboxed
-from mentionmill.operators.partitioning import smaller_side, spread
+from mentionmill.operators.partitioning import spread
 
 WINDOW_WORDS = 13
 # The smallest difference covers, by period.
@@ -74,11 +74,6 @@ def _differs_from_previous(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
-def _scattered(hashes: np.ndarray, is_settled: np.ndarray, ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Shuffle keys: the hash where a row must meet its equals, and any other value where its answer is known."""
-    return np.where(is_settled, hashes ^ mixed(mixed(ids) + positions.astype(np.uint64)).view(np.int64), hashes)
-
-
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     period, length = anchor_layout(window)
     in_cover = np.isin(np.arange(period), DIFFERENCE_COVERS[period])
@@ -90,7 +85,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         is_later[order] = ~_differs_from_previous(hashes[order])
         recurs[order] = is_later[order] | np.roll(is_later[order], -1)
         ids, positions = documents["doc_id"].to_numpy()[words.rows[starts]], words.positions[starts]
-        keys = _scattered(hashes, is_later, ids, positions)
+        # One occurrence speaks for its slice. The others are known to recur, and may go to any reducer.
+        keys = np.where(is_later, mixed(mixed(ids) + positions.astype(np.uint64)).view(np.int64), hashes)
         yield pa.record_batch({"anchor": keys, "position": positions, "recurs": recurs, "doc_id": ids})
 
 
@@ -114,28 +110,36 @@ def _starts_around(anchors: pa.ListArray, words: _HashedWords, window: int) -> n
     return np.flatnonzero(is_start)
 
 
+def _window_rows(
+    documents: pa.RecordBatch, words: _HashedWords, starts: np.ndarray, high: np.ndarray, low: np.ndarray, preceded: bool
+) -> pa.RecordBatch:
+    """One row for each hash of a document, with all its starts there. Those of one row must be adjacent."""
+    heads = np.flatnonzero(_differs_from_previous(high, low, words.rows[starts]))
+    rows = words.rows[starts[heads]]
+    columns = {
+        "high": high[heads],
+        "low": low[heads],
+        "starts": pa.ListArray.from_arrays(np.append(heads, len(starts)), words.positions[starts]),
+        "preceded": np.full(len(heads), preceded),
+        "doc_id": documents["doc_id"].take(rows),
+        "text_hash": documents["text_hash"].take(rows),
+    }
+    # Rows of one document side by side compress far better in the shuffle.
+    return pa.record_batch(columns).take(np.argsort(rows, kind="stable"))
+
+
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct extended window of a document, with all its starts there."""
+    """The extended windows by hash. Those that their own slice shows to be preceded make one row per document."""
     for documents, words in _sliced(batches):
         starts = _starts_around(documents["anchors"], words, window)
-        high, low = (words.run_hashes(starts, window, seed) for seed in (1, 2))
-        all_ids, text_hashes = documents["doc_id"].to_numpy(), documents["text_hash"].to_numpy()
-        order = np.lexsort((all_ids[words.rows[starts]], low, high))
-        high, low, rows, positions = high[order], low[order], words.rows[starts][order], words.positions[starts][order]
-        heads = np.flatnonzero(_differs_from_previous(high, low, rows))
-        high, low, rows, ids = high[heads], low[heads], rows[heads], all_ids[rows[heads]]
-        is_first = _differs_from_previous(high, low)
-        preceded = ids > ids[is_first][np.cumsum(is_first) - 1]
-        columns = {
-            "high": _scattered(high, preceded, ids, positions[heads]),
-            "low": np.where(preceded, 0, low),
-            "starts": pa.ListArray.from_arrays(np.append(heads, len(positions)), positions),
-            "preceded": preceded,
-            "doc_id": ids,
-            "text_hash": text_hashes[rows],
-        }
-        # Rows of one document side by side compress far better in the shuffle.
-        yield pa.record_batch(columns).take(np.argsort(rows, kind="stable"))
+        high, low = words.run_hashes(starts, window, 1), (words.run_hashes(starts, window, 2) >> 32).astype(np.int32)
+        ids = documents["doc_id"].to_numpy()[words.rows[starts]]
+        order = np.lexsort((ids, low, high))
+        is_first, preceded = _differs_from_previous(high[order], low[order]), np.empty(len(starts), bool)
+        preceded[order] = ids[order] > ids[order[is_first]][np.cumsum(is_first) - 1]
+        undecided, any_key = order[~preceded[order]], mixed(ids[preceded]).view(np.int64)
+        yield _window_rows(documents, words, starts[undecided], high[undecided], low[undecided], preceded=False)
+        yield _window_rows(documents, words, starts[preceded], any_key, any_key.astype(np.int32), preceded=True)
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -143,10 +147,10 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = documents.select(document_key().alias("key"), F.col("text").cast("string")).select("key.*", "text").dropna()
-    extended = spread(texts).join(smaller_side(_recurring_anchors(spread(texts), window)), "doc_id")
+    extended = texts.join(_recurring_anchors(spread(texts), window), "doc_id")
     windows = extended.mapInArrow(
         partial(_windows, window=window),
-        "high bigint, low bigint, starts array<int>, preceded boolean, doc_id bigint, text_hash bigint",
+        "high bigint, low int, starts array<int>, preceded boolean, doc_id bigint, text_hash bigint",
     )
     repeated = (
         windows.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("high", "low")))
@@ -195,8 +199,7 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         slices = (zip(as_bytes(texts[part]), by_text[part]) for part in text_slices(texts))
         return pa.concat_arrays([pa.array([_cut(*row, window) for row in rows], cut) for rows in slices])
 
-    repeated = smaller_side(repeated_windows(documents, window))
-    marked = boxed(spread(documents), key=document_key()).join(repeated, "key", "left")
+    marked = boxed(documents, key=document_key()).join(repeated_windows(documents, window), "key", "left")
     cuts = cut_texts(F.col("document.text").cast("string"), "starts")
     return marked.select("document", cuts.alias("cut")).select("document", "cut.*")
 
