@@ -1,105 +1,90 @@
 """Weighted PageRank on the network of joint mentions.
 
-The largest news are not turned into edges, which would cost their size squared. They stay as
-hubs: score flows from the members into the hub and from there to all members, less each one's own
-part. An entity's hubs are the bits of one number, which also tells who is whose neighbour.
+News is never turned into edges, which would cost a digest its size squared. Score flows from the entities
+into their news and from there back to all members, less each one's own part, so a step is linear in the links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways
-from mentionmill.analytics.co_occurrence import fold_digests, pair_counts
-from mentionmill.operators.partitioning import counted_side, join_lookup, task_count
+from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs, set_fingerprint
+from mentionmill.operators.conform import LINK_KEY
+from mentionmill.operators.partitioning import join_lookup
+from mentionmill.session import side_by_side
 from mentionmill.sources.scratch import materialize
 
-# Any further digests become edges like all other news.
-MAX_HUBS = 63
-STEPS_PER_WRITE = 5
+# The members of a digest are numbered in groups of about this size.
+NUMBERING_GROUP = 4096
 
 
-def _hub_reach(hub_links: DataFrame, memberships: DataFrame) -> DataFrame:
-    """For each combination of ``hubs``, the number of distinct entities in them (``reach``).
+def _digest_members(digest_links: DataFrame) -> DataFrame:
+    """Each member with the set of its digests (``circle``), and its own ``bit`` in a ``word`` of a bitmap.
 
-    Going from the largest hub down, each adds its members that are in none of those before.
+    Entities are numbered within their largest digest, which thus fills its words.
     """
-    classes = materialize(hub_links.join(memberships, "entity_id").groupBy("bit", "hubs").count())
-    steps = classes.select("hubs", "bit", F.expr("hubs & (bit - 1)").alias("larger"))
-    distinct_steps = materialize(steps.select("bit", "larger").distinct())
-    gains = (
-        join_lookup(classes.repartition(task_count(classes)), distinct_steps, "bit")
-        .where("hubs & larger = 0")
-        .groupBy("bit", "larger")
-        .agg(F.sum("count").alias("gain"))
-    )
-    return join_lookup(steps, materialize(gains), ["bit", "larger"]).groupBy("hubs").agg(F.sum("gain").alias("reach"))
-
-
-def _nodes(edges: DataFrame, hub_links: DataFrame | None) -> DataFrame:
-    """Each entity's number of neighbours, its total weight and its hubs."""
-    if hub_links is None:
-        parts = edges.selectExpr("b AS entity_id", "1 AS neighbours", "weight", "0L AS hubs")
-    else:
-        summary = F.bit_or("bit").alias("hubs"), F.sum("weight").alias("weight")
-        memberships = materialize(hub_links.groupBy("entity_id").agg(*summary))
-        hubs = memberships.select("entity_id", "hubs")
-        by_edges = (
-            edges.join(hubs.toDF("a", "hubs_a"), "a", "left")
-            .join(hubs.toDF("b", "hubs_b"), "b", "left")
-            .selectExpr("b AS entity_id", "if(hubs_a & hubs_b != 0, 0, 1) AS neighbours", "weight", "0L AS hubs")
-        )
-        by_hubs = join_lookup(memberships, materialize(_hub_reach(hub_links, hubs)), "hubs")
-        parts = by_edges.unionByName(by_hubs.selectExpr("entity_id", "reach - 1 AS neighbours", "weight", "hubs"))
-    return parts.groupBy("entity_id").agg(
-        F.sum("neighbours").alias("neighbour_count"), F.sum("weight").alias("total"), F.max("hubs").alias("hubs")
+    members = digest_links.groupBy("entity_id").agg(
+        set_fingerprint("news_id").alias("circle"), F.max(F.struct("group_size", "news_id")).alias("home")
     )
+    part = F.expr(f"pmod(xxhash64(entity_id), ceil(home.group_size / {NUMBERING_GROUP}))")
+    seat = F.row_number().over(Window.partitionBy("home", "part").orderBy("entity_id")) - 1
+    seated = members.withColumn("part", part).withColumn("seat", seat)
+    word = "(home.news_id, part, seat div 64 AS number) AS word"
+    return materialize(seated.selectExpr("entity_id", "circle", word, "1L << (seat % 64) AS bit"))
 
 
-def _through_hubs(members: DataFrame, hubs: list[Row]) -> DataFrame:
-    """What flows to the scored members of hubs from the other members."""
-    given = members.withColumn("given", F.col("score") / F.col("total"))
-    is_member = [f"bit_get(hubs, {place}) = 1" for place in range(len(hubs))]
-    pools = given.selectExpr(*(f"sum(given) FILTER (WHERE {condition})" for condition in is_member)).first()
-    inflows = (
-        f"if({condition}, {hub.copies} * ({pool!r}D - given), 0)"
-        for hub, condition, pool in zip(hubs, is_member, pools)
-    )
-    return given.selectExpr("entity_id", f"{' + '.join(inflows)} AS inflow")
+def neighbour_counts(links: DataFrame, digest_size: int = BLOCK_SIZE) -> DataFrame:
+    """For each entity, how many others it shares a news with.
+
+    Ordinary news is paired. Digests are bitmaps of their members, united once for each set of digests that occurs.
+    """
+    digests = large_groups(links, ["news_id"], digest_size)
+    ordinary = join_lookup(links, digests, "news_id", "left_anti")
+    pairs = member_pairs(ordinary, ["news_id"], "entity_id", digest_size, digests)
+    pairs = both_ways(pairs.select("a", "b").distinct())
+    if digests.isEmpty():
+        return pairs.groupBy("a").count().toDF("entity_id", "neighbour_count")
+
+    digest_links = materialize(join_lookup(links, digests, "news_id"))
+    members, bits = _digest_members(digest_links), F.bit_or("bits").alias("bits")
+    seats = join_lookup(digest_links, members.withColumnRenamed("bit", "bits"), "entity_id")
+    by_digest = materialize(seats.groupBy("news_id", "word").agg(bits))
+    united = join_lookup(materialize(seats.select("circle", "news_id").distinct()), by_digest, "news_id")
+    circles = materialize(united.groupBy("circle", "word").agg(bits))
+    sizes = materialize(circles.groupBy("circle").agg(F.expr("sum(bit_count(bits)) - 1 AS neighbours")))
+
+    pairs = join_lookup(pairs, members.selectExpr("entity_id AS a", "circle"), "a", "left")
+    pairs = join_lookup(pairs, members.selectExpr("entity_id AS b", "word", "bit"), "b", "left")
+    elsewhere = join_lookup(pairs, circles, ["circle", "word"], "left").where("ifnull(bits & bit, 0) = 0")
+    in_digests = join_lookup(members, sizes, "circle").select("entity_id", "neighbours")
+    counts = in_digests.union(elsewhere.selectExpr("a", "1L"))
+    return counts.groupBy("entity_id").agg(F.sum("neighbours").alias("neighbour_count"))
+
+
+def _scores(links: DataFrame, steps: int, damping: float) -> DataFrame:
+    shared = materialize(links.groupBy("news_id").agg(F.expr("count(*) - 1 AS others")).where("others > 0"))
+    links = materialize(join_lookup(links, shared, "news_id").hint("rebalance", "news_id"))
+    nodes = materialize(links.groupBy("entity_id").agg(F.expr("sum(others) AS total"), F.expr("count(*) AS news")))
+    even_share = 1 / max(nodes.count(), 1)
+    # What an entity gives to each unit of weight, which is to every other member of each of its news.
+    scored = nodes.withColumn("given", even_share / F.col("total"))
+    for _ in range(steps):
+        giving = join_lookup(links, scored.select("entity_id", "given"), "entity_id")
+        pools = materialize(giving.groupBy("news_id").agg(F.sum("given").alias("pool")))
+        inflows = join_lookup(links, pools, "news_id").groupBy("entity_id").agg(F.sum("pool").alias("pools"))
+        score = (1 - damping) * even_share + damping * F.expr("pools - news * given")
+        rescored = scored.join(inflows, "entity_id").withColumn("given", score / F.col("total"))
+        scored = materialize(rescored.drop("pools"))
+    return scored.selectExpr("entity_id", "given * total AS score")
 
 
 def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size: int = BLOCK_SIZE) -> DataFrame:
     """The score and number of neighbours of every entity that shares a news with another."""
-    links, digests = fold_digests(links, hub_size)
-    hubs = digests.orderBy(F.desc("group_size"), "news_id").take(MAX_HUBS)
-    hub_links = None
-    if hubs:
-        bits = [(hub.news_id, hub.copies * (hub.group_size - 1), 1 << place) for place, hub in enumerate(hubs)]
-        numbered = links.sparkSession.createDataFrame(bits, "news_id bigint, weight bigint, bit bigint")
-        hub_links = materialize(links.join(counted_side(numbered, len(hubs)), "news_id"))
-        links = links.where(~F.col("news_id").isin([hub.news_id for hub in hubs]))
-
-    edges = both_ways(pair_counts(links, digests, hub_size).withColumnRenamed("shared_news", "weight"))
-    # Stored by receiving entity, so that each step sums nearly everything before its shuffle.
-    edges = materialize(edges.hint("rebalance", "b").sortWithinPartitions("b", "a"))
-    nodes = materialize(_nodes(edges, hub_links))
-    node_count = nodes.count()
-    even_share = 1 / max(node_count, 1)
-
-    scored = nodes.withColumn("score", F.lit(even_share))
-    for step in range(1, steps + 1):
-        given = counted_side(scored.selectExpr("entity_id AS a", "score / total AS given"), node_count)
-        inflows = edges.join(given, "a").selectExpr("b AS entity_id", "given * weight AS inflow")
-        if hubs:
-            inflows = inflows.unionByName(_through_hubs(scored.where("hubs != 0"), hubs))
-        score = (1 - damping) * even_share + damping * F.sum("inflow")
-        scored = (
-            inflows.groupBy("entity_id")
-            .agg(score.alias("score"))
-            .join(counted_side(nodes, node_count), "entity_id")
-        )
-        # With hubs the scores are read several times per step, which would multiply the work each time.
-        if hubs or step % STEPS_PER_WRITE == 0:
-            scored = materialize(scored)
-    return scored.select("entity_id", "neighbour_count", "score")
+    links = links.select(*LINK_KEY)
+    counts, scores = side_by_side(
+        links.sparkSession,
+        lambda: materialize(neighbour_counts(links, hub_size)),
+        lambda: _scores(links, steps, damping),
+    )
+    return counts.join(scores, "entity_id")

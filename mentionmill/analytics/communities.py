@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import both_ways
 from mentionmill.analytics.co_occurrence import repeated_pairs
-from mentionmill.operators.partitioning import splittable
+from mentionmill.operators.partitioning import join_lookup, splittable
 from mentionmill.sources.scratch import materialize
 
-# How many sweeps to make on the entities, and then on each coarser graph of their communities.
-SWEEPS = (6, 3)
+# Sweeps, and then coarser graphs, follow each other while they raise the modularity by at least this much.
+TOLERANCE = 1e-3
 # If all nodes moved at once, neighbours would keep swapping places. A hash picks who may.
 MOVING_PERCENT = 75
 
@@ -66,19 +67,31 @@ def _singletons(edges: DataFrame) -> DataFrame:
     return materialize(degrees.withColumn("community", F.col("node")))
 
 
-def find_communities(links: DataFrame, sweeps: Sequence[int] = SWEEPS) -> Communities:
+def _settle(
+    edges: DataFrame, modularity: float, total_weight: float, tolerance: float, seeds: Iterator[int]
+) -> tuple[DataFrame, float]:
+    """The nodes and their modularity after sweeping from single nodes on, until a sweep gains too little."""
+    nodes = _singletons(edges)
+    while True:
+        moved = materialize(_sweep(edges, nodes, total_weight, next(seeds)))
+        gain = _modularity(_coarsen(edges, moved), total_weight) - modularity
+        if gain > 0:
+            nodes, modularity = moved, modularity + gain
+        if gain <= tolerance:
+            return nodes, modularity
+
+
+def find_communities(links: DataFrame, tolerance: float = TOLERANCE) -> Communities:
     """Divide the entities that share at least two news with another. The same links give the same rows."""
     edges = both_ways(materialize(repeated_pairs(links).withColumnRenamed("shared_news", "weight")))
-    total_weight = float(edges.agg(F.sum("weight")).first()[0] or 1)
-    members = None
-    for level, sweep_count in enumerate(sweeps):
-        nodes = _singletons(edges)
-        if members is None:
-            members = nodes.toDF("entity_id", "total_weight", "node")
-        for sweep in range(sweep_count):
-            nodes = materialize(_sweep(edges, nodes, total_weight, seed=level * max(sweeps) + sweep))
-        members = members.join(nodes, "node").selectExpr("entity_id", "total_weight", "community AS node")
+    total_weight, seeds = float(edges.agg(F.sum("weight")).first()[0] or 1), count()
+    members = _singletons(edges).toDF("entity_id", "total_weight", "node")
+    before, modularity = -1.0, _modularity(edges, total_weight)
+    while modularity - before > tolerance:
+        before = modularity
+        nodes, modularity = _settle(edges, modularity, total_weight, tolerance, seeds)
+        members = join_lookup(members, nodes, "node").selectExpr("entity_id", "total_weight", "community AS node")
         edges = materialize(_coarsen(edges, nodes))
 
     sizes = members.groupBy("node").agg(F.min("entity_id").alias("community_id"), F.count("*").alias("community_size"))
-    return Communities(members.join(materialize(sizes), "node").drop("node"), _modularity(edges, total_weight))
+    return Communities(join_lookup(members, materialize(sizes), "node").drop("node"), modularity)

@@ -15,10 +15,3 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """One row per list. There must be at least one, and all must be equally long."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and for each the sum of its rows of ``values``."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct, np.add.reduceat(values[order], starts)

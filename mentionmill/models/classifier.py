@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from mentionmill.sources.folder import Folder
 from mentionmill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Hashing fixes the model's size, however many different words the texts hold.
 FEATURE_SLOTS = 2**15
-ITERATIONS = 25
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 300
 REGULARISATION = 1e-4
 
 
@@ -35,8 +39,17 @@ class Classifier:
     labels: list[str]
 
     @staticmethod
-    def train(examples: DataFrame, folder: str, slots: int = FEATURE_SLOTS) -> None:
-        """Learn a string ``label`` from an array of string ``features``, and store the model in a new folder."""
+    def train(
+        examples: DataFrame,
+        folder: str,
+        slots: int = FEATURE_SLOTS,
+        tolerance: float = TOLERANCE,
+        max_iterations: int = MAX_ITERATIONS,
+    ) -> None:
+        """Learn a string ``label`` from an array of string ``features``, and store the model in a new folder.
+
+        Fitting goes on until the loss is within the ``tolerance``. If ``max_iterations`` ends it, a warning says so.
+        """
         examples = materialize(examples.select("label", "features").hint("rebalance"))
         labels = sorted(label for (label,) in examples.select("label").distinct().collect())
         if not labels:
@@ -45,11 +58,15 @@ class Classifier:
         regression = LogisticRegression(
             featuresCol="vector",
             family="multinomial",
-            maxIter=ITERATIONS,
+            maxIter=max_iterations,
+            tol=tolerance,
             regParam=REGULARISATION,
             standardization=False,
         )
-        regression.fit(_hashed(numbered, slots)).save(f"{folder}/regression")
+        model = regression.fit(_hashed(numbered, slots))
+        if model.summary.totalIterations >= max_iterations:
+            log.warning("The classifier had not converged after %d iterations", max_iterations)
+        model.save(f"{folder}/regression")
         Folder(examples.sparkSession, folder).publish_text("labels.json", json.dumps(labels))
 
     @classmethod

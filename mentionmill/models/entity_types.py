@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmill.functions.text import WORD_CHARACTERS, ending, shape
+from mentionmill.functions.text import ending, shape
 from mentionmill.models.classifier import Classifier, named_features
 from mentionmill.models.labels import accuracy
 
 
 def _with_features(spans: DataFrame) -> DataFrame:
-    before, after = F.lower("before"), F.lower("after")
-    word, gap = f"([{WORD_CHARACTERS}]+)", f"[^{WORD_CHARACTERS}]*"
     name = F.lower("surface")
     first_word = F.substring_index(name, " ", 1)
     features = named_features(
         name=name,
         stem=F.left(name, F.lit(7)),
         shape=shape("surface"),
-        sign_before=ending(before, 1),
-        previous=F.regexp_extract(before, rf"{word}{gap}\z", 1),
-        next=F.regexp_extract(after, f"^{gap}{word}", 1),
+        sign_before=F.lower("sign_before"),
+        previous=F.lower("previous_word"),
+        next=F.lower("next_word"),
         **{f"end{length}": ending(name, length) for length in (2, 3, 4)},
         **{f"first_end{length}": ending(first_word, length) for length in (2, 3, 4)},
         # What stands before a case ending of one or two letters.

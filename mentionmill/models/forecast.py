@@ -6,8 +6,9 @@ much a steady level does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+import math
+import sys
+from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -15,23 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionmill.analytics.trends import mention_counts
-from mentionmill.functions.dates import DateRange
 from mentionmill.sources.scratch import materialize
 
 WEEK = 7
 HISTORY_WEEKS = 4
-TRAINING_WEEKS = 3
+# Beyond this logarithm a forecast would no longer be a finite number.
+LARGEST_LOGARITHM = math.floor(math.log(sys.float_info.max))
 
 
 def daily_history(news: DataFrame, entity: DataFrame, links: DataFrame, cutoff: date) -> DataFrame:
-    """Mentions per entity and day, for the weeks that training needs and the week after the cutoff."""
-    dates = DateRange(cutoff, cutoff).widened(before=(HISTORY_WEEKS + TRAINING_WEEKS) * WEEK - 1, after=WEEK)
-    counts = mention_counts(news.where(dates.covers("news_date")), entity, links, "news_date")
+    """Mentions per entity and day, over all history and the week after the cutoff."""
+    counts = mention_counts(news.where(F.col("news_date") <= cutoff + timedelta(days=WEEK)), entity, links, "news_date")
     return counts.select("entity_id", "news_date", "mention_qnt")
 
 
-def _examples(history: DataFrame, cutoff: date, weeks_back: Sequence[int]) -> DataFrame:
-    """Each recently mentioned entity as it looked some weeks before the cutoff, and what the next week brought."""
+def _examples(history: DataFrame, cutoff: date) -> DataFrame:
+    """Each then recently mentioned entity as it looked any number of ``weeks_back``, and what the next week brought."""
+    own_week = F.floor(F.datediff(F.lit(cutoff), "news_date") / WEEK)
     age = F.datediff(F.lit(cutoff), "news_date") - F.col("weeks_back") * WEEK
     last_day = HISTORY_WEEKS * WEEK - 1
 
@@ -50,7 +51,7 @@ def _examples(history: DataFrame, cutoff: date, weeks_back: Sequence[int]) -> Da
         "active_days_squared": active_days * active_days,
     }
     examples = (
-        history.withColumn("weeks_back", F.explode(F.lit(list(weeks_back))))
+        history.withColumn("weeks_back", F.explode(F.sequence(own_week - HISTORY_WEEKS + 1, own_week + 1)))
         .groupBy("entity_id", "weeks_back")
         .agg(
             weeks[0].alias("last_week_qnt"),
@@ -62,8 +63,8 @@ def _examples(history: DataFrame, cutoff: date, weeks_back: Sequence[int]) -> Da
 
 
 def train(history: DataFrame, cutoff: date, folder: str) -> None:
-    """Learn from weeks that had ended by the cutoff, and store the model in a new folder."""
-    examples = _examples(history, cutoff, range(1, TRAINING_WEEKS + 1)).withColumn("label", F.log1p("actual_qnt"))
+    """Learn from all weeks that had ended by the cutoff, and store the model in a new folder."""
+    examples = _examples(history, cutoff).where("weeks_back > 0").withColumn("label", F.log1p("actual_qnt"))
     examples = materialize(examples.select("features", "label"))
     if examples.isEmpty():
         raise ValueError(f"There are no mentions from the weeks before {cutoff} to learn from")
@@ -73,9 +74,8 @@ def train(history: DataFrame, cutoff: date, folder: str) -> None:
 def predict(history: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """The stored model's forecast for the week after the cutoff, beside the last week and the outcome so far."""
     model = LinearRegressionModel.read().session(history.sparkSession).load(f"{folder}/regression")
-    # Beyond the range that it was trained on, the model is kept to at most a whole month's mentions.
-    bounded = F.greatest(F.least("prediction", "total"), F.lit(0.0))
-    forecast = model.transform(_examples(history, cutoff, [0]))
+    bounded = F.greatest(F.least("prediction", F.lit(LARGEST_LOGARITHM)), F.lit(0.0))
+    forecast = model.transform(_examples(history, cutoff).where("weeks_back = 0"))
     return forecast.select("entity_id", "last_week_qnt", "actual_qnt", F.expm1(bounded).alias("predicted_qnt"))
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,8 +17,8 @@ from mentionmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# How many characters on each side of a name are kept, to find its neighbouring words in.
-CONTEXT = 64
+_WORD = re.compile(r"(?:[^\W_]|-)++")
+_EXCERPT_FIELDS = ("previous_word", "sign_before", "surface", "next_word")
 
 
 def plain_texts(labeled: DataFrame) -> DataFrame:
@@ -23,23 +26,29 @@ def plain_texts(labeled: DataFrame) -> DataFrame:
     return spread(labeled.select("text_id", F.col("news_text").alias("text")))
 
 
-def _excerpts(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-    def excerpt(text: str, span: dict) -> tuple[str, str, str]:
+def _cut(text: str, spans: list[dict]) -> Iterator[tuple[str, str, str, str]]:
+    starts, ends = zip((-1, 0), *(word.span() for word in _WORD.finditer(text)), (len(text), 2**31))
+    for span in spans:
         start, end = max(span["start_pos"], 0), max(span["end_pos"], 0)
-        return text[max(start - CONTEXT, 0) : start], text[start:end], text[end : end + CONTEXT]
+        before, after = bisect_left(starts, start) - 1, bisect_right(ends, end)
+        previous_word = text[starts[before] : min(ends[before], start)]
+        next_word = text[max(starts[after], end) : ends[after]]
+        yield previous_word, text[max(start - 1, 0) : start], text[start:end], next_word
+
 
-    cut = [[excerpt(text, span) for span in spans] for text, spans in zip(texts.to_pylist(), span_lists.to_pylist())]
-    return pa.array(cut, pa.list_(pa.struct([(name, pa.string()) for name in ("before", "surface", "after")])))
+def _excerpts(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    cut = [list(_cut(text, spans)) for text, spans in zip(texts.to_pylist(), span_lists.to_pylist())]
+    return pa.array(cut, pa.list_(pa.struct([(name, pa.string()) for name in _EXCERPT_FIELDS])))
 
 
 def labeled_spans(labeled: DataFrame) -> DataFrame:
-    """One row per span that has positions, with its number, its ``surface`` and some text ``before`` and ``after``.
+    """One row per span that has positions, with its number, its ``surface`` and the nearest word on each side.
 
     Python does the cutting, because Spark's ``substring`` walks the text from its start for every span.
     """
     numbered = F.transform("spans", lambda span, place: span.withField("span_no", place + 1))
     placed = F.filter(numbered, lambda span: span["start_pos"].isNotNull() & span["end_pos"].isNotNull())
-    excerpts = F.arrow_udf(_excerpts, "array<struct<before: string, surface: string, after: string>>")
+    excerpts = F.arrow_udf(_excerpts, f"array<struct<{', '.join(f'{name}: string' for name in _EXCERPT_FIELDS)}>>")
     return (
         spread(labeled)
         .withColumn("span", placed)
@@ -88,6 +97,15 @@ def unlisted_forms(labeled: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return join_lookup(counted.where("surface_form != ''"), entries(gazetteer, "surface_form"), entry, "left_anti")
 
 
+def grown_gazetteer(gazetteer: DataFrame, labeled: DataFrame) -> DataFrame:
+    """The gazetteer with an entry for each complete labelled span whose words it does not list under any name."""
+    listed = gazetteer.dropna().select(phrase("surface_form").alias("form"))
+    spans = labeled_spans(labeled).where("start_pos >= 0 AND length(surface) = end_pos - start_pos")
+    marked = spans.selectExpr("surface AS surface_form", "entity_nm", "entity_type").dropna().distinct()
+    unlisted = join_lookup(marked.withColumn("form", phrase("surface_form")), listed, "form", "left_anti")
+    return gazetteer.unionByName(unlisted.drop("form"))
+
+
 def accuracy(rows: DataFrame, is_right: Column, *by: str) -> DataFrame:
     """The share of right rows, among those for which it is known."""
     return rows.groupBy(*by).agg(F.count(is_right).alias("judged"), F.avg(is_right.cast("int")).alias("accuracy"))

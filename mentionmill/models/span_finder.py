@@ -1,7 +1,6 @@
 """Learning where names stand in a text, and of what type they are.
 
 Every token is classed as outside a name, the beginning of a name of some type, or inside one.
-Tokens of a shape that training hardly ever saw in a name, usually most of a text, skip the classifier.
 """
 
 from __future__ import annotations
@@ -12,15 +11,11 @@ from pyspark.sql import functions as F
 from mentionmill.functions.text import WORD_CHARACTERS, ending, shape
 from mentionmill.models.classifier import Classifier, named_features
 from mentionmill.models.labels import agreement, labeled_spans, plain_texts
-from mentionmill.operators.partitioning import join_lookup, task_count
-from mentionmill.sources.scratch import materialize
+from mentionmill.operators.partitioning import task_count
 
 OUTSIDE, INSIDE, BEGINS = "O", "I", "B-"
 SPAN_COLUMNS = ["text_id", "start_pos", "end_pos", "entity_type"]
 
-# A shape goes to the classifier if at least this share of its training tokens stood in a name.
-MIN_NAME_SHARE = 0.002
-
 # A word or a single sign with the white space after it, so that the pieces add up to the whole text.
 _PIECE = rf"(?U)(?:[{WORD_CHARACTERS}\p{{M}}]+|\S)\s*|\s+"
 
@@ -46,22 +41,25 @@ def _tokens(texts: DataFrame) -> DataFrame:
     return tokens.withColumns({"end_pos": F.col("start_pos") + F.length("token"), **neighbours}).drop("token")
 
 
-def _candidates(tokens: DataFrame, folder: str) -> DataFrame:
-    """The tokens whose shape can be part of a name, with the features of them and their neighbours."""
-    shapes = tokens.sparkSession.read.schema("shape string").parquet(f"{folder}/shapes")
+def _with_features(tokens: DataFrame) -> DataFrame:
+    """The tokens with the features of them and their neighbours.
+
+    Most features take only a shape's first character, so they carry over to shapes that training never saw.
+    """
+    initial = F.left("shape", F.lit(1))
     features = named_features(
         word=F.col("word"),
-        **{f"end{length}": F.concat("shape", ending("word", length)) for length in (2, 3, 4)},
+        **{f"end{length}": F.concat(initial, ending("word", length)) for length in (2, 3, 4)},
         shape=F.col("shape"),
-        shapes_before=F.concat_ws(" ", "previous_shape", "shape"),
-        shapes_around=F.concat_ws(" ", "previous_shape", "shape", "next_shape"),
-        shapes_further=F.concat_ws(" ", "earlier_shape", "previous_shape", "shape"),
-        previous=F.concat(F.left("shape", F.lit(1)), "previous_word"),
-        previous_end=F.concat("previous_shape", ending("previous_word", 3), "shape"),
+        shapes_before=F.concat_ws(" ", "previous_shape", initial),
+        shapes_around=F.concat_ws(" ", "previous_shape", initial, "next_shape"),
+        shapes_further=F.concat_ws(" ", "earlier_shape", "previous_shape", initial),
+        previous=F.concat(initial, "previous_word"),
+        previous_end=F.concat("previous_shape", ending("previous_word", 3), initial),
         before_previous=F.concat("earlier_word", "previous_shape"),
-        next_end=F.concat("shape", "next_shape", ending("next_word", 3)),
+        next_end=F.concat(initial, "next_shape", ending("next_word", 3)),
     )
-    return join_lookup(tokens, shapes, "shape", "left_semi").withColumn("features", features)
+    return tokens.withColumn("features", features)
 
 
 def _typed_spans(labeled: DataFrame) -> DataFrame:
@@ -74,15 +72,13 @@ def train(labeled: DataFrame, folder: str) -> None:
     covered = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("surface") - 1)))
     label = F.when(F.col("offset") == 0, F.concat(F.lit(BEGINS), "entity_type")).otherwise(INSIDE)
     labels = covered.select("text_id", (F.col("start_pos") + F.col("offset")).alias("start_pos"), label.alias("label"))
-    examples = materialize(_tokens(plain_texts(labeled)).join(labels, ["text_id", "start_pos"], "left"))
-    shapes = examples.groupBy("shape").agg((F.count("label") / F.count("*")).alias("name_share"))
-    shapes.where(F.col("name_share") >= MIN_NAME_SHARE).write.parquet(f"{folder}/shapes")
-    Classifier.train(_candidates(examples.fillna(OUTSIDE, ["label"]), folder), folder)
+    examples = _tokens(plain_texts(labeled)).join(labels, ["text_id", "start_pos"], "left")
+    Classifier.train(_with_features(examples.fillna(OUTSIDE, ["label"])), folder)
 
 
 def find_spans(texts: DataFrame, folder: str) -> DataFrame:
     """The spans that the stored model finds in (text_id, text) rows, with their ``surface``. They never overlap."""
-    classed = Classifier.load(texts.sparkSession, folder).predict(_candidates(_tokens(texts), folder))
+    classed = Classifier.load(texts.sparkSession, folder).predict(_with_features(_tokens(texts)))
     in_order = Window.partitionBy("text_id").orderBy("place")
     continues = (F.col("label") == INSIDE) & (F.col("place") == F.lag("place").over(in_order) + 1)
     runs = (

@@ -6,23 +6,27 @@ being gathered in one place, so it may be as large as the entity table.
 
 from __future__ import annotations
 
-from functools import partial
+import logging
+import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from mentionmill.models.shards import news_sums, pack_links, sum_over_links
-from mentionmill.operators.partitioning import smaller_side
-from mentionmill.session import side_by_side
+from mentionmill.operators.conform import LINK_KEY
+from mentionmill.operators.partitioning import join_lookup
 from mentionmill.sources.scratch import materialize
 
-ITERATIONS = 6
+log = logging.getLogger(__name__)
+
+# Learning ends once the log-likelihood changes by less than this share of itself.
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 100
 SMOOTHING = 0.1
 SEEDS_PER_TOPIC = 8
 LEADING_ENTITIES = 20
-# A digest has no single topic, so while learning it counts as several news of about this many entities.
-PASSAGE_ENTITIES = 16
+# A digest has no single topic. It is judged whole, but teaches no more than a news of this many entities.
+FULL_WEIGHT_ENTITIES = 16
 # Stored weights are whole numbers, so that their sum does not depend on the order of a news' links.
 WEIGHT_SCALE = 1000
 
@@ -37,36 +41,56 @@ def _starting_counts(links: DataFrame, topics: range) -> DataFrame:
         f"pmod(if(place > 0, place - 1, xxhash64(entity_id)), {len(topics)}) AS home",
         f"{SMOOTHING} * if(place > 0, count, log1p(count) / 20) AS pull",
     )
-    vector = F.array(*(F.expr(f"float(if(home = {topic}, pull, 0))") for topic in topics))
-    return placed.select("entity_id", vector.alias("vector"))
+    return placed.select("entity_id", *_per_topic("if(home = {t}, double(pull), 0) AS links_{t}", topics))
 
 
-def _topic_shares(counts: np.ndarray, sizes: np.ndarray, topic_sizes: np.ndarray) -> np.ndarray:
-    """For each link, how likely each topic is for its news."""
-    scores = news_sums(np.log((counts + SMOOTHING) / topic_sizes), sizes)
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return np.repeat(odds / odds.sum(axis=1, keepdims=True), sizes, axis=0)
+def _per_topic(template: str, topics: range, sizes: list[float] | None = None) -> list[Column]:
+    """The template's expression for each topic ``{t}``, whose ``{size}`` may be given."""
+    return [F.expr(template.format(t=topic, size=f"{sizes[topic]!r}D" if sizes else None)) for topic in topics]
 
 
-def train(links: DataFrame, topic_count: int, folder: str) -> None:
-    """Fit the topics, and store their weights and leading entities in a new folder."""
-    topics, topic_sizes = range(topic_count), np.ones(topic_count, np.float32)
-    # Each entity's vector tells how many of its links fall to each topic.
-    shards, counts = side_by_side(
-        links.sparkSession, lambda: pack_links(links, PASSAGE_ENTITIES), lambda: _starting_counts(links, topics)
-    )
-    for _ in range(ITERATIONS):
-        counts = materialize(sum_over_links(shards, counts, partial(_topic_shares, topic_sizes=topic_sizes)))
-        totals = counts.selectExpr(*(f"sum(vector[{topic}] + {SMOOTHING})" for topic in topics)).first()
-        topic_sizes = np.array(list(totals), np.float32)
-
-    weights = (
-        F.rint(F.log((F.col("vector")[topic] + SMOOTHING) / size) * WEIGHT_SCALE).cast("int").alias(f"weight_{topic}")
-        for topic, size in enumerate(topic_sizes.tolist())
+def _topic_shares(links: DataFrame, weights: DataFrame, topics: range) -> tuple[DataFrame, float]:
+    """How much each link of a news counts for each topic, and the log-likelihood of all news."""
+    fit, say = Observation(), F.expr(f"least(1, {FULL_WEIGHT_ENTITIES} / count(*)) AS say")
+    shares = (
+        join_lookup(links, weights, "entity_id")
+        .groupBy("news_id")
+        .agg(say, *_per_topic("sum(weight_{t}) AS score_{t}", topics))
+        .withColumn("best", F.array_max(F.array(*_per_topic("score_{t}", topics))))
+        .withColumn("total", sum(_per_topic("exp(score_{t} - best)", topics)))
+        .observe(fit, F.expr("ifnull(sum(say * (best + ln(total))), 0) AS likelihood"))
+        .select("news_id", *_per_topic("say * exp(score_{t} - best) / total AS share_{t}", topics))
     )
-    counts.select("entity_id", *weights).write.parquet(f"{folder}/weights")
+    return materialize(shares), fit.get["likelihood"]
+
+
+def train(
+    links: DataFrame, topic_count: int, folder: str, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+) -> None:
+    """Fit the topics, and store their weights and leading entities in a new folder.
+
+    Fitting goes on until it is within the ``tolerance``. If ``max_iterations`` ends it first, a warning says so.
+    """
+    links, topics = materialize(links.select(*LINK_KEY).hint("rebalance", "news_id")), range(topic_count)
+    # For each entity, how many of its links fall to each topic.
+    counts, sizes, likelihood = _starting_counts(links, topics), [1.0] * topic_count, math.inf
+    weight = f"ln((links_{{t}} + {SMOOTHING}) / {{size}})"
+    for _ in range(max_iterations):
+        weights, before = counts.select("entity_id", *_per_topic(weight + " AS weight_{t}", topics, sizes)), likelihood
+        shares, likelihood = _topic_shares(links, weights, topics)
+        by_entity = join_lookup(links, shares, "news_id").groupBy("entity_id")
+        counts = materialize(by_entity.agg(*_per_topic("sum(share_{t}) AS links_{t}", topics)))
+        sizes = list(counts.agg(*_per_topic(f"ifnull(sum(links_{{t}} + {SMOOTHING}), 1)", topics)).first())
+        if math.isclose(likelihood, before, rel_tol=tolerance):
+            break
+    else:
+        log.warning("The topics had not settled after %d iterations", max_iterations)
+
+    whole_weights = _per_topic(f"int(rint({weight} * {WEIGHT_SCALE})) AS weight_{{t}}", topics, sizes)
+    counts.select("entity_id", *whole_weights).write.parquet(f"{folder}/weights")
+    by_topic = F.posexplode(F.array(*_per_topic("links_{t}", topics))).alias("topic", "links")
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("links"), "entity_id"))
-    ranked = counts.select("entity_id", F.posexplode("vector").alias("topic", "links")).withColumn("rank", rank)
+    ranked = counts.select("entity_id", by_topic).withColumn("rank", rank)
     ranked.where(F.col("rank") <= LEADING_ENTITIES).write.parquet(f"{folder}/leading_entities")
 
 
@@ -75,7 +99,7 @@ def assign(links: DataFrame, folder: str) -> DataFrame:
     weights = links.sparkSession.read.parquet(f"{folder}/weights")
     scores = F.array(*(F.coalesce(F.sum(column), F.lit(0)) for column in weights.columns[1:]))
     scored = (
-        links.join(smaller_side(weights), "entity_id", "left")
+        join_lookup(links, weights, "entity_id", "left")
         .groupBy("news_id")
         .agg(F.count("*").alias("entity_count"), scores.alias("scores"))
     )

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from mentionmill.session import parallelism
+from mentionmill.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.mentionmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
 # Rows take between about these multiples of their files' size in memory.
 LEAST_EXPANSION, MOST_EXPANSION = 2, 100
+# Beyond about this size, Spark splits a file among tasks by itself.
+SPLIT_BYTES = 128 * 1024 * 1024
 MOST_JOIN_SALTS = 1000
 ID_BUCKETS_PER_TASK = 16
 
@@ -24,9 +27,10 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share before costly per-row work, if the rows come from too few files to do so."""
+    """Give every core a share before costly per-row work, if the rows come from too few small files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    is_scarce = 0 < len(rows.inputFiles()) < cores and _scanned_bytes(rows) < cores * SPLIT_BYTES
+    return rows.repartition(cores) if is_scarce else rows
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -39,6 +43,11 @@ def _file_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _scanned_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+
+
 def _width(value: str, kind: DataType, depth: int = 0) -> str:
     """An SQL expression for the bytes that a value takes in memory."""
     if isinstance(kind, StringType | BinaryType):
@@ -137,6 +146,14 @@ def absent_from(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> Data
     return batch.join(narrowed_to(history.select(*on), batch, on).distinct(), list(on), "left_anti")
 
 
+def unmatched_keys(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The column's distinct values, null aside, that the parent lacks. A hot value is shuffled once per task."""
+    # Not an anti join, which Spark would move below the aggregation and so apply to every row.
+    own, known = (side.select(column, F.lit(side is parent).alias("is_known")) for side in (rows, parent))
+    values = own.union(known).dropna().groupBy(column).agg(F.bool_or("is_known").alias("is_known"))
+    return materialize(values.where("NOT is_known").select(column))
+
+
 def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:
     """Give rows with distinct keys unique ids above ``last_id``, in one shuffle.
 

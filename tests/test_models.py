@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 from statistics import mean
 
@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mentionmill.models import labels, topics, vectors
+from mentionmill.models import forecast, labels, span_finder, topics, vectors
 from mentionmill.queries import learning, tagging
 from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import materialize
@@ -67,6 +67,25 @@ def test_learned_spans_reach_a_high_f1_and_never_overlap(spark, blinded_export,
     assert all(one[0] != other[0] or one[2] <= other[1] for one, other in pairwise(found))
 
 
+def test_names_of_shapes_that_training_never_saw_are_found(spark, medium_export, tmp_path):
+    span_finder.train(Export(spark, medium_export).read(LABELED_TEXTS), str(tmp_path))
+    names = ["Мегафон", "МегаФон", "РусГидро", "S7"]
+    texts = [(name, f"Об этом сообщила компания «{name}».") for name in names]
+    found = span_finder.find_spans(spark.createDataFrame(texts, ["text_id", "text"]), str(tmp_path))
+    assert {(name, name) for name in names} <= set(rows(found, "text_id", "surface"))
+
+
+def test_neighbouring_words_are_whole_however_long_or_far_they_are(spark):
+    text = f"{'я' * 90}{' ' * 90}«Осло»{'.' * 90}из-за"
+    spans = [dict(start_pos=start, end_pos=end) for start, end in [(181, 185), (0, 2), (279, 281)]]
+    cut = labels.labeled_spans(frame(spark, LABELED_TEXTS, [(1, text, False, spans)]))
+    assert rows(cut, "previous_word", "sign_before", "surface", "next_word") == [
+        ("я" * 90, "«", "Осло", "из-за"),
+        ("", "", "яя", "я" * 88),
+        ("из-", "-", "за", ""),
+    ]
+
+
 def test_types_are_predicted_from_positions_alone(spark, blinded_export, held_out):
     found = rows(tagging.entity_type_model(spark, blinded_export))
     assert {row[:2]: row[2] for row in found} == {key: span["surface"] for key, span in held_out.items()}
@@ -114,6 +133,23 @@ def test_the_forecast_beats_last_week_and_ignores_what_came_after_the_cutoff(spa
     assert blind == pytest.approx({row[0]: row[3] for row in found})
 
 
+def test_a_forecast_can_exceed_the_last_month_and_learns_from_old_weeks(spark, tmp_path):
+    cutoff = date(2024, 3, 3)
+    old = [(1, cutoff - timedelta(weeks=60 - week), 100 * 3**week) for week in range(20)]
+    recent = [(2, cutoff - timedelta(weeks=3 - week), 8100 * 3**week) for week in range(4)]
+    history = spark.createDataFrame(old + recent, "entity_id bigint, news_date date, mention_qnt bigint")
+    forecast.train(history, old[-1][1], str(tmp_path))
+    [(predicted,)] = rows(forecast.predict(history, cutoff, str(tmp_path)), "predicted_qnt")
+    assert predicted == pytest.approx(8100 * 3**4, rel=0.05) and predicted > sum(row[2] for row in recent)
+    forecast.train(history.where("entity_id = 1"), cutoff, str(tmp_path / "from old weeks alone"))
+
+
+def test_a_digest_counts_whole_in_the_vectors(spark):
+    learned = rows(vectors.learn_vectors(spark.range(2000).selectExpr("0L AS news_id", "id AS entity_id")), "vector")
+    matrix = np.array([vector for (vector,) in learned])
+    assert len(matrix) == 2000 and (matrix @ matrix[0]).min() > 0.99
+
+
 def test_topics_are_balanced_and_keep_entities_together(spark, medium_export, tables):
     found = rows(learning.news_topics(spark, medium_export))
     topic, members, by_entity = {row[0]: row[2] for row in found}, defaultdict(set), defaultdict(Counter)
@@ -151,11 +187,11 @@ def test_an_entity_stored_under_two_ids_is_its_own_nearest_neighbour(spark, tabl
     assert mean((entity_id, -entity_id) in suggested for entity_id in doubled) >= 0.8
 
 
-def test_the_search_in_cells_finds_most_true_nearest_neighbours(spark, medium_export, tables):
+def test_the_search_finds_most_true_nearest_neighbours(spark, medium_export, tables):
     export, kinds = Export(spark, medium_export), {row[0]: row[3] for row in tables["entity"]}
     learned = materialize(vectors.learn_vectors(export.read(LINKS)))
     found = set(
-        rows(vectors.nearest_neighbours(learned, export.read(ENTITY), cell_size=200), "entity_id", "neighbour_id")
+        rows(vectors.nearest_neighbours(learned, export.read(ENTITY), reach=50), "entity_id", "neighbour_id")
     )
     ids, matrix = zip(*((key, vector) for key, _, vector in rows(learned) if kinds.get(key) == "LOC"))
     cosines = np.array(matrix) @ np.array(matrix).T - 3 * np.eye(len(ids))

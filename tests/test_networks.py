@@ -61,7 +61,7 @@ def plain_stories(news, links, common_percent=1):
 
 @pytest.fixture(scope="module")
 def digest_links():
-    """Overlapping digests of many sizes, more than there can be hubs and some of them copied, among ordinary news."""
+    """Overlapping digests of many sizes, some of them copied, among ordinary news."""
     rng = random.Random(5)
     sizes = [150, 120, 120] + [rng.randrange(7, 12) for _ in range(70)] + [rng.randrange(1, 5) for _ in range(150)]
     sets = [rng.sample(range(400), size) for size in sizes]
@@ -85,6 +85,13 @@ def test_a_digest_of_billions_of_pairs_is_never_paired(spark):
     assert rows(pagerank(links, steps=1).select("neighbour_count").distinct()) == [(99_999,)]
 
 
+def test_hundreds_of_overlapping_digests_are_never_paired(spark):
+    in_a_ring = "(id DIV 1500 * 750 + id % 1500) % 150000 AS entity_id"
+    links = spark.range(200 * 1500).selectExpr("id DIV 1500 AS news_id", in_a_ring)
+    found = pagerank(links, steps=2).selectExpr("neighbour_count", "round(score * 150000, 9)").distinct()
+    assert rows(found) == [(2249, 1.0)]
+
+
 def test_thousands_of_copies_of_a_digest_are_paired_once(spark):
     links = spark.range(4000 * 1000).selectExpr("id DIV 1000 AS news_id", "id % 1000 AS entity_id")
     assert rows(repeated_pairs(links).groupBy("shared_news").count()) == [(4000, 1000 * 999 // 2)]
@@ -155,3 +162,10 @@ def test_a_story_of_very_many_news_is_connected_without_pairing_them(spark):
     assert rows(
         find_stories(news, links, common_percent=100).select("story_id", "story_size").distinct()
     ) == [(0, 60_000)]
+
+
+def test_near_copies_with_many_entities_are_connected_without_pairing_them(spark):
+    news = spark.range(20_000).selectExpr("id AS news_id", "DATE '2024-03-01' AS news_date", "'AAA' AS news_src_id")
+    links = news.selectExpr("news_id", "explode(array_append(sequence(-8L, -1L), news_id)) AS entity_id")
+    found = find_stories(news, links, common_percent=100)
+    assert rows(found.select("story_id", "story_size").distinct()) == [(0, 20_000)]
