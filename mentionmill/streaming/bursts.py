@@ -1,16 +1,20 @@
 """Bursts of coverage: stretches in which news about a name keeps coming without a long pause.
 
 Spark's session windows would need each burst's uids in a single state row, and the burst of a much
-mentioned name never ends. The sightings of open bursts are therefore kept as rows of a table.
+mentioned name never ends. Here an open burst is one summary row, which each batch raises by what is new.
+Sightings are written once, by date, and later only scanned to tell whether a burst has counted a uid.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mentionmill.functions.dates import HOUR, slot_number
+from mentionmill.functions.dates import HOUR, DateRange, slot_number, utc_date
+from mentionmill.operators.partitioning import absent_from, join_lookup, narrowed_to
 from mentionmill.sources.scratch import materialize
 from mentionmill.sources.store import Change, Store, append, overwrite
 from mentionmill.streaming.batches import named_mentions, store_batches
@@ -22,58 +26,89 @@ LATENESS_HOURS = 48
 MIN_NEWS = 3
 
 _BURST_COLUMNS = dict(
-    entity_name="string",
-    entity_type="string",
-    burst_start="timestamp",
-    burst_end="timestamp",
-    news_count="bigint",
-    source_count="bigint",
+    entity_name="string", entity_type="string", burst_start="timestamp", burst_end="timestamp", news_count="bigint"
 )
-CLOSED_BURSTS = Table("closed_bursts", _BURST_COLUMNS)
-OPEN_BURSTS = Table("open_bursts", _BURST_COLUMNS)
-OPEN_SIGHTINGS = Table(
-    "open_sightings",
-    dict(entity_name="string", entity_type="string", news_datetime="timestamp", news_uid="string", news_src="string"),
+CLOSED_BURSTS = Table("closed_bursts", dict(_BURST_COLUMNS, source_count="bigint"))
+OPEN_BURSTS = Table("open_bursts", dict(_BURST_COLUMNS, sources="array<string>"))
+SIGHTINGS = Table(
+    "sightings",
+    dict(entity_name="string", entity_type="string", news_uid="string", news_datetime="timestamp", news_date="date"),
+    date_column="news_date",
 )
+_BURST_KEY = [*NAME_KEY, "burst_start"]
 
 
-def with_burst(sightings: DataFrame) -> DataFrame:
-    """Each sighting with the start and end of its burst.
+def _united(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The bursts that the open ones and a batch's rows form, each with the earliest open one in it as ``base``.
 
     No pause fits inside a time slot of its own length, so only a name's slots have to be ordered.
     """
-    slotted = sightings.withColumn("slot", slot_number("news_datetime", PAUSE_HOURS * HOUR))
-    in_order, burst = Window.partitionBy(*NAME_KEY).orderBy("slot"), Window.partitionBy(*NAME_KEY, "pauses")
-    after_pause = F.col("earliest") > F.lag("latest").over(in_order) + F.expr(f"INTERVAL {PAUSE_HOURS} HOURS")
-    slots = (
-        slotted.groupBy(*NAME_KEY, "slot")
-        .agg(F.min("news_datetime").alias("earliest"), F.max("news_datetime").alias("latest"))
-        .withColumn("pauses", F.count_if(after_pause).over(in_order))
-        .select(
-            *NAME_KEY,
-            "slot",
-            F.min("earliest").over(burst).alias("burst_start"),
-            F.max("latest").over(burst).alias("burst_end"),
+    slots = batch.groupBy(*NAME_KEY, slot_number("news_datetime", PAUSE_HOURS * HOUR).alias("slot")).agg(
+        F.min("news_datetime").alias("burst_start"),
+        F.max("news_datetime").alias("burst_end"),
+        F.collect_set("news_src").alias("sources"),
+    )
+    in_order = Window.partitionBy(*NAME_KEY).orderBy("burst_start")
+    reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        known.unionByName(slots, allowMissingColumns=True)
+        .withColumn("after_pause", F.col("burst_start") > reached + F.expr(f"INTERVAL {PAUSE_HOURS} HOURS"))
+        .withColumn("pauses", F.count_if("after_pause").over(in_order))
+        .groupBy(*NAME_KEY, "pauses")
+        .agg(
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.array_distinct(F.flatten(F.collect_set("sources"))).alias("sources"),
+            F.expr("min((burst_start, burst_end, news_count)) FILTER (WHERE news_count IS NOT NULL) AS base"),
         )
     )
-    return slotted.join(materialize(slots), [*NAME_KEY, "slot"]).drop("slot")
 
 
-def _summaries(sightings: DataFrame) -> DataFrame:
-    counts = F.count_distinct("news_uid").alias("news_count"), F.count_distinct("news_src").alias("source_count")
-    return sightings.groupBy(*NAME_KEY, "burst_start", "burst_end").agg(*counts).where(F.col("news_count") >= MIN_NEWS)
+def _news_gained(bursts: DataFrame, recent: DataFrame, stored: DataFrame, since: date) -> DataFrame:
+    """For each burst, the number of uids among its ``recent`` sightings that its base has not counted."""
+    days = F.sequence(F.greatest(utc_date("burst_start"), F.lit(since)), utc_date("burst_end"))
+    by_day = bursts.where(utc_date("burst_end") >= since).withColumn("news_date", F.explode(days)).drop("sources")
+    candidates = materialize(
+        join_lookup(recent, by_day, [*NAME_KEY, "news_date"])
+        .where("news_datetime BETWEEN burst_start AND burst_end AND (is_new OR news_datetime > base.burst_end)")
+        .select(*_BURST_KEY, "news_uid", "base")
+        .distinct()
+    )
+    mention = [*NAME_KEY, "news_uid"]
+    earlier = narrowed_to(stored, candidates.where("base IS NOT NULL"), mention)
+    counted = candidates.join(earlier, mention).where("news_datetime BETWEEN base.burst_start AND base.burst_end")
+    gained = candidates.join(counted, [*_BURST_KEY, "news_uid"], "left_anti")
+    return gained.groupBy(*_BURST_KEY).agg(F.count("*").alias("gained"))
+
+
+def _finished(bursts: DataFrame) -> DataFrame:
+    counted = bursts.where(F.col("news_count") >= MIN_NEWS).withColumn("source_count", F.size("sources").cast("bigint"))
+    return counted.select(*CLOSED_BURSTS.columns)
 
 
 def _changes(store: Store, batch: DataFrame) -> list[Change]:
-    sightings = materialize(store.read(OPEN_SIGHTINGS).unionByName(batch.select(*OPEN_SIGHTINGS.columns)).distinct())
-    placed = with_burst(sightings)
-    latest_load = batch.agg(F.unix_seconds(F.max("load_date"))).first()[0]
+    batch, known = batch.withColumn("news_date", utc_date("news_datetime")), store.read(OPEN_BURSTS)
+    since, until, latest_load = batch.agg(
+        F.min("news_date"), utc_date(F.max("load_date")), F.unix_seconds(F.max("load_date"))
+    ).first()
+    oldest, newest = known.agg(utc_date(F.min("burst_start")), utc_date(F.max("burst_end"))).first()
+    until = max(until, newest or until)
+    # A burst that is absorbed lies after a row of this batch, so its sightings are among these.
+    stored_since = store.read(SIGHTINGS, DateRange(since, until))
+    sightings = materialize(batch.select(*SIGHTINGS.columns).distinct())
+    new = materialize(absent_from(sightings, stored_since, sightings.columns))
+    recent = new.withColumn("is_new", F.lit(True)).unionByName(stored_since.withColumn("is_new", F.lit(False)))
+
+    bursts = materialize(_united(known, batch))
+    gains = _news_gained(bursts, recent, store.read(SIGHTINGS, DateRange(oldest or since, until)), since)
+    news_count = F.expr("ifnull(base.news_count, 0) + ifnull(gained, 0)")
+    bursts = materialize(bursts.join(gains, _BURST_KEY, "left").withColumn("news_count", news_count))
     # No row that is still to come can be old enough to continue such a burst.
     is_closed = F.unix_seconds("burst_end") < latest_load - (LATENESS_HOURS + PAUSE_HOURS) * HOUR
     return [
-        append(CLOSED_BURSTS, _summaries(placed.where(is_closed))),
-        overwrite(OPEN_BURSTS, _summaries(placed.where(~is_closed))),
-        overwrite(OPEN_SIGHTINGS, placed.where(~is_closed)),
+        append(SIGHTINGS, new),
+        append(CLOSED_BURSTS, _finished(bursts.where(is_closed))),
+        overwrite(OPEN_BURSTS, bursts.where(~is_closed)),
     ]
 
 
@@ -87,4 +122,4 @@ def track_bursts(stage: DataFrame, folder: str, every: str | None = None) -> Str
 def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """All bursts so far, closed and open."""
     store = Store(spark, folder)
-    return store.read(CLOSED_BURSTS).unionByName(store.read(OPEN_BURSTS))
+    return store.read(CLOSED_BURSTS).unionByName(_finished(store.read(OPEN_BURSTS)))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mentionmill.functions.dates import DAY, utc_date
+from mentionmill.functions.dates import DAY, distinct_dates, utc_date
 from mentionmill.operators.daily_counts import DAILY_KEY
+from mentionmill.operators.partitioning import absent_from
 from mentionmill.plans.marts import REFRESH_LOOKBACK
 from mentionmill.sources.scratch import materialize
 from mentionmill.sources.store import Change, Store, append, replace_dates
@@ -22,13 +23,9 @@ DAILY_NAME_COUNTS = Table(
 # A plain Parquet folder beside the counts, for stage rows that came too late or too early.
 UNTIMELY_ROWS = "untimely_rows"
 
-PERIOD_COUNTS = Table(
-    "period_counts",
-    dict(
-        period_date="date", period_start="timestamp", entity_type="string", entity_name="string", mention_qnt="bigint"
-    ),
-    date_column="period_date",
-)
+_PERIOD_KEY = dict(period_date="date", period_start="timestamp", entity_type="string", entity_name="string")
+PERIOD_MENTIONS = Table("period_mentions", dict(_PERIOD_KEY, news_uid="string"), date_column="period_date")
+PERIOD_COUNTS = Table("period_counts", dict(_PERIOD_KEY, mention_qnt="bigint"), date_column="period_date")
 PERIOD_TOP = Table("period_top", dict(PERIOD_COUNTS.columns, top_rank="int"), date_column="period_date")
 
 DAILY_LINK_COUNTS = Table(
@@ -79,24 +76,27 @@ def rank_sliding_periods(
     step: str = "2 hours",
     top: int = 10,
 ) -> StreamingQuery:
-    """Keep the ``top`` names per type of every sliding period. Rows correct their periods however late they come."""
+    """Keep the ``top`` names per type of every sliding period. Rows correct their periods however late they come.
+
+    No watermark could ever free the state for that, so the mentions seen lie in a table instead, of which
+    a batch reads only the dates that it touches.
+    """
     in_periods = named_mentions(stage, "news_datetime").withColumn("period", F.window("news_datetime", length, step))
-    mentions = first_sightings(
-        in_periods.withColumn("period_start", F.col("period.start")),
-        ["period_start", "entity_type", "entity_name", "news_uid"],
-    )
+    period, key = F.col("period.start"), list(PERIOD_MENTIONS.columns)
+    mentions = in_periods.withColumns({"period_date": utc_date(period), "period_start": period}).select(*key)
     # Spark applies the rank limit before the shuffle too, so a busy period sends few rows.
     rank = F.row_number().over(
         Window.partitionBy("period_start", "entity_type").orderBy(F.desc("mention_qnt"), "entity_name")
     )
 
-    def changes(store: Store, new: DataFrame) -> list[Change]:
-        added = new.withColumns({"period_date": utc_date("period_start"), "mention_qnt": F.lit(1)})
-        counts = raise_counts(store, PERIOD_COUNTS, added)
+    def changes(store: Store, batch: DataFrame) -> list[Change]:
+        batch = materialize(batch.distinct())
+        new = materialize(absent_from(batch, store.read(PERIOD_MENTIONS, distinct_dates(batch, "period_date")), key))
+        counts = raise_counts(store, PERIOD_COUNTS, new.withColumn("mention_qnt", F.lit(1)))
         leaders = counts.rows.withColumn("top_rank", rank).where(F.col("top_rank") <= top)
-        return [counts, replace_dates(PERIOD_TOP, leaders, counts.replaced_dates)]
+        return [append(PERIOD_MENTIONS, new), counts, replace_dates(PERIOD_TOP, leaders, counts.replaced_dates)]
 
-    return store_batches(mentions, folder, PERIOD_TOP.name, changes, every, "update")
+    return store_batches(mentions, folder, PERIOD_TOP.name, changes, every)
 
 
 def count_daily_links(

@@ -1,5 +1,6 @@
 """Each stream is fed in several arrivals, is restarted between them, and has to replay a batch."""
 
+import os
 import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -158,6 +159,30 @@ def test_bursts_are_united_by_late_rows_and_closed_when_none_can_come(spark, tab
     assert store.read(bursts.CLOSED_BURSTS).count() > 0
 
 
+@pytest.mark.parametrize("job", [bursts.track_bursts, counts.rank_sliding_periods])
+def test_a_name_that_never_falls_silent_does_not_make_batches_dearer(spark, tmp_path, monkeypatch, job):
+    for day in range(20):
+        times = [at("2024-01-01") + (24 * day + hour) * HOUR for hour in range(24)]
+        staged = [(time, "AAA", uid, "Oslo", "LOC", time) for time in times for uid in ("standing", str(time))]
+        deliver(tmp_path / "inbox", STAGE, staged)
+        os.utime(tmp_path / "inbox" / f"{day}.parquet", (day + 1, day + 1))
+    commit, written = Store.commit, []
+
+    def counting_commit(store, *changes, marks=None):
+        done = commit(store, *changes, marks=marks)
+        folders = [tmp_path / "output" / folder for own in done.folders.values() for folder in own]
+        written.append(sum(pq.read_metadata(file).num_rows for folder in folders for file in folder.glob("*.parquet")))
+        return done
+
+    monkeypatch.setattr(Store, "commit", counting_commit)
+    stage = spark.readStream.schema(STAGE.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    query = job(stage, str(tmp_path / "output"))
+    finish(query)
+    assert len(written) == 20 and len(set(written[2:])) == 1 and not query.lastProgress.stateOperators
+    if job is bursts.track_bursts:
+        assert rows(bursts.read_bursts(spark, tmp_path / "output"), "news_count") == [(20 * 24 + 1,)]
+
+
 def test_links_pair_with_news_whichever_stream_is_ahead(spark, awkward_export, tables, tmp_path):
     news, links = (sorted(tables[name], key=lambda row: row[2]) for name in ("news", "news_x_entity"))
 
