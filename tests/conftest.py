@@ -26,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_exports() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample exports sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
