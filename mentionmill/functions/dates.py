@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = 3600
 DAY = 24 * HOUR
+DEFAULT_ZONE = "UTC"
 
 # English month and weekday names, in calendar order.
 MONTHS = "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER".split()
@@ -41,6 +43,11 @@ class DateRange:
         return F.col(column).between(self.start, self.end)
 
 
+def days_around(dates: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
+    """The dates together with so many days before and after each, in order."""
+    return sorted({near for day in dates for near in DateRange(day, day).widened(before, after)})
+
+
 def distinct_dates(rows: DataFrame, column: Column | str) -> list[date]:
     """The dates that occur, in order. The calendar bounds their number, however many rows there are."""
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
@@ -51,8 +58,8 @@ def now() -> Column:
     return F.lit(datetime.now(UTC))
 
 
-def utc_today() -> date:
-    return datetime.now(UTC).date()
+def today_in(zone: str = DEFAULT_ZONE) -> date:
+    return datetime.now(ZoneInfo(zone)).date()
 
 
 def slot_number(instant: Column | str, seconds: int, offset: int = 0) -> Column:
@@ -73,7 +80,7 @@ def _short_or_full(names: list[str]) -> str:
     return "|".join(f"{name}|{name[:3]}" for name in names)
 
 
-_ZONE = r"(?:Z|GMT|UTC|(?<sign>[+-])(?<zh>[01][0-9]|2[0-3]):?(?<zm>[0-5][0-9]))"
+_ZONE = r"(?<zone>Z|GMT|UTC|(?<sign>[+-])(?<zh>[01][0-9]|2[0-3]):?(?<zm>[0-5][0-9]))"
 _YEAR = r"(?<year>(?!0000)[0-9]{4})"
 _MAIL_FORM = (
     rf"(?:(?:{_short_or_full(WEEKDAYS)}), +)?(?<day>[0-9][0-9]?) +(?<month>{_short_or_full(MONTHS)}) +{_YEAR}"
@@ -84,14 +91,15 @@ _ISO_FORM = (
     rf"T(?<hour>[0-9][0-9]):(?<minute>[0-5][0-9]):(?<second>[0-5][0-9]){_ZONE}?"
 )
 # The leading zeros turn absent seconds and zones into the number 0.
-_FIELDS = "${year} ${month} ${day} ${hour} ${minute} 0${second} ${sign}0${zh} ${sign}0${zm}"
+_FIELDS = "${year} ${month} ${day} ${hour} ${minute} 0${second} ${sign}0${zh} ${sign}0${zm} ${zone}"
 
 
-def publication_instant(pub_date: Column | str) -> Column:
+def publication_instant(pub_date: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """The instant that a feed's date stands for, or null if it is in no known form or impossible.
 
     Reads the mail form (``Mon, 11 Mar 2024 09:05:00 +0300``, with or without weekday, seconds and
-    zone) and the ISO form (``2024-03-11T09:05:00Z``). No zone means UTC; case does not matter.
+    zone) and the ISO form (``2024-03-11T09:05:00Z``). A time without a zone is local to ``zone``.
+    Case does not matter.
     """
 
     def fields_of(form: str) -> Column:
@@ -102,7 +110,8 @@ def publication_instant(pub_date: Column | str) -> Column:
         year, month, day, hour, minute, second, zone_hours, zone_minutes = (fields[i].try_cast("int") for i in range(8))
         named_month = F.array_position(F.lit([name[:3] for name in MONTHS]), F.upper(fields[1].substr(1, 3)))
         month = F.coalesce(month, named_month.cast("int"))
-        wall_clock = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
+        read_in = F.when(fields[8] == "", zone).otherwise("UTC")
+        wall_clock = F.try_make_timestamp(year, month, day, hour, minute, second, read_in)
         return F.timestamp_seconds(F.unix_seconds(wall_clock) - zone_hours * HOUR - zone_minutes * 60)
 
     # Passing the fields through a lambda has Spark match the patterns once, not once per field.

@@ -35,17 +35,17 @@ def entities_by_run(runs: DataFrame, entity: DataFrame, rules: Rules) -> DataFra
     return unknown.groupBy(*conform.ENTITY_KEY).agg(_first_run())
 
 
-def news_by_run(runs: DataFrame, news: DataFrame, rules: Rules) -> DataFrame:
+def news_by_run(runs: DataFrame, news: DataFrame, rules: Rules, zone: str) -> DataFrame:
     """The new news with their runs. Only the first run of a uid stores it; null uids are stored by each."""
-    staged = materialize(conform.admissible_news(runs, rules).select(*conform.NEWS_KEY, "run_start").distinct())
+    staged = materialize(conform.admissible_news(runs, rules, zone).select(*conform.NEWS_KEY, "run_start").distinct())
     unknown = absent_from(staged, news, ["news_external_uid"])
     run_of_null_uid = F.when(F.col("news_external_uid").isNull(), F.col("run_start"))
     in_run_order = Window.partitionBy("news_external_uid", run_of_null_uid).orderBy("run_start")
     return unknown.withColumn("run_rank", F.rank().over(in_run_order)).where("run_rank = 1").drop("run_rank")
 
 
-def links_by_run(runs: DataFrame, news: DataFrame, entity: DataFrame, links: DataFrame, rules: Rules) -> DataFrame:
-    """The new links, each with the first run that staged it when both of its ends existed.
+def links_by_run(runs: DataFrame, news: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
+    """The staged links, each with the first run that staged it when both of its ends existed.
 
     ``news`` and ``entity`` hold the stored rows with a null ``run_start``, and the new ones with theirs.
     """
@@ -57,5 +57,4 @@ def links_by_run(runs: DataFrame, news: DataFrame, entity: DataFrame, links: Dat
     )
     in_time = linked.where(F.col("run_start") == F.greatest("run_start", "news_run", "entity_run"))
     described = in_time.withColumnRenamed("target_name", "entity_name")
-    pairs = described.groupBy(*conform.LINK_KEY, *conform.NEWS_KEY, *conform.ENTITY_KEY).agg(_first_run())
-    return conform.unstored_links(pairs, links)
+    return described.groupBy(*conform.LINK_KEY, *conform.NEWS_KEY, *conform.ENTITY_KEY).agg(_first_run())

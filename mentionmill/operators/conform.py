@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmill.functions.dates import utc_date
+from mentionmill.functions.dates import DEFAULT_ZONE, local_date
 from mentionmill.operators.partitioning import absent_from, join_lookup, narrowed_to
 from mentionmill.operators.rules import Rules
 from mentionmill.sources.scratch import materialize
@@ -50,19 +50,19 @@ def new_entities(stage: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame
     return unknown_names(staged_names(stage), entity, rules).select(*ENTITY_KEY).distinct()
 
 
-def admissible_news(stage: DataFrame, rules: Rules) -> DataFrame:
-    """The rows with a time and a listed source, under the column names of the news table."""
-    dated = stage.where(F.col("news_datetime").isNotNull()).withColumn("news_date", utc_date("news_datetime"))
+def admissible_news(stage: DataFrame, rules: Rules, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The rows with a time and a listed source, dated in ``zone``, under the column names of the news table."""
+    dated = stage.where(F.col("news_datetime").isNotNull()).withColumn("news_date", local_date("news_datetime", zone))
     named = dated.withColumnsRenamed({"news_src": "news_src_id", "news_uid": "news_external_uid"})
     return join_lookup(named, rules.sources.select("news_src_id"), "news_src_id", "left_semi")
 
 
-def new_news(stage: DataFrame, news: DataFrame, rules: Rules) -> DataFrame:
+def new_news(stage: DataFrame, news: DataFrame, rules: Rules, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The news that the stage adds: every date and source of each uid that is not stored under any.
 
     A null uid is never recognised, so it is added by every load that stages it.
     """
-    candidates = materialize(admissible_news(stage, rules).select(*NEWS_KEY).distinct())
+    candidates = materialize(admissible_news(stage, rules, zone).select(*NEWS_KEY).distinct())
     return absent_from(candidates, news, ["news_external_uid"]).select(*NEWS_KEY)
 
 
@@ -93,22 +93,18 @@ def linked_mentions(mentions: DataFrame, news: DataFrame, entity: DataFrame, rul
     return named.join(narrowed_to(news.drop("load_time"), resolved, by_uid), by_uid)
 
 
-def in_id_range(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored news or links between the least and greatest ``news_id`` of a batch.
-
-    Ids rise from load to load, so this filter lets the scan skip most files of a long history.
-    """
-    least, greatest = batch.agg(F.min("news_id"), F.max("news_id")).first()
-    return history.where(F.col("news_id").between(least, greatest))
+def staged_links(stage: DataFrame, news: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
+    """The (news_id, entity_id, news_date) rows that the stage stands for, once its news and entities are stored."""
+    mentions = stage.select("news_uid", "entity_nm", "entity_type").distinct()
+    return linked_mentions(mentions, news, entity, rules).select(*LINK_KEY, "news_date").distinct()
 
 
-def unstored_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The (news_id, entity_id) rows that are not among the stored links."""
-    pairs = materialize(pairs)
-    return absent_from(pairs, in_id_range(links, pairs), LINK_KEY)
+def dated_links(links: DataFrame, news: DataFrame) -> DataFrame:
+    """The links with the ``news_date`` of their news, which is null if that is missing."""
+    return links.join(news.groupBy("news_id").agg(F.min("news_date").alias("news_date")), "news_id", "left")
 
 
-def new_links(stage: DataFrame, news: DataFrame, entity: DataFrame, links: DataFrame, rules: Rules) -> DataFrame:
-    """The (news_id, entity_id) pairs that the stage adds, once its news and entities are stored."""
-    mentions = stage.select("news_uid", "entity_nm", "entity_type").distinct()
-    return unstored_links(linked_mentions(mentions, news, entity, rules).select(*LINK_KEY).distinct(), links)
+def described_links(links: DataFrame, news: DataFrame, entity: DataFrame, *extra: str) -> DataFrame:
+    """The links with their news' date, source and uid and their entity's name and type in place of the ids."""
+    described = links.select(*LINK_KEY, *extra).join(news, "news_id").join(entity, "entity_id")
+    return described.select(*NEWS_KEY, *ENTITY_KEY, *extra)

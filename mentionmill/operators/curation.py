@@ -132,10 +132,7 @@ def move_links(links: DataFrame, merges: DataFrame) -> DataFrame:
     Only the links of merged entities and survivors are regrouped; the others pass through.
     """
     survivors = merges.select(F.col("survivor_id").alias("entity_id"), "survivor_id").distinct()
-    involved = merges.select("entity_id", "survivor_id").unionByName(survivors)
-    moved = (
-        links.join(involved, "entity_id")
-        .groupBy("news_id", F.col("survivor_id").alias("entity_id"))
-        .agg(F.min("load_time").alias("load_time"))
-    )
-    return links.join(involved, "entity_id", "left_anti").unionByName(moved).select(*LINK_KEY, "load_time")
+    involved = materialize(merges.select("entity_id", "survivor_id").unionByName(survivors))
+    others = (F.min(column).alias(column) for column in links.columns if column not in LINK_KEY)
+    moved = join_lookup(links, involved, "entity_id").groupBy("news_id", F.col("survivor_id").alias("entity_id"))
+    return join_lookup(links, involved, "entity_id", "left_anti").unionByName(moved.agg(*others)).select(*links.columns)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmill.operators.partitioning import join_lookup
+from mentionmill.operators.conform import NEWS_KEY
+from mentionmill.operators.partitioning import join_lookup, unmatched_keys
 from mentionmill.operators.rules import Rules
 from mentionmill.sources.scratch import materialize
 
@@ -18,10 +19,23 @@ def link_counts(news: DataFrame, links: DataFrame) -> DataFrame:
     Everything that joins on the entity starts here: after this, even the most mentioned entity has
     only one row per date and source.
     """
-    dated = links.join(news.select("news_id", "news_date", "news_src_id"), "news_id")
+    dated = links.select("news_id", "entity_id").join(news.select("news_id", "news_date", "news_src_id"), "news_id")
     return dated.groupBy("entity_id", "news_date", "news_src_id").agg(F.count("*").alias("mention_qnt"))
 
 
+def _targets(entity: DataFrame, rules: Rules) -> DataFrame:
+    """Each typed entity (``linked_name``) with a ``target_id`` and its name for each rule, or else with itself."""
+    named = entity.select(F.col("entity_id").alias("target_id"), F.col("entity_name").alias("target_name"))
+    redirects = materialize(join_lookup(named, rules.synonyms, "target_name"))
+    return join_lookup(entity.where(F.col("entity_type_id").isNotNull()), redirects, "entity_name", "left").select(
+        "entity_id",
+        "entity_type_id",
+        F.col("entity_name").alias("linked_name"),
+        F.coalesce("target_id", "entity_id").alias("target_id"),
+        F.coalesce("target_name", "entity_name").alias("entity_name"),
+    )
+
+
 def counting_targets(entity: DataFrame, rules: Rules) -> DataFrame:
     """One row for each time that a link to ``entity_id`` is counted for ``target_id``.
 
@@ -29,15 +43,29 @@ def counting_targets(entity: DataFrame, rules: Rules) -> DataFrame:
     ignore types here: a synonym counts for every entity named as its target, and an exception hides
     every entity of that name. The count keeps the linked entity's own type.
     """
-    named = entity.select(F.col("entity_id").alias("target_id"), F.col("entity_name").alias("target_name"))
-    redirects = materialize(join_lookup(named, rules.synonyms, "target_name"))
-    targets = join_lookup(entity.where(F.col("entity_type_id").isNotNull()), redirects, "entity_name", "left").select(
-        "entity_id",
+    shown = join_lookup(_targets(entity, rules), rules.exceptions.select("entity_name"), "entity_name", "left_anti")
+    return shown.select("entity_id", "entity_type_id", "target_id")
+
+
+def traced_mentions(news: DataFrame, entity: DataFrame, links: DataFrame, rules: Rules) -> DataFrame:
+    """Each link with each entity that it counts for: its ``own``, one it is ``folded`` into, or a ``hidden`` one.
+
+    ``mention_qnt`` is what the row adds to the daily mart.
+    """
+    hidden = rules.exceptions.select("entity_name", F.lit("hidden").alias("outcome")).distinct()
+    targets = _targets(entity, rules)
+    outcomes = join_lookup(targets.groupBy(*targets.columns).count(), hidden, "entity_name", "left").selectExpr(
+        "entity_id AS linked_id",
+        "target_id AS entity_id",
+        "linked_name",
+        "entity_name",
         "entity_type_id",
-        F.coalesce("target_id", "entity_id").alias("target_id"),
-        F.coalesce("target_name", "entity_name").alias("entity_name"),
+        "ifnull(outcome, if(target_id = entity_id, 'own', 'folded')) AS outcome",
+        "if(outcome IS NULL, count, 0) AS mention_qnt",
     )
-    return join_lookup(targets, rules.exceptions.select("entity_name"), "entity_name", "left_anti").drop("entity_name")
+    linked = links.selectExpr("news_id", "entity_id AS linked_id")
+    traced = join_lookup(linked, materialize(outcomes), "linked_id").join(news, "news_id")
+    return traced.select("news_id", *outcomes.columns[:2], *NEWS_KEY, *outcomes.columns[2:])
 
 
 def _for_targets(counts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -51,16 +79,17 @@ def daily_mentions(news: DataFrame, entity: DataFrame, links: DataFrame, rules:
 
 
 def uncountable_links(news: DataFrame, entity: DataFrame, links: DataFrame) -> DataFrame:
-    """The links that lack their news, their entity or its type, with the ``reason``."""
-    ends = links.join(news.select("news_id", F.lit(True).alias("has_news")), "news_id", "left").join(
-        entity.select("entity_id", F.col("entity_type_id").isNotNull().alias("has_type")), "entity_id", "left"
-    )
-    reason = (
-        F.when(F.col("has_news").isNull(), "no_news")
-        .when(F.col("has_type").isNull(), "no_entity")
-        .when(~F.col("has_type"), "no_entity_type")
-    )
-    return ends.select(*links.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    """The links that lack their news, their entity or its type, with the ``reason``.
+
+    The few faulty ids are found among the distinct ones, so the links themselves are only scanned.
+    """
+    no_news = unmatched_keys(links, news, "news_id").withColumn("news_fault", F.lit("no_news"))
+    kinds = entity.selectExpr("entity_id", "entity_type_id IS NOT NULL AS has_type")
+    untyped = links.select("entity_id").distinct().join(kinds, "entity_id", "left").where("has_type IS NOT TRUE")
+    no_type = untyped.selectExpr("entity_id", "if(has_type IS NULL, 'no_entity', 'no_entity_type') AS entity_fault")
+    marked = join_lookup(join_lookup(links, no_news, "news_id", "left"), materialize(no_type), "entity_id", "left")
+    reason = F.coalesce("news_fault", "entity_fault").alias("reason")
+    return marked.select(*links.columns, reason).dropna(subset="reason")
 
 
 def add_counts(stored: DataFrame, added: DataFrame, key: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmill.functions.dates import publication_instant
+from mentionmill.functions.dates import DEFAULT_ZONE, publication_instant
 from mentionmill.functions.file_names import source_code
 from mentionmill.operators.partitioning import spread
 
@@ -59,7 +59,7 @@ def as_files(feeds: DataFrame) -> DataFrame:
     return spread(feeds).select("file_name", F.col("feed_xml").cast("binary").alias("content"))
 
 
-def parse_feeds(files: DataFrame) -> DataFrame:
+def parse_feeds(files: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """One entry per item of each file, and one with ``item_no`` 0 for a file that has no items.
 
     ``reason`` tells why an entry cannot be staged, and a malformed file keeps its ``content``.
@@ -72,7 +72,7 @@ def parse_feeds(files: DataFrame) -> DataFrame:
         F.coalesce(F.col("position") + 1, F.lit(0)).alias("item_no"),
         source_code().alias("news_src"),
         "item.*",
-        publication_instant(F.col("item.pub_date")).alias("news_datetime"),
+        publication_instant(F.col("item.pub_date"), zone).alias("news_datetime"),
         "content",
     )
     reason = (

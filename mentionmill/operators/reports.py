@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmill.operators.partitioning import join_lookup
-from mentionmill.operators.rules import Rules
 from mentionmill.operators.statistics import MEASURES
 
+_WITH_NAMES = """
+JOIN (SELECT entity_id, entity_name FROM {database}.entity) USING (entity_id)
+JOIN {database}.ref_entity_type USING (entity_type_id)
+JOIN {database}.ref_news_src USING (news_src_id)
+"""
+
+# The Spark SQL of each report view, over the tables of a database.
+REPORT_VIEWS = {
+    # The daily counts of all dates.
+    "vw_mentions": f"""
+        SELECT news_date, news_src_name, entity_type_name, entity_name, mention_qnt
+        FROM {{database}}.dm_mentions {_WITH_NAMES}
+    """,
+    # Totals and ranks of the day before the mart's latest one, since that one is still filling.
+    "vw_mentions_stat": f"""
+        SELECT actual_date, entity_type_name, news_src_name, entity_name, {", ".join(MEASURES)}
+        FROM {{database}}.dm_mentions_stat {_WITH_NAMES}
+        WHERE actual_date = (SELECT date_sub(max(actual_date), 1) FROM {{database}}.dm_mentions_stat)
+    """,
+}
+
 
 def with_entity_name(mart: DataFrame, entity: DataFrame) -> DataFrame:
     """Add the stored name. The type stays the mart row's, which a synonym can make differ from the entity's."""
     return mart.join(entity.select("entity_id", "entity_name"), "entity_id")
 
 
-def _with_names(mart: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
-    typed = join_lookup(with_entity_name(mart, entity), rules.entity_types, "entity_type_id")
-    return join_lookup(typed, rules.sources, "news_src_id")
-
-
-def mentions_report(daily: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
-    """The daily counts of all dates."""
-    named = _with_names(daily, entity, rules)
-    return named.select("news_date", "news_src_name", "entity_type_name", "entity_name", "mention_qnt")
-
-
-def statistics_report(statistics: DataFrame, entity: DataFrame, rules: Rules) -> DataFrame:
-    """Totals and ranks of the day before the mart's latest one, since that one is still filling."""
-    shown = statistics.agg(F.date_sub(F.max("actual_date"), 1)).scalar()
-    named = _with_names(statistics.where(F.col("actual_date") == shown), entity, rules)
-    return named.select("actual_date", "entity_type_name", "news_src_name", "entity_name", *MEASURES)
+def report_totals(reader: SparkSession, database: str) -> DataFrame:
+    """The rows and mentions that a session finds in each report view, by date, source and type."""
+    key = ["view_name", "report_date", "news_src_name", "entity_type_name"]
+    daily, statistics = (
+        reader.table(f"`{database}`.{view}").select(F.lit(view), day, *key[2:], mentions).toDF(*key, "mention_qnt")
+        for view, day, mentions in zip(REPORT_VIEWS, ("news_date", "actual_date"), ("mention_qnt", "daily_qnt"))
+    )
+    totals = F.count("*").alias("row_count"), F.sum("mention_qnt").alias("mention_qnt")
+    return daily.union(statistics).groupBy(*key).agg(*totals)

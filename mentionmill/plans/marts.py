@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmill.functions.dates import DateRange, distinct_dates, now, utc_today
-from mentionmill.operators.conform import in_id_range
-from mentionmill.operators.daily_counts import DAILY_KEY, add_counts, daily_mentions, uncountable_links
+from mentionmill.functions.dates import DEFAULT_ZONE, DateRange, days_around, distinct_dates, now, today_in
+from mentionmill.operators.daily_counts import DAILY_KEY, add_counts, daily_mentions, traced_mentions, uncountable_links
 from mentionmill.operators.reports import with_entity_name
 from mentionmill.operators.statistics import MEASURES, MONTH_LOOKBACK, mention_statistics
-from mentionmill.plans.warehouse import Warehouse, read_model
+from mentionmill.plans.warehouse import Warehouse, read_model, zone_of
 from mentionmill.session import side_by_side
 from mentionmill.sources.scratch import materialize, scratch_scope
 from mentionmill.sources.store import Change, overwrite, replace_dates
-from mentionmill.tables import DAILY_MENTIONS, DAILY_RISES, ENTITY, LINKS, MENTION_STATS, NEWS, REJECTED_LINKS
+from mentionmill.tables import DAILY_MENTIONS, DAILY_RISES, DATED_LINKS, ENTITY, MENTION_STATS, NEWS, REJECTED_LINKS
 
 # The regular refresh covers today and this many days before.
 REFRESH_LOOKBACK = 2
@@ -25,11 +25,13 @@ REFRESH_LOOKBACK = 2
 # _ALL_DATES for the whole mart, and under a date for one that has been recounted since.
 _COUNTED = "links_counted_through"
 _ALL_DATES = "all"
+# The mark that lists the dates whose links have changed since both marts last covered them.
+_OUTDATED = "outdated_dates"
 
 
-def recent_dates(today: date | None = None) -> DateRange:
+def recent_dates(today: date | None = None, zone: str = DEFAULT_ZONE) -> DateRange:
     """The dates of a regular refresh."""
-    today = today or utc_today()
+    today = today or today_in(zone)
     return DateRange(today - timedelta(days=REFRESH_LOOKBACK), today)
 
 
@@ -40,7 +42,7 @@ def _latest_load(links: DataFrame) -> int | None:
 def _daily_build(warehouse: Warehouse, daily: DataFrame) -> list[Change]:
     return [
         overwrite(DAILY_MENTIONS, daily.withColumn("load_time", now())),
-        overwrite(REJECTED_LINKS, uncountable_links(*read_model(warehouse))),
+        overwrite(REJECTED_LINKS, lambda: uncountable_links(*read_model(warehouse))),
     ]
 
 
@@ -55,35 +57,37 @@ def build_daily_mentions(warehouse: Warehouse) -> None:
 
 
 def build_marts(warehouse: Warehouse, through: date | None = None) -> None:
-    """Build both marts anew, the statistics for all dates or only ``through`` one.
+    """Build both marts anew, for all dates or only ``through`` one.
 
     The statistics report shows the day before the latest, so future-dated news would derail it.
     """
     with scratch_scope(warehouse.spark):
         news, entity, links = read_model(warehouse)
+        counted = news if through is None else news.where(F.col("news_date") <= through)
         daily, latest = side_by_side(
             warehouse.spark,
-            lambda: materialize(daily_mentions(news, entity, links, warehouse.rules)),
+            lambda: materialize(daily_mentions(counted, entity, links, warehouse.rules)),
             lambda: _latest_load(links),
         )
-        ranked = daily if through is None else daily.where(F.col("news_date") <= through)
         warehouse.commit(
             *_daily_build(warehouse, daily),
-            overwrite(MENTION_STATS, lambda: mention_statistics(ranked).withColumn("load_time", now())),
+            overwrite(MENTION_STATS, lambda: mention_statistics(daily).withColumn("load_time", now())),
             marks={_COUNTED: {_ALL_DATES: latest}},
         )
 
 
-def refresh_daily_mentions(warehouse: Warehouse, dates: DateRange | None = None) -> None:
+def _model_on(warehouse: Warehouse, dates: Collection[date]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The news of some dates, all entities, and the links of that news. No other date's files are read."""
+    return warehouse.read(NEWS, dates), warehouse.read(ENTITY), warehouse.read(DATED_LINKS, dates)
+
+
+def refresh_daily_mentions(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
     """Recount the given dates, by default the recent ones. Other dates keep their files."""
-    dates = dates or recent_dates()
+    dates = dates or recent_dates(zone=zone_of(warehouse))
     with scratch_scope(warehouse.spark):
-        news = warehouse.read(NEWS, dates)
-        links = in_id_range(warehouse.read(LINKS), news)
+        news, entity, links = _model_on(warehouse, dates)
         daily, latest = side_by_side(
-            warehouse.spark,
-            lambda: daily_mentions(news, warehouse.read(ENTITY), links, warehouse.rules),
-            lambda: _latest_load(links),
+            warehouse.spark, lambda: daily_mentions(news, entity, links, warehouse.rules), lambda: _latest_load(links)
         )
         warehouse.commit(
             replace_dates(DAILY_MENTIONS, daily.withColumn("load_time", now()), dates),
@@ -91,37 +95,58 @@ def refresh_daily_mentions(warehouse: Warehouse, dates: DateRange | None = None)
         )
 
 
-def refresh_statistics(warehouse: Warehouse, dates: DateRange | None = None) -> None:
+def refresh_statistics(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
     """Replace the statistics of the given dates, by default the recent ones, from the stored daily mart."""
-    dates = dates or recent_dates()
+    dates = list(dates or recent_dates(zone=zone_of(warehouse)))
     with scratch_scope(warehouse.spark):
-        statistics = mention_statistics(warehouse.read(DAILY_MENTIONS, dates.widened(before=MONTH_LOOKBACK)), dates)
-        warehouse.commit(replace_dates(MENTION_STATS, statistics.withColumn("load_time", now()), dates))
+        daily = warehouse.read(DAILY_MENTIONS, days_around(dates, before=MONTH_LOOKBACK))
+        statistics = mention_statistics(daily, DateRange(min(dates), max(dates)))
+        wanted = statistics.where(F.col("actual_date").isin(dates)).withColumn("load_time", now())
+        warehouse.commit(replace_dates(MENTION_STATS, wanted, dates))
 
 
-def refresh_marts(warehouse: Warehouse, dates: DateRange | None = None) -> None:
+def refresh_marts(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
     """The regular refresh: the daily mart first, then the statistics of the same dates."""
-    dates = dates or recent_dates()
+    dates = dates or recent_dates(zone=zone_of(warehouse))
     refresh_daily_mentions(warehouse, dates)
     refresh_statistics(warehouse, dates)
 
 
-def backfill(warehouse: Warehouse, dates: DateRange, today: date | None = None) -> None:
+def backfill(warehouse: Warehouse, dates: Collection[date], today: date | None = None) -> None:
     """Recount past dates under the present rules, and redo the statistics up to today whose totals reach into them."""
+    last_day = max(*dates, today or today_in(zone_of(warehouse)))
     refresh_daily_mentions(warehouse, dates)
-    last_affected = min(dates.widened(after=MONTH_LOOKBACK).end, today or utc_today())
-    refresh_statistics(warehouse, DateRange(dates.start, max(dates.end, last_affected)))
+    refresh_statistics(warehouse, [day for day in days_around(dates, after=MONTH_LOOKBACK) if day <= last_day])
+
+
+def outdating(warehouse: Warehouse, dates: Iterable[date]) -> dict[str, list[str]]:
+    """The mark to commit with a change to the links of these dates, for ``recount_outdated`` to act on."""
+    return {_OUTDATED: sorted({*warehouse.mark(_OUTDATED, []), *(day.isoformat() for day in dates)})}
+
+
+def recount_outdated(warehouse: Warehouse, today: date | None = None) -> None:
+    """Backfill the outdated dates up to today. Later ones are left to the regular refresh."""
+    today = today or today_in(zone_of(warehouse))
+    if dates := [day for day in map(date.fromisoformat, warehouse.mark(_OUTDATED, [])) if day <= today]:
+        backfill(warehouse, dates, today)
+        warehouse.commit(marks={_OUTDATED: []})
+
+
+def drill_down(spark: SparkSession, warehouse_folder: str, start: date, end: date) -> DataFrame:
+    """The news and links behind the counts of a range of dates, with what the rules did to each."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    return traced_mentions(*_model_on(warehouse, DateRange(start, end)), warehouse.rules)
 
 
-def named_statistics(warehouse: Warehouse, dates: DateRange) -> DataFrame:
-    """The stored statistics of some dates, with each entity's name in place of its id."""
+def named_statistics(warehouse: Warehouse, dates: DateRange | None = None) -> DataFrame:
+    """The stored statistics of some dates or all, with each entity's name in place of its id."""
     named = with_entity_name(warehouse.read(MENTION_STATS, dates), warehouse.read(ENTITY))
     return named.select("actual_date", "entity_name", "news_src_id", "entity_type_id", *MEASURES)
 
 
 def _links_since_merge(warehouse: Warehouse) -> DataFrame:
     """The links that the last build or merge has not seen. Older files are skipped by their load times."""
-    links, through = warehouse.read(LINKS), warehouse.mark(_COUNTED, {}).get(_ALL_DATES)
+    links, through = warehouse.read(DATED_LINKS), warehouse.mark(_COUNTED, {}).get(_ALL_DATES)
     return links if through is None else links.where(F.col("load_time") > F.timestamp_micros(F.lit(through)))
 
 
@@ -145,7 +170,8 @@ def merge_new_links(warehouse: Warehouse) -> DataFrame:
     with scratch_scope(warehouse.spark):
         links = _links_since_merge(warehouse)
         latest = _latest_load(links) or warehouse.mark(_COUNTED, {}).get(_ALL_DATES)
-        news, entity = in_id_range(warehouse.read(NEWS), links), warehouse.read(ENTITY)
+        linked_dates = None if warehouse.attachment(DATED_LINKS) else distinct_dates(links, "news_date")
+        news, entity = warehouse.read(NEWS, linked_dates), warehouse.read(ENTITY)
         added = materialize(daily_mentions(news, entity, _unrefreshed(warehouse, links), warehouse.rules))
         dates = distinct_dates(added, "news_date")
         added = added.withColumn("load_time", now())

@@ -1,66 +1,106 @@
-"""Setting up a warehouse, and its two reporting views."""
+"""Setting up a warehouse, curating it, and serving its tables and reports by name."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date
+from functools import partial
 from typing import Any
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmill.functions.dates import now
-from mentionmill.operators import quality, reports
+from mentionmill.functions.dates import DEFAULT_ZONE, now
+from mentionmill.operators import quality
+from mentionmill.operators.conform import dated_links
+from mentionmill.operators.reports import REPORT_VIEWS
 from mentionmill.operators.rules import Rules, TableSource
+from mentionmill.session import side_by_side
+from mentionmill.sources import catalog
 from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import scratch_path
 from mentionmill.sources.store import Change, Commit, Store, append, clear, overwrite, replace_dates
 from mentionmill.tables import (
     CURATED_TABLES,
-    DAILY_MENTIONS,
+    DATED_LINKS,
     ENTITY,
     ENTITY_TYPES,
+    FEED_LOG,
+    LINKS,
     MART_TABLES,
-    MENTION_STATS,
     MODEL_TABLES,
     NEWS,
-    SOURCES,
+    REJECTED_FEEDS,
+    REJECTED_STAGE_ROWS,
+    REJECTED_TEXTS,
     STAGE,
     Table,
 )
 
-WAREHOUSE_TABLES = (*CURATED_TABLES, STAGE, *MODEL_TABLES, *MART_TABLES)
+WAREHOUSE_TABLES = (*CURATED_TABLES, STAGE, NEWS, ENTITY, DATED_LINKS, *MART_TABLES)
 
 # The types that taggers give, for a warehouse that takes over none.
 STANDARD_ENTITY_TYPES = [("LOC", "Place"), ("ORG", "Organisation"), ("PER", "Person")]
 
-MENTIONS_VIEW = "vw_mentions"
-STATISTICS_VIEW = "vw_mentions_stat"
-_VIEWED_TABLES = (*MART_TABLES, ENTITY, SOURCES, ENTITY_TYPES)
-_VIEWED_WAREHOUSE_SETTING = "spark.mentionmill.viewedWarehouse"
+DEFAULT_DATABASE = "mentionmill"
+MENTIONS_VIEW, STATISTICS_VIEW = (f"{DEFAULT_DATABASE}.{view}" for view in REPORT_VIEWS)
 
 
 class Warehouse(Store):
     """The store that holds the stage, the news, entities and links, the marts and the curated rules."""
 
+    @property
+    def version(self) -> int:
+        return self._state["version"]
+
     @property
     def rules(self) -> Rules:
         return Rules(self)
 
-    def define_views(self) -> None:
-        """Offer both reports to this session's SQL. They follow every change that the session makes."""
-        entity, rules = self.read(ENTITY), self.rules
-        reports.mentions_report(self.read(DAILY_MENTIONS), entity, rules).createOrReplaceTempView(MENTIONS_VIEW)
-        latest = self.read(MENTION_STATS, sorted(self.folders_per_date(MENTION_STATS))[-2:])
-        reports.statistics_report(latest, entity, rules).createOrReplaceTempView(STATISTICS_VIEW)
-        self.spark.conf.set(_VIEWED_WAREHOUSE_SETTING, self.url)
+    def has(self, table: Table) -> bool:
+        """Whether the table ever got rows that it still holds."""
+        return not self.is_clear(table)
+
+    def serve(self, database: str = DEFAULT_DATABASE) -> None:
+        """Offer the tables and both reports in a database of the catalog. The warehouse itself is only read.
+
+        Every session that shares the catalog can query them, and sees each commit that any of them makes.
+        """
+        location = catalog.quoted(f"{self.url}/_catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
+        self._publish_tables(database, WAREHOUSE_TABLES)
+        for view, query in REPORT_VIEWS.items():
+            catalog.define_view(self, database, view, query.format(database=f"`{database}`"))
+        self.spark.sql(f"COMMENT ON DATABASE `{database}` IS {catalog.quoted(self.url)}")
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> Commit:
         commit = super().commit(*changes, marks=marks)
-        is_viewed = self.spark.conf.get(_VIEWED_WAREHOUSE_SETTING, None) == self.url
-        if is_viewed and any(change.table in _VIEWED_TABLES for change in changes):
-            self.define_views()
+        if changed := [table for table in WAREHOUSE_TABLES if table.name in commit.folders]:
+            for database in catalog.databases_described_as(self.spark, self.url):
+                self._publish_tables(database, changed)
         return commit
 
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The table's rows that were written after a version; all of them after version 0."""
+        later = [folder for folder in self.folders(table) if int(re.search(r"/write=v(\d+)", folder)[1]) > version]
+        return self._read_folders(table, later) if version else self.read(table)
+
+    def folders_per_date(self, table: Table) -> Counter[date]:
+        """The dates that a partitioned table has written rows for, each with its number of folders."""
+        values = (folder.rpartition("=")[2] for folder in self.folders(table))
+        return Counter(date.fromisoformat(value) for value in values if value != catalog.NULL_PARTITION)
+
+    def _publish_tables(self, database: str, tables: Iterable[Table]) -> None:
+        side_by_side(self.spark, *(partial(catalog.publish, self, database, table) for table in tables))
+
+
+def zone_of(store: Store) -> str:
+    """The time zone in whose calendar a warehouse dates its news."""
+    return store.mark("zone", DEFAULT_ZONE)
+
 
 def read_model(source: TableSource) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The news, entities and links of a warehouse or an export."""
@@ -68,29 +108,46 @@ def read_model(source: TableSource) -> tuple[DataFrame, DataFrame, DataFrame]:
     return news, entity, links
 
 
-def set_up(spark: SparkSession, folder: str, export: Export | None = None) -> Warehouse:
-    """Create the tables and views, and copy the export's rows into the tables that never held any.
+def _taken_over(source: TableSource, table: Table) -> DataFrame:
+    return dated_links(source.read(LINKS), source.read(NEWS)) if table == DATED_LINKS else source.read(table)
+
+
+def set_up(
+    spark: SparkSession,
+    folder: str,
+    source: Export | Warehouse | None = None,
+    zone: str | None = None,
+    database: str | None = DEFAULT_DATABASE,
+    seeded: Collection[Table] = WAREHOUSE_TABLES,
+) -> Warehouse:
+    """Create the tables, copy the source's rows into the ``seeded`` ones that never held any, and serve them.
 
-    Running it again keeps what is stored, and does not refill a stage that a load has emptied.
+    Running it again keeps what is stored, and does not refill a stage that a load has emptied. The zone,
+    by default UTC, is fixed the first time.
     """
     warehouse = Warehouse(spark, folder)
-    seeded = list(warehouse.mark("seeded_tables", []))
-    changes = []
+    zone = ZoneInfo(zone or zone_of(warehouse)).key
+    if warehouse.exists(NEWS) and zone != zone_of(warehouse):
+        raise ValueError(f"This warehouse dates its news in {zone_of(warehouse)}; rebuild it to change that")
+    done, changes = list(warehouse.mark("seeded_tables", [])), []
     for table in WAREHOUSE_TABLES:
-        if export and export.has(table) and warehouse.is_clear(table) and table.name not in seeded:
-            changes.append(append(table, export.read(table)))
-            seeded.append(table.name)
+        if source and table in seeded and source.has(table) and warehouse.is_clear(table) and table.name not in done:
+            changes.append(append(table, _taken_over(source, table)))
+            done.append(table.name)
         elif not warehouse.exists(table) and table == ENTITY_TYPES:
             changes.append(append(table, spark.createDataFrame(STANDARD_ENTITY_TYPES, table.schema)))
         elif not warehouse.exists(table):
             changes.append(clear(table))
     if changes:
-        warehouse.commit(*changes, marks={"seeded_tables": seeded})
-    warehouse.define_views()
+        warehouse.commit(*changes, marks={"seeded_tables": done, "zone": zone})
+    if database:
+        warehouse.serve(database)
     return warehouse
 
 
-def curate(warehouse: Warehouse, table: Table, rows: DataFrame, replace: bool = False) -> None:
+def curate(
+    warehouse: Warehouse, table: Table, rows: DataFrame, replace: bool = False, check_widths: bool = True
+) -> None:
     """Add or change rows of a curated table by their key; with ``replace``, drop all others.
 
     A rule that stays as it was keeps its load time. Nothing is stored if a constraint would break.
@@ -108,16 +165,23 @@ def curate(warehouse: Warehouse, table: Table, rows: DataFrame, replace: bool =
     if not replace:
         curated = curated.unionByName(stored.join(rows, list(constraints.key), "left_anti"))
     failed = quality.audit_rows(curated, constraints, warehouse).where("violations > 0")
+    failed = failed if check_widths else failed.where("check_name != 'too_long'")
     if violations := dict(failed.select("check_name", "violations").collect()):
         raise ValueError(f"The rows for {table.name} break its constraints: {violations}")
     warehouse.commit(overwrite(table, curated))
 
 
-def compact_news(warehouse: Warehouse, most_folders: int = 24) -> None:
-    """Rewrite the dates to which many loads have each added a few late news."""
-    dates = [day for day, folders in warehouse.folders_per_date(NEWS).items() if folders > most_folders]
-    if dates:
-        warehouse.commit(replace_dates(NEWS, warehouse.read(NEWS, dates), dates))
+def compact_tables(warehouse: Warehouse, most_folders: int = 24) -> None:
+    """Rewrite the dates, and the undated tables, to which more than so many loads have each added a folder."""
+    changes = []
+    for table in (NEWS, DATED_LINKS):
+        if dates := [day for day, folders in warehouse.folders_per_date(table).items() if folders > most_folders]:
+            changes.append(replace_dates(table, warehouse.read(table, dates), dates))
+    for table in (ENTITY, FEED_LOG, REJECTED_FEEDS, REJECTED_TEXTS, REJECTED_STAGE_ROWS):
+        if len(warehouse.folders(table)) > most_folders:
+            changes.append(overwrite(table, warehouse.read(table).hint("rebalance")))
+    if changes:
+        warehouse.commit(*changes)
 
 
 def export_tables(warehouse: Warehouse, folder: str) -> Export:

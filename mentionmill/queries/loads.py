@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmill.operators.conform import ENTITY_KEY, NEWS_KEY
+from mentionmill.operators.conform import described_links
 from mentionmill.plans import loading
 from mentionmill.plans.warehouse import WAREHOUSE_TABLES, Warehouse, set_up, trial_warehouse
 from mentionmill.sources.export import Export
@@ -110,8 +110,7 @@ def link_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The links that the stage adds, shown by their news and entity."""
     warehouse = _staged_warehouse(spark, sf_dir, *MODEL_TABLES)
     added = loading.load_stage(warehouse)
-    described = added.join(warehouse.read(NEWS), "news_id").join(warehouse.read(ENTITY), "entity_id")
-    return described.select(*NEWS_KEY, *ENTITY_KEY)
+    return described_links(added, warehouse.read(NEWS), warehouse.read(ENTITY))
 
 
 def scheduled_loads(spark: SparkSession, sf_dir: str) -> DataFrame:

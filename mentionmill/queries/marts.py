@@ -11,13 +11,15 @@ from mentionmill.operators.reports import with_entity_name
 from mentionmill.operators.rules import Rules
 from mentionmill.operators.tagging import gazetteer_tagger
 from mentionmill.plans import marts, processing
-from mentionmill.plans.warehouse import MENTIONS_VIEW, STATISTICS_VIEW, read_model, trial_warehouse
+from mentionmill.plans.warehouse import MENTIONS_VIEW, STATISTICS_VIEW, read_model, set_up, trial_warehouse
 from mentionmill.queries.loads import AFTER_LOAD_SQL
 from mentionmill.sources.export import Export
 from mentionmill.sources.landing import TrialLanding
+from mentionmill.sources.scratch import scratch_path
 from mentionmill.tables import (
     CURATED_TABLES,
     DAILY_MENTIONS,
+    DATED_LINKS,
     ENTITY,
     FEED_FILES,
     GAZETTEER,
@@ -96,7 +98,7 @@ def mentions_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The view of daily counts with names in place of ids."""
     warehouse = trial_warehouse(Export(spark, sf_dir))
     marts.build_daily_mentions(warehouse)
-    warehouse.define_views()
+    warehouse.serve()
     return spark.table(MENTIONS_VIEW)
 
 
@@ -111,10 +113,40 @@ def mention_stats_report(spark: SparkSession, sf_dir: str, today: date = date(20
     """The view of totals and ranks for the last complete day, over marts built up to ``today``."""
     warehouse = trial_warehouse(Export(spark, sf_dir))
     marts.build_marts(warehouse, through=today)
-    warehouse.define_views()
+    warehouse.serve()
     return spark.table(STATISTICS_VIEW)
 
 
+TRACED_MENTIONS_SQL = """
+WITH redirects AS (
+    SELECT upper(rule.synonym_nm) AS synonym, target.entity_id, target.entity_name
+    FROM ref_synonyms rule JOIN entity target ON target.entity_name = upper(rule.entity_nm)
+), traced AS (
+    SELECT news_id, linked.entity_id AS linked_id, ifnull(redirects.entity_id, linked.entity_id) AS entity_id,
+           news_date, news_src_id, news_external_uid, linked.entity_name AS linked_name,
+           ifnull(redirects.entity_name, linked.entity_name) AS entity_name, entity_type_id, count(*) AS rule_rows
+    FROM news_x_entity link JOIN news USING (news_id) JOIN entity linked ON linked.entity_id = link.entity_id
+    LEFT JOIN redirects ON synonym = linked.entity_name
+    WHERE news_date BETWEEN DATE '2024-02-08' AND DATE '2024-03-09' AND entity_type_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (rule_rows),
+       CASE WHEN entity_name IN (SELECT upper(hidden.entity_name) FROM ref_exceptions hidden) THEN 'hidden'
+            WHEN entity_id = linked_id THEN 'own' ELSE 'folded' END AS outcome,
+       if(entity_name IN (SELECT upper(hidden.entity_name) FROM ref_exceptions hidden), 0, rule_rows) AS mention_qnt
+FROM traced
+"""
+
+
+def mention_drilldown(
+    spark: SparkSession, sf_dir: str, start: date = date(2024, 2, 8), end: date = date(2024, 3, 9)
+) -> DataFrame:
+    """The news behind the counts of a range of dates, and which mentions synonyms moved and exceptions hid."""
+    folder = scratch_path(spark, "warehouse")
+    set_up(spark, folder, Export(spark, sf_dir), database=None, seeded=(*CURATED_TABLES, NEWS, ENTITY, DATED_LINKS))
+    return marts.drill_down(spark, folder, start, end)
+
+
 RANK_MOVES_SQL = f"""
 WITH ranked AS MATERIALIZED ({STATISTICS_SQL})
 SELECT later.actual_date, entity_id, news_src_id, entity_type_id,

@@ -13,6 +13,7 @@ from mentionmill.operators.tagging import TextTagger, capitalised_names
 from mentionmill.plans import staging
 from mentionmill.session import side_by_side
 from mentionmill.sources.export import Export
+from mentionmill.sources.landing import TrialLanding, list_files
 from mentionmill.sources.scratch import materialize, scratch_path
 from mentionmill.sources.store import Store
 from mentionmill.tables import FEED_FILES, GAZETTEER, LABELED_TEXTS, TRACED_STAGE
@@ -137,7 +138,8 @@ def tagger_feeds_to_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def with_model() -> DataFrame:
         learned_tagger.train(_training_and_test(spark, sf_dir)[0], model)
-        staging.stage_files(store, files, learned_tagger.stored_tagger(model))
+        landing = TrialLanding.holding(export.read(FEED_FILES)).url
+        staging.stage_files(store, list_files(spark, landing), landing, learned_tagger.stored_tagger(model))
         return store.read(TRACED_STAGE)
 
     def with_gazetteer() -> DataFrame:

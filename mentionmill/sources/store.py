@@ -2,18 +2,17 @@
 
 Overwriting Parquet in place shows half-written data to readers and loses the old rows if the job
 dies. Here Spark writes each change to a fresh folder, and one small file then gives each table's
-schema and folders. A job's changes to several tables therefore appear together or not at all, and
+folders. A job's changes to several tables therefore appear together or not at all, and
 nothing that was stored is ever deleted: ``superseded_paths`` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -58,7 +57,7 @@ def clear(table: Table) -> Change:
     return Change(table, None, replaces_all=True)
 
 
-def replace_dates(table: Table, rows: DataFrame, dates: Iterable[date]) -> Change:
+def replace_dates(table: Table, rows: Rows, dates: Iterable[date]) -> Change:
     """Put the rows in place of the given dates, including dates for which there are no new rows."""
     return Change(table, rows, replaced_dates=frozenset(dates))
 
@@ -79,7 +78,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self.url = self._folder.url
-        self._state: dict[str, Any] = {"version": 0, "schemas": {}, "folders": {}, "attached": {}, "marks": {}}
+        self._state: dict[str, Any] = {"version": 0, "folders": {}, "attached": {}, "marks": {}}
         if latest := self._folder.last_name(f"{VERSIONS}/*.json"):
             self._state = json.loads(self._folder.read_text(f"{VERSIONS}/{latest}"))
 
@@ -88,29 +87,32 @@ class Store:
 
     def is_clear(self, table: Table) -> bool:
         """Whether nothing was written to the table since it was created or emptied."""
-        return not self._state["folders"].get(table.name) and table.name not in self._state["attached"]
+        return not self.folders(table) and not self.attachment(table)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that a job stored together with its rows, such as how far it has got."""
         return self._state["marks"].get(name, default)
 
-    def folders_per_date(self, table: Table) -> Counter[date]:
-        """The dates that a partitioned table has written rows for, each with its number of folders."""
-        folders = self._state["folders"].get(table.name, [])
-        return Counter(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+    def folders(self, table: Table) -> list[str]:
+        """The table's current folders, as ``<table>/write=<id>[/<date column>=<date>]``."""
+        return self._state["folders"].get(table.name, [])
+
+    def attachment(self, table: Table) -> str | None:
+        return self._state["attached"].get(table.name)
 
     def read(self, table: Table, dates: Iterable[date] | None = None) -> DataFrame:
-        """The table's rows; with ``dates``, only those partitions are listed and read."""
-        folders = self._state["folders"].get(table.name, [])
+        """The table's rows; with ``dates``, only those partitions, and any attached rows that carry no date."""
+        folders, is_wanted = self.folders(table), F.lit(True)
         if dates is not None:
-            dates = list(dates)
-            wanted = _partition_names(table, dates)
-            folders = [folder for folder in folders if folder.endswith(wanted)]
-        parts = [self._read_folders(table, folders)]
-        if table.name in self._state["attached"]:
-            parts.append(self.spark.read.schema(table.schema).parquet(self._state["attached"][table.name]))
-        rows = reduce(DataFrame.unionByName, parts)
-        return rows if dates is None else rows.where(F.col(table.date_column).isin(dates))
+            if not all(f"/{table.date_column}=" in folder for folder in folders):
+                raise ValueError(f"{table.name} was stored without dates; export it and set it up anew")
+            dates, day = list(dates), F.col(table.date_column)
+            names, is_wanted = _partition_names(table, dates), day.isin(dates) | day.isNull()
+            folders = [folder for folder in folders if folder.endswith(names)]
+        rows = self._read_folders(table, folders)
+        if attached := self.attachment(table):
+            rows = rows.unionByName(self.spark.read.schema(table.schema).parquet(attached).where(is_wanted))
+        return rows
 
     def attach(self, paths: Mapping[str, str]) -> None:
         """Let existing Parquet data, by table name, count as stored rows. It is neither copied nor changed."""
@@ -132,12 +134,7 @@ class Store:
             replaced = _partition_names(change.table, change.replaced_dates)
             folders[name] = [folder for folder in folders.get(name, []) if not folder.endswith(replaced)] + added
             written[name] = written.get(name, []) + added
-        self._publish(
-            schemas=self._state["schemas"] | {change.table.name: change.table.schema for change in changes},
-            folders=folders,
-            attached=attached,
-            marks={**self._state["marks"], **(marks or {})},
-        )
+        self._publish(folders=folders, attached=attached, marks={**self._state["marks"], **(marks or {})})
         return Commit(self, written)
 
     def superseded_paths(self) -> list[str]:

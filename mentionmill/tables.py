@@ -56,6 +56,8 @@ NEWS = Table(
 )
 ENTITY = Table("entity", dict(entity_id="bigint", entity_name="string", load_time="timestamp", entity_type_id="string"))
 LINKS = Table("news_x_entity", dict(news_id="bigint", entity_id="bigint", load_time="timestamp"))
+# The same table as a warehouse stores it: under the date of each link's news, or null if that is missing.
+DATED_LINKS = Table(LINKS.name, dict(LINKS.columns, news_date="date"), date_column="news_date")
 
 DAILY_MENTIONS = Table(
     "dm_mentions",
@@ -91,6 +93,8 @@ FEED_LOG = Table(
     "feed_log",
     dict(
         file_name="string",
+        size_bytes="bigint",
+        modified_ns="bigint",
         news_src="string",
         well_formed="boolean",
         item_count="bigint",
@@ -129,6 +133,8 @@ REJECTED_FEEDS = Table(
 )
 REJECTED_TEXTS = Table("rejected_texts", dict(text_id="string", text="string", error="string", load_time="timestamp"))
 REJECTED_STAGE_ROWS = Table("rejected_stage_rows", dict(STAGE.columns, violation="string", copies="bigint"))
+RELEASED_STAGE_ROWS = Table("released_stage_rows", dict(STAGE.columns, copies="bigint"))
+LINK_CHANGES = Table("link_changes", dict(LINKS.columns, change_kind="string"))
 REJECTED_LINKS = Table("rejected_links", dict(LINKS.columns, reason="string"))
 
 CURATED_TABLES = (SOURCES, ENTITY_TYPES, SYNONYMS, EXCEPTIONS)

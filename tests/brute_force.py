@@ -177,9 +177,12 @@ class PlainWarehouse:
 
     def refresh(self, today):
         days = [today - timedelta(days=back) for back in range(3)]
+        self.recount(days, days)
+
+    def recount(self, days, ranked_days):
         kept = {key: quantity for key, quantity in self.daily.items() if key[1] not in days}
         self.daily = kept | {key: quantity for key, quantity in self._counts().items() if key[1] in days}
-        self.statistics |= {day: self._ranked(day) for day in days}
+        self.statistics |= {day: self._ranked(day) for day in ranked_days}
 
     def named_statistics(self, first, last):
         shown = ((day, row) for day, ranked in self.statistics.items() if first <= day <= last for row in ranked)

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from mentionmill.cli import main, named_queries
@@ -45,6 +47,29 @@ def test_from_an_empty_folder_to_a_report_and_a_late_synonym(spark, tmp_path):
     assert (tmp_path / "kept" / "1710151200_AAA.xml").exists()
 
 
+def test_a_first_run_without_sources_in_a_chosen_zone_is_reloaded_and_queried(spark, tmp_path):
+    warehouse, landing = tmp_path / "warehouse", tmp_path / "landing"
+    times = ["1 May 2019 20:00 GMT", "2 May 2019 20:00 GMT", "1 Jan 2999 12:00 GMT"]
+    landing.mkdir()
+    (landing / "1_AAA.xml").write_text(feed(*(item(time, time, "snow in Oslo") for time in times)))
+    (tmp_path / "sources.csv").write_text("news_src_id,news_src_name\nAAA,Alpha\n")
+
+    command("setup", warehouse, "--zone=Asia/Tokyo")
+    command("run", landing, warehouse, f"--plugin={__name__}:make_tagger")
+    command("reload", warehouse, "--sources", tmp_path / "sources.csv")
+    command("build", warehouse)
+    command("sql", warehouse, "SELECT actual_date FROM vw_mentions_stat", "--output", tmp_path / "report")
+    command("export", warehouse, tmp_path / "export")
+    period = "--set=start=2019-05-01", "--set=end=2019-05-04"
+    command("query", "entity_timelines", tmp_path / "export", *period, "--output", tmp_path / "timelines")
+
+    assert [path.relative_to(landing).as_posix() for path in landing.rglob("*.xml")] == ["_archive/1_AAA.xml"]
+    assert rows(spark.read.parquet(str(tmp_path / "report"))) == [(date(2019, 5, 2),)]
+    assert rows(spark.read.parquet(str(tmp_path / "timelines")), "daily_counts") == [([0, 1, 1, 0],)]
+    with pytest.raises(SystemExit, match="it has: start, end"):
+        command("query", "entity_timelines", tmp_path / "export", "--set=today=2019-05-01")
+
+
 def test_curated_rows_keep_their_load_time_and_are_checked(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     curate(warehouse, EXCEPTIONS, frame(spark, EXCEPTIONS, [("Photo",), ("Advert", None, "ORG")]))

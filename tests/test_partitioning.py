@@ -1,13 +1,18 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from mentionmill.analytics.blocks import member_blocks, member_pairs
+from mentionmill.analytics.blocks import member_pairs, with_block
 from mentionmill.analytics.components import connected_components, verified_ties
-from mentionmill.operators.conform import in_id_range
+from mentionmill.operators import quality
+from mentionmill.operators.daily_counts import uncountable_links
 from mentionmill.operators.partitioning import absent_from, fits_broadcast, join_lookup, with_new_ids
+from mentionmill.plans.warehouse import read_model
+from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, rows
@@ -33,14 +38,33 @@ def test_rows_that_only_compress_well_are_not_broadcast(spark):
     assert not fits_broadcast(padded(300_000))
 
 
-def test_a_small_batch_prunes_the_history_at_its_scan(spark, capsys):
+def test_a_small_batch_narrows_the_history_before_any_shuffle(spark, capsys):
     history, batch = (materialize(spark.range(*ids).toDF("news_id")) for ids in [(0, 1000), (998, 1002)])
-    new = absent_from(batch, in_id_range(history, batch), ["news_id"])
+    new = absent_from(batch, history, ["news_id"])
     plan = plan_of(new, capsys)
-    assert "GreaterThanOrEqual(news_id,998)" in plan and "BroadcastHashJoin LeftSemi" in plan
+    assert "BroadcastHashJoin LeftSemi" in plan
     assert sorted(rows(new)) == [(1000,), (1001,)]
 
 
+def test_audits_never_shuffle_raw_links_by_entity(spark, small_export, capsys, monkeypatch):
+    write, export, plans = DataFrameWriter.parquet, Export(spark.newSession(), small_export), []
+
+    def noting_write(writer, path):
+        plans.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    export.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    export.spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    results = uncountable_links(*read_model(export)), quality.orphans(*read_model(export))
+    for result in (*results, quality.audit_constraints(export), *plans):
+        result.explain()
+    # What each shuffle on the entity is fed by: the first aggregation or file below it.
+    feeding = r"hashpartitioning\(entity_id#\w+, \d+\).*?(HashAggregate|FileScan[^\n]*)"
+    shuffled = re.findall(feeding, capsys.readouterr().out, re.DOTALL)
+    assert "HashAggregate" in shuffled and all(s == "HashAggregate" or "/entity.parquet" in s for s in shuffled)
+
+
 def test_new_ids_are_unique_above_the_last_and_independent_of_the_partitioning(spark):
     keys = spark.range(5000).select(F.nullif(F.col("id").cast("string"), F.lit("7")).alias("key"))
     first, second = (dict(rows(with_new_ids(keys.repartition(parts), "id", ["key"], 2**40))) for parts in (1, 7))
@@ -51,7 +75,7 @@ def test_new_ids_are_unique_above_the_last_and_independent_of_the_partitioning(s
 def test_a_large_group_is_split_into_blocks_and_still_paired_completely(spark):
     groups = {"large": range(100), "small": range(200, 203), "alone": [300]}
     members = spark.createDataFrame([(name, n) for name, ns in groups.items() for n in ns], "name string, n bigint")
-    assert max(len(block) for (block,) in rows(member_blocks(members, ["name"], "n", size=10), "members")) <= 20
+    assert max(rows(with_block(members, ["name"], "n", size=10).groupBy("name", "block").count(), "count")) <= (20,)
     expected = [pair for ns in groups.values() for pair in combinations(ns, 2)]
     assert_same_rows(rows(member_pairs(members, ["name"], "n", size=10), "a", "b"), expected)
 

@@ -15,6 +15,7 @@ QUERIES = {
     marts.mention_stats_build: marts.STATISTICS_SQL,
     marts.mentions_report: marts.MENTIONS_REPORT_SQL,
     marts.mention_stats_report: marts.STATISTICS_REPORT_SQL,
+    marts.mention_drilldown: marts.TRACED_MENTIONS_SQL,
     marts.rank_movers: marts.RANK_MOVES_SQL,
     marts.late_rule_impact: marts.RULE_IMPACT_SQL,
     marts.stage_to_marts: marts.DAILY_MENTIONS_AFTER_LOAD_SQL,

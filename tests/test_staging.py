@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from mentionmill.operators.tagging import gazetteer_tagger
-from mentionmill.plans.staging import stage_landing
+from mentionmill.plans import staging
+from mentionmill.plans.staging import retire_files, stage_landing
 from mentionmill.queries import feeds as queries
-from mentionmill.sources.landing import TrialLanding, archive, land_feeds
+from mentionmill.sources.landing import TrialLanding, archive, land_feeds, list_files
 from mentionmill.sources.store import Store
+from mentionmill.streaming.feeds import stage_continuously
 from mentionmill.tables import FEED_FILES, GAZETTEER, REJECTED_FEEDS, STAGE
 from tests.brute_force import fetch_time_of, items_of, source_of, stage_of
 from tests.support import assert_same_rows, feed, frame, item, read_export, rows
@@ -106,3 +108,48 @@ def test_files_are_deleted_only_after_their_rows_are_stored(spark, tagger, tmp_p
     stage_landing(spark, landing.url, tmp_path, tagger, landing.delete)
     assert names_in(landing.url) == []
     assert Store(spark, tmp_path).read(STAGE).count() == 1
+
+
+def stage_as_stream(*arguments):
+    stage_continuously(*arguments).awaitTermination()
+
+
+@pytest.mark.parametrize("stage", [stage_landing, stage_as_stream])
+def test_a_file_that_lands_again_is_staged_before_it_is_retired(spark, landing, tagger, tmp_path, stage):
+    retire = archive(landing, tmp_path / "archive", tmp_path / "quarantine")
+    stage(spark, landing, tmp_path / "store", tagger, retire)
+    for name in ("1_AAA.xml", "3_AAA.xml", "4_AAA.xml"):
+        (landing / name).write_text(feed(item(name, description="Москве")))
+    stage(spark, landing, tmp_path / "store", tagger, retire)
+
+    staged = rows(Store(spark, tmp_path / "store").read(STAGE), "news_uid")
+    assert sorted(staged) == [("1_AAA.xml",), ("3_AAA.xml",), ("4_AAA.xml",), ("g",)]
+    assert names_in(landing) == [] and len(names_in(tmp_path / "archive")) == 4
+    assert (tmp_path / "archive" / "1_AAA.xml").read_text() == FILES["1_AAA.xml"]
+
+
+def test_only_files_that_are_still_as_they_were_staged_are_moved_and_counted(spark, landing, tagger, tmp_path):
+    stage_landing(spark, landing, tmp_path / "store", tagger)
+    listed, retire = list_files(spark, landing), archive(landing, tmp_path / "archive", tmp_path / "quarantine")
+    (landing / "3_AAA.xml").write_text(feed(item()))
+    assert [retire_files(Store(spark, tmp_path / "store"), listed, retire) for _ in range(2)] == [2, 0]
+    assert names_in(landing) == ["3_AAA.xml"]
+
+
+def test_a_second_run_opens_only_the_new_files(spark, landing, tagger, tmp_path, monkeypatch):
+    stage_landing(spark, landing, tmp_path / "store", tagger)
+    (landing / "4_AAA.xml").write_text(feed(item()))
+    read_files, opened = staging.read_files, []
+
+    def noting_read(files, folder):
+        opened.extend(rows(files, "file_name"))
+        return read_files(files, folder)
+
+    monkeypatch.setattr(staging, "read_files", noting_read)
+    stage_landing(spark, landing, tmp_path / "store", tagger)
+    assert opened == [("4_AAA.xml",)]
+
+
+def test_an_empty_landing_folder_is_nothing_to_do(spark, tagger, tmp_path):
+    retire = archive(tmp_path, tmp_path / "archive", tmp_path / "quarantine")
+    assert stage_landing(spark, tmp_path, tmp_path / "store", tagger, retire).count() == 0
