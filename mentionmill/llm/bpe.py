@@ -9,39 +9,44 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from mentionmill.llm.batches import bounds_of, contents, from_contents
-from mentionmill.llm.corpus import document_key, settled, words
+from mentionmill.llm.batches import bounds_of, contents, from_contents, places_in_runs
+from mentionmill.llm.corpus import document_key, settled
 from mentionmill.operators.partitioning import broadcast_limit, spread
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
-# Texts are cut only where the tokenizer cuts them too, whatever Unicode version each side knows: at ASCII
-# white space, and between a word of Latin letters and the ASCII digit or punctuation mark that follows it.
-WORD = rf"[{_LATIN_LETTERS}]++(?![^\t-@])|\S+"
+# Texts are cut only where the tokenizer cuts them too, whatever Unicode version each side knows: at spaces
+# and line feeds, and before these marks, which are a tab, a return, or common punctuation after a Latin letter.
+_MARK = rf"[.,;:!?\t\r](?<=[{_LATIN_LETTERS}].|[\t\r])"
 # The normalisation and splitting under which those cuts are safe.
 NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 ID_TYPE = np.dtype("<u4")
+# Stands in for the ids of a word that is not common.
+GAP = np.uint32(2**32 - 1)
 # What a row of a broadcast table takes besides its word and ids.
 ENTRY_BYTES = 64
 # Words of about equal use are told apart by so many hash classes, to fill the broadcast limit closely.
 TIE_CLASSES = 64
 # The largest tokenizer file, and with it the largest table of pieces, that is sent to every executor.
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
-ROWS_PER_GATHERING = 200_000
+# Handing a row to Python costs far more than a broadcast join, so each row joins several words or ids.
+ITEMS_PER_PART = 12
+PARTS_PER_GATHERING = 20_000
 
 
 class WordBpe:
@@ -55,7 +60,7 @@ class WordBpe:
         is_supported = (
             all(step in NORMALIZERS for step in (spec["normalizer"] or {}).get("normalizers", [spec["normalizer"]]))
             and first_split.get("pattern") == {"Regex": SPLIT_PATTERN}
-            and all(re.findall(WORD, token["content"]) == [token["content"]] for token in spec["added_tokens"])
+            and not any(re.search(r"[\s.,;:!?]", token["content"]) for token in spec["added_tokens"])
             and spec["decoder"] is None
         )
         if not is_supported:
@@ -65,6 +70,12 @@ class WordBpe:
         self.pieces |= {token["id"]: token["content"] for token in spec["added_tokens"]}
 
 
+def _words() -> Column:
+    """The text's words. Some are empty or hold rarer separators, which the tokenizer then deals with."""
+    one_line = F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit(" "))
+    return F.split(F.regexp_replace(one_line, _MARK, " $0"), " ")
+
+
 def _encode_words(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(definition.value)
     for batch in batches:
@@ -76,7 +87,7 @@ def _encode_words(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> I
 
 def word_table(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
     """Every distinct ``word`` of the texts with its ``uses`` and its ``ids``, packed as little-endian uint32."""
-    occurrences = spread(documents.select("text")).select(F.explode(words("text", WORD)).alias("word"))
+    occurrences = spread(documents.select("text")).select(F.explode(_words()).alias("word"))
     counted = occurrences.groupBy("word").agg(F.count("*").alias("uses"))
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer.definition)
     encode_words = partial(_encode_words, definition=definition)
@@ -95,45 +106,52 @@ def _is_common(table: DataFrame) -> Column:
     return F.lit(True)
 
 
-def _exploded(rows: DataFrame, head: Column, items: Column) -> DataFrame:
-    """Each ``item`` with its ``position`` and its row's ``head``; a row without items gets nulls for the two."""
-    # Generated code puts a deterministic column off until it is used, which would be once for every item.
-    once_per_row = F.when(F.spark_partition_id() >= 0, head)
-    return rows.select(once_per_row.alias("head"), items.alias("items")).select(
-        "head", F.posexplode_outer("items").alias("position", "item")
-    )
+def _once_per_row(value: Column) -> Column:
+    """Generated code puts a deterministic column off until it is used, which after an explode is once per item."""
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
 def _rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
     """For each document with words that are not common, the ids of these words in the order of their positions."""
-    occurrences = _exploded(texts, F.col("key"), words("text", WORD)).selectExpr("head.*", "position", "item AS word")
+    keyed = texts.withColumn("key", _once_per_row(F.col("key")))
+    occurrences = keyed.select("key.*", F.posexplode(_words()).alias("position", "word"))
     found = occurrences.join(F.broadcast(common.select("word")), "word", "left_anti").join(rare, "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     by_document = found.groupBy("doc_id", "text_hash").agg(in_order.alias("rare_ids"))
     return settled(by_document.select(F.struct("doc_id", "text_hash").alias("key"), "rare_ids"))
 
 
-def _looked_up(rows: DataFrame, head: Column, items: Column, table: DataFrame) -> DataFrame:
-    """A row for each item, with the ``part`` that the two-column table has for it; the first has the ``head``.
+def _looked_up(rows: DataFrame, carried: Sequence[Column], items: Column, table: DataFrame, missing: bytes) -> DataFrame:
+    """Join each row's items to a table of (item, bytes), and give the bytes in ``part`` rows of a few items.
 
-    A broadcast join keeps the order of its input, so a document's rows stay together and in position.
+    A broadcast join keeps the order of its input, so the parts of a row stay together and in position. The
+    first one has ``is_first`` set and holds the ``carried`` values.
     """
-    joined = _exploded(rows, head, items).join(F.broadcast(table.toDF("item", "part")), "item", "left")
-    return joined.selectExpr("if(position > 0, NULL, head) AS head", "if(position IS NULL, X'', part) AS part")
+    names, lanes = [f"carried_{number}" for number in range(len(carried))], range(ITEMS_PER_PART)
+    prepared = rows.select(*map(_once_per_row, [*carried, items])).toDF(*names, "items")
+    parts = prepared.withColumn("position", F.expr(f"explode(sequence(0, ifnull(array_size(items), 0), {len(lanes)}))"))
+    for lane in lanes:
+        parts = parts.withColumn("item", F.get("items", F.col("position") + lane))
+        parts = parts.join(F.broadcast(table.toDF("item", f"bytes_{lane}")), "item", "left")
+    return parts.select(
+        F.expr("position = 0 AS is_first"),
+        F.concat(*(F.coalesce(f"bytes_{lane}", F.lit(missing)) for lane in lanes)).alias("part"),
+        *(F.expr(f"if(position = 0, {name}, NULL) AS {name}") for name in names),
+    )
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
-    """Gather looked-up rows into whole documents: their heads, their parts, and the rows that each spans."""
+def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray]]:
+    """Gather looked-up parts into whole rows again: their carried values, their bytes, and the bounds of each."""
 
     def gathered(held: list[pa.RecordBatch]):
-        heads, parts = (pa.concat_arrays([batch[name] for batch in held]) for name in ("head", "part"))
-        firsts = np.flatnonzero(heads.is_valid())
-        return heads.take(firsts), parts, np.append(firsts, len(parts))
+        parts = pa.concat_batches(held)
+        firsts, (data, bounds) = np.flatnonzero(parts["is_first"]), contents(parts["part"])
+        return [column.take(firsts) for column in parts.columns[2:]], data, bounds[np.append(firsts, len(parts))]
 
     held, held_rows = [], 0
     for batch in batches:
-        if held_rows >= ROWS_PER_GATHERING and batch["head"].null_count < len(batch):
-            cut = int(np.argmax(batch["head"].is_valid()))
+        if held_rows >= PARTS_PER_GATHERING and batch["is_first"].true_count:
+            cut = int(np.argmax(batch["is_first"]))
             yield gathered([*held, batch[:cut]])
             held, held_rows, batch = [], 0, batch[cut:]
         held.append(batch)
@@ -143,13 +161,19 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Str
 
 
 def _assemble_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for heads, parts, rows in _whole_documents(batches):
-        source, gaps = np.arange(len(parts)), np.flatnonzero(parts.is_null())
-        source[gaps] = len(parts) + np.arange(len(gaps))
-        data, bounds = contents(pa.concat_arrays([parts, heads.field("rare_ids").flatten()]).take(source))
-        ids = pa.ListArray.from_arrays(bounds[rows] // ID_TYPE.itemsize, data.view(ID_TYPE).astype(np.int32))
-        packed = from_contents(data, bounds[rows], pa.binary())
-        yield pa.record_batch({"doc_id": heads.field("doc_id"), "ids": ids, "packed_ids": packed})
+    """Put the rare words' ids into a document's gaps, in order. Gaps that are left over only pad its last part."""
+    for (doc_ids, rare), data, bounds in _reassembled(batches):
+        known, bounds = data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+        gaps, rare_words = np.flatnonzero(known == GAP), rare.value_lengths().fill_null(0).to_numpy()
+        rare_data, rare_bounds = contents(rare.flatten())
+        filled = gaps[np.repeat(np.searchsorted(gaps, bounds[:-1]), rare_words) + places_in_runs(rare_words)]
+        widths = (known != GAP).astype(np.int64)
+        widths[filled] = np.diff(rare_bounds) // ID_TYPE.itemsize
+        ids, bounds = np.repeat(known, widths), bounds_of(widths)[bounds]
+        ids[ids == GAP] = rare_data.view(ID_TYPE)
+        packed = from_contents(ids, ID_TYPE.itemsize * bounds, pa.binary())
+        listed = pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
+        yield pa.record_batch({"doc_id": doc_ids, "ids": listed, "packed_ids": packed})
 
 
 def encode(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
@@ -164,14 +188,14 @@ def encode(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
     common, rare = (table.where(side).select("word", "ids") for side in (is_common, ~is_common))
     texts = spread(documents.select(document_key().alias("key"), "text"))
     texts = texts.join(_rare_ids(texts, common, rare), "key", "left")
-    parts = _looked_up(texts, F.struct("key.doc_id", "rare_ids"), words("text", WORD), common)
+    carried = F.col("key.doc_id"), F.col("rare_ids")
+    parts = _looked_up(texts, carried, _words(), common, missing=GAP.tobytes())
     return parts.mapInArrow(_assemble_ids, "doc_id bigint, ids array<int>, packed_ids binary")
 
 
-def _assemble_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for heads, parts, rows in _whole_documents(batches):
-        data, bounds = contents(parts)
-        yield pa.record_batch({"head": heads, "pieces": from_contents(data, bounds[rows], pa.binary())})
+def _assemble_texts(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for carried, data, bounds in _reassembled(batches):
+        yield pa.record_batch([*carried, pc.utf8_slice_codeunits(from_contents(data, bounds, pa.string()), 1)], names)
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
@@ -182,8 +206,8 @@ def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
     """
     spaced = [f" {piece}".encode() for piece in tokenizer.pieces.values()]
     pieces = pa.table({"id": pa.array(list(tokenizer.pieces), pa.int32()), "piece": spaced})
-    head = F.struct("*").withField("ids", F.lit(0))
-    parts = _looked_up(encoded, head, F.col("ids"), encoded.sparkSession.createDataFrame(pieces))
-    joined = parts.mapInArrow(_assemble_texts, StructType([parts.schema["head"]]).add("pieces", "binary"))
-    row = F.col("head").withField("decoded", F.expr("string(substring(pieces, 2))")).dropFields("ids")
-    return joined.select(row.alias("row")).select("row.*")
+    others = encoded.drop("ids", "decoded").schema
+    carried = [encoded[f"`{name.replace('`', '``')}`"] for name in others.names]
+    parts = _looked_up(encoded, carried, F.col("ids"), encoded.sparkSession.createDataFrame(pieces), missing=b"")
+    schema = StructType(list(others)).add("decoded", "string")
+    return parts.mapInArrow(partial(_assemble_texts, names=schema.names), schema)
