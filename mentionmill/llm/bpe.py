@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Sequence
+from contextvars import copy_context
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -26,6 +27,7 @@ from tokenizers import Tokenizer
 from mentionmill.llm.batches import bounds_of, contents, from_contents, places_in_runs
 from mentionmill.llm.corpus import document_key, settled
 from mentionmill.operators.partitioning import broadcast_limit, spread
+from mentionmill.sources.scratch import scratch_scope
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
 # Texts are cut only where the tokenizer cuts them too, whatever Unicode version each side knows: at spaces
@@ -118,7 +120,7 @@ def _rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame
     found = occurrences.join(F.broadcast(common.select("word")), "word", "left_anti").join(rare, "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     by_document = found.groupBy("doc_id", "text_hash").agg(in_order.alias("rare_ids"))
-    return settled(by_document.select(F.struct("doc_id", "text_hash").alias("key"), "rare_ids"))
+    return by_document.select(F.struct("doc_id", "text_hash").alias("key"), "rare_ids")
 
 
 def _looked_up(rows: DataFrame, carried: Sequence[Column], items: Column, table: DataFrame, missing: bytes) -> DataFrame:
@@ -183,11 +185,14 @@ def encode(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
     Packed ids are little-endian unsigned 32-bit integers, as training loaders read them. A null or blank
     text has no ids. Rows with null or repeated ids each get their own result; other columns are ignored.
     """
-    table = word_table(documents, tokenizer)
-    is_common = _is_common(table)
-    common, rare = (table.where(side).select("word", "ids") for side in (is_common, ~is_common))
-    texts = spread(documents.select(document_key().alias("key"), "text"))
-    texts = texts.join(_rare_ids(texts, common, rare), "key", "left")
+    texts, lasting = spread(documents.select(document_key().alias("key"), "text")), copy_context()
+    # The whole table goes with this scope, before the texts are shuffled.
+    with scratch_scope(documents.sparkSession):
+        table = word_table(documents, tokenizer)
+        is_common = _is_common(table)
+        common = lasting.run(settled, table.where(is_common).select("word", "ids"))
+        rare_ids = lasting.run(settled, _rare_ids(texts, common, table.where(~is_common)))
+    texts = texts.join(rare_ids, "key", "left")
     carried = F.col("key.doc_id"), F.col("rare_ids")
     parts = _looked_up(texts, carried, _words(), common, missing=GAP.tobytes())
     return parts.mapInArrow(_assemble_ids, "doc_id bigint, ids array<int>, packed_ids binary")
