@@ -10,12 +10,12 @@ import logging
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionmill.operators.conform import LINK_KEY
 from mentionmill.operators.partitioning import join_lookup
-from mentionmill.sources.scratch import materialize
+from mentionmill.sources.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -51,17 +51,17 @@ def _per_topic(template: str, topics: range, sizes: list[float] | None = None) -
 
 def _topic_shares(links: DataFrame, weights: DataFrame, topics: range) -> tuple[DataFrame, float]:
     """How much each link of a news counts for each topic, and the log-likelihood of all news."""
-    fit, say = Observation(), F.expr(f"least(1, {FULL_WEIGHT_ENTITIES} / count(*)) AS say")
+    say = F.expr(f"least(1, {FULL_WEIGHT_ENTITIES} / count(*)) AS say")
     shares = (
         join_lookup(links, weights, "entity_id")
         .groupBy("news_id")
         .agg(say, *_per_topic("sum(weight_{t}) AS score_{t}", topics))
         .withColumn("best", F.array_max(F.array(*_per_topic("score_{t}", topics))))
         .withColumn("total", sum(_per_topic("exp(score_{t} - best)", topics)))
-        .observe(fit, F.expr("ifnull(sum(say * (best + ln(total))), 0) AS likelihood"))
-        .select("news_id", *_per_topic("say * exp(score_{t} - best) / total AS share_{t}", topics))
+        .withColumn("fit", F.expr("say * (best + ln(total))"))
+        .select("news_id", "fit", *_per_topic("say * exp(score_{t} - best) / total AS share_{t}", topics))
     )
-    return materialize(shares), fit.get["likelihood"]
+    return materialize_with(shares, F.expr("ifnull(sum(fit), 0)"))
 
 
 def train(
@@ -79,8 +79,10 @@ def train(
         weights, before = counts.select("entity_id", *_per_topic(weight + " AS weight_{t}", topics, sizes)), likelihood
         shares, likelihood = _topic_shares(links, weights, topics)
         by_entity = join_lookup(links, shares, "news_id").groupBy("entity_id")
-        counts = materialize(by_entity.agg(*_per_topic("sum(share_{t}) AS links_{t}", topics)))
-        sizes = list(counts.agg(*_per_topic(f"ifnull(sum(links_{{t}} + {SMOOTHING}), 1)", topics)).first())
+        counts, sizes = materialize_with(
+            by_entity.agg(*_per_topic("sum(share_{t}) AS links_{t}", topics)),
+            F.array(*_per_topic(f"ifnull(sum(links_{{t}} + {SMOOTHING}), 1)", topics)),
+        )
         if math.isclose(likelihood, before, rel_tol=tolerance):
             break
     else:
