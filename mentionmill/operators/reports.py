@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from mentionmill.operators.statistics import MEASURES
 
+# One row with the statistics mart's latest date, so that no reader has to scan the mart for it.
+LATEST_DATE_VIEW = "dm_mentions_stat_latest"
+
 _WITH_NAMES = """
 JOIN (SELECT entity_id, entity_name FROM {database}.entity) USING (entity_id)
 JOIN {database}.ref_entity_type USING (entity_type_id)
@@ -24,7 +27,7 @@ REPORT_VIEWS = {
     "vw_mentions_stat": f"""
         SELECT actual_date, entity_type_name, news_src_name, entity_name, {", ".join(MEASURES)}
         FROM {{database}}.dm_mentions_stat {_WITH_NAMES}
-        WHERE actual_date = (SELECT date_sub(max(actual_date), 1) FROM {{database}}.dm_mentions_stat)
+        WHERE actual_date = (SELECT date_sub(latest_date, 1) FROM {{database}}.{LATEST_DATE_VIEW})
     """,
 }
 

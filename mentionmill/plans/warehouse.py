@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mentionmill.functions.dates import DEFAULT_ZONE, now
 from mentionmill.operators import quality
 from mentionmill.operators.conform import dated_links
-from mentionmill.operators.reports import REPORT_VIEWS
+from mentionmill.operators.reports import LATEST_DATE_VIEW, REPORT_VIEWS
 from mentionmill.operators.rules import Rules, TableSource
 from mentionmill.session import side_by_side
 from mentionmill.sources import catalog
@@ -31,6 +31,7 @@ from mentionmill.tables import (
     FEED_LOG,
     LINKS,
     MART_TABLES,
+    MENTION_STATS,
     MODEL_TABLES,
     NEWS,
     REJECTED_FEEDS,
@@ -61,7 +62,7 @@ class Warehouse(Store):
         return Rules(self)
 
     def has(self, table: Table) -> bool:
-        """Whether the table ever got rows that it still holds."""
+        """Whether the table has rows to take over, as an export tells it."""
         return not self.is_clear(table)
 
     def serve(self, database: str = DEFAULT_DATABASE) -> None:
@@ -93,8 +94,11 @@ class Warehouse(Store):
         values = (folder.rpartition("=")[2] for folder in self.folders(table))
         return Counter(date.fromisoformat(value) for value in values if value != catalog.NULL_PARTITION)
 
-    def _publish_tables(self, database: str, tables: Iterable[Table]) -> None:
+    def _publish_tables(self, database: str, tables: Collection[Table]) -> None:
         side_by_side(self.spark, *(partial(catalog.publish, self, database, table) for table in tables))
+        if MENTION_STATS in tables:
+            latest = max(self.folders_per_date(MENTION_STATS), default="")
+            catalog.define_view(self, database, LATEST_DATE_VIEW, f"SELECT try_cast('{latest}' AS DATE) AS latest_date")
 
 
 def zone_of(store: Store) -> str:
