@@ -84,12 +84,16 @@ def map_texts(
     result_type: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column computed from bounded slices of texts, by a function that ``prepare`` sets up once per task."""
+    """A column computed from bounded slices of texts, by a function that ``prepare`` sets up once per task.
+
+    Several such columns of one query share a Python worker, which functions over iterators would not.
+    """
+    prepared = []
 
     @F.arrow_udf(result_type)
-    def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
-        for texts in batches:
-            yield pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, slice_bytes)])
+    def from_texts(texts: pa.Array) -> pa.Array:
+        if not prepared:
+            prepared.append(prepare())
+        return pa.concat_arrays([prepared[0](texts[part]) for part in text_slices(texts, slice_bytes)])
 
     return from_texts((F.col(text) if isinstance(text, str) else text).cast("string"))
