@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -35,9 +36,9 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def boxed(documents: DataFrame, **working_columns: Column) -> DataFrame:
-    """Each row whole in a ``document`` struct, where none of its columns can clash with the working columns."""
-    return documents.select(F.struct("*").alias("document"), *(c.alias(name) for name, c in working_columns.items()))
+def boxed(documents: DataFrame, columns: Sequence[str] = ("*",), **working: Column) -> DataFrame:
+    """Each row's ``columns`` in a ``document`` struct, where none of them can clash with the working columns."""
+    return documents.select(F.struct(*columns).alias("document"), *(c.alias(name) for name, c in working.items()))
 
 
 def unboxed(rows: DataFrame, new_text: Column | None = None) -> DataFrame:

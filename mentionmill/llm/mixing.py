@@ -113,6 +113,7 @@ def plan_mix(
     max_passes: int = MAX_PASSES,
     block_words: int = BLOCK_WORDS,
     seed: int = SEED,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how many words of each document go into a mix of ``share`` times the corpus's words.
 
@@ -120,7 +121,7 @@ def plan_mix(
     ``size`` in words, its ``source_size``, its source's ``target``, and the words ``taken``. These are
     ``passes`` whole copies and one excerpt of ``excerpt_words`` from word ``excerpt_start``; at most two
     documents of a shard are cut. None is taken more than ``max_passes`` times. The same seed gives the same
-    mix however the rows are partitioned.
+    mix however the rows are partitioned. ``columns`` narrows ``document``; without the text, none is shuffled.
 
     A null text has size 0. Null is a source like any other. A source whose weight is missing, null or
     negative gives nothing, and of several weights the greatest counts. Rows with null or repeated ids each
@@ -128,6 +129,7 @@ def plan_mix(
     """
     rows = boxed(
         spread(documents),
+        columns,
         origin=F.struct("source"),
         size=word_count("text"),
         lot=F.xxhash64(F.lit(seed), "doc_id", "text"),

@@ -120,7 +120,7 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes of each document, with sources weighing 5, 2, 1 in turn."""
     documents = read_table(spark, sf_dir)
-    plan = mixing.plan_mix(documents, mixing.cyclic_weights(documents, SOURCE_WEIGHTS))
+    plan = mixing.plan_mix(documents, mixing.cyclic_weights(documents, SOURCE_WEIGHTS), columns=["doc_id", "source"])
     return plan.select("document.doc_id", "size", "source_size", "target", "taken", "document.source")
 
 
