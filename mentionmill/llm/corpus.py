@@ -33,7 +33,7 @@ def lower_hex(value: Column | str) -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where ids repeat or are null, for null fields of a struct join like values."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def boxed(documents: DataFrame, columns: Sequence[str] = ("*",), **working: Column) -> DataFrame:
