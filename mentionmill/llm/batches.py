@@ -8,13 +8,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand Python about one slice at a time, unless the user chose otherwise.
+
+    A batch is held several times over outside the heap, where Spark's memory limits do not reach.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -30,7 +40,9 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     """Ranges of whole texts that exceed ``slice_bytes`` by one text at most."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Workers outlive their tasks, and an idle one would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +100,7 @@ def map_texts(
 
     Several such columns of one query share a Python worker, which functions over iterators would not.
     """
+    limit_batch_bytes(SparkSession.active())
     prepared = []
 
     @F.arrow_udf(result_type)

@@ -169,6 +169,7 @@ def train(documents: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageM
     if len(labels) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} language labels")
     language = F.array_position(F.lit(labels).cast("array<string>"), F.col("lang")).cast("int") - 1
+    batches.limit_batch_bytes(documents.sparkSession)
     numbered = spread(labelled.select(language.alias("language"), "text"))
     by_task = numbered.mapInArrow(_count_features, "language int, feature int, uses double")
     language, feature, uses = by_task.groupBy("language", "feature").sum("uses").toArrow().columns

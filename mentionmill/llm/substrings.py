@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from mentionmill.llm.batches import IS_SPACE, as_bytes, bounds_of, mixed, places_in_runs, text_slices
+from mentionmill.llm.batches import IS_SPACE, as_bytes, bounds_of, limit_batch_bytes, mixed, places_in_runs, text_slices
 from mentionmill.llm.corpus import boxed, document_key, settled, unboxed
 from mentionmill.operators.partitioning import spread
 
@@ -146,6 +146,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     """By document ``key``, the ``starts`` of the windows that also occur in a document of smaller id."""
     if window < 1:
         raise ValueError("A window needs at least one word")
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(document_key().alias("key"), F.col("text").cast("string")).select("key.*", "text").dropna()
     extended = texts.join(_recurring_anchors(spread(texts), window), "doc_id")
     windows = extended.mapInArrow(
