@@ -51,8 +51,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or blank text has no tokens, and repeated rows stay repeated.
     """
     tokenizer = bpe.WordBpe(tokenizer_file(WORD_TOKENIZER))
-    encoded = bpe.encode(docs, tokenizer)
-    return bpe.decode(encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids AS token_ids", "ids"), tokenizer)
+    # Stored in between, encoding and decoding each need one Python worker per task instead of two together.
+    encoded = settled(bpe.encode(docs, tokenizer).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids"))
+    return bpe.decode(encoded.withColumn("token_ids", encoded["ids"]), tokenizer)
 
 
 STAGES = [
