@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from mentionmill.llm.batches import bounds_of, contents, from_contents, places_in_runs
-from mentionmill.llm.corpus import document_key, settled
+from mentionmill.llm.corpus import document_key, read_vocabulary, settled
 from mentionmill.operators.partitioning import broadcast_limit, spread
 from mentionmill.sources.scratch import scratch_scope
 
@@ -34,7 +34,11 @@ _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC
 # and line feeds, and before these marks, which are a tab, a return, or common punctuation after a Latin letter.
 _MARK = rf"[.,;:!?\t\r](?<=[{_LATIN_LETTERS}].|[\t\r])"
 # The normalisation and splitting under which those cuts are safe.
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 ID_TYPE = np.dtype("<u4")
@@ -44,8 +48,6 @@ GAP = np.uint32(2**32 - 1)
 ENTRY_BYTES = 64
 # Words of about equal use are told apart by so many hash classes, to fill the broadcast limit closely.
 TIE_CLASSES = 64
-# The largest tokenizer file, and with it the largest table of pieces, that is sent to every executor.
-MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 # Handing a row to Python costs far more than a broadcast join, so each row joins several words or ids.
 ITEMS_PER_PART = 12
 PARTS_PER_GATHERING = 20_000
@@ -55,9 +57,7 @@ class WordBpe:
     """A ``tokenizers`` file of the word-end kind: BPE over words, white space dropped, and no decoder."""
 
     def __init__(self, path: str | Path):
-        if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
-            raise ValueError(f"{path} is larger than {MAX_TOKENIZER_BYTES} bytes")
-        spec = json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None}
+        spec = json.loads(read_vocabulary(path)) | {"truncation": None, "padding": None}
         first_split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
         is_supported = (
             all(step in NORMALIZERS for step in (spec["normalizer"] or {}).get("normalizers", [spec["normalizer"]]))
@@ -123,7 +123,9 @@ def _rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame
     return by_document.select(F.struct("doc_id", "text_hash").alias("key"), "rare_ids")
 
 
-def _looked_up(rows: DataFrame, carried: Sequence[Column], items: Column, table: DataFrame, missing: bytes) -> DataFrame:
+def _looked_up(
+    rows: DataFrame, carried: Sequence[Column], items: Column, table: DataFrame, missing: bytes
+) -> DataFrame:
     """Join each row's items to a table of (item, bytes), and give the bytes in ``part`` rows of a few items.
 
     A broadcast join keeps the order of its input, so the parts of a row stay together and in position. The

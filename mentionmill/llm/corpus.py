@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionmill.sources.scratch import materialize
@@ -14,6 +14,13 @@ from mentionmill.sources.scratch import materialize
 # In Spark's regular expressions, as for ``bytes.split``, white space is the space and U+0009 to U+000D.
 WORD = r"\S+"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The largest vocabulary that is sent to every executor.
+MAX_VOCABULARY_BYTES = 32 * 1024 * 1024
+
+
+def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table of a corpus folder, with all the columns that it has."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def words(text: Column | str, pattern: str = WORD) -> Column:
@@ -74,3 +81,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     if not folder:
         raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}")
     return Path(folder, name)
+
+
+def read_vocabulary(path: str | Path) -> bytes:
+    """The content of a vocabulary file that is small enough to broadcast. Executors need not have the file."""
+    if Path(path).stat().st_size > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes")
+    return Path(path).read_bytes()

@@ -4,6 +4,7 @@ Weights become word targets, and the Sainte-Laguë method turns those into whole
 each source and then for each shard of a source. A shard lays its documents end to end in a seeded order,
 gives whole passes over them as far as its quota goes, and the rest as a run of blocks from a seeded start.
 Everything is computed by Spark's own functions, and no step sorts more than one shard of documents.
+Only the table of sources, with one row for each, is ranked in a single task.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return documents.select("source").distinct().withColumn("weight", weight)
 
 
-def sainte_lague(parties: DataFrame, name: str, votes: str, house: Column, within: Sequence[str] = ()) -> DataFrame:
+def sainte_lague(parties: DataFrame, name: str, votes: str, house: str, within: Sequence[str] = ()) -> DataFrame:
     """The parties with their ``seats``: the ``house`` highest quotients votes / 1, 3, 5, ... each win one.
 
     Each group ``within`` has a house of its own. Equal quotients go by name, and no votes win no seats. The
@@ -43,14 +44,13 @@ def sainte_lague(parties: DataFrame, name: str, votes: str, house: Column, withi
     margin = F.count("*").over(group) / 2 + 1
     bounded = parties.withColumns(
         {
-            "house": house,
-            "sure": F.greatest(F.floor(share * (house - margin) + 0.5), F.lit(0)),
-            "possible": F.floor(share * (house + margin) + 0.5),
+            "sure": F.greatest(F.floor(share * (F.col(house) - margin) + 0.5), F.lit(0)),
+            "possible": F.floor(share * (F.col(house) + margin) + 0.5),
         }
     )
     by_quotient = group.orderBy(F.desc(F.col(votes) / (2 * F.col("seat") - 1)), name)
     return (
-        bounded.withColumn("contested", F.col("house") - F.sum("sure").over(group))
+        bounded.withColumn("contested", F.col(house) - F.sum("sure").over(group))
         .withColumn("seat", F.expr("explode(sequence(sure + 1, greatest(possible, sure + 1)))"))
         .withColumn("won", (F.row_number().over(by_quotient) <= F.col("contested")) & (F.col(votes) > 0))
         .withColumn("seats", F.col("sure") + F.count_if("won").over(Window.partitionBy(*within, name)))
@@ -77,14 +77,16 @@ def _with_targets(sources: DataFrame, share: float, max_passes: int) -> DataFram
 def _source_quotas(sizes: DataFrame, weights: DataFrame, share: float, max_passes: int, block_words: int) -> DataFrame:
     weighted = weights.groupBy(F.struct("source").alias("origin")).agg(F.expr("double(max(weight)) AS weight"))
     # Shards grow with the root of a source's documents, and so does their number.
-    sources = sizes.groupBy("origin").agg(F.expr("sum(size) AS source_size"), F.expr("ceil(sqrt(count(*)) / 2) AS shards"))
+    shards = F.ceil(F.sqrt(F.count("*")) / 2)
+    sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"), shards.alias("shards"))
     sources = sources.join(weighted, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
     everything = Window.partitionBy()
     smallest = F.min(F.nullif("target", F.lit(0.0))).over(everything)
     block = F.greatest(F.least(F.floor(smallest / LEAST_BLOCKS), F.lit(block_words)), F.lit(1))
     sources = _with_targets(sources, share, max_passes).withColumn("block", block)
-    sources = sources.withColumn("all_blocks", F.round(F.sum("target").over(everything) / F.col("block")).cast("bigint"))
-    return materialize(sainte_lague(sources, "origin", "target", F.col("all_blocks")).withColumnRenamed("seats", "blocks"))
+    all_blocks = F.round(F.sum("target").over(everything) / F.col("block")).cast("bigint")
+    apportioned = sainte_lague(sources.withColumn("all_blocks", all_blocks), "origin", "target", "all_blocks")
+    return materialize(apportioned.withColumnRenamed("seats", "blocks"))
 
 
 def _sharded(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -96,11 +98,12 @@ def _shard_quotas(sizes: DataFrame, sources: DataFrame, max_passes: int, seed: i
     """For each shard its whole ``passes``, and the range of words that its remaining blocks cover."""
     shards = _sharded(sizes, sources).groupBy("origin", "shard").agg(F.sum("size").alias("shard_size"))
     quotas = (
-        sainte_lague(shards.join(sources, "origin"), "shard", "shard_size", F.col("blocks"), within=["origin"])
+        sainte_lague(shards.join(sources, "origin"), "shard", "shard_size", "blocks", within=["origin"])
         .withColumn("quota", F.expr(f"least(seats * block, {max_passes} * shard_size)"))
         .withColumn("passes", F.expr("quota div greatest(shard_size, 1)"))
         .withColumn("run", F.expr("quota - passes * shard_size"))
-        .withColumn("run_start", F.expr(f"block * pmod(xxhash64({seed}, origin, shard), (shard_size - run) div block + 1)"))
+        .withColumn("spare_blocks", F.expr("(shard_size - run) div block"))
+        .withColumn("run_start", F.expr(f"block * pmod(xxhash64({seed}, origin, shard), spare_blocks + 1)"))
     )
     columns = "origin", "shard", "source_size", "target", "passes", "run_start", "run_start + run AS run_end"
     return materialize(quotas.selectExpr(*columns))

@@ -18,7 +18,7 @@ from mentionmill.llm import (
     token_counts,
     url_filter,
 )
-from mentionmill.llm.corpus import lower_hex, tokenizer_file, words
+from mentionmill.llm.corpus import lower_hex, read_table, tokenizer_file, words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -35,10 +35,6 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
-
-
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the near-duplicates that it is connected with."""
     groups = simhash.near_duplicate_groups(read_table(spark, sf_dir))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from mentionmill.llm.batches import IS_SPACE, as_bytes, bounds_of, limit_batch_bytes, mixed, places_in_runs, text_slices
@@ -36,6 +37,9 @@ DIFFERENCE_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
+_SPAN = pa.struct(dict(first_word=pa.int32(), end_word=pa.int32()))
+_CUT = pa.struct(dict(n_words=pa.int64(), n_removed=pa.int64(), removed=pa.list_(_SPAN), new_text=pa.string()))
+
 
 def anchor_layout(window: int) -> tuple[int, int]:
     """The period and the anchor length: the sparsest cover that leaves anchors at least half a window long."""
@@ -111,7 +115,12 @@ def _starts_around(anchors: pa.ListArray, words: _HashedWords, window: int) -> n
 
 
 def _window_rows(
-    documents: pa.RecordBatch, words: _HashedWords, starts: np.ndarray, high: np.ndarray, low: np.ndarray, preceded: bool
+    documents: pa.RecordBatch,
+    words: _HashedWords,
+    starts: np.ndarray,
+    high: np.ndarray,
+    low: np.ndarray,
+    preceded: bool,
 ) -> pa.RecordBatch:
     """One row for each hash of a document, with all its starts there. Those of one row must be adjacent."""
     heads = np.flatnonzero(_differs_from_previous(high, low, words.rows[starts]))
@@ -189,16 +198,12 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Null, empty and shorter texts lose nothing. Rows of one id do not precede each other, so repeated rows
     get the same result. A row without an id neither precedes nor follows any. No rows give no rows.
     """
-    span = pa.struct({"first_word": pa.int32(), "end_word": pa.int32()})
-    cut = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(span), "new_text": pa.string()})
 
-    @F.arrow_udf(
-        "n_words bigint, n_removed bigint, removed array<struct<first_word: int, end_word: int>>, new_text string"
-    )
+    @F.arrow_udf(from_arrow_type(_CUT))
     def cut_texts(texts: pa.Array, starts: pa.Array) -> pa.Array:
         by_text = np.split(starts.flatten().to_numpy(), np.cumsum(starts.value_lengths().fill_null(0))[:-1])
         slices = (zip(as_bytes(texts[part]), by_text[part]) for part in text_slices(texts))
-        return pa.concat_arrays([pa.array([_cut(*row, window) for row in rows], cut) for rows in slices])
+        return pa.concat_arrays([pa.array([_cut(*row, window) for row in rows], _CUT) for rows in slices])
 
     marked = boxed(documents, key=document_key()).join(repeated_windows(documents, window), "key", "left")
     cuts = cut_texts(F.col("document.text").cast("string"), "starts")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from mentionmill.llm.batches import map_texts
+from mentionmill.llm.corpus import read_vocabulary
 from mentionmill.operators.partitioning import spread
 
 # How byte-level BPE vocabularies split a text before merging.
@@ -40,7 +41,7 @@ def token_count(text: Column | str, ranks_file: str | Path) -> Column:
 
     The strings of special tokens are ordinary text.
     """
-    lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
+    lines = map(bytes.split, read_vocabulary(ranks_file).splitlines())
     ranks = SparkSession.active().sparkContext.broadcast({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
     def prepare():

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows
 
-DOCUMENT = pa.schema(dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()))
+DOCUMENT = pa.schema(
+    dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+)
 # Names that the operators use for their own working columns.
 CLASHING = "key document size root fingerprint starts new_text origin shard lot copy ids head score position".split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "ÉCOLE école ΣΑΣ İ", "a\u00a0b\u2003c\x1cd\x85e \x00", "😀 e\u0301 中文"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS"]
+ODD_TEXTS += ["ÉCOLE école ΣΑΣ İ", "a\u00a0b\u2003c\x1cd\x85e \x00", "😀 e\u0301 中文"]
 
 
 def document_table(values):

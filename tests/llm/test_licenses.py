@@ -78,5 +78,6 @@ def test_odd_rows_and_the_strictest_licence(spark):
     found = licenses.scan_licenses(documents(spark, values))
     assert found.count() == len(values)
     expected = [(None, "CC-BY-NC-4.0", "noncommercial", 2), *[(20, "All-Rights-Reserved", "reserved", 1)] * 2]
-    assert_same_rows(rows(found.where("dice = 1").selectExpr("doc_id", "license_id", "category", "size(matches)")), expected)
+    exact = found.where("dice = 1").selectExpr("doc_id", "license_id", "category", "size(matches)")
+    assert_same_rows(rows(exact), expected)
     assert matches(spark, []) == [] and matches(spark, [None]) == [[]]

@@ -4,7 +4,6 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from mentionmill.llm import mixing, queries
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_documents, words_of
@@ -89,5 +88,5 @@ def test_seats_go_to_the_highest_quotients(spark):
         parties += [(district, name, count, house) for name, count in enumerate(votes)]
         expected += [(district, name, seats[name]) for name in range(len(votes))]
     given = spark.createDataFrame(parties, "district int, name int, votes bigint, size bigint")
-    found = mixing.sainte_lague(given, "name", "votes", F.col("size"), within=["district"])
+    found = mixing.sainte_lague(given, "name", "votes", "size", within=["district"])
     assert_same_rows(rows(found, "district", "name", "seats"), expected)

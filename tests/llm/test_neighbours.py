@@ -36,7 +36,8 @@ def test_ties_scales_and_unusable_vectors(spark, block_components):
     broken = [None, [], [0.0] * 8, [None, *[9.0] * 7], [float("nan"), *[9.0] * 7], [float("inf")] * 8]
     odd = [*enumerate(broken, 1000), (None, [99.0] * 8), usable[0]]
     asking = usable[::9] + usable[-3:]
-    found = neighbours.nearest_neighbours(vectors(spark, asking + odd), vectors(spark, usable + odd), 5, block_components)
+    sides = vectors(spark, asking + odd), vectors(spark, usable + odd)
+    found = neighbours.nearest_neighbours(*sides, 5, block_components)
     assert sorted(rows(found)) == sorted(plain_neighbours(asking, usable, 5))
 
 
@@ -50,4 +51,5 @@ def test_bounds_hold_and_are_narrow():
 
 def test_an_empty_side_or_a_lone_vector_gives_no_rows(spark):
     nothing, one = vectors(spark, []), vectors(spark, [(0, [1.0])])
-    assert all(not rows(neighbours.nearest_neighbours(*sides)) for sides in [(nothing, one), (one, nothing), (one, one)])
+    for sides in [(nothing, one), (one, nothing), (one, one)]:
+        assert rows(neighbours.nearest_neighbours(*sides)) == []

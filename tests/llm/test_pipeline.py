@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from mentionmill.llm.__main__ import main
 from mentionmill.llm.corpus import tokenizer_file
 from mentionmill.llm.queries import WORD_TOKENIZER
 from tests.llm.corpora import document_table, documents, prose, words_of
@@ -54,3 +55,9 @@ def test_every_stage_takes_effect_and_run_gives_the_same(spark, tmp_path):
 @pytest.mark.parametrize("values, counts", [([], [0] * 5), ([(None, None)] * 2, [0, 1, 2, 0, 2])])
 def test_each_stage_on_an_empty_table_and_on_rows_of_nulls(spark, values, counts):
     assert [len(rows(stage(spark, documents(spark, values), ""))) for _, stage in corpus_pipeline.STAGES] == counts
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    pq.write_table(document_table([(1, "Released under the MIT License.")]), tmp_path / "documents.parquet")
+    main(["document_licenses", str(tmp_path), str(tmp_path / "output")])
+    assert rows(spark.read.parquet(str(tmp_path / "output")), "doc_id", "license_id") == [(1, "MIT")]

@@ -22,7 +22,8 @@ def plain_simhash(text):
 def plain_groups(values):
     prints = [(doc_id, plain_simhash(text)) for doc_id, text, *_ in values]
     distinct = {value for _, value in prints}
-    groups = brute_force.components(distinct, [(a, b) for a, b in combinations(distinct, 2) if (a ^ b).bit_count() <= 2])
+    links = [(a, b) for a, b in combinations(distinct, 2) if (a ^ b).bit_count() <= 2]
+    groups = brute_force.components(distinct, links)
     return [
         (doc_id, value, min((i for i, other in prints if other in groups[value] and i is not None), default=None))
         for doc_id, value in prints
@@ -31,7 +32,7 @@ def plain_groups(values):
 
 def test_groups_of_the_sample_equal_brute_force(spark, small_export):
     expected = [(i, f"{value:016x}", first) for i, value, first in plain_groups(read_documents(small_export))]
-    assert_same_rows(rows(queries.simhash_groups(spark, small_export), "doc_id", "fingerprint", "component_id"), expected)
+    assert_same_rows(rows(queries.simhash_groups(spark, small_export).drop("component_size")), expected)
 
 
 def odd_corpus():
@@ -48,7 +49,7 @@ def test_odd_rows_without_broadcasts(spark, without_broadcasts):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    values = [(3, "A b c"), (2, "a B c"), (2, "a B c"), (None, "a b c"), (None, "x y"), (None, "X Y"), (7, None), (8, "")]
+    values = [(3, "A b c"), *[(2, "a B c")] * 2, (None, "a b c"), (None, "x y"), (None, "X Y"), (7, None), (8, "")]
     given = documents(spark, values)
     kept = simhash.drop_near_duplicates(given)
     assert kept.dtypes == given.dtypes

@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, rows
 
 
 def judged(spark, pages, rules, **settings):
-    given = spark.createDataFrame([(*page, "", "") for page in pages], "page_id bigint, url string, host string, page string")
+    with_clashes = "page_id bigint, url string, host string, page string"
+    given = spark.createDataFrame([(*page, "", "") for page in pages], with_clashes)
     return rows(judge_urls(given, spark.createDataFrame(rules, "verdict string, host string, path string"), **settings))
 
 
@@ -46,8 +47,8 @@ def test_many_rules_with_colliding_prefixes_and_no_broadcast(spark, without_broa
     rules = [(rng.choice(["allow", "block"]), *address()) for _ in range(300)]
     addresses, expected = [address() for _ in range(600)], []
     for page_id, (host, path) in enumerate(addresses):
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        *_, verdict, rule = max(fitting, default=("block", None))
+        fitting = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for v, h, p in fitting), default=("block", None))
         expected.append((page_id, host, path, rule, verdict))
     pages = [(page_id, f"https://{host}{path}") for page_id, (host, path) in enumerate(addresses)]
     void = [(None, "a", "/"), ("block", None, "/"), ("block", "a.", "b")]
