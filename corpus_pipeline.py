@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionmill.llm import bpe, language_id, mixing, simhash, substrings
-from mentionmill.llm.corpus import settled, tokenizer_file
-from mentionmill.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER, read_table
+from mentionmill.llm.corpus import read_table, settled, tokenizer_file
+from mentionmill.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
