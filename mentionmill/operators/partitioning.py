@@ -93,29 +93,17 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def smaller_side(rows: DataFrame) -> DataFrame:
-    """Mark stored rows to be broadcast in a join, if their size allows it.
-
-    Left alone, Spark may take a far longer but better compressed table for the smaller one.
-    """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
-def counted_side(rows: DataFrame, count: int) -> DataFrame:
-    """Like ``smaller_side``, for numeric rows that are yet to be computed but whose ``count`` is known."""
-    return F.broadcast(rows) if count * 8 * (len(rows.columns) + 1) <= broadcast_limit(rows) else splittable(rows)
-
-
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals the rows of each hot key out to many tasks.
 
     One pass over the keys, with a fixed number of counters, finds all that hold more than a task's share
     of the rows. Only their lookup rows are repeated.
     """
-    salts = min(task_count(rows), MOST_JOIN_SALTS)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts, kinds = min(task_count(rows), MOST_JOIN_SALTS), dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in keys))
+    row_hash = F.hash(*(column for column, kind in kinds.items() if "map<" not in kind))
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0])
-    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("salt", own_salt).join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how)
     return salted.drop("salt")
