@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -78,7 +78,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
+def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, Sequence[int]]:
     """Lay sequences out step by step, so that a recurrence can advance all of them with each array operation.
 
     Returns every element's new position and the bounds of the steps. Step t holds the t-th element of each
@@ -87,7 +87,12 @@ def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
     rank = np.empty(len(lengths), np.int32)
     rank[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
     steps = bounds_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).astype(np.int32)
-    return steps[places_in_runs(lengths)] + np.repeat(rank, lengths), steps.tolist()
+    return steps[places_in_runs(lengths)] + np.repeat(rank, lengths), memoryview(steps)
+
+
+def valid_text(text: Column | str) -> Column:
+    """The text with U+FFFD for any bytes that are not UTF-8, which Spark lets through and Arrow does not."""
+    return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def map_texts(
@@ -109,4 +114,4 @@ def map_texts(
             prepared.append(prepare())
         return pa.concat_arrays([prepared[0](texts[part]) for part in text_slices(texts, slice_bytes)])
 
-    return from_texts((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return from_texts(valid_text(text))

@@ -10,6 +10,7 @@ candidates, and their edit distance is then computed (Zhang and Zhang, "EmbedJoi
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionmill.analytics.components import verified_ties, with_root
-from mentionmill.llm.batches import bounds_of, code_points, from_contents, lockstep, map_texts, mixed, text_slices
+from mentionmill.llm.batches import (
+    bounds_of,
+    code_points,
+    from_contents,
+    lockstep,
+    map_texts,
+    mixed,
+    text_slices,
+    valid_text,
+)
 from mentionmill.llm.corpus import settled
 from mentionmill.operators.partitioning import join_lookup, spread, with_new_ids
 from mentionmill.sources.scratch import materialize
@@ -148,35 +158,48 @@ def edit_distance(one: Column | str, other: Column | str, max_edits: int = MAX_E
     return distances(one, other)
 
 
+def _shared_bands(nodes: DataFrame, band_samples: int) -> DataFrame:
+    """Each ``node`` with a ``bucket`` for each of its bands that another node has too."""
+    starts = range(1, SAMPLES - band_samples + 2, band_samples)
+    bands = F.array(*(F.xxhash64(F.lit(start), F.substring("fingerprint", start, band_samples)) for start in starts))
+    members = nodes.select("node", F.explode(bands).alias("bucket"))
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    return materialize(join_lookup(members, materialize(shared), "bucket", "left_semi"))
+
+
+def _within_edits(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The (a, b) pairs of nodes whose texts are close. Texts are fetched only where their lengths allow that."""
+
+    def with_both(rows: DataFrame, column: str) -> DataFrame:
+        for end in ("a", "b"):
+            rows = join_lookup(rows, texts.selectExpr(f"node AS {end}", f"{column} AS {column}_{end}"), end)
+        return rows
+
+    possible = with_both(spread(pairs), "length").where(F.abs(F.col("length_a") - F.col("length_b")) <= max_edits)
+    return with_both(possible, "text").where(edit_distance("text_a", "text_b", max_edits).isNotNull())
+
+
 def near_copy_classes(documents: DataFrame, max_edits: int = MAX_EDITS, band_samples: int = BAND_SAMPLES) -> DataFrame:
     """Each row's ``doc_id`` and ``fingerprint`` with the ``class_id``, the smallest id that links connect it with.
 
     Two texts are linked if they share a band and are at most ``max_edits`` apart. Every link is verified, and
     equal texts are always linked. Other close texts share a band with a probability that rises with their
-    length and falls with the edits. A crowded band is settled through pivots, not pair by pair.
+    length and falls with the edits. Texts of one band are compared only until they are connected.
 
     A null text is an empty one. Repeated rows stay repeated, null ids name no class, and no rows give no rows.
     """
-    texts = spread(documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
+    texts = spread(documents.select("doc_id", F.coalesce(valid_text("text"), F.lit("")).alias("text")))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     prints = materialize(texts.select("doc_id", "digest", fingerprint("text").alias("fingerprint")))
     distinct = prints.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("first_id"))
     nodes = materialize(with_new_ids(distinct, "node", ["digest"], last_id=0))
-    starts = range(1, SAMPLES - band_samples + 2, band_samples)
-    bands = F.array(*(F.xxhash64(F.lit(start), F.substring("fingerprint", start, band_samples)) for start in starts))
-    members = nodes.select("node", "digest", F.explode(bands).alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(join_lookup(members, materialize(shared), "bucket", "left_semi"))
-    candidates = materialize(members.select("digest", "node").distinct())
-    compared = settled(join_lookup(texts, candidates, "digest").groupBy("node").agg(F.first("text").alias("text")))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        pairs = spread(pairs)
-        for end in ("a", "b"):
-            pairs = join_lookup(pairs, compared.toDF(end, f"text_{end}"), end)
-        return pairs.where(edit_distance("text_a", "text_b", max_edits).isNotNull())
 
+    members = _shared_bands(nodes, band_samples)
+    candidates = materialize(nodes.select("digest", "node").join(members, "node", "left_semi"))
+    compared = join_lookup(texts, candidates, "digest").groupBy("node").agg(F.first("text").alias("text"))
+    verify = partial(_within_edits, texts=settled(compared.withColumn("length", F.length("text"))), max_edits=max_edits)
     rooted = materialize(with_root(nodes.drop("fingerprint"), "node", verified_ties(members, verify)))
+
     classes = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("class_id")))
     by_text = materialize(join_lookup(rooted, classes, "root").select("digest", "class_id"))
     return join_lookup(prints, by_text, "digest").select("doc_id", "fingerprint", "class_id")

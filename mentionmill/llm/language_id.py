@@ -164,13 +164,13 @@ def train(documents: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageM
     A repeated row counts again. A label whose texts hold no letter is not learned, so the model may know no
     language. More than ``max_languages`` labels are an error, which bounds the model's size.
     """
-    labelled = documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna(subset="lang")
+    labelled = documents.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
     labels = sorted(label for (label,) in labelled.select("lang").distinct().limit(max_languages + 1).collect())
     if len(labels) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} language labels")
     language = F.array_position(F.lit(labels).cast("array<string>"), F.col("lang")).cast("int") - 1
     batches.limit_batch_bytes(documents.sparkSession)
-    numbered = spread(labelled.select(language.alias("language"), "text"))
+    numbered = spread(labelled.select(language.alias("language"), batches.valid_text("text").alias("text")))
     by_task = numbered.mapInArrow(_count_features, "language int, feature int, uses double")
     language, feature, uses = by_task.groupBy("language", "feature").sum("uses").toArrow().columns
     counts = np.zeros((NGRAM_SLOTS + len(SCRIPTS), len(labels)), np.float32)

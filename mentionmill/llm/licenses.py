@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_intdigest
 
 from mentionmill.llm.batches import as_bytes, map_texts, places_in_runs
 from mentionmill.llm.license_templates import CATEGORIES, Template, standard_templates
@@ -86,7 +87,6 @@ class _Index:
         first, end = np.searchsorted(self.sizes, [sizes[0] * self.min_share, sizes[-1] / self.min_share])
         if first == end:
             return None
-        rows = rows[: sizes[-1]]
         order, earlier_uses = np.argsort(rows, kind="stable"), np.empty_like(rows)
         earlier_uses[order] = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
         shared = np.cumsum(earlier_uses[:, None] < self.counts[rows, first:end], axis=0)[sizes - 1]
@@ -104,11 +104,19 @@ class _Index:
         peaks = np.append(np.maximum.accumulate(balance[lasts][::-1])[::-1], -np.inf)
         nearest = np.searchsorted(lasts, firsts + int(np.ceil(self.sizes[0] * self.min_share)))
         farthest = np.searchsorted(lasts, firsts + int(self.sizes[-1] / self.min_share), side="right")
+        # The same wordings come again and again, within a text and across texts.
+        compared = {}
         for sentence in np.flatnonzero(peaks[nearest] >= balance[firsts]):
             first, ends = firsts[sentence], lasts[nearest[sentence] : farthest[sentence]]
             ends = ends[(balance[ends] >= balance[first]) & (text_of[ends] == text_of[first])]
-            if len(ends) and (best := self._best(rows[first:], ends - first)):
-                strength, dice, size, template = best
+            if not len(ends):
+                continue
+            passages = rows[first : ends[-1]], ends - first
+            wording = tuple(map(xxh3_128_intdigest, passages))
+            if wording not in compared:
+                compared[wording] = self._best(*passages)
+            if compared[wording]:
+                strength, dice, size, template = compared[wording]
                 yield -strength, first, first + size, dice, template
 
     def scan(self, texts: pa.Array) -> pa.Array:

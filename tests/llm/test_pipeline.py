@@ -7,7 +7,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from mentionmill.llm.__main__ import main
 from mentionmill.llm.corpus import tokenizer_file
-from mentionmill.llm.queries import WORD_TOKENIZER
+from mentionmill.llm.edit_fingerprints import fingerprint
+from mentionmill.llm.licenses import license_matches
+from mentionmill.llm.queries import BYTE_RANKS, WORD_TOKENIZER
+from mentionmill.llm.token_counts import token_count
 from tests.llm.corpora import document_table, documents, prose, words_of
 from tests.support import assert_same_rows, rows
 
@@ -61,3 +64,17 @@ def test_a_query_runs_from_the_command_line(spark, tmp_path):
     pq.write_table(document_table([(1, "Released under the MIT License.")]), tmp_path / "documents.parquet")
     main(["document_licenses", str(tmp_path), str(tmp_path / "output")])
     assert rows(spark.read.parquet(str(tmp_path / "output")), "doc_id", "license_id") == [(1, "MIT")]
+
+
+def test_bytes_that_are_not_utf8_and_nested_extra_columns_stop_no_operator(spark, without_broadcasts):
+    damaged = spark.range(3).selectExpr(
+        "int(id) AS doc_id",
+        "string(X'6F6E6520FFC32074776FE282') AS text",
+        "'aa' AS lang",
+        "'a' AS source",
+        "map('key', array(id)) AS key",
+    )
+    kept = [stage(spark, damaged, "").select("doc_id") for _, stage in corpus_pipeline.STAGES]
+    assert [len(rows(docs)) for docs in kept] == [3, 1, 3, 3, 3]
+    ranks = tokenizer_file(BYTE_RANKS)
+    assert len(rows(damaged.select(fingerprint("text"), license_matches("text"), token_count("text", ranks)))) == 3
