@@ -6,11 +6,14 @@ All but the last return the documents' own columns, extra ones included. No rows
 
 from __future__ import annotations
 
+from contextvars import copy_context
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionmill.llm import bpe, language_id, mixing, simhash, substrings
 from mentionmill.llm.corpus import read_table, settled, tokenizer_file
 from mentionmill.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER
+from mentionmill.sources.scratch import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each reading its predecessor's Parquet from shared scratch space."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents, each reading its predecessor's Parquet from shared scratch space.
+
+    Only the last stage's files are kept, until the session ends.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
+    docs, lasting = read_table(spark, sf_dir), copy_context()
+    with scratch_scope(spark):
+        for stage in earlier:
+            docs = settled(stage(spark, docs, sf_dir))
+        return lasting.run(settled, last(spark, docs, sf_dir))
