@@ -41,11 +41,8 @@ NORMALIZERS = [
 ]
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-ID_TYPE = np.dtype("<u4")
-# Stands in for the ids of a word that is not common.
-GAP = np.uint32(2**32 - 1)
-# What a row of a broadcast table takes besides its word and ids.
-ENTRY_BYTES = 64
+# What a row of a broadcast table takes besides its word and ids: row headers, padding and hash slots.
+ENTRY_BYTES = 112
 # Words of about equal use are told apart by so many hash classes, to fill the broadcast limit closely.
 TIE_CLASSES = 64
 # Handing a row to Python costs far more than a broadcast join, so each row joins several words or ids.
@@ -70,6 +67,8 @@ class WordBpe:
         self.definition = json.dumps(spec)
         self.pieces = {number: piece for piece, number in spec["model"]["vocab"].items()}
         self.pieces |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+        # Ids travel in the narrowest type that also has a value left over to mark a gap.
+        self.gap = np.uint16(2**16 - 1) if max(self.pieces) < 2**16 - 1 else np.uint32(2**32 - 1)
 
 
 def _words() -> Column:
@@ -78,21 +77,21 @@ def _words() -> Column:
     return F.split(F.regexp_replace(one_line, _MARK, " $0"), " ")
 
 
-def _encode_words(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
+def _encode_words(batches: Iterator[pa.RecordBatch], definition: Broadcast, kind: np.dtype) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(definition.value)
     for batch in batches:
         encoded = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-        data = np.fromiter(chain.from_iterable(encoded), ID_TYPE).view(np.uint8)
-        bounds = ID_TYPE.itemsize * bounds_of(np.fromiter(map(len, encoded), np.int64))
+        data = np.fromiter(chain.from_iterable(encoded), kind).view(np.uint8)
+        bounds = kind.itemsize * bounds_of(np.fromiter(map(len, encoded), np.int64))
         yield batch.append_column("ids", from_contents(data, bounds, pa.binary()))
 
 
 def word_table(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
-    """Every distinct ``word`` of the texts with its ``uses`` and its ``ids``, packed as little-endian uint32."""
+    """Every distinct ``word`` of the texts with its ``uses`` and its ``ids``, packed into bytes."""
     occurrences = spread(documents.select("text")).select(F.explode(_words()).alias("word"))
     counted = occurrences.groupBy("word").agg(F.count("*").alias("uses"))
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer.definition)
-    encode_words = partial(_encode_words, definition=definition)
+    encode_words = partial(_encode_words, definition=definition, kind=tokenizer.gap.dtype)
     return settled(counted.mapInArrow(encode_words, "word string, uses bigint, ids binary"))
 
 
@@ -113,13 +112,14 @@ def _once_per_row(value: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, value)
 
 
-def _rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
-    """For each document with words that are not common, the ids of these words in the order of their positions."""
+def _rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame, gap: bytes) -> DataFrame:
+    """For each document with words that are not common, their ids by position, each word's ended by a gap."""
     keyed = texts.withColumn("key", _once_per_row(F.col("key")))
     occurrences = keyed.select("key.*", F.posexplode(_words()).alias("position", "word"))
     found = occurrences.join(F.broadcast(common.select("word")), "word", "left_anti").join(rare, "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    by_document = found.groupBy("doc_id", "text_hash").agg(in_order.alias("rare_ids"))
+    joined = F.unhex(F.array_join(F.transform(in_order, lambda ids: F.hex(F.concat(ids, F.lit(gap)))), ""))
+    by_document = found.groupBy("doc_id", "text_hash").agg(joined.alias("rare_ids"))
     return by_document.select(F.struct("doc_id", "text_hash").alias("key"), "rare_ids")
 
 
@@ -164,18 +164,20 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Ar
         yield gathered(held)
 
 
-def _assemble_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble_ids(batches: Iterator[pa.RecordBatch], gap: np.unsignedinteger) -> Iterator[pa.RecordBatch]:
     """Put the rare words' ids into a document's gaps, in order. Gaps that are left over only pad its last part."""
     for (doc_ids, rare), data, bounds in _reassembled(batches):
-        known, bounds = data.view(ID_TYPE), bounds // ID_TYPE.itemsize
-        gaps, rare_words = np.flatnonzero(known == GAP), rare.value_lengths().fill_null(0).to_numpy()
-        rare_data, rare_bounds = contents(rare.flatten())
+        (known, bounds), (rare, rare_bounds) = (
+            (values.view(gap.dtype), edges // gap.itemsize) for values, edges in [(data, bounds), contents(rare)]
+        )
+        gaps, rare_ends = np.flatnonzero(known == gap), np.flatnonzero(rare == gap)
+        rare_words = np.diff(np.searchsorted(rare_ends, rare_bounds))
         filled = gaps[np.repeat(np.searchsorted(gaps, bounds[:-1]), rare_words) + places_in_runs(rare_words)]
-        widths = (known != GAP).astype(np.int64)
-        widths[filled] = np.diff(rare_bounds) // ID_TYPE.itemsize
+        widths = (known != gap).astype(np.int64)
+        widths[filled] = np.diff(rare_ends, prepend=-1) - 1
         ids, bounds = np.repeat(known, widths), bounds_of(widths)[bounds]
-        ids[ids == GAP] = rare_data.view(ID_TYPE)
-        packed = from_contents(ids, ID_TYPE.itemsize * bounds, pa.binary())
+        ids[ids == gap] = rare[rare != gap]
+        packed = from_contents(ids.astype("<u4"), 4 * bounds, pa.binary())
         listed = pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
         yield pa.record_batch({"doc_id": doc_ids, "ids": listed, "packed_ids": packed})
 
@@ -193,11 +195,12 @@ def encode(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
         table = word_table(documents, tokenizer)
         is_common = _is_common(table)
         common = lasting.run(settled, table.where(is_common).select("word", "ids"))
-        rare_ids = lasting.run(settled, _rare_ids(texts, common, table.where(~is_common)))
+        rare_ids = lasting.run(settled, _rare_ids(texts, common, table.where(~is_common), tokenizer.gap.tobytes()))
     texts = texts.join(rare_ids, "key", "left")
     carried = F.col("key.doc_id"), F.col("rare_ids")
-    parts = _looked_up(texts, carried, _words(), common, missing=GAP.tobytes())
-    return parts.mapInArrow(_assemble_ids, "doc_id bigint, ids array<int>, packed_ids binary")
+    parts = _looked_up(texts, carried, _words(), common, missing=tokenizer.gap.tobytes())
+    assemble = partial(_assemble_ids, gap=tokenizer.gap)
+    return parts.mapInArrow(assemble, "doc_id bigint, ids array<int>, packed_ids binary")
 
 
 def _assemble_texts(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,4 @@
+import json
 import random
 import struct
 from hashlib import sha256
@@ -67,3 +68,12 @@ def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark, tokenizer):
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="word-end"):
         bpe.WordBpe(tokenizer_file("byte_bpe_50k.json"))
+
+
+def test_ids_beyond_sixteen_bits(spark, without_broadcasts, tmp_path):
+    spec = json.loads(tokenizer_file(queries.WORD_TOKENIZER).read_bytes())
+    spec["model"]["vocab"] |= {"one</w>": 2**16 - 1, "two</w>": 70_000}
+    (tmp_path / "wide.json").write_text(json.dumps(spec))
+    wide, values = bpe.WordBpe(tmp_path / "wide.json"), list(enumerate(ODD_TEXTS))
+    found = rows(bpe.decode(bpe.encode(documents(spark, values), wide), wide))
+    assert_same_rows(found, plain_round_trip(Tokenizer.from_file(str(tmp_path / "wide.json")), values))
