@@ -60,6 +60,7 @@ def build_marts(warehouse: Warehouse, through: date | None = None) -> None:
     """Build both marts anew, for all dates or only ``through`` one.
 
     The statistics report shows the day before the latest, so future-dated news would derail it.
+    Such news is counted by the regular refresh when its date comes.
     """
     with scratch_scope(warehouse.spark):
         news, entity, links = read_model(warehouse)

@@ -1,7 +1,7 @@
 """Putting history right: reloading quarantined rows, and building or tagging again from the archived feeds.
 
 Each job marks the dates whose links it changes in the commit that changes them, and then recounts the marked
-dates. A rerun after a stop therefore finishes the work, and one after the end changes nothing.
+dates. A rerun after a stop therefore finishes the work, and one after the end changes no link.
 """
 
 from __future__ import annotations
@@ -68,8 +68,10 @@ def reload_quarantine(
         held, rules = warehouse.read(REJECTED_STAGE_ROWS), warehouse.rules
         listed = rules.sources.selectExpr("news_src_id AS news_src", "true AS is_listed")
         held = join_lookup(held, listed, "news_src", "left")
-        is_lifted = F.expr("violation = 'unknown_source' AND is_listed IS NOT NULL")
-        batch = materialize(held.where(is_lifted & F.col("news_datetime").isNotNull()).select(*STAGE.columns, "copies"))
+        # A row that a catch-up could not assign to a run needs none here.
+        is_lifted = F.expr("violation IN ('unknown_source', 'no_run') AND is_listed IS NOT NULL")
+        released = held.where(is_lifted & F.col("news_datetime").isNotNull())
+        batch = materialize(released.select(*STAGE.columns, "copies").distinct())
         if not held.where(is_lifted).isEmpty():
             _load_ends(warehouse, batch, "reload")
             links = materialize(loading.new_links(warehouse, batch))

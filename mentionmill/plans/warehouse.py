@@ -47,7 +47,8 @@ WAREHOUSE_TABLES = (*CURATED_TABLES, STAGE, NEWS, ENTITY, DATED_LINKS, *MART_TAB
 STANDARD_ENTITY_TYPES = [("LOC", "Place"), ("ORG", "Organisation"), ("PER", "Person")]
 
 DEFAULT_DATABASE = "mentionmill"
-MENTIONS_VIEW, STATISTICS_VIEW = (f"{DEFAULT_DATABASE}.{view}" for view in REPORT_VIEWS)
+# Trials and single statements use their own, so that they never redirect a dashboard.
+TRIAL_DATABASE = "mentionmill_trial"
 
 
 class Warehouse(Store):

@@ -11,7 +11,7 @@ from mentionmill.operators.reports import with_entity_name
 from mentionmill.operators.rules import Rules
 from mentionmill.operators.tagging import gazetteer_tagger
 from mentionmill.plans import marts, processing
-from mentionmill.plans.warehouse import MENTIONS_VIEW, STATISTICS_VIEW, read_model, set_up, trial_warehouse
+from mentionmill.plans.warehouse import TRIAL_DATABASE, read_model, set_up, trial_warehouse
 from mentionmill.queries.loads import AFTER_LOAD_SQL
 from mentionmill.sources.export import Export
 from mentionmill.sources.landing import TrialLanding
@@ -98,8 +98,8 @@ def mentions_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The view of daily counts with names in place of ids."""
     warehouse = trial_warehouse(Export(spark, sf_dir))
     marts.build_daily_mentions(warehouse)
-    warehouse.serve()
-    return spark.table(MENTIONS_VIEW)
+    warehouse.serve(TRIAL_DATABASE)
+    return spark.table(f"{TRIAL_DATABASE}.vw_mentions")
 
 
 STATISTICS_REPORT_SQL = f"""
@@ -113,8 +113,8 @@ def mention_stats_report(spark: SparkSession, sf_dir: str, today: date = date(20
     """The view of totals and ranks for the last complete day, over marts built up to ``today``."""
     warehouse = trial_warehouse(Export(spark, sf_dir))
     marts.build_marts(warehouse, through=today)
-    warehouse.serve()
-    return spark.table(STATISTICS_VIEW)
+    warehouse.serve(TRIAL_DATABASE)
+    return spark.table(f"{TRIAL_DATABASE}.vw_mentions_stat")
 
 
 TRACED_MENTIONS_SQL = """

@@ -5,7 +5,7 @@ import pytest
 
 from mentionmill.operators.tagging import gazetteer_tagger
 from mentionmill.plans import marts, processing, repairs
-from mentionmill.plans.warehouse import STATISTICS_VIEW, Warehouse, set_up
+from mentionmill.plans.warehouse import Warehouse, set_up
 from mentionmill.queries import repairs as queries
 from mentionmill.sources.export import Export
 from mentionmill.sources.landing import land_feeds
@@ -143,4 +143,4 @@ def test_a_retagging_that_stops_is_finished_by_a_rerun_and_spares_other_news(spa
     assert rows(repairs.retag(spark, archive, folder, new, WEDNESDAY)) == []
     totals = monthly_totals(Warehouse(spark, folder))
     assert totals == [(MONDAY, "NEW YORK", 1), (TUESDAY, "YORK", 1), (WEDNESDAY, "OSLO", 1)]
-    assert rows(spark.table(STATISTICS_VIEW), "entity_name", "monthly_qnt") == [("YORK", 1)]
+    assert rows(spark.table("mentionmill.vw_mentions_stat"), "entity_name", "monthly_qnt") == [("YORK", 1)]
