@@ -206,7 +206,8 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return pa.concat_arrays([pa.array([_cut(*row, window) for row in rows], _CUT) for rows in slices])
 
     marked = boxed(documents, key=document_key()).join(repeated_windows(documents, window), "key", "left")
-    cuts = cut_texts(F.col("document.text").cast("string"), "starts")
+    # So marked, the texts are not cut a second time for a filter on the result.
+    cuts = cut_texts.asNondeterministic()(F.col("document.text").cast("string"), "starts")
     return marked.select("document", cuts.alias("cut")).select("document", "cut.*")
 
 
