@@ -25,6 +25,7 @@ from mentionmill.tables import (
     GAZETTEER,
     MENTION_STATS,
     MODEL_TABLES,
+    NEWS,
     STAGE,
 )
 

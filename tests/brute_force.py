@@ -31,7 +31,7 @@ def items_of(document):
     return [tuple(_leading_text(item, name) for name in ("guid", "pubDate", "description")) for item in items]
 
 
-def instant_of(pub_date):
+def instant_of(pub_date, zone=UTC):
     for parse in (
         datetime.fromisoformat, lambda text: parsedate_to_datetime(re.sub(r"([+-]\d\d):(\d\d)$", r"\1\2", text))
     ):
@@ -39,7 +39,7 @@ def instant_of(pub_date):
             parsed = parse((pub_date or "").strip())
         except ValueError:
             continue
-        return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+        return parsed.astimezone(zone) if parsed.tzinfo else parsed.replace(tzinfo=zone)
     return None
 
 
@@ -51,7 +51,7 @@ def fetch_time_of(file_name):
     return datetime.fromtimestamp(int(file_name.split("_")[0]), UTC)
 
 
-def _words(text):
+def words_of(text):
     return tuple(word.upper() for word in re.findall(r"(?:[^\W_]|-)+", text))
 
 
@@ -59,11 +59,11 @@ def dictionary_tagger(gazetteer):
     forms = defaultdict(set)
     for form, name, kind in gazetteer:
         if None not in (form, name, kind):
-            forms[_words(form)].add((name, kind))
+            forms[words_of(form)].add((name, kind))
     longest = max(map(len, forms))
 
     def tag(text):
-        words = _words(text)
+        words = words_of(text)
         ranges = ((a, b) for a in range(len(words)) for b in range(a + 1, min(a + longest, len(words)) + 1))
         found = [(a, b) for a, b in ranges if words[a:b] in forms]
         kept = [(a, b) for a, b in found if not any(c <= a and b <= d and d - c > b - a for c, d in found)]
@@ -72,11 +72,11 @@ def dictionary_tagger(gazetteer):
     return tag
 
 
-def stage_of(files, gazetteer):
+def stage_of(files, gazetteer, zone=UTC):
     """The (news_datetime, news_src, news_uid, entity_nm, entity_type, file_name, item_no) rows of feed files."""
     tag = dictionary_tagger(gazetteer)
     return [
-        (instant_of(pub_date), source_of(file_name), guid or None, name, kind, file_name, number)
+        (instant_of(pub_date, zone), source_of(file_name), guid or None, name, kind, file_name, number)
         for file_name, document in files
         for number, (guid, pub_date, description) in enumerate(items_of(document) or [], 1)
         if description and guid is not None and len(guid) <= 255 and instant_of(pub_date)

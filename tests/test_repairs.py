@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -20,7 +21,7 @@ from mentionmill.tables import (
     SOURCES,
     STAGE,
 )
-from tests.brute_force import PlainWarehouse
+from tests.brute_force import PlainWarehouse, stage_of, words_of
 from tests.support import assert_same_rows, at, feed, frame, item, read_export, rows, write_export
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (11, 12, 13))
@@ -85,6 +86,36 @@ def test_a_reload_that_stops_twice_loads_each_row_once_and_keeps_the_rest(spark,
         assert sorted(kept) == [("v", "null_datetime"), ("w", "unknown_source")]
 
 
+def plainly_rebuilt(tables, zone):
+    plain = PlainWarehouse(tables | dict(news=[], entity=[], news_x_entity=[]))
+    return plain, set(plain.load(stage_of(tables["feed_files"], tables["gazetteer"], ZoneInfo(zone))))
+
+
+def test_a_rebuild_equals_plain_loops(spark, medium_export):
+    plain, links = plainly_rebuilt(read_export(medium_export), "Europe/Moscow")
+    dates = {link[0] for link in links if link[0] <= date(2024, 3, 15)}
+    plain.recount(dates, dates)
+    assert_same_rows(rows(queries.warehouse_rebuild(spark, medium_export)), plain.named_statistics(date.min, date.max))
+
+
+def test_retagging_equals_plain_loops(spark, medium_export):
+    tables = read_export(medium_export)
+    listed = {words_of(entry[0]) for entry in tables["gazetteer"] if None not in entry}
+    labelled = [
+        (text[span["start_pos"] : span["end_pos"]], span["entity_nm"], span["entity_type"])
+        for _, text, _, spans in tables["labeled_texts"]
+        for span in spans
+        if None not in span.values() and 0 <= span["start_pos"] < span["end_pos"] <= len(text)
+    ]
+    grown = tables["gazetteer"] + [entry for entry in labelled if words_of(entry[0]) not in listed]
+    plain, before = plainly_rebuilt(tables, "UTC")
+    plain.links.clear()
+    after = set(plain.load(stage_of(tables["feed_files"], grown)))
+    expected = [(*link, "added" if link in after else "withdrawn") for link in before ^ after]
+    assert_same_rows(rows(queries.archive_retag(spark, medium_export)), expected)
+    assert expected
+
+
 def test_a_rebuild_dates_its_news_and_that_of_later_runs_in_the_chosen_zone(spark, tmp_path):
     written = {
         "utc": "11 Mar 2024 21:00 GMT",
