@@ -46,6 +46,7 @@ ENTRY_BYTES = 112
 # Words of about equal use are told apart by so many hash classes, to fill the broadcast limit closely.
 TIE_CLASSES = 64
 # Handing a row to Python costs far more than a broadcast join, so each row joins several words or ids.
+# With about thirty, the joins take twice as long again.
 ITEMS_PER_PART = 12
 PARTS_PER_GATHERING = 20_000
 
