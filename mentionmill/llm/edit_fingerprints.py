@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionmill.analytics.components import verified_ties, with_root
@@ -23,8 +23,8 @@ from mentionmill.llm.batches import (
     bounds_of,
     code_points,
     from_contents,
+    limit_batch_bytes,
     lockstep,
-    map_texts,
     mixed,
     text_slices,
     valid_text,
@@ -99,9 +99,23 @@ class _Embedding:
         return from_contents(samples.ravel(), SAMPLES * np.arange(len(texts) + 1), pa.binary())
 
 
+def fingerprints(*texts: Column | str) -> Column:
+    """An array with the ``fingerprint`` of each text. All are walked together, and a batch's equal texts only once."""
+    limit_batch_bytes(SparkSession.active())
+    embedding = _Embedding()
+
+    @F.arrow_udf("array<binary>")
+    def walked(lists: pa.Array) -> pa.Array:
+        coded = lists.flatten().fill_null("").dictionary_encode()
+        prints = [embedding.fingerprints(coded.dictionary[part]) for part in text_slices(coded.dictionary)]
+        return pa.ListArray.from_arrays(bounds_of(lists.value_lengths()), pa.concat_arrays(prints).take(coded.indices))
+
+    return walked(F.array(*map(valid_text, texts)))
+
+
 def fingerprint(text: Column | str) -> Column:
     """A whole text's fingerprint, one byte for each sample. Null counts as empty, and gives zeros."""
-    return map_texts(text, lambda: _Embedding().fingerprints, "binary")
+    return fingerprints(text)[0]
 
 
 def _equal_runs(one: Column | str, other: Column | str, samples: int) -> Column:
