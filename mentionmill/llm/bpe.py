@@ -12,12 +12,11 @@ import re
 from collections.abc import Iterator, Sequence
 from contextvars import copy_context
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,12 @@ NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# A byte-level tokenizer keeps white space with what follows it, so its texts are cut where a word ends.
+_WORD_END = r"(?U)(?=[ \n])(?<=\S)"
+# Its pieces spell a printable Latin-1 byte as that character, and the other bytes in turn as those from U+0100 on.
+_PRINTABLE = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE}
+_BYTE_OF |= {chr(point): byte for point, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)), 0x100)}
 
 # What a row of a broadcast table takes besides its word and ids: row headers, padding and hash slots.
 ENTRY_BYTES = 112
@@ -51,31 +56,57 @@ ITEMS_PER_PART = 12
 PARTS_PER_GATHERING = 20_000
 
 
+def _is_word_end(spec: dict) -> bool:
+    first_split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+    return (
+        all(step in NORMALIZERS for step in (spec["normalizer"] or {}).get("normalizers", [spec["normalizer"]]))
+        and first_split.get("pattern") == {"Regex": SPLIT_PATTERN}
+        and spec["decoder"] is None
+    )
+
+
+def _is_byte_level(spec: dict) -> bool:
+    splitter, decoder = spec["pre_tokenizer"] or {}, spec["decoder"] or {}
+    return (
+        spec["normalizer"] is None
+        and splitter.get("type") == decoder.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(token["rstrip"] for token in spec["added_tokens"])
+    )
+
+
+def _spelled_bytes(piece: str) -> bytes:
+    """The bytes that a byte-level piece spells. An added token with other characters stands for itself."""
+    return bytes(map(_BYTE_OF.get, piece)) if _BYTE_OF.keys() >= set(piece) else piece.encode()
+
+
 class WordBpe:
-    """A ``tokenizers`` file of the word-end kind: BPE over words, white space dropped, and no decoder."""
+    """A ``tokenizers`` file whose merges stay within words. It is of one of two kinds, and any other is refused.
+
+    A word-end file drops white space, and decodes to its pieces joined by spaces. A byte-level file keeps
+    every byte, and decodes to the text itself.
+    """
 
     def __init__(self, path: str | Path):
         spec = json.loads(read_vocabulary(path)) | {"truncation": None, "padding": None}
-        first_split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
-        is_supported = (
-            all(step in NORMALIZERS for step in (spec["normalizer"] or {}).get("normalizers", [spec["normalizer"]]))
-            and first_split.get("pattern") == {"Regex": SPLIT_PATTERN}
-            and not any(re.search(r"[\s.,;:!?]", token["content"]) for token in spec["added_tokens"])
-            and spec["decoder"] is None
-        )
-        if not is_supported:
-            raise ValueError(f"{path} is not a word-end BPE tokenizer, so its words cannot be encoded one by one")
+        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self.is_byte_level = _is_byte_level(spec)
+        if not (self.is_byte_level or _is_word_end(spec)) or re.search(r"[\s.,;:!?]", "".join(added)):
+            raise ValueError(f"{path} is not a word-end BPE tokenizer nor a byte-level one that works word by word")
         self.definition = json.dumps(spec)
-        self.pieces = {number: piece for piece, number in spec["model"]["vocab"].items()}
-        self.pieces |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+        self.separator, spelled = (b"", _spelled_bytes) if self.is_byte_level else (b" ", str.encode)
+        numbered = chain(spec["model"]["vocab"].items(), added.items())
+        self.pieces = {number: self.separator + spelled(piece) for piece, number in numbered}
         # Ids travel in the narrowest type that also has a value left over to mark a gap.
         self.gap = np.uint16(2**16 - 1) if max(self.pieces) < 2**16 - 1 else np.uint32(2**32 - 1)
 
-
-def _words() -> Column:
-    """The text's words. Some are empty or hold rarer separators, which the tokenizer then deals with."""
-    one_line = F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit(" "))
-    return F.split(F.regexp_replace(one_line, _MARK, " $0"), " ")
+    def words(self, text: Column | str) -> Column:
+        """The text's words. Some are empty or hold rarer separators, which the tokenizer then deals with."""
+        text = F.coalesce(text, F.lit(""))
+        if self.is_byte_level:
+            return F.split(text, _WORD_END)
+        return F.split(F.regexp_replace(F.replace(text, F.lit("\n"), F.lit(" ")), _MARK, " $0"), " ")
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], definition: Broadcast, kind: np.dtype) -> Iterator[pa.RecordBatch]:
@@ -89,7 +120,7 @@ def _encode_words(batches: Iterator[pa.RecordBatch], definition: Broadcast, kind
 
 def word_table(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
     """Every distinct ``word`` of the texts with its ``uses`` and its ``ids``, packed into bytes."""
-    occurrences = spread(documents.select("text")).select(F.explode(_words()).alias("word"))
+    occurrences = spread(documents.select("text")).select(F.explode(tokenizer.words("text")).alias("word"))
     counted = occurrences.groupBy("word").agg(F.count("*").alias("uses"))
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer.definition)
     encode_words = partial(_encode_words, definition=definition, kind=tokenizer.gap.dtype)
@@ -113,10 +144,10 @@ def _once_per_row(value: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, value)
 
 
-def _rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame, gap: bytes) -> DataFrame:
+def _rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame, tokenizer: WordBpe) -> DataFrame:
     """For each document with words that are not common, their ids by position, each word's ended by a gap."""
-    keyed = texts.withColumn("key", _once_per_row(F.col("key")))
-    occurrences = keyed.select("key.*", F.posexplode(_words()).alias("position", "word"))
+    keyed, gap = texts.withColumn("key", _once_per_row(F.col("key"))), tokenizer.gap.tobytes()
+    occurrences = keyed.select("key.*", F.posexplode(tokenizer.words("text")).alias("position", "word"))
     found = occurrences.join(F.broadcast(common.select("word")), "word", "left_anti").join(rare, "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     joined = F.unhex(F.array_join(F.transform(in_order, lambda ids: F.hex(F.concat(ids, F.lit(gap)))), ""))
@@ -196,29 +227,30 @@ def encode(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
         table = word_table(documents, tokenizer)
         is_common = _is_common(table)
         common = lasting.run(settled, table.where(is_common).select("word", "ids"))
-        rare_ids = lasting.run(settled, _rare_ids(texts, common, table.where(~is_common), tokenizer.gap.tobytes()))
+        rare_ids = lasting.run(settled, _rare_ids(texts, common, table.where(~is_common), tokenizer))
     texts = texts.join(rare_ids, "key", "left")
     carried = F.col("key.doc_id"), F.col("rare_ids")
-    parts = _looked_up(texts, carried, _words(), common, missing=tokenizer.gap.tobytes())
+    parts = _looked_up(texts, carried, tokenizer.words("text"), common, missing=tokenizer.gap.tobytes())
     assemble = partial(_assemble_ids, gap=tokenizer.gap)
     return parts.mapInArrow(assemble, "doc_id bigint, ids array<int>, packed_ids binary")
 
 
-def _assemble_texts(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _assemble_texts(batches: Iterator[pa.RecordBatch], names: list[str], separator: bytes) -> Iterator[pa.RecordBatch]:
     for carried, data, bounds in _reassembled(batches):
-        yield pa.record_batch([*carried, pc.utf8_slice_codeunits(from_contents(data, bounds, pa.string()), 1)], names)
+        texts = [str(data[start + len(separator) : end], errors="replace") for start, end in pairwise(bounds.tolist())]
+        yield pa.record_batch([*carried, pa.array(texts, pa.string())], names)
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
-    """The rows with ``decoded`` in place of ``ids``: the pieces, special ones too, joined by spaces.
+    """The rows with ``decoded`` in place of ``ids``: the text that their pieces, special ones too, make.
 
-    Like the ``tokenizers`` library it skips ids that the vocabulary lacks. Null ids are skipped too, and a
-    null or empty list gives an empty text. Other columns pass through, except one already named ``decoded``.
+    Like the ``tokenizers`` library it skips ids that the vocabulary lacks, and gives U+FFFD for bytes that
+    are not UTF-8. Null ids are skipped too, and a null or empty list gives an empty text. Other columns pass
+    through, except one already named ``decoded``.
     """
-    spaced = [f" {piece}".encode() for piece in tokenizer.pieces.values()]
-    pieces = pa.table({"id": pa.array(list(tokenizer.pieces), pa.int32()), "piece": spaced})
+    pieces = pa.table({"id": pa.array(list(tokenizer.pieces), pa.int32()), "piece": list(tokenizer.pieces.values())})
     others = encoded.drop("ids", "decoded").schema
     carried = [encoded[f"`{name.replace('`', '``')}`"] for name in others.names]
     parts = _looked_up(encoded, carried, F.col("ids"), encoded.sparkSession.createDataFrame(pieces), missing=b"")
     schema = StructType(list(others)).add("decoded", "string")
-    return parts.mapInArrow(partial(_assemble_texts, names=schema.names), schema)
+    return parts.mapInArrow(partial(_assemble_texts, names=schema.names, separator=tokenizer.separator), schema)

@@ -12,6 +12,7 @@ from mentionmill.operators.partitioning import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_documents
 from tests.support import assert_same_rows, rows
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Pieces that meet at the places where a text could be cut wrongly.
 TRICKY = [
     *"aZéßÿ×ªİΣ中7²'.,<=>|-@[ \n\t\x0b\x1c\x85\u00a0\u2028\u0301\u0338\u200b\x00😀",
@@ -65,9 +66,31 @@ def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark, tokenizer):
     assert_same_rows(rows(decoded), [("a", "! <|endoftext|>"), ("b", ""), (None, ""), ("d", "")])
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="word-end"):
-        bpe.WordBpe(tokenizer_file("byte_bpe_50k.json"))
+def test_byte_level_ids_equal_the_librarys_and_decode_to_the_text(spark, without_broadcasts):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 40_000)
+    path, rng = tokenizer_file(BYTE_TOKENIZER), random.Random(5)
+    garbled = ["".join(rng.choices([*TRICKY, *"    \n\n\r\u180e\u3000"], k=rng.randint(1, 30))) for _ in range(3000)]
+    values = [*enumerate([*ODD_TEXTS, *garbled, prose(1, 50_000), " " * 5000]), (3, "one"), (None, "no id")]
+    tokenizer = bpe.WordBpe(path)
+    found = rows(bpe.decode(bpe.encode(documents(spark, values), tokenizer), tokenizer))
+    assert_same_rows(found, plain_round_trip(Tokenizer.from_file(str(path)), values))
+    assert_same_rows([(doc_id, text) for doc_id, _, text in found], [(doc_id, text or "") for doc_id, text in values])
+
+
+def test_ids_that_split_characters_decode_as_in_the_library(spark):
+    path, rng = tokenizer_file(BYTE_TOKENIZER), random.Random(6)
+    values, library = [(n, rng.choices(range(256), k=n % 9)) for n in range(500)], Tokenizer.from_file(str(path))
+    decoded = bpe.decode(spark.createDataFrame(values, "n int, ids array<int>"), bpe.WordBpe(path))
+    assert_same_rows(rows(decoded), [(n, library.decode(ids)) for n, ids in values])
+
+
+@pytest.mark.parametrize("change", [{"add_prefix_space": True}, {"use_regex": False}])
+def test_a_tokenizer_that_does_not_work_word_by_word_is_refused(tmp_path, change):
+    spec = json.loads(tokenizer_file(BYTE_TOKENIZER).read_bytes())
+    spec["pre_tokenizer"] |= change
+    (tmp_path / "changed.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="word by word"):
+        bpe.WordBpe(tmp_path / "changed.json")
 
 
 def test_ids_beyond_sixteen_bits(spark, without_broadcasts, tmp_path):
