@@ -10,6 +10,7 @@ candidates, and their edit distance is then computed (Zhang and Zhang, "EmbedJoi
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -172,6 +173,33 @@ def edit_distance(one: Column | str, other: Column | str, max_edits: int = MAX_E
     return distances(one, other)
 
 
+def compare_versions(
+    rows: DataFrame,
+    versions: Sequence[str],
+    verified: Collection[str] = (),
+    max_edits: int = MAX_EDITS,
+    band_samples: int = BAND_SAMPLES,
+) -> DataFrame:
+    """Compare each row's ``text`` with its other text columns ``versions``, such as earlier crawls of a page.
+
+    The rows get the text's ``fingerprint``, and a ``<version>_fingerprint`` and ``<version>_likeness`` for each
+    version. Those that are to be ``verified`` also get ``<version>_edits``: the edit distance if the two share
+    a band and are at most ``max_edits`` apart, and else null. These columns replace namesakes.
+
+    A null text is an empty one. Each row is judged by itself, so nothing is shuffled and repeats stay.
+    """
+    prints = fingerprints("text", *versions)
+    names = ["fingerprint", *(f"{version}_fingerprint" for version in versions)]
+    printed, findings = rows.withColumns({name: prints[place] for place, name in enumerate(names)}), {}
+    for version, its_print in zip(versions, names[1:]):
+        findings[f"{version}_likeness"] = likeness("fingerprint", its_print)
+        if version in verified:
+            is_candidate = share_a_band("fingerprint", its_print, band_samples)
+            pair = (F.when(is_candidate, F.coalesce(valid_text(text), F.lit(""))) for text in ("text", version))
+            findings[f"{version}_edits"] = edit_distance(*pair, max_edits)
+    return printed.withColumns(findings)
+
+
 def _shared_bands(nodes: DataFrame, band_samples: int) -> DataFrame:
     """Each ``node`` with a ``bucket`` for each of its bands that another node has too."""
     starts = range(1, SAMPLES - band_samples + 2, band_samples)
