@@ -38,7 +38,7 @@ DIFFERENCE_COVERS = {
 }
 
 _SPAN = pa.struct(dict(first_word=pa.int32(), end_word=pa.int32()))
-_CUT = pa.struct(dict(n_words=pa.int64(), n_removed=pa.int64(), removed=pa.list_(_SPAN), new_text=pa.string()))
+_CUT = pa.struct(dict(n_words=pa.int64(), n_removed=pa.int64(), removed=pa.list_(_SPAN), new_text=pa.binary()))
 
 
 def anchor_layout(window: int) -> tuple[int, int]:
@@ -193,7 +193,7 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Each row comes back whole as ``document``, with ``n_words``, ``n_removed``, the ``removed`` ranges of
     words (from 0, end excluded) and ``new_text``, which is null if nothing was cut. Words are compared as they
-    are, and on the input rather than on what is left. What stays keeps its white space.
+    are, and on the input rather than on what is left. What stays keeps its white space and any damaged bytes.
 
     Null, empty and shorter texts lose nothing. Rows of one id do not precede each other, so repeated rows
     get the same result. A row without an id neither precedes nor follows any. No rows give no rows.
@@ -208,7 +208,9 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     marked = boxed(documents, key=document_key()).join(repeated_windows(documents, window), "key", "left")
     # So marked, the texts are not cut a second time for a filter on the result.
     cuts = cut_texts.asNondeterministic()(F.col("document.text").cast("string"), "starts")
-    return marked.select("document", cuts.alias("cut")).select("document", "cut.*")
+    cut = marked.select("document", cuts.alias("cut")).select("document", "cut.*")
+    # The text comes back as bytes, because Arrow refuses strings that are not UTF-8 and Spark does not.
+    return cut.withColumn("new_text", F.col("new_text").cast("string"))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
