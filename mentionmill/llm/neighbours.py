@@ -40,7 +40,7 @@ class Quantised:
 
     def __init__(self, vectors: np.ndarray):
         dimension = vectors.shape[1]
-        self.scales = np.abs(vectors).max(axis=1) / INT8_MAX
+        self.scales = np.maximum(np.abs(vectors).max(axis=1) / INT8_MAX, np.finfo(float).tiny)
         scaled = vectors / self.scales[:, None]
         codes = np.rint(scaled).astype(np.int8)
         self.lengths = np.maximum(np.linalg.norm(scaled, axis=1), np.linalg.norm(codes, axis=1))
@@ -88,7 +88,8 @@ def _search_block(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
         least[is_own] = -np.inf
         kth = max(len(ids) - k, 0)
         rows, columns = np.nonzero((greatest >= np.partition(least, kth, axis=1)[:, [kth]]) & ~is_own)
-        scores, survivors = _exact_products(tile, vectors, rows, columns), np.bincount(rows, minlength=len(tile))
+        scores = np.fmax(_exact_products(tile, vectors, rows, columns), -np.inf)
+        survivors = np.bincount(rows, minlength=len(tile))
         best = np.lexsort((columns, -scores, rows))[places_in_runs(survivors) < k]
         bounds = bounds_of(np.minimum(survivors, k))
         lists = [pa.ListArray.from_arrays(bounds, values[best]) for values in (ids[columns], scores)]
@@ -142,7 +143,8 @@ def nearest_neighbours(
 
     Rows take no part if their id is null, or their vector is null, empty, zero, or holds a null or non-finite
     component. Only vectors of equal length are compared. An id that repeats counts once, with the least of
-    its vectors. An empty table on either side gives no rows.
+    its vectors. A sum whose terms overflow in both directions scores minus infinity. An empty table on either
+    side gives no rows.
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for")

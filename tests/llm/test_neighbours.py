@@ -53,3 +53,10 @@ def test_an_empty_side_or_a_lone_vector_gives_no_rows(spark):
     nothing, one = vectors(spark, []), vectors(spark, [(0, [1.0])])
     for sides in [(nothing, one), (one, nothing), (one, one)]:
         assert rows(neighbours.nearest_neighbours(*sides)) == []
+
+
+def test_vectors_at_the_ends_of_the_double_range_are_ranked_too(spark):
+    values = [(0, [1e200, 1e200]), (1, [1e200, -1e200]), (2, [5e-324, 0.0]), (3, [1.0, 0.0])]
+    given = spark.createDataFrame(values, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(given.where("vec_id = 0"), given)
+    assert sorted(rows(found)) == [(0, 1, 3, 1e200), (0, 2, 2, 1e200 * 5e-324), (0, 3, 1, -float("inf"))]
