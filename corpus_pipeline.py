@@ -17,9 +17,10 @@ from mentionmill.sources.scratch import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are clearly in none of them.
+    """Learn the languages from the labelled documents, and drop the texts in which none of them prevails.
 
-    Null texts and texts without letters go. A missing label or id, or a repeated row, is no reason to.
+    Null texts, texts without letters and texts in an unknown script go. A missing label or id, or a repeated
+    row, is no reason to. An unknown language in a known script counts as the nearest known one.
     """
     return language_id.keep_identified(docs, language_id.train(docs))
 
