@@ -6,6 +6,10 @@ walks fall out of step, but soon meet again by chance and then stay together, so
 
 A fingerprint samples places of several such walks. Texts that agree on a whole band of samples are
 candidates, and their edit distance is then computed (Zhang and Zhang, "EmbedJoin", 2017).
+
+After hundreds of edits two walks rarely meet again, however long the texts are. The search for near copies
+therefore also has bands of grams, short runs of characters. An edit spoils only the grams that it touches, so
+the chance to share such a band depends on the share of edited characters and not on their number.
 """
 
 from __future__ import annotations
@@ -20,13 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionmill.analytics.components import verified_ties, with_root
+from mentionmill.functions.arrays import as_lists
 from mentionmill.llm.batches import (
     bounds_of,
     code_points,
     from_contents,
     limit_batch_bytes,
     lockstep,
+    map_texts,
     mixed,
+    places_in_runs,
     text_slices,
     valid_text,
 )
@@ -39,6 +46,14 @@ SAMPLES_PER_WALK = 32
 SAMPLES = WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 8
 MAX_EDITS = 32
+# Near copies may differ in this share of the longer text's characters.
+EDIT_SHARE = 0.05
+# A band of grams has one from every part of a text but one. Bands take turns in which part they leave out.
+GRAM_LENGTH, PARTS = 8, 4
+# There are so many such bands that this share of pairs is missed when evenly spaced edits use up the whole limit.
+MISSED_AT_LIMIT = 0.005
+# Grams are hashed once for each band, which is fastest while they fit the processor's cache.
+GRAM_SLICE_BYTES = 128 * 1024
 # All coins are read from one circular tape, at the step plus an offset that depends on walk and character.
 TAPE_LENGTH = 2**16
 # A sample moves about ln(n) times while a walk grows to n steps.
@@ -200,47 +215,138 @@ def compare_versions(
     return printed.withColumns(findings)
 
 
+def _grams(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of every gram. Grams overhang both ends, so a text has ``GRAM_LENGTH - 1`` more than its length."""
+    hashes = np.insert(points.astype(np.uint64) + 1, np.repeat(bounds_of(lengths), GRAM_LENGTH - 1), 0)
+    grams = np.zeros(len(hashes) - GRAM_LENGTH + 1, np.uint64)
+    for offset in range(GRAM_LENGTH):
+        grams += hashes[offset : offset + len(grams)]
+        grams *= np.uint64(0xBF58476D1CE4E5B9)
+    return grams >> 32
+
+
+def _earlier_uses(ordered: np.ndarray) -> np.ndarray:
+    """For sorted values, how many equal ones come before each."""
+    places = np.arange(len(ordered), dtype=np.uint64)
+    return places - np.maximum.accumulate(places * np.append(False, ordered[1:] != ordered[:-1]))
+
+
+def _gram_band_count(edit_share: float) -> int:
+    if not 0 < edit_share <= 0.1:
+        raise ValueError("The share of edited characters must be above 0 and at most 0.1")
+    spoiled = GRAM_LENGTH * edit_share
+    agreeing = ((1 - spoiled) / (1 + spoiled)) ** (PARTS - 1)
+    return int(np.ceil(np.log(MISSED_AT_LIMIT) / np.log1p(-agreeing)))
+
+
+def _gram_bands(texts: pa.Array, count: int) -> pa.Array:
+    """Each text's ``count`` bands, from the gram of least hash in each part (Broder, 1997).
+
+    A repeated gram counts each time. As a band spans the text, a line that many texts have does not fill one.
+    """
+    points, lengths = code_points(texts)
+    sizes = np.diff((lengths[:, None] + GRAM_LENGTH - 1) * np.arange(PARTS + 1) // PARTS).ravel()
+    parts = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    ordered = np.sort(parts << 32 | _grams(points, lengths))
+    uses = _earlier_uses(ordered) * PARTS + parts % PARTS
+    grams, starts = mixed(uses << 32 | ordered & 0xFFFFFFFF).astype(np.uint32), bounds_of(sizes)[:-1]
+    factors = mixed(np.arange(count)).astype(np.uint32) | 1
+    least = np.column_stack([np.minimum.reduceat(grams * factor, starts) for factor in factors])
+    samples = mixed(least + (np.arange(count) << 32)).reshape(len(texts), PARTS, count)
+    is_used = np.arange(PARTS)[:, None] != np.arange(count) % PARTS
+    return as_lists((samples * is_used).sum(axis=1).view(np.int64))
+
+
+def _spoiled_grams(one: np.ndarray, other: np.ndarray) -> int:
+    """How many grams of the longer text the other lacks. Each edit accounts for ``GRAM_LENGTH`` at most."""
+    ordered = (np.sort(_grams(points, np.array([len(points)]))) for points in (one, other))
+    numbered = [grams << 32 | _earlier_uses(grams) for grams in ordered]
+    return max(map(len, numbered)) - len(np.intersect1d(*numbered, assume_unique=True))
+
+
+def _is_within(one: str, other: str, limit: int) -> bool:
+    """Whether ``_edit_distance`` is within a limit that may run to thousands. All diagonals advance together."""
+    own, others = (np.frombuffer(text.encode("utf-32-le"), "<i4") for text in (one, other))
+    goal, centre = len(other) - len(one), limit + 1
+    if abs(goal) > limit or _spoiled_grams(own, others) > GRAM_LENGTH * limit:
+        return False
+    own, others, reach = np.append(own, -1), np.append(others, -2), np.full(2 * centre + 1, -1)
+    for edits in range(limit + 1):
+        spare = limit - edits
+        low, high = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
+        shifts, earlier = np.arange(low, high + 1), reach[centre + low - 1 : centre + high + 2]
+        starts = np.maximum(np.maximum(earlier[1:-1], earlier[2:]) + 1, earlier[:-2])
+        starts = np.minimum(starts, np.minimum(len(one), len(other) - shifts))
+        matching, before = (own[starts] == others[starts + shifts]).nonzero()[0], len(starts)
+        # Single steps pay only while many diagonals match and most of them stop at each.
+        while 4 < len(matching) < before / 2:
+            starts[matching] += 1
+            places, before = starts[matching], len(matching)
+            matching = matching[own[places] == others[places + shifts[matching]]]
+        for diagonal in matching.tolist():
+            starts[diagonal] = _matching_run(one, other, int(starts[diagonal]), low + diagonal)
+        earlier[1:-1] = starts
+        if reach[centre + goal] == len(one):
+            return True
+    return False
+
+
 def _shared_bands(nodes: DataFrame, band_samples: int) -> DataFrame:
     """Each ``node`` with a ``bucket`` for each of its bands that another node has too."""
     starts = range(1, SAMPLES - band_samples + 2, band_samples)
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("fingerprint", start, band_samples)) for start in starts))
-    members = nodes.select("node", F.explode(bands).alias("bucket"))
+    members = nodes.select("node", F.explode(F.concat(bands, "gram_bands")).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(join_lookup(members, materialize(shared), "bucket", "left_semi"))
+    return materialize(join_lookup(members, settled(shared), "bucket", "left_semi"))
 
 
-def _within_edits(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _within_edits(pairs: DataFrame, texts: DataFrame, share: float, max_edits: int, band_samples: int) -> DataFrame:
     """The (a, b) pairs of nodes whose texts are close. Texts are fetched only where their lengths allow that."""
 
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
+    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
         for end in ("a", "b"):
-            rows = join_lookup(rows, texts.selectExpr(f"node AS {end}", f"{column} AS {column}_{end}"), end)
+            renamed = (f"{column} AS {column}_{end}" for column in columns)
+            rows = join_lookup(rows, texts.selectExpr(f"node AS {end}", *renamed), end)
         return rows
 
-    possible = with_both(spread(pairs), "length").where(F.abs(F.col("length_a") - F.col("length_b")) <= max_edits)
-    return with_both(possible, "text").where(edit_distance("text_a", "text_b", max_edits).isNotNull())
+    @F.arrow_udf("boolean")
+    def are_within(ones: pa.Array, others: pa.Array, limits: pa.Array) -> pa.Array:
+        slices = ((column[part].to_pylist() for column in (ones, others, limits)) for part in text_slices(ones))
+        return pa.array([_is_within(*pair) for columns in slices for pair in zip(*columns)], pa.bool_())
+
+    by_length = F.floor(F.greatest("length_a", "length_b") * share)
+    widest = F.greatest(by_length, F.lit(max_edits))
+    limit = F.when(share_a_band("fingerprint_a", "fingerprint_b", band_samples), widest).otherwise(by_length)
+    possible = with_both(spread(pairs), "length").where(F.abs(F.col("length_a") - F.col("length_b")) <= widest)
+    return with_both(possible, "text", "fingerprint").where(are_within("text_a", "text_b", limit))
 
 
-def near_copy_classes(documents: DataFrame, max_edits: int = MAX_EDITS, band_samples: int = BAND_SAMPLES) -> DataFrame:
+def near_copy_classes(
+    documents: DataFrame, max_edits: int = MAX_EDITS, band_samples: int = BAND_SAMPLES, edit_share: float = EDIT_SHARE
+) -> DataFrame:
     """Each row's ``doc_id`` and ``fingerprint`` with the ``class_id``, the smallest id that links connect it with.
 
-    Two texts are linked if they share a band and are at most ``max_edits`` apart. Every link is verified, and
-    equal texts are always linked. Other close texts share a band with a probability that rises with their
-    length and falls with the edits. Texts of one band are compared only until they are connected.
+    Two texts are linked if they share a band and their edit distance is at most ``edit_share`` of the longer
+    one's length. Nearly all such pairs share a band, at any length; a larger share takes more bands. Short
+    texts may be up to ``max_edits`` apart if their fingerprints share a band. Every link is verified, and
+    equal texts are always linked. Texts of one band are compared only until they are connected.
 
     A null text is an empty one. Repeated rows stay repeated, null ids name no class, and no rows give no rows.
     """
+    banding = partial(_gram_bands, count=_gram_band_count(edit_share))
+    gram_bands = map_texts("text", lambda: banding, "array<bigint>", GRAM_SLICE_BYTES).alias("gram_bands")
     texts = spread(documents.select("doc_id", F.coalesce(valid_text("text"), F.lit("")).alias("text")))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    prints = materialize(texts.select("doc_id", "digest", fingerprint("text").alias("fingerprint")))
-    distinct = prints.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("first_id"))
-    nodes = materialize(with_new_ids(distinct, "node", ["digest"], last_id=0))
+    prints = materialize(texts.select("doc_id", "digest", fingerprint("text").alias("fingerprint"), gram_bands))
+    distinct = prints.groupBy("digest", "fingerprint", "gram_bands").agg(F.min("doc_id").alias("first_id"))
+    nodes = settled(with_new_ids(distinct, "node", ["digest"], last_id=0))
 
     members = _shared_bands(nodes, band_samples)
-    candidates = materialize(nodes.select("digest", "node").join(members, "node", "left_semi"))
-    compared = join_lookup(texts, candidates, "digest").groupBy("node").agg(F.first("text").alias("text"))
-    verify = partial(_within_edits, texts=settled(compared.withColumn("length", F.length("text"))), max_edits=max_edits)
-    rooted = materialize(with_root(nodes.drop("fingerprint"), "node", verified_ties(members, verify)))
+    candidates = materialize(nodes.select("digest", "node", "fingerprint").join(members, "node", "left_semi"))
+    compared = join_lookup(texts, candidates, "digest").select("node", "fingerprint", "text").dropDuplicates(["node"])
+    compared = settled(compared.withColumn("length", F.length("text")))
+    verify = partial(_within_edits, texts=compared, share=edit_share, max_edits=max_edits, band_samples=band_samples)
+    rooted = materialize(with_root(nodes.drop("fingerprint", "gram_bands"), "node", verified_ties(members, verify)))
 
     classes = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("class_id")))
     by_text = materialize(join_lookup(rooted, classes, "root").select("digest", "class_id"))

@@ -126,7 +126,7 @@ def token_lengths(spark: SparkSession, sf_dir: str, tokenizer_folder: str | None
 
 
 def edit_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's edit fingerprint, and the smallest id that chains of a few character edits connect it with."""
+    """Each document's edit fingerprint, and the smallest id that chains of near copies (5% edited) connect it with."""
     classes = edit_fingerprints.near_copy_classes(read_table(spark, sf_dir))
     return classes.withColumn("fingerprint", lower_hex("fingerprint"))
 
