@@ -8,9 +8,11 @@ from itertools import pairwise
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from mentionmill.functions.arrays import as_lists
 from mentionmill.models import forecast, labels, span_finder, topics, vectors
 from mentionmill.queries import learning, tagging
 from mentionmill.sources.export import Export
@@ -187,12 +189,32 @@ def test_an_entity_stored_under_two_ids_is_its_own_nearest_neighbour(spark, tabl
     assert mean((entity_id, -entity_id) in suggested for entity_id in doubled) >= 0.8
 
 
-def test_the_search_finds_most_true_nearest_neighbours(spark, medium_export, tables):
+def test_the_search_finds_all_true_nearest_neighbours(spark, medium_export, tables):
     export, kinds = Export(spark, medium_export), {row[0]: row[3] for row in tables["entity"]}
     learned = materialize(vectors.learn_vectors(export.read(LINKS)))
     found = set(
-        rows(vectors.nearest_neighbours(learned, export.read(ENTITY), reach=50), "entity_id", "neighbour_id")
+        rows(vectors.nearest_neighbours(learned, export.read(ENTITY), block_size=50), "entity_id", "neighbour_id")
     )
-    ids, matrix = zip(*((key, vector) for key, _, vector in rows(learned) if kinds.get(key) == "LOC"))
+    ids, matrix = zip(*sorted((key, vector) for key, _, vector in rows(learned) if kinds.get(key) == "LOC"))
     cosines = np.array(matrix) @ np.array(matrix).T - 3 * np.eye(len(ids))
-    assert mean((key, ids[nearest]) in found for key, nearest in zip(ids, cosines.argmax(axis=1))) >= 0.8
+    assert all((key, ids[nearest]) in found for key, nearest in zip(ids, cosines.round(5).argmax(axis=1)))
+
+
+def test_neighbours_in_a_large_type_equal_those_of_comparing_all_pairs(spark):
+    kinds = np.array(["PER"] * 10_000 + ["ORG"] * 2 + ["LOC"])
+    matrix = np.random.default_rng(5).standard_normal((len(kinds), vectors.DIMENSIONS), np.float32)
+    matrix[:20] = matrix[0]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    ids = np.arange(len(kinds))
+    given = spark.createDataFrame(pa.table({"entity_id": ids, "news_count": ids, "vector": as_lists(matrix)}))
+    entity = spark.createDataFrame(pa.table({"entity_id": ids, "entity_name": kinds, "entity_type_id": kinds}))
+    expected, matrix = [], matrix.astype(float)
+    for kind in set(kinds):
+        own, among = ids[kinds == kind], matrix[kinds == kind]
+        for key in own.tolist():
+            cosines = np.where(own == key, -2, among @ matrix[key]).round(5)
+            for rank in range(1, min(4, len(own))):
+                expected.append((key, rank, int(own[cosines.argmax()])))
+                cosines[cosines.argmax()] = -2
+    found = vectors.nearest_neighbours(given, entity)
+    assert_same_rows(rows(found, "entity_id", "neighbour_rank", "neighbour_id"), expected)
