@@ -1,9 +1,12 @@
 """Finding licences in texts, by the Dice coefficient between word bigrams of passages and of templates.
 
-A passage is any run of whole sentences or lines, up to the whole text. With a and b bigrams on the two
-sides, of which s are shared, Dice is 2s / (a + b). To reach a threshold t, s must be at least t / (2 - t) of
-both a and b. That bound rules out nearly every passage at once, for holding too few bigrams of any template,
-and leaves the others only the templates of about their size. It never loses a match.
+A passage is any run of whole sentences or lines, up to the whole text. It may also start or end inside a
+sentence, at a bigram of the templates, but then matches only a template that ends in the same two words. Notices
+end in the licence's name, without which the first words of "released under the bridge" would pass for one.
+
+With a and b bigrams on the two sides, of which s are shared, Dice is 2s / (a + b). To reach a threshold t, s
+must be at least t / (2 - t) of both a and b. That bound rules out nearly every passage at once, for holding too
+few bigrams of any template, and leaves the others only the templates of about their size. It never loses a match.
 """
 
 from __future__ import annotations
@@ -66,6 +69,7 @@ class _Index:
         self.counts = np.zeros((len(self.bigrams) + 1, len(codes)), np.uint16)
         for column, own in enumerate(codes):
             np.add.at(self.counts[:, column], np.searchsorted(self.bigrams, own), 1)
+        self.closing_rows = np.searchsorted(self.bigrams, [own[-1] for own in codes])
 
     def _numbered(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
@@ -82,7 +86,7 @@ class _Index:
         rows[possible] = np.where(self.bigrams[nearest] == codes, nearest, -1)
         return rows
 
-    def _best(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[float, float, int, int] | None:
+    def _best(self, rows: np.ndarray, sizes: np.ndarray, is_whole: np.ndarray) -> tuple[float, float, int, int] | None:
         """Of the passages that start with these bigrams and have these sizes: strength, Dice, size and template."""
         first, end = np.searchsorted(self.sizes, [sizes[0] * self.min_share, sizes[-1] / self.min_share])
         if first == end:
@@ -91,14 +95,17 @@ class _Index:
         earlier_uses[order] = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
         shared = np.cumsum(earlier_uses[:, None] < self.counts[rows, first:end], axis=0)[sizes - 1]
         dice = 2 * shared / (sizes[:, None] + self.sizes[first:end])
-        strength = np.where(dice >= self.min_dice, dice * shared, 0)
+        may_match = is_whole[:, None] | (rows[sizes - 1, None] == self.closing_rows[first:end])
+        strength = np.where(may_match & (dice >= self.min_dice), dice * shared, 0)
         passage, template = np.unravel_index(strength.argmax(), strength.shape)
         best = strength[passage, template], dice[passage, template], sizes[passage], first + template
         return best if best[0] else None
 
-    def _candidates(self, rows: np.ndarray, lasts: np.ndarray, text_of: np.ndarray) -> Iterator[tuple]:
-        """The best match from each sentence on, as (negated strength, first word, last word, Dice, template)."""
-        firsts = np.append(0, lasts + 1)[:-1]
+    def _candidates(self, rows: np.ndarray, is_last: np.ndarray, text_of: np.ndarray) -> Iterator[tuple]:
+        """The best match from each possible start, as (negated strength, first word, last word, Dice, template)."""
+        is_first = np.append(True, is_last)[:-1]
+        firsts = np.flatnonzero(is_first | (rows >= 0))
+        lasts = np.flatnonzero(is_last | np.append(False, np.isin(rows, self.closing_rows))[:-1])
         # A passage holds enough known bigrams exactly if this balance has not fallen from its start to its end.
         balance = np.cumsum(rows >= 0) - (rows >= 0) - self.min_share * np.arange(len(rows))
         peaks = np.append(np.maximum.accumulate(balance[lasts][::-1])[::-1], -np.inf)
@@ -106,12 +113,12 @@ class _Index:
         farthest = np.searchsorted(lasts, firsts + int(self.sizes[-1] / self.min_share), side="right")
         # The same wordings come again and again, within a text and across texts.
         compared = {}
-        for sentence in np.flatnonzero(peaks[nearest] >= balance[firsts]):
-            first, ends = firsts[sentence], lasts[nearest[sentence] : farthest[sentence]]
+        for start in np.flatnonzero(peaks[nearest] >= balance[firsts]):
+            first, ends = firsts[start], lasts[nearest[start] : farthest[start]]
             ends = ends[(balance[ends] >= balance[first]) & (text_of[ends] == text_of[first])]
             if not len(ends):
                 continue
-            passages = rows[first : ends[-1]], ends - first
+            passages = rows[first : ends[-1]], ends - first, is_first[first] & is_last[ends]
             wording = tuple(map(xxh3_128_intdigest, passages))
             if wording not in compared:
                 compared[wording] = self._best(*passages)
@@ -125,7 +132,7 @@ class _Index:
         places = np.flatnonzero(tokens >= 0)
         text_of = np.repeat(np.arange(len(texts)), lengths)[places]
         line_ends, text_starts = np.flatnonzero(tokens == _LINE_END), np.flatnonzero(places_in_runs(lengths) == 0)
-        candidates = self._candidates(self._rows(tokens[places]), np.flatnonzero(tokens[places + 1] < 0), text_of)
+        candidates = self._candidates(self._rows(tokens[places]), tokens[places + 1] < 0, text_of)
 
         is_taken, found = np.zeros(len(places), bool), [{} for _ in texts]
         for _, first, last, dice, template in sorted(candidates):

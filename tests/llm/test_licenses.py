@@ -41,21 +41,45 @@ def test_every_template_is_recognised_as_a_wrapped_comment(spark):
         assert own == [(template.license_id, template.category, 1.0, 2, 2 + comment.count("\n"))]
 
 
+def test_notices_inside_a_sentence_are_found(spark):
+    # These notices are made up for the test.
+    expected = {
+        "Copyright 2024 Acme, all rights reserved.": ["All-Rights-Reserved"],
+        "This repository is licensed under the MIT License.": ["MIT"],
+        "Code is released under the MIT License and data licensed under CC BY 4.0 since May.": ["MIT", "CC-BY-4.0"],
+        "The fish were released under the bridge.": [],
+        "The fish were released under the\nbridge.": [],
+        "This repository is licensed under the Acme License.": [],
+    }
+    assert [[match[0] for match in own] for own in matches(spark, list(expected))] == list(expected.values())
+
+
+def test_every_template_is_recognised_inside_a_long_sentence(spark):
+    templates = standard_templates()
+    wordings = (" ".join(template.text.split()).rstrip(".") for template in templates)
+    found = matches(spark, [f"{prose(1, 90)} {wording} {prose(2, 90)}" for wording in wordings])
+    assert found == [[(template.license_id, template.category, 1.0, 1, 1)] for template in templates]
+
+
 def plain_matches(text, templates, min_dice):
-    lines, candidates = [line.split() for line in text.split("\n")], {}
-    for first, end in combinations(range(len(lines) + 1), 2):
-        own = Counter(pairwise(word for line in lines[first:end] for word in line))
-        for template in sorted(templates, key=lambda template: len(template.text.split())):
-            other = Counter(pairwise(template.text.split()))
-            shared = (own & other).total()
-            dice = 2 * shared / (own.total() + other.total())
-            if dice >= min_dice and dice * shared > candidates.get(first, [0])[0]:
-                candidates[first] = (dice * shared, template.license_id, template.category, dice, first + 1, end)
+    words, candidates = text.split(), {}
+    lines = [number for number, line in enumerate(text.split("\n"), 1) for _ in line.split()] + [None]
+    wordings = sorted(((list(pairwise(each.text.split())), each) for each in templates), key=lambda pair: len(pair[0]))
+    known = {bigram for bigrams, _ in wordings for bigram in bigrams}
+    for first, last in combinations(range(len(words)), 2):
+        own = list(pairwise(words[first : last + 1]))
+        starts_line, ends_line = lines[first - 1] != lines[first], lines[last] != lines[last + 1]
+        for other, template in wordings if starts_line or own[0] in known else []:
+            if (starts_line and ends_line) or own[-1] == other[-1]:
+                shared = (Counter(own) & Counter(other)).total()
+                dice = 2 * shared / (len(own) + len(other))
+                if dice >= min_dice and dice * shared > candidates.get(first, [0])[0]:
+                    candidates[first] = (dice * shared, first, last, template.license_id, template.category, dice)
     kept = []
     for _, *match in sorted(candidates.values(), key=lambda candidate: -candidate[0]):
-        if all(match[-1] < other[-2] or other[-1] < match[-2] for other in kept):
-            kept.append(tuple(match))
-    return sorted(kept, key=lambda match: match[-2])
+        if all(match[1] < other[0] or other[1] < match[0] for other in kept):
+            kept.append(match)
+    return [(*match, lines[first], lines[last]) for first, last, *match in sorted(kept)]
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
