@@ -11,9 +11,9 @@ from contextvars import copy_context
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionmill.llm import bpe, language_id, mixing, simhash, substrings
-from mentionmill.llm.corpus import read_table, settled, tokenizer_file
+from mentionmill.llm.corpus import read_table, tokenizer_file
 from mentionmill.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER
-from mentionmill.sources.scratch import scratch_scope
+from mentionmill.sources.scratch import scratch_scope, settled
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,20 +6,22 @@ a name cost nothing until the result lists them.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs
+from mentionmill.analytics.blocks import both_ways, large_groups, member_pairs
 from mentionmill.analytics.components import with_root
 from mentionmill.functions.arrays import as_lists
 from mentionmill.functions.text import trigrams
 from mentionmill.operators.conform import ENTITY_KEY
 from mentionmill.operators.curation import with_link_count
-from mentionmill.operators.partitioning import join_lookup, spread, task_count
+from mentionmill.operators.partitioning import join_lookup, sized_task_count, spread, task_count
 from mentionmill.operators.rules import Rules
-from mentionmill.sources.scratch import materialize
+from mentionmill.sources.scratch import materialize, settled
 
 # Shorter names differ by one character too often to mean anything.
 MIN_EDIT_LENGTH = 6
@@ -27,6 +29,12 @@ MIN_EDIT_LENGTH = 6
 # With 40 bands of 4 hashes, a pair of similarity 0.6 becomes a candidate with probability 0.996.
 BANDS = 40
 BAND_HASHES = 4
+# The buckets of so many bands are on disk at a time.
+BANDS_AT_ONCE = 20
+# Beyond about this size, dividing a bucket costs less than comparing all its names.
+CROWD = 4096
+# Crowds are spotted among as few of the names as leaves about so many of each.
+CROWD_WITNESSES = 64
 
 
 def _spellings(entity: DataFrame, min_length: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -112,17 +120,37 @@ def group_aliases(entity: DataFrame, links: DataFrame, rules: Rules) -> DataFram
     return grouped.select("entity_id", "root").join(materialize(groups), "root").drop("root")
 
 
-def _band_keys(hashed_sets: pa.Array) -> pa.Array:
-    """The MinHash band keys of non-empty sets of 64-bit hashes."""
+def _hashes_and_starts(hashed_sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = hashed_sets.value_lengths().to_numpy()
-    hashes, starts = hashed_sets.flatten().to_numpy().view(np.uint64), np.cumsum(lengths) - lengths
-    factors = np.random.default_rng(0).integers(0, 2**64, (BANDS, BAND_HASHES), np.uint64) | np.uint64(1)
-    keys = np.zeros((BANDS, len(starts)), np.uint64)
+    return hashed_sets.flatten().to_numpy().view(np.uint64), np.cumsum(lengths) - lengths
+
+
+def _band_keys(hashed_sets: pa.Array, bands: slice) -> pa.Array:
+    """Some of the MinHash band keys of non-empty sets of 64-bit hashes."""
+    hashes, starts = _hashes_and_starts(hashed_sets)
+    factors = np.random.default_rng(0).integers(0, 2**64, (BANDS, BAND_HASHES), np.uint64)[bands] | np.uint64(1)
+    keys = np.zeros((len(factors), len(starts)), np.uint64)
     for (band, _), factor in np.ndenumerate(factors):
         keys[band] ^= np.minimum.reduceat(hashes * factor, starts)
     return as_lists(keys.view(np.int64).T)
 
 
+def _bitmaps(hashed_sets: pa.Array) -> pa.Array:
+    """For each non-empty set of hashes, two words of 64 bits in which every hash has flipped one bit."""
+    hashes, starts = _hashes_and_starts(hashed_sets)
+    flips = ((((hashes >> 6) & 1) ^ word) << (hashes & 63) for word in (0, 1))
+    return as_lists(np.column_stack([np.bitwise_xor.reduceat(bits, starts) for bits in flips]).view(np.int64))
+
+
+def _may_be_similar(threshold: float, field: str) -> Column:
+    """Whether names ``a`` and ``b`` can reach the threshold. They differ in no fewer trigrams than bitmap bits."""
+    (size_a, *a), (size_b, *b) = (
+        [F.col(field.format(end=end, name=name)) for name in ("size", "low", "high")] for end in "ab"
+    )
+    differing = F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
+    return differing <= (size_a + size_b) * ((1 - threshold) / (1 + threshold) + 1e-9)
+
+
 def _rarest_trigrams(grams: DataFrame, threshold: float) -> DataFrame:
     """So many of each name's rarest trigrams that any two similar names have one of them in common."""
     single = grams.selectExpr("spelling", "size(grams) AS size", "explode(grams) AS gram")
@@ -131,26 +159,45 @@ def _rarest_trigrams(grams: DataFrame, threshold: float) -> DataFrame:
     return placed.where(F.expr("(size - place + 1) / size") >= threshold).select("spelling", "gram")
 
 
+def _bucket_pairs(buckets: DataFrame, threshold: float, tasks: int) -> DataFrame:
+    dealt = buckets.repartition(tasks, "bucket")
+    ones, others = (dealt.toDF("bucket", end, f"size_{end}", f"low_{end}", f"high_{end}") for end in "ab")
+    paired = ones.join(others.hint("shuffle_hash"), "bucket")
+    return paired.where((F.col("a") < F.col("b")) & _may_be_similar(threshold, "{name}_{end}")).select("a", "b")
+
+
+def _crowd_pairs(in_crowds: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    rarest = _rarest_trigrams(materialize(grams.join(in_crowds, "spelling", "left_semi")), threshold)
+    name = F.struct("spelling", "size", "low", "high").alias("name")
+    divided = materialize(in_crowds.join(rarest, "spelling").select("bucket", "gram", name))
+    paired = member_pairs(divided, ["bucket", "gram"], "name", CROWD)
+    return paired.where(_may_be_similar(threshold, "{end}.{name}")).selectExpr("a.spelling AS a", "b.spelling AS b")
+
+
 def _similar_candidates(grams: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """Pairs of spellings that share a MinHash bucket.
+    """Pairs of spellings that share a MinHash bucket, and whose bitmaps allow them to be similar.
 
-    Names with a long common part crowd into one bucket without being similar. Such a bucket is
-    divided further by rare trigrams, which loses no similar pair.
+    Chance meetings grow with the square of the names, so they are ruled out inside the join and never
+    stored. Names with a long common part crowd into one bucket without being similar. Such a bucket is
+    divided further by rare trigrams. Neither step loses a similar pair, whichever buckets count as crowds.
     """
-    bands = F.arrow_udf(_band_keys, "array<bigint>")("grams")
-    buckets = materialize(grams.select("spelling", F.explode_outer(bands).alias("bucket")))
-    crowded = large_groups(buckets, ["bucket"], crowd)
-    uncrowded = join_lookup(buckets, crowded, "bucket", "left_anti")
-    pairs = member_pairs(uncrowded, ["bucket"], "spelling", large=crowded.limit(0)).select("a", "b")
-    if not crowded.isEmpty():
-        in_crowds = materialize(join_lookup(buckets, crowded, "bucket", "left_semi"))
-        rarest = _rarest_trigrams(grams.join(in_crowds, "spelling", "left_semi"), threshold)
-        divided = materialize(in_crowds.join(rarest, "spelling"))
-        pairs = pairs.unionByName(member_pairs(divided, ["bucket", "gram"], "spelling").select("a", "b"))
-    return pairs.repartition(task_count(pairs), "a", "b").distinct()
-
-
-def similar_names(entity: DataFrame, threshold: float = 0.6, crowd: int = BLOCK_SIZE) -> DataFrame:
+    tasks, stride = sized_task_count(grams, grams.count() * BANDS_AT_ONCE), max(1, crowd // CROWD_WITNESSES)
+    witnesses, found = grams.where(F.xxhash64("spelling") % stride == 0), []
+    for first in range(0, BANDS, BANDS_AT_ONCE):
+        banding = partial(_band_keys, bands=slice(first, first + BANDS_AT_ONCE))
+        keys = F.arrow_udf(lambda sets: banding(sets), "array<bigint>")("grams")
+        bucket = F.explode_outer(keys).alias("bucket")
+        buckets = grams.select(bucket, "spelling", F.size("grams").alias("size"), "low", "high")
+        crowded = large_groups(witnesses.select(bucket), ["bucket"], crowd // stride)
+        pairs = _bucket_pairs(join_lookup(buckets, crowded, "bucket", "left_anti"), threshold, tasks)
+        if not crowded.isEmpty():
+            in_crowds = materialize(join_lookup(buckets, crowded, "bucket", "left_semi"))
+            pairs = pairs.unionByName(_crowd_pairs(in_crowds, grams, threshold))
+        found.append(settled(pairs.distinct()))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def similar_names(entity: DataFrame, threshold: float = 0.6, crowd: int = CROWD) -> DataFrame:
     """Entities of one type whose sets of trigrams have a Jaccard similarity of at least ``threshold``.
 
     Every similarity is exact, but the search may miss a few pairs: under 1% at the default threshold.
@@ -158,12 +205,17 @@ def similar_names(entity: DataFrame, threshold: float = 0.6, crowd: int = BLOCK_
     spellings, members = _spellings(entity, min_length=3)
     # Hashed together with the type, so that names of different types have nothing in common.
     hashed = F.transform(trigrams("entity_name"), lambda gram: F.xxhash64("entity_type_id", gram))
-    grams = materialize(spread(spellings).select("spelling", hashed.alias("grams")))
+    grams = materialize(
+        spread(spellings)
+        .select("spelling", hashed.alias("grams"))
+        .withColumn("bitmap", F.arrow_udf(_bitmaps, "array<bigint>")("grams"))
+        .selectExpr("spelling", "grams", "bitmap[0] AS low", "bitmap[1] AS high")
+    )
     union = F.size(F.array_union("grams_a", "grams_b"))
     similar = (
         _similar_candidates(grams, threshold, crowd)
-        .join(grams.toDF("a", "grams_a"), "a")
-        .join(grams.toDF("b", "grams_b"), "b")
+        .join(grams.selectExpr("spelling AS a", "grams AS grams_a"), "a")
+        .join(grams.selectExpr("spelling AS b", "grams AS grams_b"), "b")
         .select("a", "b", ((F.size("grams_a") + F.size("grams_b") - union) / union).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

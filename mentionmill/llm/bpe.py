@@ -24,9 +24,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from mentionmill.llm.batches import bounds_of, contents, from_contents, places_in_runs
-from mentionmill.llm.corpus import document_key, read_vocabulary, settled
+from mentionmill.llm.corpus import document_key, read_vocabulary
 from mentionmill.operators.partitioning import broadcast_limit, spread
-from mentionmill.sources.scratch import scratch_scope
+from mentionmill.sources.scratch import scratch_scope, settled
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
 # Texts are cut only where the tokenizer cuts them too, whatever Unicode version each side knows: at spaces

@@ -9,11 +9,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmill.sources.scratch import materialize
-
 # In Spark's regular expressions, as for ``bytes.split``, white space is the space and U+0009 to U+000D.
 WORD = r"\S+"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The largest vocabulary that is sent to every executor.
 MAX_VOCABULARY_BYTES = 32 * 1024 * 1024
 
@@ -60,21 +57,6 @@ def unboxed(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
     return rows.select(document.alias("document")).select("document.*")
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared scratch space, and free at once the shuffle files that went into them.
-
-    Spark would keep those until the next garbage collection, so that a job of several corpus-sized
-    shuffles would need disk for their sum.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -37,9 +37,8 @@ from mentionmill.llm.batches import (
     text_slices,
     valid_text,
 )
-from mentionmill.llm.corpus import settled
 from mentionmill.operators.partitioning import join_lookup, spread, with_new_ids
-from mentionmill.sources.scratch import materialize
+from mentionmill.sources.scratch import materialize, settled
 
 WALKS = 4
 SAMPLES_PER_WALK = 32

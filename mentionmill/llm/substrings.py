@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from mentionmill.llm.batches import IS_SPACE, as_bytes, bounds_of, limit_batch_bytes, mixed, places_in_runs, text_slices
-from mentionmill.llm.corpus import boxed, document_key, settled, unboxed
+from mentionmill.llm.corpus import boxed, document_key, unboxed
 from mentionmill.operators.partitioning import spread
+from mentionmill.sources.scratch import settled
 
 WINDOW_WORDS = 13
 # The smallest difference covers, by period.

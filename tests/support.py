@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -89,6 +91,25 @@ def assert_same_rows(actual, expected):
         assert all(a == pytest.approx(b, rel=1e-9, abs=1e-12) for a, b in floats), (one, other)
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds, after the block, Spark's figures for each stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    ids = {stage for job in engine.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [engine.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(stages):
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(folder, sql):
     """The column names and rows that DuckDB gives over an export."""
     with duckdb.connect() as database:

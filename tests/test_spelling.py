@@ -8,7 +8,7 @@ from mentionmill.analytics.spelling import similar_names
 from mentionmill.queries import networks
 from mentionmill.tables import ENTITY
 from tests.brute_force import components
-from tests.support import assert_same_rows, frame, read_export, rows
+from tests.support import assert_same_rows, frame, read_export, rows, shuffled_rows, stages_run
 
 
 def same_type_pairs(entity, describe=str):
@@ -60,3 +60,13 @@ def test_similar_names_in_crowded_buckets(spark):
         (n, "Ministry of " + "".join(rng.choices("abcdef", k=rng.randrange(3, 9))), None, "ORG") for n in range(300)
     ]
     assert_nearly_all_similar_pairs(rows(similar_names(frame(spark, ENTITY, entity), crowd=3)), entity)
+
+
+def test_names_that_meet_by_chance_are_not_shuffled_as_pairs(spark):
+    rng, letters = random.Random(3), "abcdefghijklmnopqrstuvwxyz"
+    entity = [(n, "Ministry of " + "".join(rng.choices(letters, k=10)), None, "ORG") for n in range(2000)]
+    entity.append((-1, entity[0][1] + "s", None, "ORG"))
+    with stages_run(spark) as stages:
+        found = rows(similar_names(frame(spark, ENTITY, entity)))
+    assert_nearly_all_similar_pairs(found, entity)
+    assert shuffled_rows(stages) < 60 * len(entity)
