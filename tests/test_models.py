@@ -19,7 +19,7 @@ from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import materialize
 from mentionmill.tables import ENTITY, LABELED_TEXTS, LINKS
 from tests.brute_force import stage_of
-from tests.support import assert_same_rows, frame, read_export, rows, write_export
+from tests.support import assert_same_rows, frame, read_export, rows, shuffled_rows, stages_run, write_export
 
 
 @pytest.fixture(scope="module")
@@ -218,3 +218,18 @@ def test_neighbours_in_a_large_type_equal_those_of_comparing_all_pairs(spark):
                 cosines[cosines.argmax()] = -2
     found = vectors.nearest_neighbours(given, entity)
     assert_same_rows(rows(found, "entity_id", "neighbour_rank", "neighbour_id"), expected)
+
+
+def test_vectors_equal_plain_sums_and_none_is_stored_for_ordinary_news(spark):
+    rng = random.Random(6)
+    sets = [*(rng.sample(range(300), rng.randint(1, 4)) for _ in range(20_000)), list(range(300))]
+    links = frame(spark, LINKS, [(news_id, e) for news_id, members in enumerate(sets) for e in members])
+    with stages_run(spark) as stages:
+        learned = sorted(rows(vectors.learn_vectors(links)))
+    hashes = np.array(rows(spark.range(300).select(F.xxhash64("id"))))
+    patterns = (2 * (hashes >> np.arange(64) & 1) - 1) / np.sqrt(np.bincount(np.concatenate(sets)))[:, None]
+    sums = np.zeros_like(patterns)
+    for members in sets:
+        sums[members] += (patterns[members].sum(axis=0) - patterns[members]) / max(len(members) - 1, 1)
+    assert np.allclose([row[2] for row in learned], sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
+    assert sum(stage.outputBytes() for stage in stages) < 100 * len(sets)
