@@ -6,17 +6,20 @@ into their news and from there back to all members, less each one's own part, so
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs, set_fingerprint
+from mentionmill.analytics.propagation import news_sums, sharded
 from mentionmill.operators.conform import LINK_KEY
-from mentionmill.operators.partitioning import join_lookup
-from mentionmill.session import side_by_side
-from mentionmill.sources.scratch import materialize
+from mentionmill.operators.partitioning import join_lookup, sized_task_count
+from mentionmill.sources.scratch import materialize, settled
 
 # The members of a digest are numbered in groups of about this size.
 NUMBERING_GROUP = 4096
+# Ordinary news gives about so many pairs for each link.
+PAIRS_PER_LINK = 2
 
 
 def _digest_members(digest_links: DataFrame) -> DataFrame:
@@ -42,7 +45,8 @@ def neighbour_counts(links: DataFrame, digest_size: int = BLOCK_SIZE) -> DataFra
     digests = large_groups(links, ["news_id"], digest_size)
     ordinary = join_lookup(links, digests, "news_id", "left_anti")
     pairs = member_pairs(ordinary, ["news_id"], "entity_id", digest_size, digests)
-    pairs = both_ways(pairs.select("a", "b").distinct())
+    tasks = sized_task_count(links, PAIRS_PER_LINK * links.count())
+    pairs = both_ways(pairs.select("a", "b").repartition(tasks, "a", "b").distinct())
     if digests.isEmpty():
         return pairs.groupBy("a").count().toDF("entity_id", "neighbour_count")
 
@@ -62,29 +66,28 @@ def neighbour_counts(links: DataFrame, digest_size: int = BLOCK_SIZE) -> DataFra
     return counts.groupBy("entity_id").agg(F.sum("neighbours").alias("neighbour_count"))
 
 
+def _from_others(given: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each link, what the other members of its news give."""
+    return news_sums(given, sizes).repeat(sizes, axis=1) - given
+
+
 def _scores(links: DataFrame, steps: int, damping: float) -> DataFrame:
-    shared = materialize(links.groupBy("news_id").agg(F.expr("count(*) - 1 AS others")).where("others > 0"))
-    links = materialize(join_lookup(links, shared, "news_id").hint("rebalance", "news_id"))
-    nodes = materialize(links.groupBy("entity_id").agg(F.expr("sum(others) AS total"), F.expr("count(*) AS news")))
-    even_share = 1 / max(nodes.count(), 1)
-    # What an entity gives to each unit of weight, which is to every other member of each of its news.
-    scored = nodes.withColumn("given", even_share / F.col("total"))
-    for _ in range(steps):
-        giving = join_lookup(links, scored.select("entity_id", "given"), "entity_id")
-        pools = materialize(giving.groupBy("news_id").agg(F.sum("given").alias("pool")))
-        inflows = join_lookup(links, pools, "news_id").groupBy("entity_id").agg(F.sum("pool").alias("pools"))
-        score = (1 - damping) * even_share + damping * F.expr("pools - news * given")
-        rescored = scored.join(inflows, "entity_id").withColumn("given", score / F.col("total"))
-        scored = materialize(rescored.drop("pools"))
-    return scored.selectExpr("entity_id", "given * total AS score")
+    others = F.count("*").over(Window.partitionBy("news_id")) - 1
+    by_news = links.dropna(subset="news_id").repartition(sized_task_count(links), "news_id")
+    totals = settled(by_news.withColumn("others", others).groupBy("entity_id").agg(F.sum("others").alias("total")))
+    even_share = 1 / max(totals.where("total > 0").count(), 1)
+    scored = totals.dropna().withColumn("score", F.lit(even_share))
+    score = (1 - damping) * even_share + damping * F.col("inflow")
+    with sharded(links.dropna()) as network:
+        for _ in range(steps):
+            # What an entity gives to each unit of weight, which is to every other member of each of its news.
+            given = scored.selectExpr("entity_id", "if(total > 0, score / total, 0D) AS given")
+            inflows = network.propagate(given, _from_others, ["inflow"])
+            scored = settled(inflows.join(totals, "entity_id").select("entity_id", "total", score.alias("score")))
+    return scored.where("total > 0").drop("total")
 
 
 def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85, hub_size: int = BLOCK_SIZE) -> DataFrame:
     """The score and number of neighbours of every entity that shares a news with another."""
     links = links.select(*LINK_KEY)
-    counts, scores = side_by_side(
-        links.sparkSession,
-        lambda: materialize(neighbour_counts(links, hub_size)),
-        lambda: _scores(links, steps, damping),
-    )
-    return counts.join(scores, "entity_id")
+    return settled(neighbour_counts(links, hub_size)).join(_scores(links, steps, damping), "entity_id")

@@ -1,20 +1,23 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, count
 
 import pytest
 from pyspark.sql import functions as F
 
+from mentionmill.analytics import communities
+from mentionmill.analytics.blocks import both_ways
 from mentionmill.analytics.centrality import pagerank
 from mentionmill.analytics.co_occurrence import repeated_pairs
 from mentionmill.analytics.communities import find_communities
 from mentionmill.analytics.stories import find_stories
 from mentionmill.queries import networks
 from mentionmill.sources.export import Export
+from mentionmill.sources.scratch import materialize
 from mentionmill.tables import LINKS, NEWS
 from tests.brute_force import components
-from tests.support import assert_same_rows, frame, read_export, rows
+from tests.support import assert_same_rows, frame, read_export, rows, shuffled_rows, stages_run
 
 
 def entity_sets(links):
@@ -97,6 +100,17 @@ def test_thousands_of_copies_of_a_digest_are_paired_once(spark):
     assert rows(repeated_pairs(links).groupBy("shared_news").count()) == [(4000, 1000 * 999 // 2)]
 
 
+def test_further_steps_of_pagerank_do_not_shuffle_the_links(spark, without_broadcasts):
+    rng, moved = random.Random(6), []
+    links = [(n, e) for n in range(55_000) for e in rng.sample(range(rng.randint(5, 200)), rng.randint(1, 5))]
+    for steps in (1, 20):
+        with stages_run(spark) as stages:
+            found = rows(pagerank(frame(spark, LINKS, links), steps))
+        moved.append(shuffled_rows(stages))
+    assert_same_rows(found, plain_pagerank(links))
+    assert 0 < moved[1] - moved[0] < len(links) / 5
+
+
 def test_pagerank(spark, export):
     assert_same_rows(
         rows(networks.entity_pagerank(spark, export)), plain_pagerank(read_export(export)["news_x_entity"])
