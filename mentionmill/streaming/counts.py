@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mentionmill.functions.dates import DAY, distinct_dates, utc_date
+from mentionmill.functions.dates import DAY, HOUR, distinct_dates, utc_date
 from mentionmill.operators.daily_counts import DAILY_KEY
-from mentionmill.operators.partitioning import absent_from
+from mentionmill.operators.partitioning import absent_from, sized_task_count
 from mentionmill.plans.marts import REFRESH_LOOKBACK
-from mentionmill.sources.scratch import materialize
-from mentionmill.sources.store import Change, Store, append, replace_dates
+from mentionmill.sources.scratch import materialize, settled
+from mentionmill.sources.store import Change, Store, append, overwrite, replace_dates
 from mentionmill.streaming.batches import first_sightings, named_mentions, raise_counts, start, store_batches
 from mentionmill.tables import LINKS, STAGE, Table
 
@@ -34,10 +36,13 @@ DAILY_LINK_COUNTS = Table(
     date_column="news_date",
 )
 UNPAIRED_LINKS = Table("unpaired_links", LINKS.columns)
+# The news and links that may still meet a partner.
+WAITING_ROWS = Table("waiting_rows", dict(LINKS.columns, news_date="date", news_src_id="string", is_link="boolean"))
 
 # How far apart a link and its news may be loaded, and how far out of order each stream may run.
 PAIRING_HOURS = 48
-DISORDER = "1 hour"
+DISORDER_HOURS = 1
+_HOUR_MICROS = HOUR * 1_000_000
 
 
 def count_daily_names(stage: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
@@ -99,38 +104,57 @@ def rank_sliding_periods(
     return store_batches(mentions, folder, PERIOD_TOP.name, changes, every)
 
 
+def _is_overdue(rows: DataFrame) -> Callable[[int], Column]:
+    """Tells whether both streams have left a row more than so many hours behind. One without a time never pairs."""
+    micros = F.unix_micros("load_time")
+    latest = rows.agg(*(F.max(F.when(F.col("is_link") == side, micros)) for side in (True, False))).first()
+    if None in tuple(latest):
+        return lambda hours: micros.isNull()
+    return lambda hours: micros.isNull() | (micros < min(latest) - (hours + DISORDER_HOURS) * _HOUR_MICROS)
+
+
+def _links_with_news(rows: DataFrame) -> DataFrame:
+    """Each link with the news that was loaded in time for it, or with nulls."""
+    tasks = sized_task_count(rows)
+    links = rows.where("is_link").select(*LINKS.columns, "is_new").repartition(tasks, "news_id")
+    news = rows.where("NOT is_link").selectExpr(
+        "news_id AS paired_id", "news_date", "news_src_id", "load_time AS news_time", "is_new AS has_new_news"
+    )
+    apart = F.abs(F.unix_micros("news_time") - F.unix_micros("load_time"))
+    belongs = (F.col("news_id") == F.col("paired_id")) & (apart <= PAIRING_HOURS * _HOUR_MICROS)
+    # Only the news is held. Links stream past it, however many one digest has.
+    return links.join(news.repartition(tasks, "paired_id").hint("shuffle_hash"), belongs, "left")
+
+
 def count_daily_links(
-    news: DataFrame, links: DataFrame, entity: DataFrame, folder: str, every: str | None = None, salts: int = 4
+    news: DataFrame, links: DataFrame, entity: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep daily counts from a stream of news and a stream of links, either of which may be ahead.
 
     Each side waits 48 hours of load time for the other; a link that is still alone then goes to
-    ``UNPAIRED_LINKS``. Each news is held under several ``salts``, so that the links of a huge
-    digest do not all wait in one state partition. Their number is fixed once a checkpoint exists.
+    ``UNPAIRED_LINKS``. A join of two streams would put every row of a backlog into the state store. Here a
+    batch is paired by a plain join, and only the rows that still wait are stored, in one commit with the counts.
     """
-    waiting_news = news.select(
-        F.col("news_id").alias("paired_id"),
-        "news_date",
-        "news_src_id",
-        F.col("load_time").alias("news_time"),
-        F.explode(F.lit(list(range(salts)))).alias("news_salt"),
-    ).withWatermark("news_time", DISORDER)
-    salt = F.pmod(F.hash("entity_id"), F.lit(salts))
-    waiting_links = links.withColumn("salt", salt).withWatermark("load_time", DISORDER)
-    apart = f"INTERVAL {PAIRING_HOURS} HOURS"
-    belongs = F.expr(
-        "news_id = paired_id AND salt = news_salt"
-        f" AND news_time >= load_time - {apart} AND news_time <= load_time + {apart}"
+    arriving = links.select(*LINKS.columns, F.lit(True).alias("is_link")).unionByName(
+        news.select("news_id", "load_time", "news_date", "news_src_id", F.lit(False).alias("is_link")),
+        allowMissingColumns=True,
     )
-    joined = waiting_links.join(waiting_news, belongs, "left").select(*LINKS.columns, "news_date", "news_src_id")
 
     def changes(store: Store, batch: DataFrame) -> list[Change]:
-        is_paired = F.col("news_date").isNotNull()
-        counts = batch.where(is_paired).groupBy(*DAILY_KEY[:3]).agg(F.count("*").alias("mention_qnt"))
+        waiting = store.read(WAITING_ROWS).withColumn("is_new", F.lit(False))
+        rows = batch.withColumn("is_new", F.lit(True)).unionByName(waiting)
+        is_overdue, is_paired = _is_overdue(rows), F.col("news_date").isNotNull()
+        is_decided = F.when(is_paired, F.expr("is_new OR has_new_news")).otherwise(is_overdue(PAIRING_HOURS))
+        lone_link = F.when(~is_paired, F.struct(*LINKS.columns)).alias("lone_link")
+        decided = settled(_links_with_news(rows).where(is_decided).select(*DAILY_KEY[:3], lone_link))
+        counts = decided.where(is_paired).groupBy(*DAILY_KEY[:3]).agg(F.count("*").alias("mention_qnt"))
         typed = counts.join(entity.select("entity_id", "entity_type_id").dropna(), "entity_id")
+        # News stays as long as any link that it may have, so that a paired link is never taken for a lone one.
+        is_done = F.when(F.col("is_link"), is_overdue(PAIRING_HOURS)).otherwise(is_overdue(2 * PAIRING_HOURS))
         return [
-            raise_counts(store, DAILY_LINK_COUNTS, materialize(typed)),
-            append(UNPAIRED_LINKS, batch.where(~is_paired)),
+            raise_counts(store, DAILY_LINK_COUNTS, settled(typed)),
+            append(UNPAIRED_LINKS, decided.where(~is_paired).select("lone_link.*")),
+            overwrite(WAITING_ROWS, rows.where(~is_done)),
         ]
 
-    return store_batches(joined, folder, DAILY_LINK_COUNTS.name, changes, every)
+    return store_batches(arriving, folder, DAILY_LINK_COUNTS.name, changes, every)
