@@ -10,12 +10,13 @@ import logging
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from mentionmill.analytics.propagation import news_sums, sharded
 from mentionmill.operators.conform import LINK_KEY
-from mentionmill.operators.partitioning import join_lookup
-from mentionmill.sources.scratch import materialize, materialize_with
+from mentionmill.operators.partitioning import join_lookup, sized_task_count
+from mentionmill.sources.scratch import Succession, materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,19 +50,14 @@ def _per_topic(template: str, topics: range, sizes: list[float] | None = None) -
     return [F.expr(template.format(t=topic, size=f"{sizes[topic]!r}D" if sizes else None)) for topic in topics]
 
 
-def _topic_shares(links: DataFrame, weights: DataFrame, topics: range) -> tuple[DataFrame, float]:
-    """How much each link of a news counts for each topic, and the log-likelihood of all news."""
-    say = F.expr(f"least(1, {FULL_WEIGHT_ENTITIES} / count(*)) AS say")
-    shares = (
-        join_lookup(links, weights, "entity_id")
-        .groupBy("news_id")
-        .agg(say, *_per_topic("sum(weight_{t}) AS score_{t}", topics))
-        .withColumn("best", F.array_max(F.array(*_per_topic("score_{t}", topics))))
-        .withColumn("total", sum(_per_topic("exp(score_{t} - best)", topics)))
-        .withColumn("fit", F.expr("say * (best + ln(total))"))
-        .select("news_id", "fit", *_per_topic("say * exp(score_{t} - best) / total AS share_{t}", topics))
-    )
-    return materialize_with(shares, F.expr("ifnull(sum(fit), 0)"))
+def _topic_shares(weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How much each link counts for each topic, and last the log-likelihood of a news, at its first link."""
+    scores, say = news_sums(weights, sizes), np.minimum(1, FULL_WEIGHT_ENTITIES / sizes)
+    best = scores.max(axis=0)
+    odds = np.exp(scores - best)
+    total, fits = odds.sum(axis=0), np.zeros(weights.shape[1])
+    fits[np.cumsum(sizes) - sizes] = say * (best + np.log(total))
+    return np.vstack([(say * odds / total).repeat(sizes, axis=1), fits])
 
 
 def train(
@@ -71,22 +67,25 @@ def train(
 
     Fitting goes on until it is within the ``tolerance``. If ``max_iterations`` ends it first, a warning says so.
     """
-    links, topics = materialize(links.select(*LINK_KEY).hint("rebalance", "news_id")), range(topic_count)
+    links, topics = links.select(*LINK_KEY), range(topic_count)
     # For each entity, how many of its links fall to each topic.
     counts, sizes, likelihood = _starting_counts(links, topics), [1.0] * topic_count, math.inf
     weight = f"ln((links_{{t}} + {SMOOTHING}) / {{size}})"
-    for _ in range(max_iterations):
-        weights, before = counts.select("entity_id", *_per_topic(weight + " AS weight_{t}", topics, sizes)), likelihood
-        shares, likelihood = _topic_shares(links, weights, topics)
-        by_entity = join_lookup(links, shares, "news_id").groupBy("entity_id")
-        counts, sizes = materialize_with(
-            by_entity.agg(*_per_topic("sum(share_{t}) AS links_{t}", topics)),
-            F.array(*_per_topic(f"ifnull(sum(links_{{t}} + {SMOOTHING}), 1)", topics)),
-        )
-        if math.isclose(likelihood, before, rel_tol=tolerance):
-            break
-    else:
-        log.warning("The topics had not settled after %d iterations", max_iterations)
+    sums, states = [*(f"links_{topic}" for topic in topics), "fit"], Succession()
+    totals = (
+        F.array(*_per_topic(f"ifnull(sum(links_{{t}} + {SMOOTHING}), 1)", topics)).alias("sizes"),
+        F.expr("ifnull(sum(fit), 0) AS likelihood"),
+    )
+    with sharded(links.dropna()) as network:
+        for _ in range(max_iterations):
+            weights = counts.select("entity_id", *_per_topic(weight + " AS weight_{t}", topics, sizes))
+            shares, seen = network.propagate(weights.dropna(subset="entity_id"), _topic_shares, sums), Observation()
+            counts, before = states.advance(shares.observe(seen, *totals).drop("fit")), likelihood
+            sizes, likelihood = seen.get["sizes"], seen.get["likelihood"]
+            if math.isclose(likelihood, before, rel_tol=tolerance):
+                break
+        else:
+            log.warning("The topics had not settled after %d iterations", max_iterations)
 
     whole_weights = _per_topic(f"int(rint({weight} * {WEIGHT_SCALE})) AS weight_{{t}}", topics, sizes)
     counts.select("entity_id", *whole_weights).write.parquet(f"{folder}/weights")
@@ -102,6 +101,7 @@ def assign(links: DataFrame, folder: str) -> DataFrame:
     scores = F.array(*(F.coalesce(F.sum(column), F.lit(0)) for column in weights.columns[1:]))
     scored = (
         join_lookup(links, weights, "entity_id", "left")
+        .repartition(sized_task_count(links), "news_id")
         .groupBy("news_id")
         .agg(F.count("*").alias("entity_count"), scores.alias("scores"))
     )

@@ -167,6 +167,15 @@ def test_topics_are_balanced_and_keep_entities_together(spark, medium_export, ta
     assert len({(own, topic[news_id]) for news_id, own in entity_sets.items()}) == len(set(entity_sets.values()))
 
 
+def test_further_iterations_of_the_topics_do_not_shuffle_the_links(spark, without_broadcasts, tmp_path):
+    links, moved = spark.range(120_000).selectExpr("id DIV 4 AS news_id", "id % 199 AS entity_id"), []
+    for iterations in (1, 3):
+        with stages_run(spark) as stages:
+            topics.train(links, 2, str(tmp_path / str(iterations)), tolerance=0, max_iterations=iterations)
+        moved.append(shuffled_rows(stages))
+    assert 0 < moved[1] - moved[0] < 2000
+
+
 def test_later_news_is_assigned_by_the_stored_topics(spark, tmp_path):
     links = [(news_id, news_id % 2 * 10 + e) for news_id in range(20) for e in range(3)]
     topics.train(frame(spark, LINKS, links), 2, str(tmp_path))
