@@ -183,3 +183,12 @@ def test_near_copies_with_many_entities_are_connected_without_pairing_them(spark
     links = news.selectExpr("news_id", "explode(array_append(sequence(-8L, -1L), news_id)) AS entity_id")
     found = find_stories(news, links, common_percent=100)
     assert rows(found.select("story_id", "story_size").distinct()) == [(0, 20_000)]
+
+
+def test_the_subsets_of_small_sets_are_not_shuffled(spark):
+    news = spark.range(2000).selectExpr("id AS news_id", "DATE '2024-03-01' AS news_date", "'AAA' AS news_src_id")
+    links = news.selectExpr("news_id", "explode(sequence(news_id DIV 2 * 8, news_id DIV 2 * 8 + 7)) AS entity_id")
+    with stages_run(spark) as stages:
+        found = rows(find_stories(news, links), "news_id", "story_id")
+    assert_same_rows(found, [(news_id, news_id // 2 * 2) for news_id in range(2000)])
+    assert shuffled_rows(stages) < 60 * 2000
