@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +58,13 @@ GRAM_SLICE_BYTES = 128 * 1024
 TAPE_LENGTH = 2**16
 # A sample moves about ln(n) times while a walk grows to n steps.
 SAMPLE_MOVES = 64
+# Pairs are verified together until they have about so many diagonals. One with a limit above this goes alone.
+HELD_DIAGONALS, LARGE_LIMIT = 2**15, 2000
+# Diagonals that match look ahead by up to so many characters at a time.
+LONGEST_STRIDE = 256
+
+# Two texts, and the most edits that may lie between them.
+_Pair = tuple[str, str, int]
 
 
 def _stays() -> np.ndarray:
@@ -263,31 +271,74 @@ def _spoiled_grams(one: np.ndarray, other: np.ndarray) -> int:
     return max(map(len, numbered)) - len(np.intersect1d(*numbered, assume_unique=True))
 
 
+def _points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
+def _slide(places: np.ndarray, distances: np.ndarray, points: np.ndarray, ahead: np.ndarray) -> None:
+    """Move each place on while its character equals the one that lies its distance further."""
+    moving, stride = np.flatnonzero(points.take(places) == points.take(places + distances, mode="clip")), 4
+    while len(moving):
+        starts = places[moving]
+        differs = ahead[starts, 1 : stride + 1] != ahead[starts + distances[moving], 1 : stride + 1]
+        first = differs.argmax(axis=1)
+        goes_on = (first == 0) & ~differs[:, 0]
+        places[moving] = starts + np.where(goes_on, stride, first + 1)
+        moving, stride = moving[goes_on], min(16 * stride, LONGEST_STRIDE)
+
+
+def _reach_their_ends(pairs: Sequence[_Pair]) -> np.ndarray:
+    """Whether ``_edit_distance`` is within each pair's limit, which its lengths must allow.
+
+    All diagonals of all pairs advance together. The texts lie end to end, each closed by a mark that matches nothing.
+    """
+    texts, limits = [text for pair in pairs for text in sorted(pair[:2], key=len)], np.array([p[2] for p in pairs])
+    bounds = bounds_of(np.array([len(text) + 1 for text in texts]))
+    points = _points(" ".join([*texts, " " * LONGEST_STRIDE])).copy()
+    starts, other_starts, ends, other_ends = bounds[:-1:2], bounds[1::2], bounds[1::2] - 1, bounds[2::2] - 1
+    points[ends], points[other_ends] = -1, -2
+    ahead, centre = sliding_window_view(points, LONGEST_STRIDE + 1), int(limits.max()) + 1
+    goals = (other_ends - other_starts) - (ends - starts)
+    # Diagonals beyond a short text's end must not compare its mark with itself.
+    distances = np.maximum((other_starts - starts)[:, None] + np.arange(-centre, centre + 1), 1)
+    last = np.minimum(ends[:, None], other_ends[:, None] - distances)
+    reach = np.repeat(starts[:, None] - 1, 2 * centre + 1, axis=1)
+    within, pending = np.zeros(len(pairs), bool), np.arange(len(pairs))
+    for edits in range(centre):
+        goal, spare = goals[pending], limits[pending] - edits
+        low, high = centre + max(-edits, (goal - spare).min()), centre + min(edits, (goal + spare).max()) + 1
+        earlier = reach[pending, low - 1 : high + 1]
+        places = np.maximum(np.maximum(earlier[:, 1:-1], earlier[:, 2:]) + 1, earlier[:, :-2])
+        places = np.minimum(places, last[pending, low:high]).ravel()
+        _slide(places, distances[pending, low:high].ravel(), points, ahead)
+        reach[pending, low:high] = places.reshape(len(pending), -1)
+        within[pending] = arrived = reach[pending, centre + goal] == ends[pending]
+        pending = pending[~arrived & (spare > 0)]
+        if not len(pending):
+            break
+    return within
+
+
 def _is_within(one: str, other: str, limit: int) -> bool:
-    """Whether ``_edit_distance`` is within a limit that may run to thousands. All diagonals advance together."""
-    own, others = (np.frombuffer(text.encode("utf-32-le"), "<i4") for text in (one, other))
-    goal, centre = len(other) - len(one), limit + 1
-    if abs(goal) > limit or _spoiled_grams(own, others) > GRAM_LENGTH * limit:
+    """Whether ``_edit_distance`` is within a limit that may run to thousands, where counting grams first pays."""
+    if abs(len(one) - len(other)) > limit or _spoiled_grams(_points(one), _points(other)) > GRAM_LENGTH * limit:
         return False
-    own, others, reach = np.append(own, -1), np.append(others, -2), np.full(2 * centre + 1, -1)
-    for edits in range(limit + 1):
-        spare = limit - edits
-        low, high = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
-        shifts, earlier = np.arange(low, high + 1), reach[centre + low - 1 : centre + high + 2]
-        starts = np.maximum(np.maximum(earlier[1:-1], earlier[2:]) + 1, earlier[:-2])
-        starts = np.minimum(starts, np.minimum(len(one), len(other) - shifts))
-        matching, before = (own[starts] == others[starts + shifts]).nonzero()[0], len(starts)
-        # Single steps pay only while many diagonals match and most of them stop at each.
-        while 4 < len(matching) < before / 2:
-            starts[matching] += 1
-            places, before = starts[matching], len(matching)
-            matching = matching[own[places] == others[places + shifts[matching]]]
-        for diagonal in matching.tolist():
-            starts[diagonal] = _matching_run(one, other, int(starts[diagonal]), low + diagonal)
-        earlier[1:-1] = starts
-        if reach[centre + goal] == len(one):
-            return True
-    return False
+    return bool(_reach_their_ends([(one, other, limit)])[0])
+
+
+def _are_within(pairs: Sequence[_Pair]) -> np.ndarray:
+    """``_is_within`` for many pairs. Those with similar limits share each array operation."""
+    within, waiting = np.zeros(len(pairs), bool), []
+    for place, (one, other, limit) in enumerate(pairs):
+        if limit > LARGE_LIMIT:
+            within[place] = _is_within(one, other, limit)
+        elif abs(len(one) - len(other)) <= limit:
+            waiting.append((limit, place))
+    for bits, similar in groupby(sorted(waiting), lambda entry: entry[0].bit_length()):
+        places, size = [place for _, place in similar], HELD_DIAGONALS >> bits
+        for some in (places[start : start + size] for start in range(0, len(places), size)):
+            within[some] = _reach_their_ends([pairs[place] for place in some])
+    return within
 
 
 def _shared_bands(nodes: DataFrame, band_samples: int) -> DataFrame:
@@ -311,7 +362,7 @@ def _within_edits(pairs: DataFrame, texts: DataFrame, share: float, max_edits: i
     @F.arrow_udf("boolean")
     def are_within(ones: pa.Array, others: pa.Array, limits: pa.Array) -> pa.Array:
         slices = ((column[part].to_pylist() for column in (ones, others, limits)) for part in text_slices(ones))
-        return pa.array([_is_within(*pair) for columns in slices for pair in zip(*columns)], pa.bool_())
+        return pa.array(np.concatenate([_are_within(list(zip(*columns))) for columns in slices]))
 
     by_length = F.floor(F.greatest("length_a", "length_b") * share)
     widest = F.greatest(by_length, F.lit(max_edits))
