@@ -11,18 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 1024 * 1024
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-
-
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Spark hand Python about one slice at a time, unless the user chose otherwise.
+from mentionmill.session import BATCH_BYTES, limit_batch_bytes
 
-    A batch is held several times over outside the heap, where Spark's memory limits do not reach.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+SLICE_BYTES = BATCH_BYTES
+IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from mentionmill.functions.dates import DEFAULT_ZONE, publication_instant
 from mentionmill.functions.file_names import source_code
 from mentionmill.operators.partitioning import spread
+from mentionmill.session import limit_batch_bytes
 
 MAX_UID_LENGTH = 255
+# A task passes on the items that it has parsed whenever their documents add up to this size.
+PARSE_BYTES = 1024 * 1024
 
 # The children of an RSS item that are read, by the column they fill.
 ITEM_CHILDREN = {"guid": "guid", "pub_date": "pubDate", "description": "description"}
 _ITEM_LIST = pa.list_(pa.struct([(column, pa.string()) for column in ITEM_CHILDREN]))
+_PARSED = pa.schema(dict(file_name=pa.string(), items=_ITEM_LIST, content=pa.binary()))
 _PARSED_SCHEMA = (
     "file_name string, items array<struct<guid: string, pub_date: string, description: string>>, content binary"
 )
@@ -41,17 +45,17 @@ def _read_items(content: bytes) -> list[dict] | None:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contents = batch["content"].to_pylist()
-        items = [_read_items(content) for content in contents]
-        malformed = [content if found is None else None for content, found in zip(contents, items)]
-        yield pa.record_batch(
-            {
-                "file_name": batch["file_name"],
-                "items": pa.array(items, _ITEM_LIST),
-                "content": pa.array(malformed, pa.binary()),
-            }
-        )
+    parsed, parsed_bytes = [], 0
+    for name, stored in (file for batch in batches for file in zip(batch["file_name"], batch["content"])):
+        content = stored.as_py()
+        found = _read_items(content)
+        parsed.append({"file_name": name.as_py(), "items": found, "content": content if found is None else None})
+        parsed_bytes += len(content)
+        if parsed_bytes >= PARSE_BYTES:
+            yield pa.RecordBatch.from_pylist(parsed, _PARSED)
+            parsed, parsed_bytes = [], 0
+    if parsed:
+        yield pa.RecordBatch.from_pylist(parsed, _PARSED)
 
 
 def as_files(feeds: DataFrame) -> DataFrame:
@@ -66,6 +70,7 @@ def parse_feeds(files: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     Spark's XML reader is not used: it keeps nested markup in an element's text instead of ending
     the text there.
     """
+    limit_batch_bytes(files.sparkSession)
     parsed = files.select("file_name", "content").mapInArrow(_parse, _PARSED_SCHEMA)
     entries = parsed.select("file_name", "content", F.posexplode_outer("items").alias("position", "item")).select(
         "file_name",

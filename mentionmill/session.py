@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +64,15 @@ def limit_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(setting, parallelism(spark))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the user chose otherwise.
+
+    A batch is held several times over outside the heap, where Spark's memory limits do not reach.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     if len(actions) == 1:

@@ -5,11 +5,14 @@ from datetime import timedelta
 from itertools import groupby, pairwise
 from statistics import fmean, median
 
+import pyarrow as pa
 import pytest
 
 from mentionmill.functions.dates import publication_instant
 from mentionmill.operators import feeds
 from mentionmill.queries import feeds as queries
+from mentionmill.session import BATCH_BYTES, BATCH_BYTES_SETTING
+from mentionmill.sources import landing
 from tests.brute_force import fetch_time_of, instant_of, items_of, source_of
 from tests.support import assert_same_rows, at, feed, item, read_export, rows, write_export
 
@@ -175,3 +178,13 @@ def test_poll_cadence(spark, export, polls):
             (source, len(times), interval, len(items), stay, fmean(len(own) == 1 for own in items.values()))
         )
     assert_same_rows(rows(queries.feed_poll_cadence(spark, export)), expected)
+
+
+def test_the_parser_holds_few_documents_at_a_time(spark):
+    document = feed(item(description="x" * 100_000)).encode()
+    files = pa.table({"file_name": [f"{n}_AAA.xml" for n in range(100)], "content": [document] * 100})
+    parsed = list(feeds._parse(iter(files.to_batches())))
+    assert sum(map(len, parsed)) == 100 and max(batch.nbytes for batch in parsed) < 2_000_000
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert feeds.parse_feeds(spark.createDataFrame(files)).count() == 100
+    assert spark.conf.get(BATCH_BYTES_SETTING) == str(BATCH_BYTES)
