@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mentionmill.analytics.blocks import BLOCK_SIZE, both_ways, large_groups, member_pairs, set_fingerprint
 from mentionmill.analytics.trends import typed
 from mentionmill.operators.conform import LINK_KEY
-from mentionmill.operators.partitioning import join_lookup
+from mentionmill.operators.partitioning import join_lookup, sized_task_count
 from mentionmill.sources.scratch import materialize
 
 
@@ -33,7 +33,8 @@ def fold_digests(links: DataFrame, digest_size: int) -> tuple[DataFrame, DataFra
 def pair_counts(links: DataFrame, digests: DataFrame, digest_size: int) -> DataFrame:
     """The entities ``a`` < ``b`` that meet in the links of ``fold_digests``, with their ``shared_news``."""
     pairs = member_pairs(links, ["news_id", "copies"], "entity_id", digest_size, digests)
-    return pairs.groupBy("a", "b").agg(F.sum("copies").alias("shared_news"))
+    dealt = pairs.repartition(sized_task_count(links), "a", "b")
+    return dealt.groupBy("a", "b").agg(F.sum("copies").alias("shared_news"))
 
 
 def repeated_pairs(links: DataFrame, digest_size: int = BLOCK_SIZE) -> DataFrame:

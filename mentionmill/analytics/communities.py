@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from mentionmill.analytics.blocks import both_ways
 from mentionmill.analytics.co_occurrence import repeated_pairs
-from mentionmill.operators.partitioning import join_lookup, splittable
-from mentionmill.sources.scratch import materialize
+from mentionmill.operators.partitioning import join_lookup, sized_task_count, splittable
+from mentionmill.sources.scratch import materialize, materialize_with
 
 # Sweeps, and then coarser graphs, follow each other while they raise the modularity by at least this much.
 TOLERANCE = 1e-3
@@ -28,24 +28,34 @@ class Communities:
     modularity: float
 
 
-def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    """Move nodes to the neighbouring community that raises the modularity most, or leave them."""
+def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: float, seed: int, tasks: int) -> tuple[DataFrame, float]:
+    """Move nodes to the neighbouring community that raises the modularity most, or leave them.
+
+    Also gives the modularity before the moves. The edges lie in ``tasks`` partitions by ``b`` and are shuffled once.
+    """
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    pulls = edges.where("a != b").join(nodes.selectExpr("node AS b", "community"), "b")
+    placed = nodes.join(splittable(volumes), "community").repartition(tasks, "node")
+    ends = placed.selectExpr("node AS b", "community", "volume").hint("shuffle_hash")
+    pulls = edges.join(ends, "b").selectExpr("a AS node", "community", "volume", "weight", "a = b AS is_loop")
     options = (
-        pulls.selectExpr("a AS node", "community", "weight")
-        .unionByName(nodes.selectExpr("node", "community", "0 AS weight"))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("pull"))
-        .join(splittable(volumes), "community")
-        .join(nodes.withColumnRenamed("community", "current"), "node")
+        pulls.unionByName(placed.selectExpr("node", "community", "volume", "0 AS weight", "false AS is_loop"))
+        .repartition(tasks, "node")
+        .groupBy("node", "community", "volume")
+        .agg(F.expr("sum(if(is_loop, 0, weight)) AS pull"), F.sum("weight").alias("weight"))
+        .join(placed.selectExpr("node", "degree", "community AS current").hint("shuffle_hash"), "node")
     )
     stays = F.col("community") == F.col("current")
     may_move = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
     volume_of_others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree") * (volume_of_others / total_weight)
     best = F.max(F.struct(gain, stays, "community"))["community"]
-    return options.where(stays | may_move).groupBy("node", "degree").agg(best.alias("community"))
+    own = (F.max(F.when(stays, F.col(column))).alias(f"own_{column}") for column in ("weight", "volume"))
+    # Whole numbers add up to the same in any order.
+    moved, (inside, by_chance) = materialize_with(
+        options.where(stays | may_move).groupBy("node", "degree").agg(best.alias("community"), *own),
+        F.expr("array(double(sum(own_weight)), double(sum(cast(degree AS decimal(19)) * own_volume)))"),
+    )
+    return moved.select(*nodes.columns), (inside or 0) / total_weight - (by_chance or 0) / total_weight**2
 
 
 def _coarsen(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -71,14 +81,23 @@ def _settle(
     edges: DataFrame, modularity: float, total_weight: float, tolerance: float, seeds: Iterator[int]
 ) -> tuple[DataFrame, float]:
     """The nodes and their modularity after sweeping from single nodes on, until a sweep gains too little."""
-    nodes = _singletons(edges)
-    while True:
-        moved = materialize(_sweep(edges, nodes, total_weight, next(seeds)))
-        gain = _modularity(_coarsen(edges, moved), total_weight) - modularity
-        if gain > 0:
-            nodes, modularity = moved, modularity + gain
-        if gain <= tolerance:
-            return nodes, modularity
+    nodes, tasks, seed = _singletons(edges), sized_task_count(edges, edges.count()), next(seeds)
+    held = edges.repartition(tasks, "b").sortWithinPartitions("b").persist()
+    try:
+        # Spark relies on how a cached table is partitioned only once it is filled.
+        held.count()
+        moved, _ = _sweep(held, nodes, total_weight, seed, tasks)
+        while True:
+            # A sweep is judged by the next one, whose own moves are dropped if there is to be none.
+            following, reached = _sweep(held, moved, total_weight, seed + 1, tasks)
+            gain = reached - modularity
+            if gain > 0:
+                nodes, modularity = moved, reached
+            if gain <= tolerance:
+                return nodes, modularity
+            moved, seed = following, next(seeds)
+    finally:
+        held.unpersist()
 
 
 def find_communities(links: DataFrame, tolerance: float = TOLERANCE) -> Communities:

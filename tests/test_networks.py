@@ -148,6 +148,15 @@ def test_communities_are_repeatable_and_never_join_unconnected_entities(spark):
     assert all(entity_id // 10 == community_id // 10 for entity_id, _, community_id, _ in first)
 
 
+def test_a_sweep_of_the_communities_shuffles_the_edges_once(spark, without_broadcasts):
+    links = spark.range(20 * 2 * 50).selectExpr("id DIV 50 AS news_id", "id DIV 100 * 50 + id % 50 AS entity_id")
+    edges = both_ways(materialize(repeated_pairs(links).withColumnRenamed("shared_news", "weight")))
+    with stages_run(spark) as stages:
+        nodes, modularity = communities._settle(edges, 0.0, 2.0 * edges.count(), 1e-3, seeds := count())
+    assert nodes.select("community").distinct().count() >= 20 and modularity > 0.9
+    assert shuffled_rows(stages) < 1.1 * (next(seeds) + 2) * edges.count()
+
+
 def test_stories(spark, small_export):
     tables = read_export(small_export)
     assert_same_rows(
