@@ -188,3 +188,12 @@ def test_the_parser_holds_few_documents_at_a_time(spark):
     spark.conf.unset(BATCH_BYTES_SETTING)
     assert feeds.parse_feeds(spark.createDataFrame(files)).count() == 100
     assert spark.conf.get(BATCH_BYTES_SETTING) == str(BATCH_BYTES)
+
+
+def test_a_landing_folder_is_listed_and_read_in_parts(tmp_path):
+    for number in range(10_001):
+        (tmp_path / f"{number}_AAA.xml").write_bytes(b"x" * 1000)
+    listed = list(landing._list(iter(()), f"file:{tmp_path}"))
+    assert [len(batch) for batch in listed] == [10_000, 1]
+    read = list(landing._read(iter(listed), f"file:{tmp_path}"))
+    assert sum(map(len, read)) == 10_001 and max(batch.nbytes for batch in read) < 5_000_000
