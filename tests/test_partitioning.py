@@ -1,21 +1,24 @@
 import random
 import re
+from datetime import date
 from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from mentionmill.analytics import trends
 from mentionmill.analytics.blocks import member_pairs, with_block
 from mentionmill.analytics.components import connected_components, verified_ties
-from mentionmill.operators import quality
+from mentionmill.functions.dates import DateRange
+from mentionmill.operators import partitioning, quality
 from mentionmill.operators.daily_counts import uncountable_links
 from mentionmill.operators.partitioning import absent_from, fits_broadcast, join_lookup, with_new_ids
 from mentionmill.plans.warehouse import read_model
 from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, stages_run
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -107,3 +110,22 @@ def test_a_bucket_of_near_copies_is_connected_without_checking_all_its_pairs(spa
     assert roots.keys() == {*copies, 100_003, 100_010, 100_020}
     assert len({roots[node] for node in (*copies, 100_003)}) == 1 and roots[100_010] == roots[100_020] != roots[0]
     assert sum(checked) < 60 * len(copies)
+
+
+def one_day_model(spark):
+    news = spark.range(5000).selectExpr("id AS news_id", "DATE '2024-03-01' AS news_date", "'AAA' AS news_src_id")
+    entity = spark.range(50).selectExpr("id AS entity_id", "'X' AS entity_name", "'PER' AS entity_type_id")
+    return news, entity, materialize(spark.range(20_000).selectExpr("id DIV 4 AS news_id", "id % 50 AS entity_id"))
+
+
+def assert_tasks_stay_small(spark, monkeypatch, build):
+    expected = rows(build())
+    monkeypatch.setattr(partitioning, "TASK_BYTES", 2000)
+    with stages_run(spark) as stages:
+        assert_same_rows(rows(build()), expected)
+    assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 8000
+
+
+def test_subtotals_are_taken_in_tasks_of_bounded_size(spark, without_broadcasts, monkeypatch):
+    model = one_day_model(spark)
+    assert_tasks_stay_small(spark, monkeypatch, lambda: trends.subtotals(*model))
