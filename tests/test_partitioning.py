@@ -129,3 +129,8 @@ def assert_tasks_stay_small(spark, monkeypatch, build):
 def test_subtotals_are_taken_in_tasks_of_bounded_size(spark, without_broadcasts, monkeypatch):
     model = one_day_model(spark)
     assert_tasks_stay_small(spark, monkeypatch, lambda: trends.subtotals(*model))
+
+
+def test_timelines_are_built_in_tasks_of_bounded_size(spark, without_broadcasts, monkeypatch):
+    model, dates = one_day_model(spark), DateRange(date(2024, 3, 1), date(2024, 3, 2))
+    assert_tasks_stay_small(spark, monkeypatch, lambda: trends.timelines(*model, dates))
