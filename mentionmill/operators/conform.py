@@ -106,5 +106,6 @@ def dated_links(links: DataFrame, news: DataFrame) -> DataFrame:
 
 def described_links(links: DataFrame, news: DataFrame, entity: DataFrame, *extra: str) -> DataFrame:
     """The links with their news' date, source and uid and their entity's name and type in place of the ids."""
+    news = narrowed_to(news, links, ["news_id"])
     described = links.select(*LINK_KEY, *extra).join(news, "news_id").join(entity, "entity_id")
     return described.select(*NEWS_KEY, *ENTITY_KEY, *extra)

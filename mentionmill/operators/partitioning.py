@@ -135,10 +135,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 def narrowed_to(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The history without rows that a small batch cannot match, so that it is scanned but not shuffled.
 
-    Against a large batch the history is returned whole, and the join that follows does the work.
+    Against a large batch the join that follows does the work, and gets the history in partitions of bounded size.
     """
     keys = batch.select(*on)
-    return history.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else history
+    if fits_broadcast(keys):
+        return history.join(F.broadcast(keys), list(on), "left_semi")
+    return history.dropna(subset=list(on)).repartition(sized_task_count(history), *on)
 
 
 def absent_from(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -134,3 +134,8 @@ def test_subtotals_are_taken_in_tasks_of_bounded_size(spark, without_broadcasts,
 def test_timelines_are_built_in_tasks_of_bounded_size(spark, without_broadcasts, monkeypatch):
     model, dates = one_day_model(spark), DateRange(date(2024, 3, 1), date(2024, 3, 2))
     assert_tasks_stay_small(spark, monkeypatch, lambda: trends.timelines(*model, dates))
+
+
+def test_a_large_batch_meets_the_history_in_tasks_of_bounded_size(spark, without_broadcasts, monkeypatch):
+    history, batch = (materialize(spark.range(*ids).toDF("news_id")) for ids in [(0, 20_000), (19_000, 21_000)])
+    assert_tasks_stay_small(spark, monkeypatch, lambda: absent_from(batch, history, ["news_id"]))
