@@ -34,15 +34,16 @@ def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: float, seed: int, t
     Also gives the modularity before the moves. The edges lie in ``tasks`` partitions by ``b`` and are shuffled once.
     """
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = nodes.join(splittable(volumes), "community").repartition(tasks, "node")
-    ends = placed.selectExpr("node AS b", "community", "volume").hint("shuffle_hash")
+    placed = materialize(nodes.join(splittable(volumes), "community"))
+    dealt = placed.repartition(tasks, "node")
+    ends = dealt.selectExpr("node AS b", "community", "volume").hint("shuffle_hash")
     pulls = edges.join(ends, "b").selectExpr("a AS node", "community", "volume", "weight", "a = b AS is_loop")
     options = (
         pulls.unionByName(placed.selectExpr("node", "community", "volume", "0 AS weight", "false AS is_loop"))
         .repartition(tasks, "node")
         .groupBy("node", "community", "volume")
         .agg(F.expr("sum(if(is_loop, 0, weight)) AS pull"), F.sum("weight").alias("weight"))
-        .join(placed.selectExpr("node", "degree", "community AS current").hint("shuffle_hash"), "node")
+        .join(dealt.selectExpr("node", "degree", "community AS current").hint("shuffle_hash"), "node")
     )
     stays = F.col("community") == F.col("current")
     may_move = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < MOVING_PERCENT
