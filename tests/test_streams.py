@@ -212,13 +212,13 @@ def test_only_recent_links_and_news_wait_for_a_partner(spark, tmp_path):
     news = [(day, date(2024, 1, 1), time, "AAA") for day, time in enumerate(times)]
     links = [(max(day - 2, 0), 7, time) for day, time in enumerate(times)][2:]
     lone, entity = [(1, 8, times[3] + HOUR), (99, 7, times[19])], frame(spark, ENTITY, [(7, "X", None, "PER")])
-    for some_news, some_links in ((news[:20], links[:18] + lone), (news[20:], links[18:])):
+    for some_news, some_links, recent_links in ((news[:20], links[:18] + lone, 4), (news[20:], links[18:], 3)):
         deliver(tmp_path / "news", NEWS, some_news)
         deliver(tmp_path / "links", LINKS, some_links)
         streams = arrivals(spark, tmp_path / "news", NEWS), arrivals(spark, tmp_path / "links", LINKS)
         finish(query := counts.count_daily_links(*streams, entity, tmp_path / "output"))
         assert not query.lastProgress.stateOperators
-        assert Store(spark, tmp_path / "output").read(counts.WAITING_ROWS).count() == 3 + 5
+        assert Store(spark, tmp_path / "output").read(counts.WAITING_ROWS).count() == recent_links + 5
     store = Store(spark, tmp_path / "output")
     assert rows(store.read(counts.DAILY_LINK_COUNTS), "entity_id", "mention_qnt") == [(7, 28)]
     assert_same_rows(rows(store.read(counts.UNPAIRED_LINKS)), lone)
