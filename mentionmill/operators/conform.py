@@ -68,7 +68,9 @@ def new_news(stage: DataFrame, news: DataFrame, rules: Rules, zone: str = DEFAUL
 
 def without_exceptions(mentions: DataFrame, rules: Rules) -> DataFrame:
     """At load time an exception blocks only mentions of its own type."""
-    return join_lookup(mentions, rules.exceptions, ENTITY_KEY, "left_anti")
+    # Not an anti join, which Spark would move below a distinct and so upper-case the name of every stage row.
+    marked = join_lookup(mentions, rules.exceptions.withColumn("is_blocked", F.lit(True)), ENTITY_KEY, "left")
+    return marked.where(F.col("is_blocked").isNull()).drop("is_blocked")
 
 
 def with_targets(mentions: DataFrame, rules: Rules) -> DataFrame:

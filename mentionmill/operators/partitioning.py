@@ -154,14 +154,14 @@ def join_keyed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def narrowed_to(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The history without rows that a small batch cannot match, so that it is scanned but not shuffled.
+    """The rows of the history whose key is in the batch.
 
-    Against a large batch the join that follows does the work, and gets the history in partitions of bounded size.
+    For a small batch the history is only scanned. For a large one it is shuffled once, but neither sorted nor grouped.
     """
     keys = batch.select(*on)
     if fits_broadcast(keys):
         return history.join(F.broadcast(keys), list(on), "left_semi")
-    return history.dropna(subset=list(on)).repartition(sized_task_count(history), *on)
+    return join_hashed(history, keys.distinct(), on)
 
 
 def absent_from(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from mentionmill.analytics.components import connected_components, verified_ties
 from mentionmill.functions.dates import DateRange
 from mentionmill.operators import partitioning, quality
 from mentionmill.operators.daily_counts import uncountable_links
-from mentionmill.operators.partitioning import absent_from, fits_broadcast, join_lookup, with_new_ids
+from mentionmill.operators.partitioning import absent_from, fits_broadcast, join_lookup, narrowed_to, with_new_ids
 from mentionmill.plans.warehouse import read_model
 from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import materialize
@@ -139,3 +139,12 @@ def test_timelines_are_built_in_tasks_of_bounded_size(spark, without_broadcasts,
 def test_a_large_batch_meets_the_history_in_tasks_of_bounded_size(spark, without_broadcasts, monkeypatch):
     history, batch = (materialize(spark.range(*ids).toDF("news_id")) for ids in [(0, 20_000), (19_000, 21_000)])
     assert_tasks_stay_small(spark, monkeypatch, lambda: absent_from(batch, history, ["news_id"]))
+
+
+def test_a_large_batch_narrows_the_history_without_sorting_it(spark, without_broadcasts, capsys):
+    history = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, label string")
+    batch = spark.createDataFrame([(1,), (1,), (3,), (None,)], "key int")
+    narrowed = narrowed_to(history, batch, ["key"])
+    assert "Sort" not in plan_of(narrowed, capsys)
+    assert sorted(rows(narrowed)) == [(1, "a"), (1, "a"), (1, "b")]
+    assert_same_rows(rows(absent_from(batch, history, ["key"])), [(3,), (None,)])
