@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mentionmill.functions.dates import DEFAULT_ZONE, distinct_dates, local_date, now, today_in
 from mentionmill.operators import conform, feeds, quality
 from mentionmill.operators.conform import LINK_KEY
-from mentionmill.operators.partitioning import join_lookup
+from mentionmill.operators.partitioning import join_keyed, join_lookup
 from mentionmill.operators.tagging import Tagger, tag_items
 from mentionmill.plans import loading, marts, staging
 from mentionmill.plans.warehouse import Warehouse, curate, set_up, zone_of
@@ -98,10 +98,15 @@ def quarantine_report(warehouse: Warehouse) -> DataFrame:
         "kept_rows",
     )
     dates = distinct_dates(facts, "news_date")
-    news, links = warehouse.read(NEWS, dates), warehouse.read(DATED_LINKS, dates).select("news_id")
+    # As a struct, a null date or source matches itself.
+    group = F.struct(*key).alias("group")
+    reported = materialize(facts.select(group).distinct())
+    news = join_lookup(warehouse.read(NEWS, dates).select("news_id", group), reported, "group", "left_semi")
+    news = materialize(news.select("news_id", "group.*"))
+    links = warehouse.read(DATED_LINKS, dates).select("news_id")
     for stored in (
         news.selectExpr(*key, "1L AS news_count"),
-        news.join(links, "news_id").selectExpr(*key, "1L AS link_count"),
+        join_keyed(links, news, ["news_id"]).selectExpr(*key, "1L AS link_count"),
         warehouse.read(DAILY_MENTIONS, dates).select(*key, "mention_qnt"),
         warehouse.read(MENTION_STATS, dates).selectExpr("actual_date AS news_date", "news_src_id", "monthly_qnt"),
     ):

@@ -4,9 +4,10 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
+from mentionmill.operators.partitioning import BROADCAST_LIMIT_SETTING
 from mentionmill.operators.tagging import gazetteer_tagger
 from mentionmill.plans import marts, processing, repairs
-from mentionmill.plans.warehouse import Warehouse, set_up
+from mentionmill.plans.warehouse import Warehouse, set_up, trial_warehouse
 from mentionmill.queries import repairs as queries
 from mentionmill.sources.export import Export
 from mentionmill.sources.landing import land_feeds
@@ -22,7 +23,18 @@ from mentionmill.tables import (
     STAGE,
 )
 from tests.brute_force import PlainWarehouse, stage_of, words_of
-from tests.support import assert_same_rows, at, feed, frame, item, read_export, rows, write_export
+from tests.support import (
+    assert_same_rows,
+    at,
+    feed,
+    frame,
+    item,
+    read_export,
+    rows,
+    shuffled_rows,
+    stages_run,
+    write_export,
+)
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (11, 12, 13))
 RULES = dict(ref_news_src=[("AAA", "Alpha")], ref_entity_type=[("LOC", "Place")])
@@ -175,3 +187,21 @@ def test_a_retagging_that_stops_is_finished_by_a_rerun_and_spares_other_news(spa
     totals = monthly_totals(Warehouse(spark, folder))
     assert totals == [(MONDAY, "NEW YORK", 1), (TUESDAY, "YORK", 1), (WEDNESDAY, "OSLO", 1)]
     assert rows(spark.table("mentionmill.vw_mentions_stat"), "entity_name", "monthly_qnt") == [("YORK", 1)]
+
+
+def test_the_quarantine_report_shuffles_only_the_links_that_it_reports(spark, without_broadcasts, tmp_path):
+    loaded = at("2024-03-11 12:00")
+    export = write_export(
+        tmp_path,
+        news=[(n, MONDAY, loaded, {0: "NEW", 1: "NEW", 2: None}.get(n, "AAA")) for n in range(10_000)],
+        news_x_entity=[(n, entity_id, loaded) for n in range(10_000) for entity_id in (1, 2)],
+    )
+    warehouse = trial_warehouse(Export(spark, export))
+    reasons = {"NEW": "unknown_source", None: "null_source"}
+    held = [(loaded, source, "u", "Oslo", "LOC", loaded, reason, 3) for source, reason in reasons.items()]
+    warehouse.commit(append(REJECTED_STAGE_ROWS, spark.createDataFrame(held, REJECTED_STAGE_ROWS.schema)))
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "10000")
+    with stages_run(spark) as stages:
+        report = rows(repairs.quarantine_report(warehouse))
+    assert_same_rows(report, [(MONDAY, "NEW", 0, 3, 2, 4, 0, 0), (MONDAY, None, 0, 3, 1, 2, 0, 0)])
+    assert 0 < shuffled_rows(stages) < 1000
