@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionmill.operators.conform import NEWS_KEY
-from mentionmill.operators.partitioning import join_keyed, join_lookup, unmatched_keys
+from mentionmill.operators.partitioning import join_hashed, join_keyed, join_lookup, unmatched_keys
 from mentionmill.operators.rules import Rules
 from mentionmill.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def traced_mentions(news: DataFrame, entity: DataFrame, links: DataFrame, rules:
 
 
 def _for_targets(counts: DataFrame, targets: DataFrame) -> DataFrame:
-    return counts.join(targets, "entity_id").drop("entity_id").withColumnRenamed("target_id", "entity_id")
+    return join_hashed(counts, targets, ["entity_id"]).drop("entity_id").withColumnRenamed("target_id", "entity_id")
 
 
 def daily_mentions(news: DataFrame, entity: DataFrame, links: DataFrame, rules: Rules) -> DataFrame:

@@ -4,19 +4,25 @@ An entity that is silent on a day still takes a place in that day's weekly and m
 Copying each daily count to the next 31 days would account for that at 31 times the rows, and
 ranking them would sort a large source's whole day in one task. Instead:
 
-* a total changes only when a count enters or leaves its period, so three rows per count give every
-  total together with the days for which it holds;
+* a total changes only when a count enters or leaves its period, so one pass over a series' sorted
+  counts gives every total together with the days for which it holds;
 * a dense rank depends only on which totals occur. Among N mentions there are at most sqrt(2N)
   different totals, so those are ranked, and the ranks are looked up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import date
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionmill.functions.dates import DateRange
-from mentionmill.operators.partitioning import join_lookup, task_count
+from mentionmill.operators.partitioning import fits_broadcast, join_salted, sized_task_count, task_count
 from mentionmill.sources.scratch import materialize
 
 # How many days before a date each period reaches back; the date itself counts too.
@@ -28,62 +34,106 @@ RANKING = ["news_src_id", "entity_type_id"]
 SERIES = ["entity_id", *RANKING]
 MEASURES = [f"{period}_{measure}" for period in LOOKBACKS for measure in ("qnt", "rank")]
 
-
-def _running_totals(daily: DataFrame, dates: DateRange | None) -> DataFrame:
-    """Each series' totals on every day on which they change, and the last day for which they hold."""
-    count, zero = F.col("mention_qnt"), F.lit(0).cast("bigint")
-
-    def step(days_later: int, *changes):
-        day = F.date_add("news_date", days_later).alias("actual_date")
-        return F.struct(day, *(change.alias(period) for period, change in zip(LOOKBACKS, changes)))
-
-    enters = step(0, count, count, count)
-    leaves_week = step(WEEK_LOOKBACK + 1, zero, -count, zero)
-    leaves_month = step(MONTH_LOOKBACK + 1, zero, zero, -count)
-    by_series = daily.repartition(task_count(daily), *SERIES)
-    steps = by_series.select(*SERIES, F.inline(F.array(enters, leaves_week, leaves_month)))
-    if dates is not None:
-        # All that happened before the range collapses into its first day.
-        steps = steps.where(F.col("actual_date") <= dates.end).withColumns(
-            {
-                "daily": F.when(F.col("actual_date") >= dates.start, F.col("daily")).otherwise(zero),
-                "actual_date": F.greatest("actual_date", F.lit(dates.start)),
-            }
+# A task sums whole series whenever it has received so many counts.
+SUMMED_AT_ONCE = 100_000
+# Every series gets a stretch of this length on one axis of days, with 1970 in its middle.
+_STRETCH = 2**33
+_EPOCH = date(1970, 1, 1)
+_TOTAL_COLUMNS = ["day", *(f"{period}_qnt" for period in LOOKBACKS), "lookback", "total", "days"]
+
+
+def _codes(*columns: pa.Array | np.ndarray) -> np.ndarray:
+    """A number for each row that equal rows share. Null is a value like any other."""
+    encoded = [pa.array(column).dictionary_encode(null_encoding="encode") for column in columns]
+    sizes = [max(len(column.dictionary), 1) for column in encoded]
+    return np.ravel_multi_index([column.indices.to_numpy() for column in encoded], sizes)
+
+
+def _run_starts(codes: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(codes, prepend=-1))
+
+
+def _series_starts(counts: pa.RecordBatch) -> np.ndarray:
+    return _run_starts(_codes(*counts.select(SERIES).columns))
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted counts in batches that cut no series. The calendar bounds the length of one."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= SUMMED_AT_ONCE:
+            (counts,) = pa.Table.from_batches(held).combine_chunks().to_batches()
+            if last_start := _series_starts(counts)[-1]:
+                yield counts.slice(0, last_start)
+            held = [counts.slice(last_start)]
+    if sum(map(len, held)):
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _total_rows(series: pa.RecordBatch, **values: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(values.get(name, pa.nulls(len(series), pa.int64()))) for name in _TOTAL_COLUMNS]
+    return pa.record_batch([*series.columns, *columns], [*SERIES, *_TOTAL_COLUMNS])
+
+
+def _sum_series(counts: pa.RecordBatch, first_day: int, last_day: int) -> Iterator[pa.RecordBatch]:
+    keys, starts = counts.select(SERIES), _series_starts(counts)
+    ranking = _codes(*counts.select(RANKING).take(starts).columns)
+    day, count = (counts[column].to_numpy().astype(np.int64) for column in ("day", "mention_qnt"))
+    places = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(day))) * _STRETCH + _STRETCH // 2 + day
+    so_far = np.concatenate([[0], np.cumsum(count)])
+
+    def total_at(ends: np.ndarray, lookback: int) -> np.ndarray:
+        return so_far[np.searchsorted(places, ends, "right")] - so_far[np.searchsorted(places, ends - lookback)]
+
+    mentioned = np.flatnonzero((day >= first_day) & (count > 0))
+    totals = {f"{period}_qnt": total_at(places[mentioned], lookback) for period, lookback in LOOKBACKS.items()}
+    yield _total_rows(keys.take(mentioned), day=day[mentioned], **totals)
+
+    for lookback in LOOKBACKS.values():
+        changes = np.sort(np.concatenate([places, places + lookback + 1]), kind="stable")
+        since = np.clip(changes % _STRETCH - _STRETCH // 2, first_day, last_day + 1)
+        total, length = total_at(changes[:-1], lookback), np.diff(since)
+        spells = np.flatnonzero((total > 0) & (length > 0))
+        series, total, offset = changes[spells] // _STRETCH, total[spells], since[spells] % 32
+        block, days = since[spells] - offset, ((1 << length[spells]) - 1) << offset
+
+        codes = _codes(ranking[series], block, total)
+        order = np.argsort(codes)
+        runs = _run_starts(codes[order])
+        first = order[runs]
+        yield _total_rows(
+            keys.take(starts[series[first]]),
+            day=block[first],
+            lookback=np.full(len(first), lookback),
+            total=total[first],
+            days=np.bitwise_or.reduceat(days[order], runs),
         )
-    # A day's own count comes last among its steps, and only a day's last step is kept.
-    in_order = Window.partitionBy(*SERIES).orderBy("actual_date", "daily")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    last_day = F.col("actual_date") if dates is None else F.lit(dates.end)
-    return steps.select(
-        "actual_date",
-        *SERIES,
-        F.col("daily").alias("daily_qnt"),
-        F.sum("weekly").over(so_far).alias("weekly_qnt"),
-        F.sum("monthly").over(so_far).alias("monthly_qnt"),
-        F.coalesce(F.date_sub(F.lead("actual_date").over(in_order), 1), last_day).alias("holds_until"),
-    ).where("monthly_qnt > 0 AND holds_until >= actual_date")
 
 
-def _totals_by_day(totals: DataFrame) -> DataFrame:
-    """For each day, source and type, the distinct totals of each period in ascending order.
+def _sum_partition(batches: Iterator[pa.RecordBatch], dates: DateRange | None) -> Iterator[pa.RecordBatch]:
+    bounds = (-_STRETCH, _STRETCH) if dates is None else ((dates.start - _EPOCH).days, (dates.end - _EPOCH).days)
+    for counts in _whole_series(batches):
+        yield from filter(len, _sum_series(counts, *bounds))
 
-    The days for which a total holds, at most 31, are bits counted from the start of a 32-day block.
-    All spells of one total fold into one such number before any of them is spread over days.
+
+def _running_totals(daily: DataFrame, dates: DateRange | None) -> DataFrame:
+    """Each count with the totals of its ``day``, and rows with a ``lookback`` that tell when each ``total`` occurs.
+
+    The ``days`` for which a total holds, at most 31, are bits counted from the first ``day`` of a 32-day block.
+    Spells of one total fold into one such number before they leave the task, so silent days take no rows.
     """
-    offset = F.pmod(F.unix_date("actual_date"), F.lit(32))
-    spells = totals.withColumns({"offset": offset, "length": F.datediff("holds_until", "actual_date") + 1})
-    that_day, all_days = F.expr("1L << offset"), F.expr("((1L << length) - 1) << offset")
-    periods = (
-        F.struct(
-            F.lit(lookback).alias("lookback"),
-            F.col(f"{period}_qnt").alias("total"),
-            (all_days if lookback else that_day).alias("days"),
-        )
-        for period, lookback in LOOKBACKS.items()
-    )
+    counts = daily.select(*SERIES, F.unix_date("news_date").alias("day"), "mention_qnt")
+    by_series = counts.dropna(subset=["day", "mention_qnt"]).repartition(sized_task_count(daily), *SERIES)
+    schema = daily.selectExpr(*SERIES, *(f"CAST(NULL AS BIGINT) AS {name}" for name in _TOTAL_COLUMNS)).schema
+    return by_series.sortWithinPartitions(*SERIES, "day").mapInArrow(partial(_sum_partition, dates=dates), schema)
+
+
+def _totals_by_day(totals: DataFrame) -> DataFrame:
+    """For each day, source and type, the distinct totals of each period in ascending order."""
     occurring = (
-        spells.select(*RANKING, F.date_sub("actual_date", "offset").alias("block"), F.inline(F.array(*periods)))
-        .where("total > 0")
+        totals.where(F.col("lookback").isNotNull())
+        .withColumn("block", F.date_from_unix_date("day"))
         .groupBy(*RANKING, "block", "lookback", "total")
         .agg(F.bit_or("days").alias("days"))
         .repartition(task_count(totals), *RANKING)
@@ -98,13 +148,21 @@ def _totals_by_day(totals: DataFrame) -> DataFrame:
     )
 
 
+def _with_rankings(mentioned: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Each row with the totals that occur in its ranking. One ranking may hold many of the rows; none is sorted."""
+    key = ["actual_date", *RANKING]
+    if fits_broadcast(rankings):
+        return mentioned.join(F.broadcast(rankings), key)
+    return join_salted(mentioned, rankings.hint("shuffle_hash"), key, tasks=sized_task_count(mentioned))
+
+
 def mention_statistics(daily: DataFrame, dates: DateRange | None = None) -> DataFrame:
     """One row of totals and ranks for each row of the daily mart, on all dates or the given ones."""
     if dates is not None:
         daily = daily.where(dates.widened(before=MONTH_LOOKBACK).covers("news_date"))
     totals = materialize(_running_totals(daily, dates))
-    mentioned = totals.where(F.col("daily_qnt") > 0).drop("holds_until")
-    rows = join_lookup(mentioned, materialize(_totals_by_day(totals)), ["actual_date", *RANKING])
+    mentioned = totals.where(F.col("daily_qnt") > 0).withColumn("actual_date", F.date_from_unix_date("day"))
+    rows = _with_rankings(mentioned.drop("day", "lookback", "total", "days"), materialize(_totals_by_day(totals)))
     # Searching upwards is short: a total of n is among the first n distinct totals.
     ranks = {
         f"{period}_rank": (

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mentionmill.operators.partitioning import BROADCAST_LIMIT_SETTING
 from mentionmill.session import local_session
@@ -60,3 +61,16 @@ def without_broadcasts(spark):
     yield
     for setting in settings:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """A function that gives the plans of all that was written as Parquet since it was last called."""
+    write = DataFrameWriter.parquet
+
+    def explaining_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining_write)
+    return lambda: capsys.readouterr().out
