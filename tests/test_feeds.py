@@ -197,3 +197,32 @@ def test_a_landing_folder_is_listed_and_read_in_parts(tmp_path):
     assert [len(batch) for batch in listed] == [10_000, 1]
     read = list(landing._read(iter(listed), f"file:{tmp_path}"))
     assert sum(map(len, read)) == 10_001 and max(batch.nbytes for batch in read) < 5_000_000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.feed_quarantine,
+        queries.feed_items,
+        queries.feed_poll_yield,
+        queries.feed_pubdates,
+        queries.feed_item_counts,
+        queries.feed_poll_cadence,
+        queries.feed_outages,
+    ],
+)
+def test_python_gets_and_gives_feeds_in_small_batches(spark, tmp_path, monkeypatch, query):
+    parse, sizes = feeds._parse, tmp_path / "batch_sizes"
+
+    def noted(batches):
+        for batch in batches:
+            with sizes.open("a") as log:
+                log.write(f"{batch.nbytes}\n")
+            yield batch
+
+    document = feed(item(description="x" * 100_000))
+    files = [(f"{n}_AAA.xml", document) for n in range(400)]
+    export = write_export(tmp_path, feed_files=files, ref_news_src=[("AAA", "Alpha")])
+    monkeypatch.setattr(feeds, "_parse", lambda batches: noted(parse(noted(batches))))
+    rows(query(spark.newSession(), export))
+    assert 0 < max(map(int, sizes.read_text().split())) < 5_000_000
