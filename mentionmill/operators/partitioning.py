@@ -116,12 +116,14 @@ def join_salted(
     salts, kinds = min(task_count(rows), MOST_JOIN_SALTS), dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in keys))
     row_hash = F.hash(*(column for column, kind in kinds.items() if "map<" not in kind))
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0])
-    own_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    sides = rows.withColumn("salt", own_salt), lookup.withColumn("salt", every_salt)
-    rows, lookup = (side.repartition(tasks, *keys, "salt") if tasks else side for side in sides)
-    return rows.join(lookup, [*keys, "salt"], how).drop("salt")
+    # Without hot keys the salt would be constant. Spark would drop it from the join and shuffle both sides again.
+    if hot_hashes := rows.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]:
+        is_hot = key_hash.isin(hot_hashes)
+        own_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        rows, lookup, keys = rows.withColumn("salt", own_salt), lookup.withColumn("salt", every_salt), [*keys, "salt"]
+    rows, lookup = (side.repartition(tasks, *keys) if tasks else side for side in (rows, lookup))
+    return rows.join(lookup, list(keys), how).drop("salt")
 
 
 def join_lookup(
