@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from codecs import iterdecode
+from collections import deque
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -15,47 +17,100 @@ from mentionmill.operators.partitioning import spread
 from mentionmill.session import limit_batch_bytes
 
 MAX_UID_LENGTH = 255
-# A task passes on the items that it has parsed whenever their documents add up to this size.
-PARSE_BYTES = 1024 * 1024
+# A tree takes about ten times its document's size, so a document that is too long to parse whole is read in pieces.
+WHOLE_BYTES, PIECE_BYTES = 1024 * 1024, 64 * 1024
+# A task passes on its entries whenever their texts add up to this length, or there are so many.
+PASSED_LENGTH, PASSED_ENTRIES = 256 * 1024, 2_000
 
 # The children of an RSS item that are read, by the column they fill.
 ITEM_CHILDREN = {"guid": "guid", "pub_date": "pubDate", "description": "description"}
-_ITEM_LIST = pa.list_(pa.struct([(column, pa.string()) for column in ITEM_CHILDREN]))
-_PARSED = pa.schema(dict(file_name=pa.string(), items=_ITEM_LIST, content=pa.binary()))
-_PARSED_SCHEMA = (
-    "file_name string, items array<struct<guid: string, pub_date: string, description: string>>, content binary"
+_PARSED = pa.schema(
+    dict(file_name=pa.string(), item_no=pa.int32(), **dict.fromkeys(ITEM_CHILDREN, pa.string()), content=pa.binary())
 )
+_PARSED_SCHEMA = "file_name string, item_no int, guid string, pub_date string, description string, content binary"
 
 
-def _read_items(content: bytes) -> list[dict] | None:
-    """A document's items, or None if it is not well-formed."""
+def _texts(item: ElementTree.Element) -> tuple:
+    return tuple(map(item.findtext, ITEM_CHILDREN.values()))
+
+
+def _list_items(content: bytes) -> list[tuple]:
     try:
         # Fetchers store feeds as UTF-8 but leave their encoding declaration as it was.
         document = content.decode()
     except UnicodeDecodeError:
         document = content
+    return [_texts(item) for item in ElementTree.fromstring(document).iterfind("channel/item")]
+
+
+def _pieces(content: memoryview) -> Iterator[memoryview]:
+    return (content[start : start + PIECE_BYTES] for start in range(0, len(content), PIECE_BYTES))
+
+
+def _is_utf8(content: memoryview) -> bool:
+    try:
+        deque(iterdecode(_pieces(content), "utf-8"), maxlen=0)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _events(content: memoryview) -> Iterator[tuple[str, ElementTree.Element]]:
+    parser, pieces = ElementTree.XMLPullParser(["start", "end"]), _pieces(content)
+    for piece in iterdecode(pieces, "utf-8") if _is_utf8(content) else pieces:
+        parser.feed(piece)
+        yield from parser.read_events()
+    parser.close()
+    yield from parser.read_events()
+
+
+def _walk_items(content: memoryview) -> Iterator[tuple]:
+    """Like ``_list_items``, but what has been read is taken out of the tree, which thus stays small."""
+    ancestors = []
+    for event, element in _events(content):
+        if event == "start":
+            ancestors.append(element)
+            continue
+        ancestors.pop()
+        if len(ancestors) in (1, 2):
+            ancestors[-1].remove(element)
+            if element.tag == "item" and len(ancestors) == 2 and ancestors[1].tag == "channel":
+                yield _texts(element)
+
+
+def _read_items(content: memoryview) -> Iterable[tuple] | None:
+    """A document's items, or None if it is not well-formed.
+
+    Damage at its end voids them all, so a long document is read twice: to check it, and as its items are taken.
+    """
     try:
-        root = ElementTree.fromstring(document)
+        if len(content) <= WHOLE_BYTES:
+            return _list_items(bytes(content))
+        deque(_walk_items(content), maxlen=0)
     except (ElementTree.ParseError, LookupError, ValueError):
         return None
-    return [
-        {column: item.findtext(child) for column, child in ITEM_CHILDREN.items()}
-        for item in root.iterfind("channel/item")
-    ]
+    return _walk_items(content)
+
+
+def _entries(files: pa.RecordBatch) -> Iterator[tuple]:
+    for name, stored in zip(files["file_name"].to_pylist(), files["content"]):
+        found, item_no = _read_items(memoryview(stored.as_buffer())), 0
+        for item_no, texts in enumerate(found or (), 1):
+            yield name, item_no, *texts, None
+        if item_no == 0:
+            yield name, 0, None, None, None, stored.as_py() if found is None else None
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parsed, parsed_bytes = [], 0
-    for name, stored in (file for batch in batches for file in zip(batch["file_name"], batch["content"])):
-        content = stored.as_py()
-        found = _read_items(content)
-        parsed.append({"file_name": name.as_py(), "items": found, "content": content if found is None else None})
-        parsed_bytes += len(content)
-        if parsed_bytes >= PARSE_BYTES:
-            yield pa.RecordBatch.from_pylist(parsed, _PARSED)
-            parsed, parsed_bytes = [], 0
+    parsed, length = [], 0
+    for entry in (entry for batch in batches for entry in _entries(batch)):
+        parsed.append(entry)
+        length += sum(map(len, filter(None, entry[2:])))
+        if length >= PASSED_LENGTH or len(parsed) >= PASSED_ENTRIES:
+            yield pa.record_batch(list(zip(*parsed)), schema=_PARSED)
+            parsed, length = [], 0
     if parsed:
-        yield pa.RecordBatch.from_pylist(parsed, _PARSED)
+        yield pa.record_batch(list(zip(*parsed)), schema=_PARSED)
 
 
 def as_files(feeds: DataFrame) -> DataFrame:
@@ -72,12 +127,12 @@ def parse_feeds(files: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """
     limit_batch_bytes(files.sparkSession)
     parsed = files.select("file_name", "content").mapInArrow(_parse, _PARSED_SCHEMA)
-    entries = parsed.select("file_name", "content", F.posexplode_outer("items").alias("position", "item")).select(
+    entries = parsed.select(
         "file_name",
-        F.coalesce(F.col("position") + 1, F.lit(0)).alias("item_no"),
+        "item_no",
         source_code().alias("news_src"),
-        "item.*",
-        publication_instant(F.col("item.pub_date"), zone).alias("news_datetime"),
+        *ITEM_CHILDREN,
+        publication_instant(F.col("pub_date"), zone).alias("news_datetime"),
         "content",
     )
     reason = (

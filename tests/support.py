@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import tracemalloc
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -110,6 +111,15 @@ def shuffled_rows(stages):
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
+def with_peak_bytes(action):
+    """The action's result, and the most bytes that its Python objects took at once."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def run_sql(folder, sql):
     """The column names and rows that DuckDB gives over an export."""
     with duckdb.connect() as database:

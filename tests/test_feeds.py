@@ -14,7 +14,7 @@ from mentionmill.queries import feeds as queries
 from mentionmill.session import BATCH_BYTES, BATCH_BYTES_SETTING
 from mentionmill.sources import landing
 from tests.brute_force import fetch_time_of, instant_of, items_of, source_of
-from tests.support import assert_same_rows, at, feed, item, read_export, rows, write_export
+from tests.support import assert_same_rows, at, feed, item, read_export, rows, with_peak_bytes, write_export
 
 DATES = {
     "Mon, 11 Mar 2024 09:05:00 +0300": "2024-03-11 06:05",
@@ -226,3 +226,67 @@ def test_python_gets_and_gives_feeds_in_small_batches(spark, tmp_path, monkeypat
     monkeypatch.setattr(feeds, "_parse", lambda batches: noted(parse(noted(batches))))
     rows(query(spark.newSession(), export))
     assert 0 < max(map(int, sizes.read_text().split())) < 5_000_000
+
+
+def test_a_long_feed_is_parsed_in_less_memory_than_its_size():
+    document = feed(*(item(number, description="x" * 200) for number in range(50_000))).encode()
+    files = pa.record_batch({"file_name": ["1_AAA.xml"], "content": [document]})
+    count, peak = with_peak_bytes(lambda: sum(map(len, feeds._parse(iter([files])))))
+    assert count == 50_000 and peak < len(document) / 2
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "cp1251"])
+def test_a_long_feed_is_read_by_the_same_rules_as_a_short_one(encoding):
+    document = """<?xml version="1.0" encoding="windows-1251"?>
+    <channel xmlns:m="urn:m"><item/><group><item/><channel><item/></channel></group>{}
+      <channel><item><guid>я<!-- - -->&lt;<br/>rest</guid><guid/><item/></item><m:item/><group><item/></group></channel>
+      <channel><item><description><b>nested</b></description></item></channel>
+    </channel>"""
+    for padding in ("", " " * 2_000_000):
+        files = pa.record_batch({"file_name": ["1_AAA.xml"], "content": [document.format(padding).encode(encoding)]})
+        assert [tuple(row.values()) for batch in feeds._parse(iter([files])) for row in batch.to_pylist()] == [
+            ("1_AAA.xml", 1, "я<", None, None, None),
+            ("1_AAA.xml", 2, None, None, "", None),
+        ]
+
+
+def test_the_end_of_a_long_feed_decides_its_encoding_and_whether_it_is_rejected(spark):
+    body = feed(*[item(description="x" * 1000)] * 2000, item(description="Москва"))
+    whole = ('<?xml version="1.0" encoding="windows-1251"?>' + body).encode("cp1251")
+    files = pa.table({"file_name": ["1_AAA.xml", "2_AAA.xml"], "content": [whole, whole[:-1]]})
+    entries = rows(feeds.parse_feeds(spark.createDataFrame(files)), "file_name", "item_no", "description", "content")
+    assert sorted(entries) == [
+        *(("1_AAA.xml", number, "x" * 1000, None) for number in range(1, 2001)),
+        ("1_AAA.xml", 2001, "Москва", None),
+        ("2_AAA.xml", 0, None, whole[:-1]),
+    ]
+
+
+LONG_TEXT = "я€" * 500
+
+
+@pytest.fixture
+def over_a_long_feed(spark, tmp_path, monkeypatch):
+    """A function that gives a query's rows for a long and a short poll. Items must leave Python in small batches."""
+    parse, sizes = feeds._parse, tmp_path / "batch_sizes"
+    long_feed = feed(*(item(number, description=LONG_TEXT) for number in range(1, 3001)), item(guid=None))
+    files = [("0_AAA.xml", long_feed), ("86400_AAA.xml", feed(item(1)))]
+    export = write_export(tmp_path, feed_files=files, ref_news_src=[("AAA", "Alpha")])
+
+    def noting_parse(batches):
+        for batch in parse(batches):
+            with sizes.open("a") as log:
+                log.write(f"{batch.nbytes}\n")
+            yield batch
+
+    def run(query):
+        found = sorted(rows(query(spark, export)))
+        assert max(map(int, sizes.read_text().split())) < 3_000_000
+        return found
+
+    monkeypatch.setattr(feeds, "_parse", noting_parse)
+    return run
+
+
+def test_quarantine_of_a_long_feed(over_a_long_feed):
+    assert over_a_long_feed(queries.feed_quarantine) == [("0_AAA.xml", 3001, "no_guid", None)]
