@@ -290,3 +290,12 @@ def over_a_long_feed(spark, tmp_path, monkeypatch):
 
 def test_quarantine_of_a_long_feed(over_a_long_feed):
     assert over_a_long_feed(queries.feed_quarantine) == [("0_AAA.xml", 3001, "no_guid", None)]
+
+
+def test_items_of_a_long_feed(over_a_long_feed):
+    pub_date = "Mon, 11 Mar 2024 09:05:00 GMT"
+    assert over_a_long_feed(queries.feed_items) == [
+        *(("0_AAA.xml", number, "AAA", str(number), pub_date, LONG_TEXT) for number in range(1, 3001)),
+        ("0_AAA.xml", 3001, "AAA", None, pub_date, "text"),
+        ("86400_AAA.xml", 1, "AAA", "1", pub_date, "text"),
+    ]
