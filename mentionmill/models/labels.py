@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from mentionmill.functions.text import phrase
 from mentionmill.operators.partitioning import join_lookup, spread
+from mentionmill.session import limit_batch_bytes
 from mentionmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Spans are many times larger as Python objects, so a task unpacks only so many texts at a time.
+CUT_AT_ONCE = 200
+
 _WORD = re.compile(r"(?:[^\W_]|-)++")
 _EXCERPT_FIELDS = ("previous_word", "sign_before", "surface", "next_word")
 
@@ -37,8 +41,11 @@ def _cut(text: str, spans: list[dict]) -> Iterator[tuple[str, str, str, str]]:
 
 
 def _excerpts(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-    cut = [list(_cut(text, spans)) for text, spans in zip(texts.to_pylist(), span_lists.to_pylist())]
-    return pa.array(cut, pa.list_(pa.struct([(name, pa.string()) for name in _EXCERPT_FIELDS])))
+    kind, parts = pa.list_(pa.struct([(name, pa.string()) for name in _EXCERPT_FIELDS])), []
+    for start in range(0, len(texts), CUT_AT_ONCE):
+        some = (column.slice(start, CUT_AT_ONCE).to_pylist() for column in (texts, span_lists))
+        parts.append(pa.array([list(_cut(text, spans)) for text, spans in zip(*some)], kind))
+    return pa.chunked_array(parts, kind).combine_chunks()
 
 
 def labeled_spans(labeled: DataFrame) -> DataFrame:
@@ -46,6 +53,7 @@ def labeled_spans(labeled: DataFrame) -> DataFrame:
 
     Python does the cutting, because Spark's ``substring`` walks the text from its start for every span.
     """
+    limit_batch_bytes(labeled.sparkSession)
     numbered = F.transform("spans", lambda span, place: span.withField("span_no", place + 1))
     placed = F.filter(numbered, lambda span: span["start_pos"].isNotNull() & span["end_pos"].isNotNull())
     excerpts = F.arrow_udf(_excerpts, f"array<struct<{', '.join(f'{name}: string' for name in _EXCERPT_FIELDS)}>>")

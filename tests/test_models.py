@@ -19,7 +19,16 @@ from mentionmill.sources.export import Export
 from mentionmill.sources.scratch import materialize
 from mentionmill.tables import ENTITY, LABELED_TEXTS, LINKS
 from tests.brute_force import stage_of
-from tests.support import assert_same_rows, frame, read_export, rows, shuffled_rows, stages_run, write_export
+from tests.support import (
+    assert_same_rows,
+    frame,
+    read_export,
+    rows,
+    shuffled_rows,
+    stages_run,
+    with_peak_bytes,
+    write_export,
+)
 
 
 @pytest.fixture(scope="module")
@@ -242,3 +251,27 @@ def test_vectors_equal_plain_sums_and_none_is_stored_for_ordinary_news(spark):
         sums[members] += (patterns[members].sum(axis=0) - patterns[members]) / max(len(members) - 1, 1)
     assert np.allclose([row[2] for row in learned], sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
     assert sum(stage.outputBytes() for stage in stages) < 100 * len(sets)
+
+
+def test_spans_are_cut_from_few_texts_at_a_time():
+    words = [f"w{number}" for number in range(5_001)]
+    texts = pa.array([f"in {word} now{'.' * 1000}" for word in words])
+    spans = pa.array([[{"start_pos": 3, "end_pos": 3 + len(word)}] for word in words])
+    excerpts, peak = with_peak_bytes(lambda: labels._excerpts(texts, spans))
+    expected = [[{"previous_word": "in", "sign_before": " ", "surface": word, "next_word": "now"}] for word in words]
+    assert excerpts.to_pylist() == expected and peak < texts.nbytes / 4
+
+
+def test_python_gets_labelled_texts_in_small_batches(spark, tmp_path, monkeypatch):
+    excerpts = labels._excerpts
+
+    def from_small_batch(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+        if texts.nbytes > 5_000_000:
+            raise MemoryError(f"A batch of {texts.nbytes} bytes")
+        return excerpts(texts, span_lists)
+
+    text, spans = "Rome " + "x" * 100_000, [{"start_pos": 0, "end_pos": 4}]
+    export = write_export(tmp_path, labeled_texts=[(number, text, False, spans) for number in range(400)])
+    monkeypatch.setattr(labels, "_excerpts", from_small_batch)
+    found = labels.labeled_spans(Export(spark.newSession(), export).read(LABELED_TEXTS))
+    assert rows(found, "surface") == [("Rome",)] * 400
