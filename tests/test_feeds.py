@@ -299,3 +299,10 @@ def test_items_of_a_long_feed(over_a_long_feed):
         ("0_AAA.xml", 3001, "AAA", None, pub_date, "text"),
         ("86400_AAA.xml", 1, "AAA", "1", pub_date, "text"),
     ]
+
+
+def test_empty_files_do_not_pile_up_in_the_task_that_reads_them(tmp_path):
+    for number in range(10_001):
+        (tmp_path / f"{number}_AAA.xml").touch()
+    read = landing._read(landing._list(iter(()), f"file:{tmp_path}"), f"file:{tmp_path}")
+    assert [len(batch) for batch in read] == [10_000, 1]
