@@ -306,3 +306,10 @@ def test_empty_files_do_not_pile_up_in_the_task_that_reads_them(tmp_path):
         (tmp_path / f"{number}_AAA.xml").touch()
     read = landing._read(landing._list(iter(()), f"file:{tmp_path}"), f"file:{tmp_path}")
     assert [len(batch) for batch in read] == [10_000, 1]
+
+
+def test_poll_yield_of_a_long_feed(over_a_long_feed):
+    assert over_a_long_feed(queries.feed_poll_yield) == [
+        ("0_AAA.xml", "AAA", at("1970-01-01"), 3000, 3000, False),
+        ("86400_AAA.xml", "AAA", at("1970-01-02"), 1, 0, False),
+    ]
