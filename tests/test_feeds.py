@@ -313,3 +313,9 @@ def test_poll_yield_of_a_long_feed(over_a_long_feed):
         ("0_AAA.xml", "AAA", at("1970-01-01"), 3000, 3000, False),
         ("86400_AAA.xml", "AAA", at("1970-01-02"), 1, 0, False),
     ]
+
+
+def test_dates_of_a_long_feed(over_a_long_feed):
+    keys = [*(("0_AAA.xml", number) for number in range(1, 3002)), ("86400_AAA.xml", 1)]
+    instant = at("2024-03-11 09:05")
+    assert over_a_long_feed(queries.feed_pubdates) == [(*key, instant, instant.date()) for key in keys]
