@@ -319,3 +319,10 @@ def test_dates_of_a_long_feed(over_a_long_feed):
     keys = [*(("0_AAA.xml", number) for number in range(1, 3002)), ("86400_AAA.xml", 1)]
     instant = at("2024-03-11 09:05")
     assert over_a_long_feed(queries.feed_pubdates) == [(*key, instant, instant.date()) for key in keys]
+
+
+def test_item_counts_of_a_long_feed(over_a_long_feed):
+    assert over_a_long_feed(queries.feed_item_counts) == [
+        ("0_AAA.xml", "AAA", True, 3001, 3000, 1),
+        ("86400_AAA.xml", "AAA", True, 1, 1, 0),
+    ]
