@@ -326,3 +326,7 @@ def test_item_counts_of_a_long_feed(over_a_long_feed):
         ("0_AAA.xml", "AAA", True, 3001, 3000, 1),
         ("86400_AAA.xml", "AAA", True, 1, 1, 0),
     ]
+
+
+def test_poll_cadence_of_a_long_feed(over_a_long_feed):
+    assert over_a_long_feed(queries.feed_poll_cadence) == [("AAA", 2, 1440.0, 3000, 0.0, 2999 / 3000)]
