@@ -330,3 +330,7 @@ def test_item_counts_of_a_long_feed(over_a_long_feed):
 
 def test_poll_cadence_of_a_long_feed(over_a_long_feed):
     assert over_a_long_feed(queries.feed_poll_cadence) == [("AAA", 2, 1440.0, 3000, 0.0, 2999 / 3000)]
+
+
+def test_outages_after_a_long_feed(over_a_long_feed):
+    assert over_a_long_feed(queries.feed_outages) == [("AAA", at("1970-01-01"), at("1970-01-02"), 0)]
