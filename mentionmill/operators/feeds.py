@@ -5,6 +5,7 @@ from __future__ import annotations
 from codecs import iterdecode
 from collections import deque
 from collections.abc import Iterable, Iterator
+from io import StringIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -55,38 +56,77 @@ def _is_utf8(content: memoryview) -> bool:
     return True
 
 
-def _events(content: memoryview) -> Iterator[tuple[str, ElementTree.Element]]:
-    parser, pieces = ElementTree.XMLPullParser(["start", "end"]), _pieces(content)
-    for piece in iterdecode(pieces, "utf-8") if _is_utf8(content) else pieces:
+class _ItemCollector:
+    """A parser's target that builds no tree. It keeps only the texts that ``_list_items`` would give."""
+
+    def __init__(self) -> None:
+        self._items: list[tuple] = []
+        self._depth, self._in_channel, self._in_item = 0, False, False
+        self._children: dict[str, StringIO] = {}
+        self._text: StringIO | None = None
+
+    def start(self, tag: str, _: dict) -> None:
+        self._depth, self._text = self._depth + 1, None
+        if self._depth == 2:
+            self._in_channel = tag == "channel"
+        elif self._depth == 3:
+            self._in_item, self._children = self._in_channel and tag == "item", {}
+        elif self._depth == 4 and self._in_item and tag in ITEM_CHILDREN.values() and tag not in self._children:
+            self._text = self._children[tag] = StringIO()
+
+    def data(self, text: str) -> None:
+        if self._text is not None:
+            self._text.write(text)
+
+    def end(self, _: str) -> None:
+        if self._depth == 3 and self._in_item:
+            texts = map(self._children.get, ITEM_CHILDREN.values())
+            self._items.append(tuple(None if text is None else text.getvalue() for text in texts))
+        self._depth, self._text = self._depth - 1, None
+
+    def take(self) -> list[tuple]:
+        """The items that have ended since the last call."""
+        taken, self._items = self._items, []
+        return taken
+
+
+def _parser_input(content: memoryview) -> Iterator[str | memoryview]:
+    return iterdecode(_pieces(content), "utf-8") if _is_utf8(content) else _pieces(content)
+
+
+def _check(content: memoryview) -> None:
+    """Raise unless the document is well-formed. A target without methods has the parser keep none of it."""
+    parser = ElementTree.XMLParser(target=object())
+    for piece in _parser_input(content):
         parser.feed(piece)
-        yield from parser.read_events()
     parser.close()
-    yield from parser.read_events()
 
 
 def _walk_items(content: memoryview) -> Iterator[tuple]:
-    """Like ``_list_items``, but what has been read is taken out of the tree, which thus stays small."""
-    ancestors = []
-    for event, element in _events(content):
-        if event == "start":
-            ancestors.append(element)
-            continue
-        ancestors.pop()
-        if len(ancestors) in (1, 2):
-            ancestors[-1].remove(element)
-            if element.tag == "item" and len(ancestors) == 2 and ancestors[1].tag == "channel":
-                yield _texts(element)
+    """Like ``_list_items``, but holds only the items of one piece of the document at a time."""
+    collector = _ItemCollector()
+    parser = ElementTree.XMLParser(target=collector)
+    for piece in _parser_input(content):
+        parser.feed(piece)
+        yield from collector.take()
+    parser.close()
+    yield from collector.take()
+
+
+def _has_small_tree(content: memoryview) -> bool:
+    # A DTD's entities and default attributes can make a short document's tree huge. UTF-16 spells it with zero bytes.
+    return len(content) <= WHOLE_BYTES and b"<!DOCTYPE" not in bytes(content).replace(b"\0", b"")
 
 
 def _read_items(content: memoryview) -> Iterable[tuple] | None:
     """A document's items, or None if it is not well-formed.
 
-    Damage at its end voids them all, so a long document is read twice: to check it, and as its items are taken.
+    Damage at its end voids them all, so a bulky document is read twice: to check it, and as its items are taken.
     """
     try:
-        if len(content) <= WHOLE_BYTES:
+        if _has_small_tree(content):
             return _list_items(bytes(content))
-        deque(_walk_items(content), maxlen=0)
+        _check(content)
     except (ElementTree.ParseError, LookupError, ValueError):
         return None
     return _walk_items(content)

@@ -1,5 +1,6 @@
 """Parsing feeds and judging the polls. The damaged feeds here are made up for the tests."""
 
+import tracemalloc
 from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
@@ -334,3 +335,64 @@ def test_poll_cadence_of_a_long_feed(over_a_long_feed):
 
 def test_outages_after_a_long_feed(over_a_long_feed):
     assert over_a_long_feed(queries.feed_outages) == [("AAA", at("1970-01-01"), at("1970-01-02"), 0)]
+
+
+def expanding_feed(count):
+    """A short feed, made up for the tests, whose DTD gives each of its items 3,000 more children."""
+    items = (item(number, description="text&tags;") for number in range(1, count + 1))
+    return f'<!DOCTYPE rss [<!ENTITY tags "{"<br/>" * 3000}">]>' + feed(*items)
+
+
+def unclosed_feed():
+    """A long feed, damaged for the tests: its first item never ends, so all others lie inside it."""
+    return feed("<item>", *(item(number) for number in range(20_000)))
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+def test_what_a_dtd_adds_to_a_short_feed_is_not_held(encoding):
+    files = pa.record_batch({"file_name": ["1_AAA.xml"], "content": [expanding_feed(50).encode(encoding)]})
+    parsed, peak = with_peak_bytes(lambda: pa.Table.from_batches(feeds._parse(iter([files]))))
+    assert parsed["description"].to_pylist() == ["text"] * 50 and peak < 1_000_000
+
+
+def test_the_other_children_of_a_long_item_are_not_held():
+    document = feed(item(description="first&#13;\n<?note?>second" + "<p>nested</p>rest" * 100_000)).encode()
+    files = pa.record_batch({"file_name": ["1_AAA.xml"], "content": [document]})
+    parsed, peak = with_peak_bytes(lambda: pa.Table.from_batches(feeds._parse(iter([files]))))
+    assert parsed["description"].to_pylist() == ["first\r\nsecond"] and peak < 1_000_000
+
+
+@pytest.fixture
+def over_bulky_feeds(spark, tmp_path, monkeypatch):
+    """A function that gives a query's rows for an expanding, an unclosed and a plain poll. Python must hold little."""
+    parse, peaks = feeds._parse, tmp_path / "peaks"
+    files = [("0_AAA.xml", expanding_feed(50)), ("3600_AAA.xml", unclosed_feed()), ("86400_AAA.xml", feed(item(1)))]
+    export = write_export(tmp_path, feed_files=files, ref_news_src=[("AAA", "Alpha")])
+
+    def traced_parse(batches):
+        # A worker's first array makes Arrow import pandas, which is not the parser's memory.
+        pa.array([0])
+        tracemalloc.start()
+        try:
+            parsed, peak = list(parse(batches)), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        with peaks.open("a") as log:
+            log.write(f"{peak}\n")
+        yield from parsed
+
+    def run(query):
+        found = sorted(rows(query(spark, export)))
+        assert max(map(int, peaks.read_text().split())) < 5_000_000
+        return found
+
+    monkeypatch.setattr(feeds, "_parse", traced_parse)
+    return run
+
+
+def test_items_of_bulky_feeds(over_bulky_feeds):
+    pub_date = "Mon, 11 Mar 2024 09:05:00 GMT"
+    assert over_bulky_feeds(queries.feed_items) == [
+        *(("0_AAA.xml", number, "AAA", str(number), pub_date, "text") for number in range(1, 51)),
+        ("86400_AAA.xml", 1, "AAA", "1", pub_date, "text"),
+    ]
