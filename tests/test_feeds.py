@@ -396,3 +396,10 @@ def test_items_of_bulky_feeds(over_bulky_feeds):
         *(("0_AAA.xml", number, "AAA", str(number), pub_date, "text") for number in range(1, 51)),
         ("86400_AAA.xml", 1, "AAA", "1", pub_date, "text"),
     ]
+
+
+def test_poll_yield_of_bulky_feeds(over_bulky_feeds):
+    assert over_bulky_feeds(queries.feed_poll_yield) == [
+        ("0_AAA.xml", "AAA", at("1970-01-01"), 50, 50, False),
+        ("86400_AAA.xml", "AAA", at("1970-01-02"), 1, 0, False),
+    ]
