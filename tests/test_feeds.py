@@ -403,3 +403,9 @@ def test_poll_yield_of_bulky_feeds(over_bulky_feeds):
         ("0_AAA.xml", "AAA", at("1970-01-01"), 50, 50, False),
         ("86400_AAA.xml", "AAA", at("1970-01-02"), 1, 0, False),
     ]
+
+
+def test_dates_of_bulky_feeds(over_bulky_feeds):
+    keys = [*(("0_AAA.xml", number) for number in range(1, 51)), ("86400_AAA.xml", 1)]
+    instant = at("2024-03-11 09:05")
+    assert over_bulky_feeds(queries.feed_pubdates) == [(*key, instant, instant.date()) for key in keys]
