@@ -409,3 +409,11 @@ def test_dates_of_bulky_feeds(over_bulky_feeds):
     keys = [*(("0_AAA.xml", number) for number in range(1, 51)), ("86400_AAA.xml", 1)]
     instant = at("2024-03-11 09:05")
     assert over_bulky_feeds(queries.feed_pubdates) == [(*key, instant, instant.date()) for key in keys]
+
+
+def test_item_counts_of_bulky_feeds(over_bulky_feeds):
+    assert over_bulky_feeds(queries.feed_item_counts) == [
+        ("0_AAA.xml", "AAA", True, 50, 50, 0),
+        ("3600_AAA.xml", "AAA", False, 0, 0, 0),
+        ("86400_AAA.xml", "AAA", True, 1, 1, 0),
+    ]
