@@ -417,3 +417,7 @@ def test_item_counts_of_bulky_feeds(over_bulky_feeds):
         ("3600_AAA.xml", "AAA", False, 0, 0, 0),
         ("86400_AAA.xml", "AAA", True, 1, 1, 0),
     ]
+
+
+def test_poll_cadence_of_bulky_feeds(over_bulky_feeds):
+    assert over_bulky_feeds(queries.feed_poll_cadence) == [("AAA", 2, 1440.0, 50, 0.0, 49 / 50)]
