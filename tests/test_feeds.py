@@ -421,3 +421,7 @@ def test_item_counts_of_bulky_feeds(over_bulky_feeds):
 
 def test_poll_cadence_of_bulky_feeds(over_bulky_feeds):
     assert over_bulky_feeds(queries.feed_poll_cadence) == [("AAA", 2, 1440.0, 50, 0.0, 49 / 50)]
+
+
+def test_outages_between_bulky_feeds(over_bulky_feeds):
+    assert over_bulky_feeds(queries.feed_outages) == [("AAA", at("1970-01-01"), at("1970-01-02"), 1)]
